@@ -32,7 +32,7 @@ def _newest_listings(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         "CASE category WHEN 'dashboards' THEN display_name ELSE name END AS name",
         "CASE category WHEN 'datasets' THEN configured_by WHEN 'reports' THEN dataset_id END AS link",
     )
-    return newest.select(*_LISTING), assets
+    return newest.select(*_LISTING), assets.where(F.col("id").isNotNull())
 
 
 def plan_refresh(stored: DataFrame, responses: DataFrame) -> DataFrame:

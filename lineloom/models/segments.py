@@ -1,53 +1,95 @@
-"""Kinds of workspace, by k-means on the logarithms of their people and asset counts."""
+"""Kinds of workspace, by k-means on the logarithms of their people and asset counts.
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+Counts repeat a lot, so the model is fitted to the distinct points, weighted by their number of workspaces.
+One k-means run often ends in a poor local optimum; here many runs share each pass over the points, and only
+their centres leave the cluster.
+"""
+
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.operators.workspaces import listed_workspaces, with_content_counts
-from lineloom.plans.concurrency import run_together
-from lineloom.plans.joins import join_on
-from lineloom.plans.staging import stage, stage_and_count
+from lineloom.plans.staging import stage
 from lineloom.schemas import ASSET_TYPES
 from lineloom.sources.catalog import Catalog
 
 MEASURES = ("people", *ASSET_TYPES)
 
-_RESTARTS = 4
-_ITERATIONS = 20
+_RUNS = 32
+_MAX_PASSES = 50
+# Fitting stops once a pass lowers the best run's squared error by less than this share.
+_MIN_PROGRESS = 0.002
+
+Centres = list[list[float]]
+
 
+def _literal(centres: list, depth: int) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "array<" * depth + "double" + ">" * depth)
 
-def _filled_segments(model: KMeansModel) -> int:
-    return sum(size > 0 for size in model.summary.clusterSizes)
 
+def _squared_distance(centre: str) -> str:
+    return " + ".join(f"pow(point[{i}] - {centre}[{i}], 2)" for i in range(len(MEASURES)))
+
+
+def _with_nearest(points: DataFrame, count: int) -> DataFrame:
+    """Add the ``segment`` among the first ``count`` of ``centres`` that is nearest, and its squared ``error``."""
+    errors = ", ".join(_squared_distance(f"centres[{segment}]") for segment in range(count))
+    return points.selectExpr("*", f"array({errors}) AS errors").selectExpr(
+        "*", "array_min(errors) AS error", "INT(array_position(errors, array_min(errors)) - 1) AS segment"
+    )
 
-def _best_model(points: DataFrame, segments: int) -> KMeansModel:
-    """Of several seeded runs, the one that fills the most segments and then has the least squared error."""
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=_ITERATIONS, tol=0.01).fit(points)
+def _in_every_run(points: DataFrame, runs: list[Centres]) -> DataFrame:
+    repeated = points.select("*", F.posexplode(_literal(runs, depth=3)).alias("run", "centres"))
+    return _with_nearest(repeated, len(runs[0])) if runs[0] else repeated.withColumn("error", F.lit(1.0))
 
-    models = run_together(points.sparkSession, fit, range(_RESTARTS))
-    for model in sorted(models, key=lambda model: model.summary.trainingCost):
-        if _filled_segments(model) == segments:
-            return model
-    # Sampled starts can miss rare points when nearly all are equal. Starting from distinct points cannot.
-    from_distinct = KMeans(k=segments, seed=0, maxIter=_ITERATIONS, initMode="random", weightCol="count")
-    return max([from_distinct.fit(points.groupBy("features").count()), *models], key=_filled_segments)
+
+def _spread_out_starts(points: DataFrame, segments: int) -> list[Centres]:
+    """k-means++ starts: each further centre is drawn in proportion to a point's weight and error."""
+    runs: list[Centres] = [[] for _ in range(_RUNS)]
+    for turn in range(segments):
+        uniform = f"(shiftrightunsigned(xxhash64({turn}, run, point), 11) + 0.5) / pow(2, 53)"
+        draw = F.expr(f"min_by(point, -ln({uniform}) / (weight * error))")
+        for run, point in _in_every_run(points, runs).where("error > 0").groupBy("run").agg(draw).collect():
+            runs[run].append(point)
+    return runs
+
+
+def _best_fit(points: DataFrame, runs: list[Centres]) -> tuple[Centres, Centres]:
+    """The centres of the run with the fewest empty segments and least error, and the means of its segments."""
+    mean = ", ".join(f"sum(weight * point[{i}]) / sum(weight)" for i in range(len(MEASURES)))
+    last_error = float("inf")
+    for _ in range(_MAX_PASSES):
+        fitted = _in_every_run(points, runs).groupBy("run", "segment")
+        means, errors, filled = [list(centres) for centres in runs], [0.0] * _RUNS, [0] * _RUNS
+        for run, segment, centre, error in sorted(fitted.agg(F.expr(f"array({mean})"), F.expr("sum(weight * error)")).collect()):
+            means[run][segment] = centre
+            errors[run] += error
+            filled[run] += 1
+        # Errors are compared to nine digits, so that the order of summing cannot decide between equal runs.
+        best = min(range(_RUNS), key=lambda run: (-filled[run], float(f"{errors[run]:.9g}")))
+        fit = runs[best], means[best]
+        if errors[best] >= last_error * (1 - _MIN_PROGRESS):
+            break
+        runs, last_error = means, errors[best]
+    return fit
 
 
 def workspace_segments(catalog: Catalog, segments: int = 5) -> DataFrame:
-    """Each workspace's :data:`MEASURES`, its ``segment`` and its ``distance`` from that segment's mean."""
-    counts, workspaces = stage_and_count(
-        with_content_counts(listed_workspaces(catalog).drop("name"), catalog, MEASURES)
-    )
-    point = [F.log1p(measure) for measure in MEASURES]
-    points = counts.withColumn("features", array_to_vector(F.array(*point)))
-    assigned = _best_model(points, segments).transform(points) if workspaces else points.withColumn("prediction", F.lit(0))
-
-    means = stage(assigned.groupBy("prediction").agg(F.array(*map(F.avg, point)).alias("mean")))
-    distance = F.sqrt(sum((value - F.col("mean")[i]) ** 2 for i, value in enumerate(point)))
-    return join_on(assigned, means, ["prediction"]).select(
-        "workspace_id", *MEASURES, F.col("prediction").alias("segment"), distance.alias("distance")
+    """Each workspace's :data:`MEASURES`, its ``segment`` and its ``distance`` from that segment's mean.
+
+    There are fewer segments than asked for only if there are fewer distinct points.
+    """
+    counts = stage(with_content_counts(listed_workspaces(catalog).drop("name"), catalog, MEASURES))
+    point = F.array(*map(F.log1p, MEASURES)).alias("point")
+    points = stage(counts.groupBy(*MEASURES).count().select(point, F.col("count").alias("weight")))
+    starts = _spread_out_starts(points, segments)
+    origin = [[0.0] * len(MEASURES)]
+    centres, means = _best_fit(points, starts) if starts[0] else (origin, origin)
+
+    located = counts.select("*", point, _literal(centres, depth=2).alias("centres"), _literal(means, depth=2).alias("means"))
+    return _with_nearest(located, len(centres)).selectExpr(
+        "workspace_id", *MEASURES, "segment", f"sqrt({_squared_distance('means[segment]')}) AS distance"
     )

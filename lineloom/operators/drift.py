@@ -73,7 +73,8 @@ def _paired_cells(responses: DataFrame) -> DataFrame:
 def crawl_record_diff(responses: DataFrame) -> DataFrame:
     """Compare each asset listing, record by record, with the last valid one of its endpoint and workspace.
 
-    A field that only one of the two listings has is reported once, not as a change to every record.
+    A field that only one of the two listings has is reported once, not as a change to every record. A value
+    that is no string is compared as compact JSON with sorted keys, so member order is never a change.
     """
     same = F.col("old_value").eqNullSafe(F.col("new_value"))
     # An unchanged cell only shows that its field is on both sides; one per field is enough for that.

@@ -4,3 +4,23 @@ Beside most queries stands a ``*_SQL`` constant that states the same result in D
 query's specification, and the tests compare the two. Queries that write files use a fresh work folder; call
 :mod:`lineloom.jobs` or :mod:`lineloom.streaming` to keep the output.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package by name."""
+    modules = (importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -182,7 +182,8 @@ sides AS (
 cells AS (
     SELECT crawl_ts, endpoint, workspace_id, id, field,
            min(cell) FILTER (NOT is_new) AS old_value, min(cell) FILTER (is_new) AS new_value
-    FROM (SELECT *, unnest(json_keys(element)) AS field, unnest(element ->> '$.*') AS cell FROM sides)
+    FROM (SELECT *, unnest(json_keys(element)) AS field, unnest(element ->> '$.*') AS cell
+          FROM (SELECT * REPLACE (json_normalize(element) AS element) FROM sides))
     WHERE field NOT IN ('id', 'objectId') AND cell IS NOT NULL GROUP BY ALL
 ),
 records AS (
