@@ -1,7 +1,12 @@
 """Looking into folders on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
@@ -27,3 +32,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(resolved):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(resolved))
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """While opening a table of many small folders, list them with one task per core and not one per folder."""
+    usual = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, usual)

@@ -1,9 +1,12 @@
 """Jobs that turn landed responses into tables and set the bad ones aside."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.operators.crawls import entity_records, rejected_responses, rejections
+from lineloom.plans.concurrency import run_together
 from lineloom.plans.joins import union_all
 from lineloom.plans.staging import short_lived_stages, stage
 from lineloom.schemas import CONTENT_CATEGORIES, TABLE_SCHEMAS, text_schema
@@ -87,11 +90,12 @@ class IngestedCatalog:
             if parsed.isEmpty():
                 return
             records = unwrap_records(parsed)
-            for endpoint, columns in ENDPOINT_COLUMNS.items():
-                rows = records.where(F.col("target") == endpoint).select(*_RECORD_TAGS, *columns)
-                self._tables[endpoint].append(rows, load)
-            invalid = parsed.where(F.col("target") == "quarantine").drop("target")
-            self._quarantine.append(explain_rejections(invalid), load)
+            loads = {
+                self._tables[endpoint]: records.where(F.col("target") == endpoint).select(*_RECORD_TAGS, *columns)
+                for endpoint, columns in ENDPOINT_COLUMNS.items()
+            }
+            loads[self._quarantine] = explain_rejections(parsed.where("target = 'quarantine'").drop("target"))
+            run_together(self._spark, (partial(table.append, rows, load) for table, rows in loads.items()))
             self._ledger.append(parsed.select("response_id", *CRAWL_REQUEST, valid.alias("valid")), load)
 
     def table(self, endpoint: str) -> DataFrame:

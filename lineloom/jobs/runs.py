@@ -11,7 +11,7 @@ from lineloom.jobs.ingest import quarantine
 from lineloom.operators.crawl_history import CrawlHistory
 from lineloom.operators.crawls import rejections
 from lineloom.operators.nodes import lineage_nodes, union_nodes
-from lineloom.operators.snapshots import compare_snapshots, consecutive_pairs
+from lineloom.operators.snapshots import compare_snapshots, consecutive_pairs, rows_at
 from lineloom.plans.joins import matching, union_all
 from lineloom.plans.staging import short_lived_stages, stage
 from lineloom.schemas import NODE_COLUMNS, NODE_VALUES, text_schema
@@ -19,13 +19,19 @@ from lineloom.sinks.batches import AppendTable, UpsertTable
 from lineloom.sinks.change_reports import ChangeReports
 from lineloom.sinks.outputs import write_table
 from lineloom.sinks.snapshots import SnapshotStore
-from lineloom.sources.catalog import Catalog
 
 _SCOPED_NODE = ("workspace_id", *NODE_COLUMNS)
 _RUN_LOG_SCHEMA = (
     "crawl_ts timestamp, workspace_id string, action string, nodes bigint, rows_added bigint, rows_removed bigint"
 )
 
+# A backlog of crawls is built this many to a plan, which is also the most work that a stop can cost.
+_RUNS_PER_PLAN = 8
+
+
+def _in_groups(runs: list[datetime]) -> list[list[datetime]]:
+    return [runs[first : first + _RUNS_PER_PLAN] for first in range(0, len(runs), _RUNS_PER_PLAN)]
+
 
 def build_from_responses(responses: DataFrame, output_dir: str) -> DataFrame:
     """Write the newest lineage as ``nodes``, and as ``stale_requests`` what it had no fresh answer for."""
@@ -52,10 +58,11 @@ def publish_and_compare_runs(responses: DataFrame, output_dir: str, strict: bool
     def finished(run: datetime) -> bool:
         return run in stored and (run not in pairs or reports.has(pairs[run]))
 
-    for run in dropwhile(finished, runs):
-        store.write(lineage_nodes(history.catalog(run)), run)
-        if pair := pairs.get(run):
-            reports.write(compare_snapshots(store.read(pair), [pair], NODE_VALUES, detect_columns=False), pair)
+    for group in _in_groups(list(dropwhile(finished, runs))):
+        store.write_many(lineage_nodes(history.catalogs(group)), group)
+        if due := [pairs[run] for run in group if run in pairs]:
+            rows = store.read(sorted({due[0].previous, *group}))
+            reports.write_many(compare_snapshots(rows, due, NODE_VALUES, detect_columns=False), due)
     return reports.read(list(pairs.values()))
 
 
@@ -77,16 +84,17 @@ class IncrementalLineage:
 
     def update(self, responses: DataFrame) -> None:
         """Apply, in order, the crawls that are newer than the last one applied."""
-        history = CrawlHistory(responses)
-        for run in history.crawl_times():
-            if to_micros(run) >= self._nodes.next_batch():
-                self.apply(history.catalog(run), run)
-
-    def apply(self, catalog: Catalog, run: datetime) -> None:
-        """Bring the table to the lineage of one catalog. The upsert comes last and commits the run."""
+        history, first_new = CrawlHistory(responses), self._nodes.next_batch()
+        for group in _in_groups([run for run in history.crawl_times() if to_micros(run) >= first_new]):
+            built = stage(union_nodes(history.catalogs(group)))
+            for run in group:
+                self.apply(rows_at(built, [run]), run)
+
+    def apply(self, nodes: DataFrame, run: datetime) -> None:
+        """Bring the table to one run's nodes by workspace. The upsert comes last and commits the run."""
         batch = to_micros(run)
         now, before = F.col("now"), F.col("before")
-        sides = [union_nodes(catalog).withColumn("is_new", F.lit(True)), self._nodes.read(before=batch)]
+        sides = [nodes.withColumn("is_new", F.lit(True)), self._nodes.read(before=batch)]
         with short_lived_stages(self._spark):
             rows = stage(
                 union_all(sides)

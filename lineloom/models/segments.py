@@ -6,8 +6,10 @@ their centres leave the cluster.
 """
 
 import json
+from collections.abc import Iterable
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.operators.workspaces import listed_workspaces, with_content_counts
@@ -22,54 +24,55 @@ _MAX_PASSES = 50
 # Fitting stops once a pass lowers the best run's squared error by less than this share.
 _MIN_PROGRESS = 0.002
 
-Centres = list[list[float]]
-
+_AXES = [f"log_{measure}" for measure in MEASURES]
 
-def _literal(centres: list, depth: int) -> Column:
-    return F.from_json(F.lit(json.dumps(centres)), "array<" * depth + "double" + ">" * depth)
+Centres = list[list[float]]
 
 
-def _squared_distance(centre: str) -> str:
-    return " + ".join(f"pow(point[{i}] - {centre}[{i}], 2)" for i in range(len(MEASURES)))
+def _squared_distance(coordinates: Iterable[str]) -> str:
+    return " + ".join(f"pow({axis} - {coordinate}, 2)" for axis, coordinate in zip(_AXES, coordinates))
 
 
-def _with_nearest(points: DataFrame, count: int) -> DataFrame:
-    """Add the ``segment`` among the first ``count`` of ``centres`` that is nearest, and its squared ``error``."""
-    errors = ", ".join(_squared_distance(f"centres[{segment}]") for segment in range(count))
-    return points.selectExpr("*", f"array({errors}) AS errors").selectExpr(
-        "*", "array_min(errors) AS error", "INT(array_position(errors, array_min(errors)) - 1) AS segment"
+def _assign(points: DataFrame, runs: list[Centres]) -> DataFrame:
+    """Each point once per ``run``, with the nearest ``segment`` in that run and its squared ``error``."""
+    if not runs[0]:
+        return points.selectExpr("*", f"explode(sequence(0, {len(runs) - 1})) AS run", "0 AS segment", "1D AS error")
+    centres = [[f"{axis}_{segment}" for axis in _AXES] for segment in range(len(runs[0]))]
+    # The centres travel as one constant, so every pass reuses the same generated code.
+    table = [{"run": number, **dict(zip(chain(*centres), chain(*run)))} for number, run in enumerate(runs)]
+    fields = ", ".join(f"{column} double" for column in chain(*centres))
+    return (
+        points.select("*", F.inline(F.from_json(F.lit(json.dumps(table)), f"array<struct<run int, {fields}>>")))
+        .selectExpr("*", f"array({', '.join(map(_squared_distance, centres))}) AS errors")
+        .selectExpr("*", "INT(array_position(errors, array_min(errors)) - 1) AS segment", "array_min(errors) AS error")
     )
 
 
-def _in_every_run(points: DataFrame, runs: list[Centres]) -> DataFrame:
-    repeated = points.select("*", F.posexplode(_literal(runs, depth=3)).alias("run", "centres"))
-    return _with_nearest(repeated, len(runs[0])) if runs[0] else repeated.withColumn("error", F.lit(1.0))
-
-
 def _spread_out_starts(points: DataFrame, segments: int) -> list[Centres]:
     """k-means++ starts: each further centre is drawn in proportion to a point's weight and error."""
     runs: list[Centres] = [[] for _ in range(_RUNS)]
+    point = f"array({', '.join(_AXES)})"
     for turn in range(segments):
-        uniform = f"(shiftrightunsigned(xxhash64({turn}, run, point), 11) + 0.5) / pow(2, 53)"
-        draw = F.expr(f"min_by(point, -ln({uniform}) / (weight * error))")
-        for run, point in _in_every_run(points, runs).where("error > 0").groupBy("run").agg(draw).collect():
-            runs[run].append(point)
+        uniform = f"(shiftrightunsigned(xxhash64({turn}, run, {point}), 11) + 0.5) / pow(2, 53)"
+        draw = F.expr(f"min_by({point}, try_divide(-ln({uniform}), weight * error))")
+        for run, centre in _assign(points, runs).groupBy("run").agg(draw).collect():
+            if centre:
+                runs[run].append(centre)
     return runs
 
 
 def _best_fit(points: DataFrame, runs: list[Centres]) -> tuple[Centres, Centres]:
     """The centres of the run with the fewest empty segments and least error, and the means of its segments."""
-    mean = ", ".join(f"sum(weight * point[{i}]) / sum(weight)" for i in range(len(MEASURES)))
+    sums = [F.expr("sum(weight * error)"), *(F.expr(f"sum(weight * {axis}) / sum(weight)") for axis in _AXES)]
     last_error = float("inf")
     for _ in range(_MAX_PASSES):
-        fitted = _in_every_run(points, runs).groupBy("run", "segment")
         means, errors, filled = [list(centres) for centres in runs], [0.0] * _RUNS, [0] * _RUNS
-        for run, segment, centre, error in sorted(fitted.agg(F.expr(f"array({mean})"), F.expr("sum(weight * error)")).collect()):
-            means[run][segment] = centre
+        for run, segment, error, *mean in _assign(points, runs).groupBy("run", "segment").agg(*sums).collect():
+            means[run][segment] = mean
             errors[run] += error
             filled[run] += 1
         # Errors are compared to nine digits, so that the order of summing cannot decide between equal runs.
-        best = min(range(_RUNS), key=lambda run: (-filled[run], float(f"{errors[run]:.9g}")))
+        *_, best = min((-filled[run], float(f"{errors[run]:.9g}"), run) for run in range(_RUNS))
         fit = runs[best], means[best]
         if errors[best] >= last_error * (1 - _MIN_PROGRESS):
             break
@@ -83,13 +86,11 @@ def workspace_segments(catalog: Catalog, segments: int = 5) -> DataFrame:
     There are fewer segments than asked for only if there are fewer distinct points.
     """
     counts = stage(with_content_counts(listed_workspaces(catalog).drop("name"), catalog, MEASURES))
-    point = F.array(*map(F.log1p, MEASURES)).alias("point")
-    points = stage(counts.groupBy(*MEASURES).count().select(point, F.col("count").alias("weight")))
-    starts = _spread_out_starts(points, segments)
-    origin = [[0.0] * len(MEASURES)]
-    centres, means = _best_fit(points, starts) if starts[0] else (origin, origin)
-
-    located = counts.select("*", point, _literal(centres, depth=2).alias("centres"), _literal(means, depth=2).alias("means"))
-    return _with_nearest(located, len(centres)).selectExpr(
-        "workspace_id", *MEASURES, "segment", f"sqrt({_squared_distance('means[segment]')}) AS distance"
-    )
+    workspaces = counts.withColumns({axis: F.log1p(measure) for axis, measure in zip(_AXES, MEASURES)})
+    points = stage(workspaces.groupBy(*_AXES).agg(F.count("*").alias("weight")))
+    centres, means = _best_fit(points, _spread_out_starts(points, segments))
+
+    mean = F.from_json(F.lit(json.dumps(means)), "array<array<double>>")[F.col("segment")]
+    distance = f"sqrt({_squared_distance(f'mean[{i}]' for i in range(len(_AXES)))}) AS distance"
+    assigned = _assign(workspaces, [centres]).withColumn("mean", mean)
+    return assigned.selectExpr("workspace_id", *MEASURES, "segment", distance)

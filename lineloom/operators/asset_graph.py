@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lineloom.graph.components import connected_components, name_groups
 from lineloom.graph.ranking import layered_pagerank
-from lineloom.plans.joins import matching, union_all
+from lineloom.graph.shapes import follow
+from lineloom.plans.joins import join_on, union_all
 from lineloom.plans.staging import stage
 from lineloom.schemas import ASSET_TYPES
 from lineloom.sources.catalog import Catalog
@@ -20,34 +21,33 @@ _EDGE_KINDS = (
 
 
 def asset_graph(catalog: Catalog) -> tuple[DataFrame, DataFrame]:
-    """The assets as ``vertex``, a struct of id and type, and the distinct edges between listed ones."""
-    vertices = stage(catalog.assets().select(F.struct("id", "type").alias("vertex")).distinct())
-    edges = union_all(
+    """The assets as ``type, id, vertex``, and the distinct edges between listed ones.
+
+    Vertices are numbers, which are far cheaper to shuffle than ids. Staging fixes them once and for all.
+    """
+    assets = catalog.assets().select("type", "id").distinct()
+    assets = stage(assets.withColumn("vertex", F.monotonically_increasing_id()))
+    links = union_all(
         getattr(catalog, table)
-        .where(F.col(target).isNotNull())
-        .selectExpr(
-            f"struct({reader} AS id, '{reader_type}' AS type) AS src",
-            f"struct({target} AS id, '{target_type}' AS type) AS dst",
-        )
+        .selectExpr(f"'{reader_type}'", reader, f"'{target_type}'", target)
+        .toDF("reader_type", "reader", "type", "id")
         for table, reader_type, reader, target_type, target in _EDGE_KINDS
     )
-    return vertices, matching(matching(edges.distinct(), vertices.toDF("src")), vertices.toDF("dst"))
+    links = join_on(links.dropna().distinct(), assets.toDF("type", "id", "dst"), ["type", "id"])
+    links = join_on(links, assets.toDF("reader_type", "reader", "src"), ["reader_type", "reader"])
+    return assets, links.select("src", "dst")
 
 
 def lineage_components(catalog: Catalog) -> DataFrame:
     """The island of linked assets that each asset belongs to, named by its least id."""
-    vertices, edges = asset_graph(catalog)
-    islands = name_groups(connected_components(edges))
-    return vertices.join(islands, "vertex", "left").selectExpr(
-        "vertex.type",
-        "vertex.id",
-        "coalesce(label.id, vertex.id) AS component_id",
-        "coalesce(size, 1) AS component_size",
-    )
+    assets, edges = asset_graph(catalog)
+    labelled = follow(assets, "vertex", connected_components(edges))
+    islands = name_groups(labelled.selectExpr("type", "id AS vertex", "vertex AS label"))
+    return islands.selectExpr("type", "vertex AS id", "label AS component_id", "size AS component_size")
 
 
 def asset_importance(catalog: Catalog, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each asset's PageRank: how much of the catalog leans on it, directly or not. Scores sum to 1."""
-    vertices, edges = asset_graph(catalog)
-    scores = layered_pagerank(vertices, edges, len(ASSET_TYPES), iterations, damping)
-    return scores.select("vertex.type", "vertex.id", "score")
+    assets, edges = asset_graph(catalog)
+    scores = layered_pagerank(assets.select("vertex"), edges, len(ASSET_TYPES), iterations, damping)
+    return assets.join(scores, "vertex").drop("vertex")

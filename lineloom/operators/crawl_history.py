@@ -4,6 +4,7 @@ Each request is answered by the newest crawl that has a valid response to it. A
 not made therefore keeps its last good answer, and an outage never looks like a deletion.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
@@ -11,13 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineloom.functions.stamps import as_utc
-from lineloom.operators.crawls import child_requests
 from lineloom.plans.joins import join_on, matching
 from lineloom.plans.run_times import distinct_times
 from lineloom.plans.staging import stage
-from lineloom.schemas import SOURCE_TYPES
-from lineloom.sources.catalog import Catalog
+from lineloom.sources.catalog import Catalog, workspace_key
 from lineloom.sources.responses import (
+    CHILD_ENDPOINTS,
     CRAWL_REQUEST,
     ENDPOINT_COLUMNS,
     REQUEST,
@@ -58,13 +58,15 @@ class CrawlHistory:
         dated = join_on(self._valid, self.answers(), CRAWL_REQUEST)
         return stage(unwrap_records(dated), partition_by="endpoint")
 
-    def catalog(self, as_of: datetime | None = None) -> Catalog:
-        """The catalog after the crawl that started at ``as_of``, or after the newest one."""
-        in_force = F.col("superseded_at").isNull()
-        if as_of:
-            moment = F.lit(as_utc(as_of))
-            in_force = (F.col("crawl_ts") <= moment) & (in_force | (F.col("superseded_at") > moment))
-        return catalog_from_records(self._records.where(in_force))
+    def catalog(self) -> Catalog:
+        """The catalog after the newest crawl."""
+        return catalog_from_records(self._records.where("superseded_at IS NULL"))
+
+    def catalogs(self, runs: Sequence[datetime]) -> Catalog:
+        """The catalog after each of the given crawls, told apart by ``snapshot_ts``."""
+        every_run = F.explode(F.lit([as_utc(run) for run in runs]))
+        in_force = "crawl_ts <= snapshot_ts AND (superseded_at IS NULL OR snapshot_ts < superseded_at)"
+        return catalog_from_records(self._records.withColumn("snapshot_ts", every_run).where(in_force))
 
 
 def catalog_from_records(records: DataFrame) -> Catalog:
@@ -72,26 +74,23 @@ def catalog_from_records(records: DataFrame) -> Catalog:
 
     An entity without an id is dropped, and so are the sources of a dataflow or dataset that is not listed.
     """
+    key = workspace_key(records)
 
     def table(endpoint: str, *tags: str) -> DataFrame:
         columns = ENDPOINT_COLUMNS[endpoint]
-        rows = records.where(F.col("endpoint") == endpoint).selectExpr("workspace_id", *tags, *columns)
+        rows = records.where(F.col("endpoint") == endpoint).selectExpr(*key, *tags, *columns)
         return rows.where(F.col("id").isNotNull()) if "id" in columns else rows
 
-    owners = child_requests(records).select(*REQUEST).distinct()
-    sources = matching(records.where(F.col("endpoint").isin(*SOURCE_TYPES)), owners).select(
-        "resource_id",
-        "workspace_id",
-        F.substring_index("endpoint", "_", 1).alias("category"),
-        "datasource_type",
-        "connection_details",
-    )
+    def sources(category: str) -> DataFrame:
+        owners = table(category).selectExpr(*key, "id AS resource_id").distinct()
+        return matching(table(CHILD_ENDPOINTS[category], "resource_id", f"'{category}' AS category"), owners)
+
     return Catalog(
         workspaces=table("workspaces").drop("workspace_id").distinct(),
         workspace_users=table("users"),
         dataflows=table("dataflows").withColumnRenamed("id", "object_id"),
         datasets=table("datasets"),
-        datasources=sources,
+        datasources=sources("dataflows").unionByName(sources("datasets")),
         datasets_upstreamdataflows=table("datasets_upstreamdataflows"),
         reports=table("reports"),
         dashboards=table("dashboards"),

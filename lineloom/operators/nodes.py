@@ -21,7 +21,7 @@ from lineloom.operators.workspaces import active_workspaces, listed_workspaces,
 from lineloom.plans.joins import join_on, matching, union_all
 from lineloom.plans.staging import stage
 from lineloom.schemas import SOURCE_SUFFIX
-from lineloom.sources.catalog import Catalog
+from lineloom.sources.catalog import Catalog, workspace_key
 
 NodeRule = Callable[[Catalog], DataFrame]
 
@@ -31,7 +31,7 @@ def project_node(
 ) -> DataFrame:
     """Shape rows that have ``workspace_id``, ``id`` and ``name`` as nodes. Strings are constant values."""
     return rows.select(
-        "workspace_id",
+        *workspace_key(rows),
         "id",
         "name",
         F.lit(node_type).alias("type"),
@@ -43,19 +43,21 @@ def project_node(
 def filter_people(workspace_users: DataFrame) -> DataFrame:
     """``workspace_id, id, name`` of the members with a role and an e-mail address."""
     node_id = principal_id(F.col("group_user_access_right"), F.col("identifier"))
-    members = workspace_users.select("workspace_id", node_id.alias("id"), F.col("display_name").alias("name"))
-    return members.where(is_address(F.col("id")))
+    return workspace_users.where(is_address(node_id)).select(
+        *workspace_key(workspace_users), node_id.alias("id"), F.col("display_name").alias("name")
+    )
 
 
 def workspace_members(workspace_users: DataFrame) -> DataFrame:
     """Per workspace, the ids of its user nodes."""
-    return filter_people(workspace_users).groupBy("workspace_id").agg(distinct_list("id").alias("members"))
+    people = filter_people(workspace_users)
+    return people.groupBy(*workspace_key(people)).agg(distinct_list("id").alias("members"))
 
 
 def typed_sources(datasources: DataFrame) -> DataFrame:
     """The source rows that can become nodes (those with a source type), with their node id, name and type."""
     return datasources.where(F.col("datasource_type").isNotNull()).select(
-        "workspace_id",
+        *workspace_key(datasources),
         connection_key(F.col("connection_details")).alias("id"),
         F.col("datasource_type").alias("name"),
         F.concat("category", F.lit(SOURCE_SUFFIX)).alias("type"),
@@ -67,14 +69,14 @@ def source_consumers(datasources: DataFrame) -> DataFrame:
     """Per workspace and connection, the dataflows or the datasets that read it."""
     return (
         typed_sources(datasources)
-        .groupBy("workspace_id", "id", "name", "type")
+        .groupBy(*workspace_key(datasources), "id", "name", "type")
         .agg(distinct_list("resource_id").alias("consumers"))
     )
 
 
 def upstream_rollup(upstream: DataFrame) -> DataFrame:
     """Per dataset, the dataflows it reads and the workspaces that these belong to."""
-    return upstream.groupBy("workspace_id", F.col("dataset_object_id").alias("id")).agg(
+    return upstream.groupBy(*workspace_key(upstream), F.col("dataset_object_id").alias("id")).agg(
         distinct_list("dataflow_object_id").alias("dataflows"),
         distinct_list("workspace_object_id").alias("providers"),
     )
@@ -82,26 +84,26 @@ def upstream_rollup(upstream: DataFrame) -> DataFrame:
 
 def tile_rollup(tiles: DataFrame) -> DataFrame:
     """Per dashboard, the reports and datasets that its tiles show."""
-    return tiles.groupBy("workspace_id", F.col("dashboard_id").alias("id")).agg(
+    return tiles.groupBy(*workspace_key(tiles), F.col("dashboard_id").alias("id")).agg(
         distinct_list("report_id").alias("reports"), distinct_list("dataset_id").alias("datasets")
     )
 
 
 def join_dataset_upstream(datasets: DataFrame, upstream: DataFrame) -> DataFrame:
     """Every dataset row with its :func:`upstream_rollup`, null if it reads no dataflow."""
-    return join_on(datasets, upstream_rollup(upstream), ["workspace_id", "id"], "left")
+    return join_on(datasets, upstream_rollup(upstream), [*workspace_key(datasets), "id"], "left")
 
 
 def join_dashboard_tiles(dashboards: DataFrame, tiles: DataFrame) -> DataFrame:
     """Every dashboard row with its :func:`tile_rollup`, null if it has no tiles."""
-    return join_on(dashboards, tile_rollup(tiles), ["workspace_id", "id"], "left")
+    return join_on(dashboards, tile_rollup(tiles), [*workspace_key(dashboards), "id"], "left")
 
 
 def workspace_rule(catalog: Catalog) -> DataFrame:
     """A workspace is related to its people. One with only apps and groups stays, without relatives."""
-    rows = listed_workspaces(catalog).join(workspace_members(catalog.workspace_users), "workspace_id", "left")
-    rows = rows.withColumn("id", F.col("workspace_id"))
-    return project_node(rows, "workspaces", relatives=link_list("members"))
+    members = workspace_members(catalog.workspace_users)
+    rows = listed_workspaces(catalog).join(members, workspace_key(members), "left")
+    return project_node(rows.withColumn("id", F.col("workspace_id")), "workspaces", relatives=link_list("members"))
 
 
 def user_rule(catalog: Catalog) -> DataFrame:
@@ -148,7 +150,7 @@ NODE_RULES = (workspace_rule, user_rule, dataflow_rule, source_rule, dataset_rul
 
 def union_nodes(catalog: Catalog, rules: Sequence[NodeRule] = NODE_RULES) -> DataFrame:
     """What the rules give for the active workspaces. Repeated input rows are still repeated here."""
-    active = active_workspaces(catalog).select("workspace_id")
+    active = active_workspaces(catalog).drop("name")
     return matching(union_all(rule(catalog) for rule in rules), active)
 
 

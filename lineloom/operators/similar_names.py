@@ -23,17 +23,17 @@ def normalize_name(name: Column) -> Column:
 def _forks(names: DataFrame) -> DataFrame:
     """Per name ``key``, the lengths of the prefixes and of the suffixes after which some other name differs.
 
-    Keys and stems are hashes. A collision can only add a fork, which costs a little time and changes no result.
+    Stems are hashed. A collision can only add a fork, which costs a little time and changes no result.
     """
     stems = (
         names.selectExpr("workspace_id", "key", "stack(2, true, name, false, reverse(name)) AS (forward, text)")
-        .selectExpr("*", "posexplode(array_append(split(text, ''), '')) AS (length, next)")
+        .selectExpr("*", "explode(sequence(0, length(text))) AS length")
         .selectExpr(
             "key",
             "forward",
             "length",
             "xxhash64(workspace_id, forward, left(text, length)) AS stem",
-            "IF(next = '', -1, ascii(next)) AS next",
+            "nvl(ascii(nullif(substr(text, length + 1, 1), '')), -1) AS next",
         )
     )
     forking = stems.groupBy("stem").agg(F.expr("min(next) != max(next) AS forks")).where("forks").select("stem")
@@ -48,21 +48,16 @@ def _forks(names: DataFrame) -> DataFrame:
 
 
 def _signatures(names: DataFrame) -> DataFrame:
-    """``workspace_id, name, reports, signature`` for each way to blank at most one character at two forks."""
+    """``signature, key`` for each way to blank out at most one character at each of two forks of a name."""
     return (
         names.join(_forks(names), "key")
-        .selectExpr("workspace_id", "name", "reports", "tails", "explode(heads) AS head")
+        .selectExpr("key", "workspace_id", "name", "tails", "explode(heads) AS head")
         .selectExpr("*", "explode(array(substr(name, head + 1), substr(name, head + 2))) AS rest")
         # The second blank is at a fork, or right after the first where prefix and suffix leave nothing between.
         .selectExpr("*", "explode(array_union(tails, array(length(rest), length(rest) - 1))) AS tail")
         .selectExpr("*", "explode(array(length(rest) - tail, length(rest) - tail - 1)) AS middle")
         .where("tail >= 0 AND middle >= 0 AND (middle = 0 OR array_contains(tails, tail))")
-        .selectExpr(
-            "workspace_id",
-            "name",
-            "reports",
-            "xxhash64(workspace_id, left(name, head), left(rest, middle), right(rest, tail)) AS signature",
-        )
+        .selectExpr("xxhash64(workspace_id, left(name, head), left(rest, middle), right(rest, tail))", "key")
     )
 
 
@@ -73,11 +68,14 @@ def near_duplicate_report_names(reports: DataFrame) -> DataFrame:
         .where(F.col("name") != "")
         .groupBy("workspace_id", "name")
         .agg(F.count_distinct("id").alias("reports"))
-        .withColumn("key", F.xxhash64("workspace_id", "name"))
+        .withColumn("key", F.monotonically_increasing_id())
     )
-    signatures = _signatures(names)
-    first = signatures.toDF("workspace_id", "name_a", "reports_a", "signature")
-    second = signatures.toDF("workspace_id", "name_b", "reports_b", "signature")
-    pairs = join_on(first, second, ["signature", "workspace_id"]).where("name_a < name_b").drop("signature")
+    # Spark's size estimate ignores explode, so without the hint it would broadcast far too many signatures.
+    signatures = _signatures(names).hint("merge")
+    keys = join_on(signatures.toDF("signature", "a"), signatures.toDF("signature", "b"), ["signature"])
+    pairs = keys.where("a != b").select("a", "b").distinct()
+    pairs = join_on(pairs, names.toDF("workspace_id", "name_a", "reports_a", "a"), ["a"])
+    pairs = join_on(pairs, names.toDF("workspace_id", "name_b", "reports_b", "b"), ["b", "workspace_id"])
     distance = F.levenshtein("name_a", "name_b", MAX_EDITS).alias("distance")
-    return pairs.distinct().select("workspace_id", "name_a", "name_b", distance, "reports_a", "reports_b").where("distance > 0")
+    measured = pairs.select("workspace_id", "name_a", "name_b", distance, "reports_a", "reports_b")
+    return measured.where("name_a < name_b AND distance > 0")

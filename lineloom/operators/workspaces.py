@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.connections import connection_key
 from lineloom.functions.people import person
-from lineloom.plans.joins import matching, union_all
+from lineloom.plans.joins import union_all
 from lineloom.schemas import ASSET_TYPES, CONTENT_CATEGORIES
-from lineloom.sources.catalog import CATALOG_TABLES, Catalog
+from lineloom.sources.catalog import CATALOG_TABLES, Catalog, run_key, workspace_key
 
 INVENTORY = ("people", *ASSET_TYPES, "sources")
 
@@ -23,13 +23,14 @@ def select_workspaces(workspaces: DataFrame, names: Sequence[str] | None) -> Dat
 
 def listed_workspaces(catalog: Catalog) -> DataFrame:
     """``workspace_id, name`` of every listed workspace."""
-    return catalog.workspaces.select(F.col("id").alias("workspace_id"), "name")
+    return catalog.workspaces.selectExpr(*run_key(catalog.workspaces), "id AS workspace_id", "name")
 
 
 def active_workspaces(catalog: Catalog) -> DataFrame:
     """Listed workspaces with an identified member; the others hold only what the service makes by itself."""
     identified = catalog.workspace_users.where(F.col("identifier").isNotNull())
-    return matching(listed_workspaces(catalog), identified.select("workspace_id").distinct())
+    key = workspace_key(identified)
+    return listed_workspaces(catalog).join(identified.select(*key).distinct(), key, "left_semi")
 
 
 def with_content_counts(workspaces: DataFrame, catalog: Catalog, kinds: Sequence[str]) -> DataFrame:

@@ -15,7 +15,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     and leaves the hot key in one task. Null-safe keys are partitioned differently from grouping keys, so
     both hold.
 
-    Outer, semi and anti joins can split their left side only: put the skewed table there.
+    Outer, semi and anti joins can split their left side only: put the skewed table there. Do not feed one
+    such join straight into another on the same keys. Where both sides have one row per key, join plainly.
     """
     renamed = {key: f"_right_{i}" for i, key in enumerate(keys)}
     condition = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lineloom.folders import exists
 from lineloom.functions.stamps import comparison_label_of, snapshot_id_of
-from lineloom.operators.snapshots import SnapshotPair
+from lineloom.operators.snapshots import SnapshotPair, rows_at
+from lineloom.plans.staging import short_lived_stages, stage
 from lineloom.schemas import NODE_VALUES, STYLE_COLUMNS, text_schema
 from lineloom.sinks.outputs import SUCCESS_MARKER, replacing
 from lineloom.sources.tables import read_folders
@@ -48,6 +49,13 @@ class ChangeReports:
         writer = replacing(labelled, path).option("timeZone", "UTC")
         writer.json(path, ignoreNullFields=False, timestampFormat=_MICROSECOND_TIMES)
 
+    def write_many(self, changes: DataFrame, pairs: Sequence[SnapshotPair]) -> None:
+        """:meth:`write` for the changes of several pairs, which are worked out once, in the order given."""
+        with short_lived_stages(self._spark):
+            changes = stage(changes) if len(pairs) > 1 else changes
+            for pair in pairs:
+                self.write(rows_at(changes, [pair.latest]), pair)
+
     def read(self, pairs: Sequence[SnapshotPair]) -> DataFrame:
         """The changes in the reports of the given pairs."""
         return read_folders(self._spark, [self.path(pair) for pair in pairs], REPORT_SCHEMA, "json")

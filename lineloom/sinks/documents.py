@@ -39,7 +39,7 @@ def write_csv(rows: DataFrame, path: str, cp1250: bool = False, compress: bool =
     if cp1250:
         misfit = F.raise_error("A value does not fit Windows-1250.")
         rows = rows.withColumns(
-            {name: F.when(fits_cp1250(name), to_cp1250_bytes(name)).otherwise(misfit) for name in rows.columns}
+            {name: F.when(fits_cp1250(name), to_cp1250_bytes(rows[name])).otherwise(misfit) for name in rows.columns}
         )
     encoding = BYTE_ENCODING if cp1250 else "UTF-8"
     compression = "gzip" if compress else "none"

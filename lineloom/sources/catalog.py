@@ -20,11 +20,22 @@ _ASSET_COLUMNS = {
 }
 
 
+def run_key(table: DataFrame) -> list[str]:
+    """The column that tells runs apart, if the table holds the rows of several."""
+    return ["snapshot_ts"] if "snapshot_ts" in table.columns else []
+
+
+def workspace_key(table: DataFrame) -> list[str]:
+    """The columns that say which workspace, in which run, a row belongs to."""
+    return [*run_key(table), "workspace_id"]
+
+
 @dataclass(frozen=True)
 class Catalog:
     """The tables of one crawl, with the columns in :data:`lineloom.schemas.TABLE_SCHEMAS`.
 
-    Rows may repeat and links may point at nothing; every operator allows for both.
+    Rows may repeat and links may point at nothing; every operator allows for both. To build the nodes of
+    several runs in one plan, give every table a ``snapshot_ts`` column; the nodes then have it too.
     """
 
     workspaces: DataFrame
@@ -39,9 +50,10 @@ class Catalog:
 
     def assets(self, *types: str) -> DataFrame:
         """The asset tables (all four by default) stacked as ``type, workspace_id, id, name, link``."""
+        tables = {name: getattr(self, name) for name in types or ASSET_TYPES}
         return union_all(
-            getattr(self, table).selectExpr(f"'{table}' AS type", "workspace_id", *_ASSET_COLUMNS[table])
-            for table in types or ASSET_TYPES
+            table.selectExpr(f"'{name}' AS type", *workspace_key(table), *_ASSET_COLUMNS[name])
+            for name, table in tables.items()
         )
 
     def within(self, workspaces: DataFrame) -> Catalog:

@@ -26,6 +26,8 @@ class ChangeFeed(StreamJob):
     of, reading only those snapshots, so one that arrives late also corrects its successor's changes.
     """
 
+    stages_batches = False
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("snapshot_ts", *STYLED_COLUMNS)
 

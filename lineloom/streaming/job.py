@@ -20,6 +20,8 @@ class StreamJob(ABC):
     """A stream that keeps tables, and its own checkpoint, under ``output_dir``."""
 
     output_mode = "append"
+    # Whether a batch is staged before the merge. A job that only writes it out, once, can do without.
+    stages_batches = True
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
@@ -56,4 +58,4 @@ class StreamJob(ABC):
         # Staging runs the streaming plan exactly once. It also hands the rows to the job's own session, where
         # adaptive execution can split hot keys; a stateful stream's session has that turned off.
         with short_lived_stages(self.spark):
-            self.merge(stage(rows, reader=self.spark), batch)
+            self.merge(stage(rows, reader=self.spark) if self.stages_batches else rows, batch)
