@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lineloom.folders import exists
 from lineloom.jobs import archive, ingest, publish, refresh, runs
+from lineloom.operators.diagram import PAGE_SIZE
 from lineloom.operators.nodes import lineage_nodes
 from lineloom.operators.styling import style_nodes
 from lineloom.queries import all_queries
@@ -57,23 +58,39 @@ def _snapshots(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_snapshot_rows(spark, args.data) if args.data else SnapshotStore(spark, args.output).read()
 
 
+def _document_arguments(spark: SparkSession, args: argparse.Namespace) -> dict:
+    return {
+        "catalog": read_catalog(spark, args.data),
+        "styles": _styles(spark, args),
+        "output_dir": args.output,
+        "workspace_names": args.workspaces,
+    }
+
+
 def _publish(spark, args):
     """Store the lineage as a snapshot, a CSV and import text named by the run time."""
     run_time = args.run_time or datetime.now(timezone.utc).replace(microsecond=0)
-    catalog = read_catalog(spark, args.data)
-    print(*publish.publish_lineage(catalog, _styles(spark, args), args.output, run_time, args.workspaces), sep="\n")
+    print(*publish.publish_lineage(run_time=run_time, **_document_arguments(spark, args)), sep="\n")
 
 
 def _export(spark, args):
     """Write the relationship CSV and the import text under fixed names."""
-    catalog = read_catalog(spark, args.data)
-    print(*publish.export_workspaces(catalog, _styles(spark, args), args.output, args.workspaces), sep="\n")
+    print(*publish.export_workspaces(**_document_arguments(spark, args)), sep="\n")
 
 
 def _export_diagrams(spark, args):
     """Write one import text per workspace."""
-    catalog = read_catalog(spark, args.data)
-    print(publish.export_workspace_diagrams(catalog, _styles(spark, args), args.output, args.workspaces))
+    print(publish.export_workspace_diagrams(**_document_arguments(spark, args)))
+
+
+def _export_pages(spark, args):
+    """Write one import text per page of bounded size."""
+    print(publish.export_diagram_pages(page_size=args.page_size, **_document_arguments(spark, args)))
+
+
+def _export_positioned(spark, args):
+    """Write import text with precomputed node positions."""
+    print(publish.export_positioned_diagram(**_document_arguments(spark, args)))
 
 
 def _export_legacy(spark, args):
@@ -115,7 +132,7 @@ def _refresh_assets(spark, args):
 
 def _import_archive(spark, args):
     """Import a folder of legacy Windows-1250 snapshots."""
-    archive.import_archive(spark, args.archive, args.output)
+    archive.import_archive(spark, args.archive, args.output, args.convert_source_ids)
 
 
 def _check_changes(spark, args):
@@ -184,6 +201,8 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command("export", _export, documents)
     command("export-diagrams", _export_diagrams, documents)
+    command("export-pages", _export_pages, documents).add_argument("--page-size", type=int, default=PAGE_SIZE)
+    command("export-positioned", _export_positioned, documents)
     command("export-legacy", _export_legacy, documents, strict).add_argument(
         "--plain", action="store_true", help="do not compress"
     )
@@ -193,7 +212,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("run-crawls", _run_crawls, responses, strict)
     command("update-nodes", _update_nodes, responses)
     command("refresh-assets", _refresh_assets, tables)
-    command("import-archive", _import_archive).add_argument("--archive", required=True)
+    importing = command("import-archive", _import_archive)
+    importing.add_argument("--archive", required=True, help="folder of 'yyyy-MM-dd HH:mm.csv'")
+    importing.add_argument("--convert-source-ids", action="store_true", help="make them match new snapshots")
     command("check-changes", _check_changes, snapshots)
     command("update-history", _update_history, snapshots)
     command("prune", _prune, snapshots)

@@ -26,12 +26,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(resolved)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly under a folder; none if it does not exist yet."""
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly under a folder, in no fixed order; none if it does not exist yet."""
     file_system, resolved = hadoop_path(spark, folder)
-    if not file_system.exists(resolved):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(resolved))
+    if file_system.exists(resolved):
+        for status in file_system.listStatus(resolved):
+            yield status.getPath().getName()
 
 
 @contextmanager

@@ -19,6 +19,12 @@ def connection_key(details: Column) -> Column:
     return F.coalesce(F.to_json(parse_complete_json(details)), details, F.lit(NO_DETAILS))
 
 
+def legacy_connection_key(node_id: Column) -> Column:
+    """The :func:`connection_key` of a source id in the legacy form, ``{'server': 'a'}``; other text stays."""
+    legacy = node_id.like("{%}")
+    return F.coalesce(F.when(legacy, F.to_json(F.from_json(node_id, "variant"))), node_id)
+
+
 def connection_host(details: Column) -> Column:
     """The lower-cased host named by the first string among ``server``, ``url`` and ``path``, else null."""
 

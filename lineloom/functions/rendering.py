@@ -34,6 +34,10 @@ DIRECTIVES = (
     "# ignore: image,fill",
 )
 
+# Further directives for a document whose nodes bring their own positions.
+POSITION_COLUMNS = ("x", "y")
+POSITION_DIRECTIVES = ("# layout: none", "# left: x", "# top: y")
+
 
 def _quoted(value: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))

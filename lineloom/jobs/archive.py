@@ -19,18 +19,24 @@ from lineloom.sinks.batches import UpsertTable
 from lineloom.sinks.change_reports import ChangeReports
 from lineloom.sinks.outputs import replacing, write_table
 from lineloom.sinks.snapshots import SnapshotStore
-from lineloom.sources.legacy_archive import list_archive, read_archive
+from lineloom.sources.legacy_archive import list_archive, read_archive, with_current_source_ids
 
 log = logging.getLogger(__name__)
 
 
-def import_archive(spark: SparkSession, archive_dir: str, output_dir: str) -> list[datetime]:
-    """Copy the legacy CSV snapshots that the store lacks into it, and return their times."""
+def import_archive(
+    spark: SparkSession, archive_dir: str, output_dir: str, convert_source_ids: bool = False
+) -> list[datetime]:
+    """Copy the legacy CSV snapshots that the store lacks into it, and return their times.
+
+    Use ``convert_source_ids`` if new snapshots will be published into the same store.
+    """
     store = SnapshotStore(spark, output_dir)
     archive = list_archive(spark, archive_dir)
     missing = sorted(set(archive) - set(store.times()))
     if missing:
-        store.write_many(read_archive(spark, [archive[time] for time in missing]), missing)
+        rows = read_archive(spark, [archive[time] for time in missing])
+        store.write_many(with_current_source_ids(rows) if convert_source_ids else rows, missing)
     log.info("Imported %d of the %d snapshots in %s.", len(missing), len(archive), archive_dir)
     return missing
 

@@ -90,7 +90,7 @@ def workspace_segments(catalog: Catalog, segments: int = 5) -> DataFrame:
     points = stage(workspaces.groupBy(*_AXES).agg(F.count("*").alias("weight")))
     centres, means = _best_fit(points, _spread_out_starts(points, segments))
 
-    mean = F.from_json(F.lit(json.dumps(means)), "array<array<double>>")[F.col("segment")]
+    mean = F.get(F.from_json(F.lit(json.dumps(means)), "array<array<double>>"), "segment")
     distance = f"sqrt({_squared_distance(f'mean[{i}]' for i in range(len(_AXES)))}) AS distance"
     assigned = _assign(workspaces, [centres]).withColumn("mean", mean)
     return assigned.selectExpr("workspace_id", *MEASURES, "segment", distance)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from lineloom.functions.links import distinct_list, link_entries, link_list
 from lineloom.functions.sets import set_fingerprint
 from lineloom.operators.edges import explode_links
-from lineloom.plans.joins import join_on, matching, union_all
+from lineloom.plans.joins import join_on, union_all
 from lineloom.plans.numbering import top_per_group
-from lineloom.plans.staging import stage, stage_and_count
+from lineloom.plans.staging import stage_and_count
 from lineloom.schemas import ASSET_TYPES, NODE_KEY
 
 

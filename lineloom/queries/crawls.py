@@ -49,7 +49,8 @@ def scan_children(spark: SparkSession, data_dir: str) -> DataFrame:
 SCAN_CHILDREN_SQL = f"""
 WITH {RESPONSES}, {_CHILD_REQUESTS}
 SELECT response_id, position, endpoint, workspace_id, resource_id AS owner_id,
-       element ->> 'datasourceType' AS datasource_type, if(endpoint = 'tiles', NULL, coalesce(details, '{{}}')) AS source,
+       element ->> 'datasourceType' AS datasource_type,
+       if(endpoint = 'tiles', NULL, coalesce(details, '{{}}')) AS source,
        element ->> 'reportId' AS report_id, element ->> 'datasetId' AS dataset_id
 FROM elements a SEMI JOIN child_requests b ON a.crawl_ts = b.crawl_ts AND {SAME_REQUEST}
 """
@@ -193,7 +194,8 @@ records AS (
 ),
 fields AS (
     SELECT crawl_ts, endpoint, workspace_id, field,
-           CASE WHEN count(old_value) = 0 THEN 'column_added' WHEN count(new_value) = 0 THEN 'column_removed' END AS change
+           CASE WHEN count(old_value) = 0 THEN 'column_added'
+                WHEN count(new_value) = 0 THEN 'column_removed' END AS change
     FROM cells GROUP BY ALL
 )
 SELECT * FROM records WHERE change IS NOT NULL
@@ -221,7 +223,8 @@ refreshed AS (
 fetched AS (
     SELECT endpoint, workspace_id, id, true AS is_fetched,
            min(element ->> if(endpoint = 'dashboards', 'displayName', 'name')) AS name,
-           min(element ->> CASE endpoint WHEN 'datasets' THEN 'configuredBy' WHEN 'reports' THEN 'datasetId' END) AS link
+           min(element ->> CASE endpoint WHEN 'datasets' THEN 'configuredBy'
+                                         WHEN 'reports' THEN 'datasetId' END) AS link
     FROM elements JOIN refreshed USING (endpoint, workspace_id, crawl_ts) WHERE id IS NOT NULL GROUP BY ALL
 ),
 kept AS (

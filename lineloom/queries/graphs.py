@@ -17,7 +17,8 @@ _FLOWS = f"""{SNAPSHOTS},
 data_nodes AS (FROM merged WHERE type NOT IN ('workspaces', 'users')),
 known_links AS (FROM links l SEMI JOIN data_nodes n ON n.snapshot_ts = l.snapshot_ts AND n.id = target),
 flows AS (
-    SELECT snapshot_ts, id AS src, target AS dst FROM known_links WHERE ends_with(type, '_datasources') AND kind = 'parent'
+    SELECT snapshot_ts, id AS src, target AS dst FROM known_links
+    WHERE ends_with(type, '_datasources') AND kind = 'parent'
     UNION SELECT snapshot_ts, target, id FROM known_links
           WHERE (type = 'datasets' AND kind = 'relative') OR (type IN ('reports', 'dashboards') AND kind = 'parent')
 )"""
@@ -53,7 +54,8 @@ def change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 CHANGE_IMPACT_SQL = f"""
 WITH RECURSIVE {_FLOWS},
 reach AS (
-    FROM flows UNION SELECT r.snapshot_ts, r.src, f.dst FROM reach r JOIN flows f ON f.snapshot_ts = r.snapshot_ts AND f.src = r.dst
+    FROM flows UNION SELECT r.snapshot_ts, r.src, f.dst
+                     FROM reach r JOIN flows f ON f.snapshot_ts = r.snapshot_ts AND f.src = r.dst
 ),
 weights AS (
     SELECT r.snapshot_ts AS previous_ts, src AS id, count(*) FILTER (type = 'reports') AS reports,
@@ -141,7 +143,8 @@ between_units AS (
     FROM edges JOIN units a ON a.id = src JOIN units b ON b.id = dst WHERE consumer <> provider
 ),
 waves AS (
-    SELECT unit_id, 0 AS wave FROM units UNION SELECT consumer, wave + 1 FROM waves JOIN between_units ON provider = unit_id
+    SELECT unit_id, 0 AS wave FROM units
+    UNION SELECT consumer, wave + 1 FROM waves JOIN between_units ON provider = unit_id
 )
 SELECT id AS workspace_id, unit_id, max(wave) AS wave FROM units JOIN waves USING (unit_id) GROUP BY ALL
 """

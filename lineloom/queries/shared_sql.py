@@ -118,7 +118,8 @@ paired AS (
            CASE WHEN older IS NULL THEN 'added' WHEN newer IS NULL THEN 'removed'
                 WHEN older.name IS DISTINCT FROM newer.name OR older.parent <> newer.parent
                      OR older.relatives <> newer.relatives THEN 'changed' ELSE 'unchanged' END AS change
-    FROM (SELECT t.snapshot_ts, previous_ts, type, id, m AS older FROM merged m JOIN times t ON m.snapshot_ts = previous_ts)
+    FROM (SELECT t.snapshot_ts, previous_ts, type, id, m AS older
+          FROM merged m JOIN times t ON m.snapshot_ts = previous_ts)
     FULL JOIN (SELECT snapshot_ts, previous_ts, type, id, m AS newer FROM merged m JOIN times USING (snapshot_ts)
                WHERE step > 1) USING (snapshot_ts, previous_ts, type, id)
 )"""
@@ -144,7 +145,8 @@ SAME_REQUEST = """a.endpoint = b.endpoint AND a.workspace_id IS NOT DISTINCT FRO
 CRAWLED_CATALOG = f"""{RESPONSES},
 in_force AS (
     SELECT a.* FROM elements a
-    JOIN (SELECT endpoint, workspace_id, resource_id, max(crawl_ts) AS crawl_ts FROM responses WHERE valid GROUP BY ALL) b
+    JOIN (SELECT endpoint, workspace_id, resource_id, max(crawl_ts) AS crawl_ts
+          FROM responses WHERE valid GROUP BY ALL) b
       ON {SAME_REQUEST} AND a.crawl_ts = b.crawl_ts
 ),
 entities AS (SELECT *, element ->> 'name' AS name FROM in_force WHERE id IS NOT NULL),
@@ -171,7 +173,9 @@ datasets_upstreamdataflows AS (
            element ->> 'dataflowObjectId' AS dataflow_object_id, element ->> 'workspaceObjectId' AS workspace_object_id
     FROM in_force WHERE endpoint = 'datasets_upstreamdataflows'
 ),
-reports AS (SELECT id, workspace_id, name, element ->> 'datasetId' AS dataset_id FROM entities WHERE endpoint = 'reports'),
+reports AS (
+    SELECT id, workspace_id, name, element ->> 'datasetId' AS dataset_id FROM entities WHERE endpoint = 'reports'
+),
 dashboards AS (
     SELECT id, workspace_id, element ->> 'displayName' AS display_name FROM entities WHERE endpoint = 'dashboards'
 ),

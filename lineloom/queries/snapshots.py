@@ -3,15 +3,18 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lineloom.jobs import archive
 from lineloom.operators import history, snapshots
 from lineloom.operators.diff import unique_by_key
+from lineloom.operators.edges import node_edges
 from lineloom.plans.run_times import distinct_times
 from lineloom.plans.staging import work_folder
 from lineloom.queries.shared_sql import SNAPSHOTS
-from lineloom.schemas import NODE_VALUES
+from lineloom.schemas import NODE_VALUES, SOURCE_SUFFIX
 from lineloom.sinks.snapshots import SnapshotStore
+from lineloom.sources.legacy_archive import with_current_source_ids
 from lineloom.sources.tables import read_snapshot_rows
 
 EXAMPLE_MOMENT = datetime(2024, 3, 5, tzinfo=timezone.utc)
@@ -90,6 +93,27 @@ known AS (
 SELECT * EXCLUDE (fill, image) FROM merged WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM known)
 """
 
+
+def snapshot_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges of the newest stored snapshot, each marked as resolved or dangling."""
+    return node_edges(snapshots.newest_rows(read_snapshot_rows(spark, data_dir)))
+
+
+SNAPSHOT_EDGES_SQL = f"""
+WITH {SNAPSHOTS}
+SELECT if(kind = 'parent', target, id) AS src, if(kind = 'parent', id, target) AS dst, kind,
+       EXISTS (FROM merged m WHERE m.snapshot_ts = l.snapshot_ts AND m.id = l.target) AS resolved
+FROM links l WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM times)
+"""
+
+
+def legacy_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each legacy source id in the archive with the id that the same connection has in a new snapshot."""
+    stored = read_snapshot_rows(spark, data_dir).selectExpr("type", "id", "id AS legacy_id")
+    sources = stored.where(F.col("type").endswith(SOURCE_SUFFIX)).distinct()
+    return with_current_source_ids(sources).select("type", "legacy_id", "id")
+
+
 SNAPSHOT_CHANGES_SQL = f"""
 WITH {SNAPSHOTS},
 filled AS (
@@ -186,7 +210,8 @@ differences AS (
     SELECT *, 'added' AS change FROM (FROM links EXCEPT FROM old_links)
     UNION ALL SELECT *, 'removed' FROM (FROM old_links EXCEPT FROM links)
 )
-SELECT d.*, older IS NOT NULL AND newer IS NOT NULL AS node_kept FROM differences d JOIN paired USING (snapshot_ts, type, id)
+SELECT d.*, older IS NOT NULL AND newer IS NOT NULL AS node_kept
+FROM differences d JOIN paired USING (snapshot_ts, type, id)
 """
 
 
@@ -209,7 +234,8 @@ compared AS (
     FROM paired p JOIN rights r USING (id) WHERE type = 'workspaces' AND change = 'changed' GROUP BY ALL
 )
 SELECT snapshot_ts, workspace_id, person,
-       CASE WHEN old_rights IS NULL THEN 'granted' WHEN new_rights IS NULL THEN 'revoked' ELSE 'role_changed' END AS change,
+       CASE WHEN old_rights IS NULL THEN 'granted' WHEN new_rights IS NULL THEN 'revoked'
+            ELSE 'role_changed' END AS change,
        old_rights, new_rights
 FROM compared WHERE old_rights IS DISTINCT FROM new_rights
 """

@@ -1,4 +1,4 @@
-"""A Spark session set up for these jobs. Results do not depend on it; any Spark 4 session will do."""
+"""A Spark session set up for these jobs. The settings affect speed only, so a session of your own will do too."""
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +9,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Link sets are many and small; by default Spark gives up hashing and sorts after only 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # Streams remember every response id, which must not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording a Python call site for every column makes building a wide plan slower than running it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

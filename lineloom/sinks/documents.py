@@ -4,13 +4,11 @@ A document is a folder of part files that are sorted ranges of it, so no task wr
 Read in name order they give the whole document; one small enough to draw is a single file.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.codepage import BYTE_ENCODING, fits_cp1250, to_cp1250_bytes
-from lineloom.functions.rendering import DIRECTIVES, diagram_line
+from lineloom.functions.rendering import DIRECTIVES, POSITION_COLUMNS, POSITION_DIRECTIVES, diagram_line
 from lineloom.plans.joins import union_all
 from lineloom.schemas import NODE_ORDER, STYLED_COLUMNS
 from lineloom.sinks.outputs import replacing
@@ -51,20 +49,16 @@ def write_node_csv(styled: DataFrame, path: str, cp1250: bool = False, compress:
     write_csv(sort_nodes(styled.select(*STYLED_COLUMNS)), path, cp1250, compress)
 
 
-def write_import_text(
-    styled: DataFrame,
-    path: str,
-    per: str | None = None,
-    columns: Sequence[str] = STYLED_COLUMNS,
-    directives: Sequence[str] = DIRECTIVES,
-) -> None:
+def write_import_text(styled: DataFrame, path: str, per: str | None = None, positioned: bool = False) -> None:
     """Write UTF-8 diagram import text: the directives, a header, then one line per node in document order.
 
-    With ``per``, each value of that column gets its own document in a folder ``<per>=<value>``.
+    With ``per``, each value of that column gets its own document in a folder ``<per>=<value>``. With
+    ``positioned``, the nodes' ``x`` and ``y`` take the place of the drawing tool's own layout.
     """
     scope = [per] if per else []
     documents = styled.select(per).distinct() if per else styled.sparkSession.range(1, numPartitions=1)
-    opening = [*directives, ",".join(columns)]
+    columns = STYLED_COLUMNS + (POSITION_COLUMNS if positioned else ())
+    opening = [*DIRECTIVES, *(POSITION_DIRECTIVES if positioned else ()), ",".join(columns)]
     lines = union_all(
         [
             documents.select(*scope, F.posexplode(F.lit(opening)).alias("section", "line")),

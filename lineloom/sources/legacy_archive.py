@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.folders import list_names
+from lineloom.functions.connections import legacy_connection_key
 from lineloom.functions.stamps import parse_minute_stamp, time_of_minute_stamp
 from lineloom.plans.joins import union_all
-from lineloom.schemas import NODE_KEY, STYLED_COLUMNS
+from lineloom.schemas import NODE_KEY, SNAPSHOT_SCHEMA, SOURCE_SUFFIX, STYLED_COLUMNS
 from lineloom.sources.documents import read_csv
-from lineloom.sources.tables import with_bare_ids
+from lineloom.sources.tables import read_folders, with_bare_ids
 
 _STAMP_IN_PATH = r".*/(\d{4}-\d\d-\d\d%20\d\d(?::|%3A)\d\d)\.csv"
 
@@ -55,16 +56,26 @@ def _read_layout(spark: SparkSession, header: str, files: list[str]) -> DataFram
     return rows.select(parse_minute_stamp(stamp).alias("snapshot_ts"), *cells)
 
 
+def with_current_source_ids(rows: DataFrame) -> DataFrame:
+    """Legacy rows with their source ids in today's form.
+
+    Otherwise the first comparison with a newly published snapshot shows every source as removed and added.
+    """
+    is_source = F.col("type").endswith(SOURCE_SUFFIX)
+    return rows.withColumn("id", F.when(is_source, legacy_connection_key(F.col("id"))).otherwise(F.col("id")))
+
+
 def read_archive(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The rows of the given snapshots with their ``snapshot_ts`` and bare ids.
 
     Column order differs between files and Spark binds CSV columns by position, so files are grouped by their
     header and each group is read with its own schema. A column that a file lacks is null.
     """
+    if not paths:
+        return read_folders(spark, [], SNAPSHOT_SCHEMA)
     layouts = _files_by_header(spark, paths)
-    files = [file for group in layouts.values() for file in group]
-    names = {name for file in files for name in file.split("/")}
+    with_header = {name for files in layouts.values() for file in files for name in file.split("/")}
     for path in paths:
-        if path.rpartition("/")[2] not in names:
+        if path.rpartition("/")[2] not in with_header:
             raise ValueError(f"{path} is empty, and would look like the removal of every node.")
     return with_bare_ids(union_all(_read_layout(spark, header, group) for header, group in layouts.items()))

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from lineloom.folders import exists, list_names
 from lineloom.functions.stamps import snapshot_id, snapshot_id_of, time_of_snapshot_id
 from lineloom.operators.snapshots import NODE_CHANGE_COLUMNS, compare_snapshots, consecutive_pairs
-from lineloom.schemas import STYLED_COLUMNS, text_schema
+from lineloom.schemas import SNAPSHOT_SCHEMA, STYLED_COLUMNS, text_schema
 from lineloom.sinks.outputs import replace_partitions, write_partitions
-from lineloom.sinks.snapshots import SNAPSHOT_SCHEMA
 from lineloom.sources.tables import read_folders
 from lineloom.streaming.job import StreamJob
 
@@ -38,8 +37,8 @@ class ChangeFeed(StreamJob):
         pairs = [pair for pair in consecutive_pairs(self._arrived_times()) if touched.intersection(pair)]
         if pairs:
             changes = compare_snapshots(self._arrived_rows({time for pair in pairs for time in pair}), pairs)
-            redone = [snapshot_id_of(pair.latest) for pair in pairs]
-            replace_partitions(changes.drop("node").withColumn(_PARTITION, partition), self._changes, _PARTITION, redone)
+            changes = changes.drop("node").withColumn(_PARTITION, partition)
+            replace_partitions(changes, self._changes, _PARTITION, [snapshot_id_of(pair.latest) for pair in pairs])
 
     def read(self) -> DataFrame:
         folders = [self._changes] if exists(self.spark, self._changes) else []

@@ -65,7 +65,7 @@ class LatestListings(StreamJob):
         )
 
     def records(self) -> DataFrame:
-        """The current elements, one per row, ready for :func:`~lineloom.operators.crawl_history.catalog_from_records`."""
+        """The current elements, one per row, from which ``catalog_from_records`` makes a live catalog."""
         return unwrap_records(self._listings.read())
 
     def quarantined(self) -> DataFrame:

@@ -39,8 +39,9 @@ class NodeRegistry(StreamJob):
             .agg(F.struct(*merged_values()).alias("values"), all_seen)
             .groupBy(*NODE_KEY)
             .agg(F.max_by("values", "last_seen").alias("values"), F.max("last_seen").alias("last_seen"), all_seen)
+            .select(*NODE_KEY, "values.*", "last_seen", "seen", vanished.alias("deleted"))
         )
-        self._registry.upsert(merged.select(*NODE_KEY, "values.*", "last_seen", "seen", vanished.alias("deleted")), batch)
+        self._registry.upsert(merged, batch)
 
     def read(self) -> DataFrame:
         return self._registry.read().select(

@@ -54,7 +54,7 @@ def modularity(edges, label) -> float:
 
 
 def louvain(edges) -> dict:
-    """The sequential method: move one vertex at a time until none gains, contract, and repeat."""
+    """The sequential method: move one vertex at a time until none gains, merge the groups, and repeat."""
     label, total = {end: end for edge in edges for end in edge}, 2 * len(edges)
     while True:
         ties, degree = defaultdict(Counter), Counter()

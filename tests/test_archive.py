@@ -1,22 +1,31 @@
 """Import, change check, history table and pruning."""
 
+import ast
+import csv
 import json
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from lineloom import lineage_nodes, read_catalog
 from lineloom.jobs import archive
 from lineloom.operators.snapshots import nodes_as_of
 from lineloom.operators.versions import node_validity_intervals
+from lineloom.queries.snapshots import legacy_source_ids
+from lineloom.schemas import NODE_COLUMNS
 from lineloom.sinks.snapshots import SnapshotStore
 from lineloom.sources.tables import read_snapshot_rows
-from tests.support import assert_same_rows, day, snapshot_rows, tuples, write_tables
+from tests import golden
+from tests.support import assert_same_rows, data_folder, day, snapshot_rows, tuples, write_tables
 
 
 @pytest.fixture
 def archive_of(spark, tmp_path):
-    return lambda *nodes: read_snapshot_rows(spark, write_tables(tmp_path / "data", snapshot_rows=snapshot_rows(*nodes)))
+    def build(*nodes):
+        return read_snapshot_rows(spark, write_tables(tmp_path / "data", snapshot_rows=snapshot_rows(*nodes)))
+
+    return build
 
 
 def report_lines(output_dir) -> list[dict]:
@@ -27,7 +36,9 @@ def report_lines(output_dir) -> list[dict]:
 def test_legacy_files_are_bound_by_header_and_imported_once(spark, tmp_path, output_dir):
     # Made-up legacy files: other column orders, Windows line ends, and a stray file.
     files = {
-        "2024-03-01 06:00.csv": 'id,name,type,parent,relatives,fill,image\n"""r1""","Łódź, ""EU""",reports,"w,d",,#eea,\n',
+        "2024-03-01 06:00.csv": (
+            'id,name,type,parent,relatives,fill,image\n"""r1""","Łódź, ""EU""",reports,"w,d",,#eea,\n'
+        ),
         "2024-03-02 06:00.csv": 'id,name,type,relatives,parent\r\n"""d1""","a\nb\r\nc",datasets,NA, w \r\n',
         "readme.csv": "not a snapshot",
     }
@@ -57,6 +68,33 @@ def test_a_file_that_is_no_snapshot_fails_the_import(spark, tmp_path, output_dir
         archive.import_archive(spark, str(tmp_path), output_dir)
 
 
+def test_legacy_source_ids_convert_to_the_ids_of_new_snapshots(spark, tmp_path):
+    connections = [{"server": "s", "database": "it's"}, {"path": '\\\\ż\\"a\', b', "options": {"z": "", "a": "\n"}}, {}]
+    odd = [repr(connection) for connection in connections] + ["nan", "{cut", "{no: json}"]
+    made_up = write_tables(tmp_path, snapshot_rows=snapshot_rows(*((1, "x_datasources", i, "", "", "") for i in odd)))
+
+    def current(legacy_id):
+        try:
+            return json.dumps(ast.literal_eval(legacy_id), sort_keys=True, ensure_ascii=False, separators=(",", ":"))
+        except (SyntaxError, ValueError):
+            return legacy_id
+
+    for folder in (made_up, data_folder("sf0.01")):
+        converted = {row.legacy_id: row.id for row in legacy_source_ids(spark, folder).collect()}
+        assert len(converted) >= len(odd)
+        assert converted == {legacy_id: current(legacy_id) for legacy_id in converted}
+
+
+def test_a_converted_legacy_snapshot_equals_a_new_one_of_the_same_catalog(spark, golden_dir, tmp_path, output_dir):
+    with open(tmp_path / "2024-03-01 06:00.csv", "w", encoding="cp1250", newline="") as file:
+        nodes = [(json.loads(i) if i.startswith("{") else i, values) for i, *values in golden.NODES]
+        csv.writer(file).writerows([NODE_COLUMNS, *((f'"{i}"', *values) for i, values in nodes)])
+    archive.import_archive(spark, str(tmp_path), output_dir, convert_source_ids=True)
+    SnapshotStore(spark, output_dir).write(lineage_nodes(read_catalog(spark, golden_dir)), day(2))
+    assert archive.check_published_changes(spark, output_dir).isEmpty()
+    assert list(Path(output_dir).glob("change_reports/*/*/_SUCCESS"))
+
+
 def test_the_report_is_labelled_holds_whole_nodes_and_is_replaced(archive_of, output_dir):
     rows = archive_of(
         (1, "reports", "ancient", "Old", "w", None),
@@ -67,7 +105,11 @@ def test_the_report_is_labelled_holds_whole_nodes_and_is_replaced(archive_of, ou
     )
     archive.check_changes(rows, output_dir)
     changes = archive.check_changes(rows, output_dir).select("change", "id", "column_name", "old_value", "new_value")
-    expected = [("removed", "r1", None, "Gone", None), ("added", "b0", None, None, "New"), ("changed", "d", "name", "Targets", None)]
+    expected = [
+        ("removed", "r1", None, "Gone", None),
+        ("added", "b0", None, None, "New"),
+        ("changed", "d", "name", "Targets", None),
+    ]
     assert_same_rows(changes, expected)
 
     lines = {line["id"]: line for line in report_lines(output_dir)}

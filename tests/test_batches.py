@@ -24,7 +24,7 @@ def test_a_batch_counts_once_and_only_when_complete(spark, output_dir):
     table = AppendTable(spark, output_dir, SCHEMA)
     for batch in (0, 1, 1):
         table.append(frame(spark, SCHEMA, [("a", batch)]), batch)
-    unfinished = frame(spark, SCHEMA, [("a", 2)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{output_dir}/batch=2")
+    unfinished = frame(spark, SCHEMA, [("a", 2)]).write
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{output_dir}/batch=2")
     assert_same_rows(table.read(), [("a", 0), ("a", 1)])
     assert table.next_batch() == 2

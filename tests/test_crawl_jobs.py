@@ -105,7 +105,8 @@ def test_a_folder_of_json_files_gives_the_same_lineage_as_a_table(spark, tmp_pat
         (8, "datasets", "w1", None, OUTAGE),
     ]
     for _, endpoint, workspace, resource, body in crawl:
-        levels = [f"{name}={value}" for name, value in (("workspace_id", workspace), ("resource_id", resource)) if value]
+        ids = {"workspace_id": workspace, "resource_id": resource}
+        levels = [f"{name}={value}" for name, value in ids.items() if value]
         folder = tmp_path.joinpath("landed", endpoint, *levels)
         folder.mkdir(parents=True)
         (folder / "page.json").write_text(body if body == OUTAGE else json.dumps({"value": body}, indent=2))
@@ -191,7 +192,7 @@ def test_a_run_without_changes_still_gets_a_report(spark, output_dir):
     assert sorted(row[:2] for row in tuples(SnapshotStore(spark, output_dir).index())) == [(day(8), 3), (day(9), 3)]
 
 
-def test_incremental_updates_resume_and_end_in_a_full_rebuild(spark, awkward_dir, nodes_per_run, output_dir, monkeypatch):
+def test_incremental_updates_resume_and_equal_a_rebuild(spark, awkward_dir, nodes_per_run, output_dir, monkeypatch):
     expected, before = [], set()
     for run, now in nodes_per_run.items():
         for workspace in {node[0] for node in before | now}:

@@ -57,7 +57,7 @@ def test_similar_workspaces_are_all_found_despite_copies_and_common_accounts(spa
         for variant in range(8):
             swapped = {f"p{n}@example.com" for n in pick.sample(range(60), pick.randrange(3))}
             teams[f"w{family}-{variant}"] = (core ^ swapped) | {"service@example.com"}
-    members = [(w, None, pick.choice([str.upper, str.lower])(p), None) for w, team in teams.items() for p in sorted(team)]
+    members = [(w, None, pick.choice([p.upper(), p]), None) for w, team in teams.items() for p in sorted(team)]
     members += members[:40] + [(w, "Admin", other, None) for w in teams for other in ("app", None)]
 
     sized = sorted(item for item in teams.items() if len(item[1]) >= 5)
