@@ -149,6 +149,11 @@ def _update_history(spark, args):
     archive.update_history(_snapshots(spark, args), args.output)
 
 
+def _write_closure(spark, args):
+    """Store everything that depends on each node of the newest snapshot."""
+    archive.write_downstream_closure(_snapshots(spark, args), args.output)
+
+
 def _prune(spark, args):
     """Copy the snapshots without those that repeat the one before."""
     archive.prune_archive(_snapshots(spark, args), args.output)
@@ -217,6 +222,7 @@ def build_parser() -> argparse.ArgumentParser:
     importing.add_argument("--convert-source-ids", action="store_true", help="make them match new snapshots")
     command("check-changes", _check_changes, snapshots)
     command("update-history", _update_history, snapshots)
+    command("write-closure", _write_closure, snapshots)
     command("prune", _prune, snapshots)
     stream = command("stream", _stream, tables)
     stream.add_argument("job", choices=[*_SNAPSHOT_STREAMS, *_RESPONSE_STREAMS])

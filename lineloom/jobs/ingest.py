@@ -36,28 +36,33 @@ class UnrecoveredResponsesError(ValueError):
     """Some requests failed and were not answered again in the same crawl."""
 
 
-def quarantine(rejected: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
-    """Store rejected responses with their payloads, and return them read back.
+def quarantine(rejected: DataFrame, output_dir: str) -> DataFrame:
+    """Store rejected responses with their payloads, and return them read back."""
+    return write_table(rejected, f"{output_dir}/rejected_responses")
 
-    With ``strict``, one that no retry made up for then raises :class:`UnrecoveredResponsesError`.
-    """
-    path = f"{output_dir}/rejected_responses"
-    stored = write_table(rejected, path)
-    if strict and (unrecovered := stored.where("NOT recovered").count()):
-        raise UnrecoveredResponsesError(f"{unrecovered} failed responses were not recovered; see {path}.")
-    return stored
+
+def require_recovered(rejected: DataFrame) -> None:
+    """Raise :class:`UnrecoveredResponsesError` unless a retry made up for every one of these responses."""
+    if unrecovered := rejected.where("NOT recovered").count():
+        raise UnrecoveredResponsesError(f"{unrecovered} failed responses were not recovered; see rejected_responses.")
 
 
 def validate_responses(responses: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
-    """Check every response and :func:`quarantine` the unusable ones."""
-    return quarantine(rejected_responses(responses), output_dir, strict)
+    """Check every response and quarantine the unusable ones; with ``strict``, then :func:`require_recovered`."""
+    rejected = quarantine(rejected_responses(responses), output_dir)
+    if strict:
+        require_recovered(rejected)
+    return rejected
 
 
-def extract_entities(responses: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
-    """One row per workspace, member or asset in the listings. Invalid listings go to :func:`quarantine`."""
+def extract_entities(responses: DataFrame, output_dir: str) -> DataFrame:
+    """One row per workspace, member or asset in the listings. Invalid listings go to the quarantine.
+
+    ``responses`` is the payload table, or a folder of JSON files as ``read_response_folder`` gives it.
+    """
     listings = responses.where(F.col("endpoint").isin("workspaces", *CONTENT_CATEGORIES))
     parsed = stage(unique_responses(parse_responses(listings)))
-    quarantine(rejections(parsed), output_dir, strict)
+    quarantine(rejections(parsed), output_dir)
     return entity_records(parsed)
 
 
@@ -80,11 +85,11 @@ class IngestedCatalog:
     def ingest(self, responses: DataFrame) -> None:
         """Load the responses that are new. One from an unknown endpoint is quarantined like an invalid one."""
         load = self._ledger.next_batch()
-        new = responses.join(self._ledger.read(), "response_id", "left_anti")
+        new = unique_responses(responses).join(self._ledger.read(), "response_id", "left_anti")
         elements = F.when(F.col("endpoint").isin(*ENDPOINT_COLUMNS), payload_elements())
         valid = F.col("elements").isNotNull()
         with short_lived_stages(self._spark):
-            parsed = unique_responses(parse_responses(new, elements))
+            parsed = parse_responses(new, elements)
             parsed = parsed.withColumn("target", F.when(valid, F.col("endpoint")).otherwise("quarantine"))
             parsed = stage(parsed, partition_by="target")
             if parsed.isEmpty():

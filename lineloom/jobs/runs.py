@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.functions.stamps import to_micros
-from lineloom.jobs.ingest import quarantine
+from lineloom.jobs.ingest import quarantine, require_recovered
 from lineloom.operators.crawl_history import CrawlHistory
 from lineloom.operators.crawls import rejections
 from lineloom.operators.nodes import lineage_nodes, union_nodes
-from lineloom.operators.snapshots import compare_snapshots, consecutive_pairs, rows_at
+from lineloom.operators.snapshots import compare_snapshots, consecutive_pairs, rows_at, times_in
 from lineloom.plans.joins import matching, union_all
 from lineloom.plans.staging import short_lived_stages, stage
 from lineloom.schemas import NODE_COLUMNS, NODE_VALUES, text_schema
@@ -41,27 +41,30 @@ def build_from_responses(responses: DataFrame, output_dir: str) -> DataFrame:
 
 
 def publish_and_compare_runs(responses: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
-    """For each crawl, store a snapshot and a report of its changes; returns the changes of all runs.
+    """For each crawl, store a snapshot and a report of its changes; returns the changes of all these runs.
 
-    Responses are validated first, and with ``strict`` an unrecovered failure ends the job before anything is
-    built. A run is finished once its snapshot is indexed and its report is complete. The job resumes at the
-    first run that is not.
+    A run is finished once its snapshot is indexed and its report is complete, and the job resumes at the first
+    run that is not. Responses are validated first. With ``strict``, an unrecovered failure in an unfinished
+    run ends the job before anything is built.
     """
     spark = responses.sparkSession
     store, reports = SnapshotStore(spark, output_dir), ChangeReports(spark, output_dir)
     history = CrawlHistory(responses)
-    quarantine(rejections(history.parsed), output_dir, strict)
-
     runs, stored = history.crawl_times(), set(store.times())
-    pairs = {pair.latest: pair for pair in consecutive_pairs(runs)}
+    pairs = {pair.latest: pair for pair in consecutive_pairs(stored.union(runs)) if pair.latest in runs}
 
     def finished(run: datetime) -> bool:
         return run in stored and (run not in pairs or reports.has(pairs[run]))
 
-    for group in _in_groups(list(dropwhile(finished, runs))):
+    pending = list(dropwhile(finished, runs))
+    rejected = quarantine(rejections(history.parsed), output_dir)
+    if strict:
+        require_recovered(rejected.where(F.col("crawl_ts").isin(pending)))
+
+    for group in _in_groups(pending):
         store.write_many(lineage_nodes(history.catalogs(group)), group)
         if due := [pairs[run] for run in group if run in pairs]:
-            rows = store.read(sorted({due[0].previous, *group}))
+            rows = store.read(times_in(due))
             reports.write_many(compare_snapshots(rows, due, NODE_VALUES, detect_columns=False), due)
     return reports.read(list(pairs.values()))
 

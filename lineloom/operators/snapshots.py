@@ -5,7 +5,7 @@ node, so rows are first merged by ``type, id``: a plain value takes the least no
 united. Row order, link order and repeats therefore never show up as changes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from itertools import pairwise
 from typing import NamedTuple
@@ -32,11 +32,16 @@ class SnapshotPair(NamedTuple):
     latest: datetime
 
 
-def consecutive_pairs(times: Sequence[datetime]) -> list[SnapshotPair]:
+def consecutive_pairs(times: Iterable[datetime]) -> list[SnapshotPair]:
     """Each run time paired with the one before it."""
     return [SnapshotPair(previous, latest) for previous, latest in pairwise(sorted(times))]
 
 
+def times_in(pairs: Iterable[SnapshotPair]) -> list[datetime]:
+    """The run times that the pairs are made of."""
+    return sorted({time for pair in pairs for time in pair})
+
+
 def rows_at(rows: DataFrame, times: Sequence[datetime]) -> DataFrame:
     """The rows of the given snapshots, by a filter that reaches the scan."""
     return rows.where(F.col("snapshot_ts").isin([as_utc(time) for time in times]))
@@ -114,7 +119,7 @@ def compare_snapshots(
     ``detect_columns``, a column that is empty in one snapshot only is reported once as added or removed,
     rather than as a change to every node.
     """
-    involved = rows_at(rows, sorted({time for pair in pairs for time in pair}))
+    involved = rows_at(rows, times_in(pairs))
     pair_table = times_table(rows.sparkSession, ["previous_ts", "snapshot_ts"], pairs)
     sides = on_both_sides(involved, pair_table, "snapshot_ts")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lineloom.folders import hadoop_path
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_stages", default=None)
 
 
@@ -33,14 +33,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below a folder that this application makes for itself and removes when it exits."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        own = f"{shared_folder(spark).rstrip('/')}/lineloom-{uuid4().hex}"
+    shared = shared_folder(spark).rstrip("/")
+    place = (spark.sparkContext.applicationId, shared)
+    if place not in _application_folders:
+        own = f"{shared}/lineloom-{uuid4().hex}"
         file_system, resolved = hadoop_path(spark, own)
         file_system.mkdirs(resolved)
         file_system.deleteOnExit(resolved)
-        _application_folders[application] = own
-    return f"{_application_folders[application]}/{purpose}-{uuid4().hex}"
+        _application_folders[place] = own
+    return f"{_application_folders[place]}/{purpose}-{uuid4().hex}"
 
 
 def _stage_folder(spark: SparkSession) -> str:

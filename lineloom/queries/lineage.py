@@ -1,5 +1,7 @@
 """The lineage table, its parts by node type, its edges, and what it leaves out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lineloom.operators import diagram, edges, nodes, workspaces
@@ -7,9 +9,9 @@ from lineloom.queries.shared_sql import ASSETS, LINEAGE, PEOPLE, SOURCE_ROWS
 from lineloom.sources.catalog import read_catalog
 
 
-def lineage_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed node, with its links, for every workspace, person, asset and source."""
-    return nodes.lineage_nodes(read_catalog(spark, data_dir))
+def lineage_nodes(spark: SparkSession, data_dir: str, workspace_names: Sequence[str] = ()) -> DataFrame:
+    """One typed node, with its links, for every workspace, person, asset and source. No names means all."""
+    return nodes.lineage_nodes(read_catalog(spark, data_dir), workspace_names)
 
 
 LINEAGE_NODES_SQL = f"WITH {LINEAGE} SELECT * FROM nodes"

@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Link sets are many and small; by default Spark gives up hashing and sorts after only 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # A pass of a graph algorithm can generate more classes than the default cache holds for the next pass.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every response id, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

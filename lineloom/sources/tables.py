@@ -9,6 +9,9 @@ from lineloom.folders import is_file
 from lineloom.functions.links import unquote_id
 from lineloom.schemas import TABLE_SCHEMAS
 
+# A stream works off a backlog in batches of about this size, so a stop costs no more than one of them.
+BATCH_BYTES = 256 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table with its declared schema; a column that the files lack reads as null."""
@@ -28,10 +31,9 @@ def read_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table as a stream of the files that land in it, at most ``files_per_batch`` at a time."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A table as a stream of the files that land in it, ``files_per_batch`` or :data:`BATCH_BYTES` at a time."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option(*limit)
     path = f"{data_dir}/{table}.parquet"
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
     return reader.parquet(f"{data_dir}/{table}[.]parquet" if is_file(spark, path) else path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lineloom.folders import exists, list_names
 from lineloom.functions.stamps import snapshot_id, snapshot_id_of, time_of_snapshot_id
-from lineloom.operators.snapshots import NODE_CHANGE_COLUMNS, compare_snapshots, consecutive_pairs
+from lineloom.operators.snapshots import NODE_CHANGE_COLUMNS, compare_snapshots, consecutive_pairs, times_in
 from lineloom.schemas import SNAPSHOT_SCHEMA, STYLED_COLUMNS, text_schema
 from lineloom.sinks.outputs import replace_partitions, write_partitions
 from lineloom.sources.tables import read_folders
@@ -36,7 +36,7 @@ class ChangeFeed(StreamJob):
         touched = set(map(time_of_snapshot_id, write_partitions(filed, self._arrivals, _PARTITION, "batch")))
         pairs = [pair for pair in consecutive_pairs(self._arrived_times()) if touched.intersection(pair)]
         if pairs:
-            changes = compare_snapshots(self._arrived_rows({time for pair in pairs for time in pair}), pairs)
+            changes = compare_snapshots(self._arrived_rows(times_in(pairs)), pairs)
             changes = changes.drop("node").withColumn(_PARTITION, partition)
             replace_partitions(changes, self._changes, _PARTITION, [snapshot_id_of(pair.latest) for pair in pairs])
 

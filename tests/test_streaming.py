@@ -86,7 +86,8 @@ def test_a_vanished_node_is_marked_and_a_late_snapshot_does_not_overwrite(spark,
     landing, registry = Landing(spark, tmp_path, "snapshot_rows"), NodeRegistry(spark, output_dir)
     for node in [(2, "users", "a", None), (3, "users", "b", "B"), (1, "users", "a", "Older name")]:
         nodes = registry.catch_up(landing.land(snapshot_rows((*node, None, None))))
-    assert sorted(tuples(nodes.select("id", "name", "snapshots", "deleted"))) == [("a", None, 2, True), ("b", "B", 1, False)]
+    states = sorted(tuples(nodes.select("id", "name", "snapshots", "deleted")))
+    assert states == [("a", None, 2, True), ("b", "B", 1, False)]
 
 
 def test_a_late_response_joins_two_sessions(spark, tmp_path, output_dir):
