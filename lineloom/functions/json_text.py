@@ -17,7 +17,8 @@ def parse_complete_json(text: Column) -> Column:
     """The text as a variant, or null unless it is exactly one JSON value.
 
     ``try_parse_json`` stops after the first value and ignores whatever follows. Parsing the text as the
-    first element of an array, with a known second element, shows that nothing followed.
+    first element of an array, with a known second element, shows that nothing followed. An object that names
+    a member twice is ambiguous, and by Spark's default is not parsed either.
     """
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     return computed_once(

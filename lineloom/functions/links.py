@@ -31,14 +31,6 @@ def link_entries(links: Column) -> Column:
     return F.array_distinct(F.array_remove(F.split(F.coalesce(links, F.lit("")), SEPARATOR), ""))
 
 
-def merged_links(links: Column | str) -> Column:
-    """Aggregate: one sorted list of all entries in the group's link lists.
-
-    Equal lists are folded before the shuffle, so copies of a row take no room.
-    """
-    return link_list(F.sort_array(link_entries(link_list(F.collect_set(links)))))
-
-
 def quote_id(node_id: Column) -> Column:
     """An id wrapped in literal double quotes, as legacy snapshot files store it."""
     return F.concat(F.lit('"'), node_id, F.lit('"'))

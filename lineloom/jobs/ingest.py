@@ -9,12 +9,13 @@ from lineloom.operators.crawls import entity_records, rejected_responses, reject
 from lineloom.plans.concurrency import run_together
 from lineloom.plans.joins import union_all
 from lineloom.plans.staging import short_lived_stages, stage
-from lineloom.schemas import CONTENT_CATEGORIES, TABLE_SCHEMAS, text_schema
+from lineloom.schemas import CONTENT_CATEGORIES, text_schema
 from lineloom.sinks.batches import AppendTable
 from lineloom.sinks.outputs import write_table
 from lineloom.sources.responses import (
     CRAWL_REQUEST,
     ENDPOINT_COLUMNS,
+    QUARANTINE_SCHEMA,
     explain_rejections,
     parse_responses,
     payload_elements,
@@ -22,8 +23,6 @@ from lineloom.sources.responses import (
     unwrap_records,
 )
 
-QUARANTINE_SCHEMA = f"{TABLE_SCHEMAS['api_responses']}, reason string, error_code string"
-
 _RECORD_TAGS = ("response_id", "position", "crawl_ts", "workspace_id", "resource_id")
 _RECORD_TAG_SCHEMA = "response_id bigint, position int, crawl_ts timestamp, workspace_id string, resource_id string"
 _LEDGER_SCHEMA = (

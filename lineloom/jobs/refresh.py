@@ -67,7 +67,8 @@ def refresh_catalog(catalog: Catalog, responses: DataFrame, output_dir: str) ->
     """Apply the crawls to :func:`asset_table` and return the :func:`plan_refresh` that was carried out.
 
     The first run loads the table from ``catalog``, which is never written to. Only listings that differ are
-    rewritten, so applying the same crawls again writes nothing.
+    rewritten, so applying the same crawls again writes nothing. Each listing takes the newest crawl among
+    ``responses``, so pass all that have landed or only newer ones, never only older ones.
     """
     table = asset_table(responses.sparkSession, output_dir)
     if table.last_batch() is None:

@@ -74,19 +74,29 @@ def source_consumers(datasources: DataFrame) -> DataFrame:
     )
 
 
+def _gather_repeated_links(rows: DataFrame, owner: str, **lists: str) -> DataFrame:
+    """Per workspace and ``owner``, as ``id``, each named column's distinct values as a sorted array.
+
+    These links repeat a lot, so repeats are dropped first, in a shuffle by owner and link together. That
+    spreads an owner with a third of all rows over all tasks, and only its distinct links meet in one.
+    """
+    group = [*workspace_key(rows), "id"]
+    links = rows.withColumnRenamed(owner, "id").select(*group, *lists.values()).distinct()
+    # Under collect_set the optimizer would take the first shuffle for redundant and remove it.
+    gathered = (F.sort_array(F.array_distinct(F.collect_list(column))).alias(name) for name, column in lists.items())
+    return links.groupBy(*group).agg(*gathered)
+
+
 def upstream_rollup(upstream: DataFrame) -> DataFrame:
     """Per dataset, the dataflows it reads and the workspaces that these belong to."""
-    return upstream.groupBy(*workspace_key(upstream), F.col("dataset_object_id").alias("id")).agg(
-        distinct_list("dataflow_object_id").alias("dataflows"),
-        distinct_list("workspace_object_id").alias("providers"),
+    return _gather_repeated_links(
+        upstream, "dataset_object_id", dataflows="dataflow_object_id", providers="workspace_object_id"
     )
 
 
 def tile_rollup(tiles: DataFrame) -> DataFrame:
     """Per dashboard, the reports and datasets that its tiles show."""
-    return tiles.groupBy(*workspace_key(tiles), F.col("dashboard_id").alias("id")).agg(
-        distinct_list("report_id").alias("reports"), distinct_list("dataset_id").alias("datasets")
-    )
+    return _gather_repeated_links(tiles, "dashboard_id", reports="report_id", datasets="dataset_id")
 
 
 def join_dataset_upstream(datasets: DataFrame, upstream: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineloom.functions.links import merged_links
+from lineloom.functions.links import distinct_list, link_entries, link_list
 from lineloom.functions.stamps import as_utc, comparison_label, minute_stamp, snapshot_id
 from lineloom.operators.diff import on_both_sides, row_changes
 from lineloom.plans.joins import lacking, union_all
@@ -52,19 +52,29 @@ def newest_rows(rows: DataFrame) -> DataFrame:
     return rows_at(rows, distinct_times(rows, "snapshot_ts", newest=1))
 
 
+def one_link_per_row(rows: DataFrame) -> DataFrame:
+    """Each row as several, with at most one entry in ``parent`` and one in ``relatives``.
+
+    Merging these holds no more than the merged list itself, however many overlapping lists a node has.
+    """
+    entries = F.arrays_zip(*(link_entries(F.col(column)) for column in LINK_COLUMNS))
+    others = [column for column in rows.columns if column not in LINK_COLUMNS]
+    return rows.select(*others, F.inline_outer(entries).alias(*LINK_COLUMNS))
+
+
 def merged_values(columns: Sequence[str] = NODE_VALUES, where: Column | None = None) -> list[Column]:
-    """Aggregates that merge the rows of a node, or only those that meet ``where``."""
+    """Aggregates that merge a node's :func:`one_link_per_row` rows, or only those that meet ``where``."""
 
     def merged(column: str) -> Column:
         value = F.col(column) if where is None else F.when(where, F.col(column))
-        return (merged_links(value) if column in LINK_COLUMNS else F.min(value)).alias(column)
+        return (link_list(distinct_list(value)) if column in LINK_COLUMNS else F.min(value)).alias(column)
 
     return [merged(column) for column in columns]
 
 
 def merge_nodes(rows: DataFrame, columns: Sequence[str] = NODE_VALUES) -> DataFrame:
     """One row per snapshot and node."""
-    return rows.groupBy("snapshot_ts", *NODE_KEY).agg(*merged_values(columns))
+    return one_link_per_row(rows).groupBy("snapshot_ts", *NODE_KEY).agg(*merged_values(columns))
 
 
 def snapshot_index(rows: DataFrame) -> DataFrame:
@@ -128,7 +138,8 @@ def compare_snapshots(
 
     old, new = F.col("old"), F.col("new")
     changes = (
-        sides.groupBy(*PAIR_COLUMNS, *NODE_KEY)
+        one_link_per_row(sides)
+        .groupBy(*PAIR_COLUMNS, *NODE_KEY)
         .agg(version("old", ~F.col("is_new")), version("new", F.col("is_new")))
         .select(
             *PAIR_COLUMNS,

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.json_text import computed_once, json_type, parse_complete_json
 from lineloom.functions.stamps import as_utc
-from lineloom.schemas import text_schema
+from lineloom.schemas import TABLE_SCHEMAS, text_schema
 
 REQUEST = ("endpoint", "workspace_id", "resource_id")
 CRAWL_REQUEST = ("crawl_ts", *REQUEST)
+QUARANTINE_SCHEMA = f"{TABLE_SCHEMAS['api_responses']}, reason string, error_code string"
 
 # The element members that are read, and the column that each one fills. All others are ignored.
 MEMBER_COLUMNS = {

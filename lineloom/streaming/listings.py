@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.jobs.ingest import QUARANTINE_SCHEMA
 from lineloom.plans.joins import join_on, matching
 from lineloom.sources.responses import (
     CRAWL_REQUEST,
+    QUARANTINE_SCHEMA,
     RECORD_TYPE,
     REQUEST,
     explain_rejections,

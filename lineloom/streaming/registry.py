@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.operators.snapshots import merged_values
+from lineloom.operators.snapshots import merged_values, one_link_per_row
 from lineloom.plans.joins import join_on
 from lineloom.schemas import NODE_KEY, NODE_VALUES, text_schema
 from lineloom.streaming.job import StreamJob
@@ -35,6 +35,7 @@ class NodeRegistry(StreamJob):
         merged = (
             affected.drop("arrived", "deleted")
             .unionByName(rows.withColumn("seen", F.array("last_seen")))
+            .transform(one_link_per_row)
             .groupBy(*NODE_KEY, "last_seen")
             .agg(F.struct(*merged_values()).alias("values"), all_seen)
             .groupBy(*NODE_KEY)

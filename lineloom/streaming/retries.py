@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineloom.plans.joins import join_on, matching
+from lineloom.plans.run_times import distinct_times
 from lineloom.sources.responses import CRAWL_REQUEST, is_valid, unique_responses
 from lineloom.streaming.job import StreamJob
 
@@ -67,7 +68,8 @@ class RetryRecovery(StreamJob):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         self._attempts.upsert(unique_responses(rows), batch)
-        touched = matching(self._attempts.read(), rows.select(*CRAWL_REQUEST).distinct())
+        same_crawls = self._attempts.read().where(F.col("crawl_ts").isin(distinct_times(rows, "crawl_ts")))
+        touched = matching(same_crawls, rows.select(*CRAWL_REQUEST).distinct())
         self._failures.upsert(match_retries(touched, self._patience), batch)
 
     def read(self) -> DataFrame:

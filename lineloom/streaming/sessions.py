@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lineloom.plans.joins import matching
+from lineloom.plans.joins import join_on
 from lineloom.sources.responses import unique_responses
 from lineloom.streaming.job import StreamJob
 
+_SESSION = ("workspace_id", "session_start")
 _SCHEMA = (
     "workspace_id string, session_start timestamp, session_end timestamp, responses bigint, "
     "endpoints array<string>, http_errors bigint"
@@ -35,7 +36,7 @@ class CrawlSessions(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, gap: timedelta = timedelta(minutes=5)):
         super().__init__(spark, output_dir)
         self._gap_micros = gap // timedelta(microseconds=1)
-        self._sessions = self.table("sessions", _SCHEMA, ["workspace_id"])
+        self._sessions = self.table("sessions", _SCHEMA, _SESSION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         spans = stream.where("workspace_id IS NOT NULL").selectExpr(
@@ -50,16 +51,22 @@ class CrawlSessions(StreamJob):
         return unique_responses(spans)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        slot = F.expr(f"unix_micros(session_start) - pmod(unix_micros(session_start), {self._gap_micros})")
-        arrived = _combine(rows.groupBy("workspace_id", slot.alias("slot"))).drop("slot")
-        stored = matching(self._sessions.read(before=batch), rows.select("workspace_id").distinct())
+        start = F.unix_micros("session_start")
+        slot = (start - F.pmod(start, self._gap_micros)).alias("slot")
+        arrived = _combine(rows.groupBy("workspace_id", slot)).drop("slot")
+
+        # Sessions that had gone quiet before the earliest new response stay as they are.
+        reach = rows.groupBy("workspace_id").agg((F.min(start) - self._gap_micros).alias("reach"))
+        stored = join_on(self._sessions.read(before=batch), reach, ["workspace_id"])
+        reopened = stored.where("unix_micros(session_end) >= reach").drop("reach")
 
         in_order = Window.partitionBy("workspace_id").orderBy("session_start", "session_end")
         busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.unix_micros("session_start") - F.unix_micros(busy_until) <= self._gap_micros
-        spans = stored.unionByName(arrived).withColumn("opens", F.when(continues, 0).otherwise(1))
+        continues = start - F.unix_micros(busy_until) <= self._gap_micros
+        spans = reopened.unionByName(arrived).withColumn("opens", F.when(continues, 0).otherwise(1))
         numbered = spans.withColumn("session", F.sum("opens").over(in_order))
-        self._sessions.upsert(_combine(numbered.groupBy("workspace_id", "session")).drop("session"), batch)
+        sessions = _combine(numbered.groupBy("workspace_id", "session")).drop("session")
+        self._sessions.upsert(sessions, batch, replaced=reopened.select(*_SESSION))
 
     def read(self) -> DataFrame:
         return self._sessions.read().withColumn("endpoints", F.size("endpoints"))

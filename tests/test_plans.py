@@ -79,6 +79,11 @@ def test_a_hot_workspace_is_split_across_tasks(spark, settings, hot_workspace_di
     assert "skew=true" in plan(nodes)
 
 
+def test_repeated_tiles_are_dropped_before_a_dashboards_links_meet(spark):
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", query_plan(spark, "tile_rollup"))
+    assert ["report_id" in keys for keys in shuffles] == [False, True]
+
+
 def test_styling_does_not_shuffle_the_nodes(spark):
     styling = query_plan(spark, "node_labels")
     assert "BroadcastHashJoin" in styling and "Exchange hash" not in styling
