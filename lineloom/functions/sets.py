@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 _FINGERPRINT_WORDS = 3
 
 
-def set_fingerprint(*member: Column | str) -> Column:
-    """Aggregate: 192 bits that identify the group's set of members, which must already be distinct.
+def set_fingerprint(member: str) -> Column:
+    """Aggregate: 192 bits that identify the group's set of non-null members, which must already be distinct.
 
     It does not depend on row order and is combined before the shuffle, so no task ever holds a whole set.
     """
-    words = range(_FINGERPRINT_WORDS)
-    return F.array(*(F.bit_xor(F.xxhash64(F.lit(word), *member)) for word in words))
+    hashes = (F.when(F.isnotnull(member), F.xxhash64(F.lit(word), member)) for word in range(_FINGERPRINT_WORDS))
+    return F.array(*map(F.bit_xor, hashes))

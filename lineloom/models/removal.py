@@ -1,84 +1,90 @@
-"""Which assets are short-lived: a logistic regression on the words in their names, their age and their links."""
+"""Which assets are short-lived, by a model of multiplied removal rates.
 
-import json
+The rate starts at that of the whole archive. Then the words in an asset's name, its age and its kind in turn
+each multiply it by how much more often assets with that trait were removed than the rate so far predicts.
+Every sum is taken over integers, so the same snapshots give exactly the same risks on any cluster.
+"""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineloom.functions.links import link_entries
 from lineloom.operators.history import Timeline
 from lineloom.operators.snapshots import rows_at
+from lineloom.plans.joins import join_on
 from lineloom.plans.run_times import distinct_times
-from lineloom.plans.staging import stage_and_measure
+from lineloom.plans.staging import stage, stage_and_measure
 from lineloom.schemas import ASSET_TYPES, LINK_COLUMNS, NODE_KEY
 
-_FEATURES = 1 << 14
-# The weight of the L2 penalty, in examples: a trait needs about this many to move the estimate.
-_PRIOR_STRENGTH = 10.0
+# Each family of traits, as an array. Age and links go by order of magnitude, and the age of an asset that is
+# in the very first snapshot is unknown.
+_TRAITS = {
+    "words": r"array_distinct(regexp_extract_all(lower(nvl(name, '')), '\\p{L}+', 0))",
+    "age": "array(IF(born = 1, -1, floor(log2(step - born + 1))))",
+    "kind": "array(concat_ws(' ', type, floor(log2(parent + 1)), floor(log2(relatives + 1))))",
+}
+_FIXED_POINT = 1_000_000
+# A trait's factor is drawn towards 1 as if it had this many more removals, all of them as predicted.
+_PRIOR_REMOVALS = 5
 
 
 def _sightings(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    """Each asset in each snapshot, with the ``traits`` known then and whether it was never seen again."""
-    nodes = (
+    """Each asset in each snapshot, with the traits known then and whether it is the ``last`` one with it."""
+    life = Window.partitionBy(*NODE_KEY).orderBy("step")
+    return (
         timeline.to_steps(rows.where(F.col("type").isin(*ASSET_TYPES)))
         .groupBy(*NODE_KEY, "step")
         .agg(
             F.min("name").alias("name"),
             *(F.max(F.size(link_entries(F.col(column)))).alias(column) for column in LINK_COLUMNS),
         )
+        .withColumns({"born": F.min("step").over(life), "last": F.lead("step").over(life).isNull()})
+        .selectExpr(*NODE_KEY, "step", "last", *(f"{traits} AS {family}" for family, traits in _TRAITS.items()))
     )
-    life = Window.partitionBy(*NODE_KEY).orderBy("step")
-    dated = nodes.withColumns({"born": F.min("step").over(life), "last": F.lead("step").over(life).isNull()})
-    # The age of an asset that is in the very first snapshot is unknown. Counts go by order of magnitude.
-    traits = F.expr(
-        r"""array_union(
-            regexp_extract_all(lower(nvl(name, '')), '\\p{L}+', 0),
-            array(
-                'type:' || type,
-                'age:' || IF(born = 1, 'unknown', STRING(floor(log2(step - born + 1)))),
-                'parents:' || type || floor(log2(parent + 1)),
-                'relatives:' || type || floor(log2(relatives + 1))
-            )
-        )"""
-    )
-    return dated.select(*NODE_KEY, "step", traits.alias("traits"), F.col("last").cast("double").alias("label"))
 
 
-def _probability(model: LogisticRegressionModel) -> Column:
-    """The model's estimate for binary ``features``, rounded so that the order of summing does not show.
+def _adjust_rates(profiles: DataFrame, family: str) -> DataFrame:
+    """The profiles with their ``rate`` multiplied by the factor of each of their traits in one family.
 
-    ``model.transform`` would ship the training summary to every task, and with it the session, which cannot
-    be serialized once it has observed a metric.
+    A factor counts only as far as the trait's excess of removals stands out from chance.
     """
-    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
-    present = F.unwrap_udt("features")["indices"]
-    margin = F.aggregate(present, F.lit(model.intercept), lambda total, index: total + F.get(weights, index))
-    return F.round(1 / (1 + F.exp(-margin)), 6)
+    traits = profiles.withColumn("trait", F.explode_outer(family))
+    ratio = f"(seen + {_PRIOR_REMOVALS}) / (predicted + {_PRIOR_REMOVALS})"
+    trust = "greatest(0, 1 - try_divide(2 * predicted, pow(seen - predicted, 2)))"
+    factors = (
+        traits.groupBy("trait")
+        .agg(
+            F.sum("removals").alias("seen"),
+            F.expr(f"sum(BIGINT(chances * rate * {_FIXED_POINT})) / {_FIXED_POINT} AS predicted"),
+        )
+        .selectExpr("trait", f"BIGINT(ln({ratio}) * {trust} * {_FIXED_POINT}) AS log_factor")
+    )
+    return (
+        join_on(traits, factors, ["trait"])
+        .groupBy(*profiles.columns)
+        .agg(F.sum("log_factor").alias("log_factor"))
+        .withColumn("rate", F.expr(f"least(rate * exp(log_factor / {_FIXED_POINT}), 1)"))
+        .drop("log_factor")
+    )
 
 
 def removal_risk(rows: DataFrame) -> DataFrame:
     """``type, id, risk`` for each asset of the newest snapshot: the chance that the next one lacks it.
 
     It learns from every earlier snapshot. An asset that went missing and came back was not removed, so an
-    incomplete run teaches nothing false. Until some asset has been removed, every risk is 0.
+    incomplete run misleads only while it is the newest. Until some asset has been removed, every risk is 0.
     """
     timeline = Timeline(rows)
+    sightings = stage(_sightings(rows, timeline))
     past = F.col("step") < timeline.length
-    sightings, (examples, removals) = stage_and_measure(
-        _sightings(rows, timeline), F.array(F.count_if(past), F.count_if(past & (F.col("label") == 1)))
-    )
-    current = sightings.where(~past)
-    if removals in (0, examples):
-        return current.select(*NODE_KEY, F.lit(removals / max(examples, 1)).alias("risk"))
-
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True)
-    learner = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_STRENGTH / examples, standardization=False, maxIter=30
+    profiles = sightings.groupBy(*_TRAITS).agg(
+        F.count_if(past).alias("chances"), F.count_if(past & F.col("last")).alias("removals")
     )
-    model = learner.fit(hasher.transform(sightings.where(past).groupBy("traits", "label").count()))
-    return hasher.transform(current).select(*NODE_KEY, _probability(model).alias("risk"))
+    profiles, overall_rate = stage_and_measure(profiles, F.try_divide(F.sum("removals"), F.sum("chances")))
+    profiles = profiles.withColumn("rate", F.lit(overall_rate or 0.0))
+    for family in _TRAITS:
+        profiles = stage(_adjust_rates(profiles, family))
+    return join_on(sightings.where(~past), profiles, list(_TRAITS)).selectExpr(*NODE_KEY, "rate AS risk")
 
 
 def backtest_removal_risk(rows: DataFrame) -> DataFrame:

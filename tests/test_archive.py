@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lineloom import lineage_nodes, read_catalog
 from lineloom.jobs import archive
+from lineloom.operators.history import republished_assets
 from lineloom.operators.snapshots import nodes_as_of
 from lineloom.operators.versions import node_validity_intervals
 from lineloom.queries.snapshots import legacy_source_ids
@@ -124,6 +125,20 @@ def test_one_snapshot_is_not_compared(archive_of, output_dir, caplog):
     assert "Fewer than two snapshots" in caplog.text
 
 
+def test_a_republication_is_matched_on_merged_parents_and_only_if_unambiguous(archive_of):
+    rows = archive_of(
+        (1, "reports", "old", "Sales", "w,d", None),
+        (1, "reports", "old", None, None, None),
+        (2, "reports", "new", "Sales", "d,,w", None),
+        (1, "datasets", "bare", "Orphan", ",", None),
+        (2, "datasets", "still bare", "Orphan", None, None),
+        (1, "reports", "one", "Twice", "w", None),
+        (2, "reports", "two", "Twice", "w", None),
+        (2, "reports", "three", "Twice", "w", None),
+    )
+    assert_same_rows(republished_assets(rows).select("old_id", "new_id"), [("old", "new"), ("bare", "still bare")])
+
+
 def test_merging_snapshots_one_by_one_equals_a_full_rebuild(spark, awkward_dir, output_dir):
     rows = read_snapshot_rows(spark, awkward_dir)
     for newest in (2, 3, 4, 6, 6):
