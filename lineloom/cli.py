@@ -232,9 +232,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one subcommand in the session that ``spark-submit`` describes, or in a local one."""
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one subcommand in the given session, else in the one that ``spark-submit`` describes, else locally."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("lineloom").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    args.run(spark or build_session(), args)

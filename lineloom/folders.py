@@ -2,10 +2,12 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_setting = Lock()
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -37,9 +39,10 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
 @contextmanager
 def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
     """While opening a table of many small folders, list them with one task per core and not one per folder."""
-    usual = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(usual), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, usual)
+    with _listing_setting:
+        usual = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, min(int(usual), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(_LISTING_TASKS, usual)

@@ -57,29 +57,37 @@ def _remove_stage(spark: SparkSession, folder: str) -> None:
 
 
 @contextmanager
-def short_lived_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables staged inside the block when it ends, so that a long job does not pile them up."""
+def short_lived_stages(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Remove the tables staged inside the block when it ends, so that a long job does not pile them up.
+
+    Yields a function that tells how many there have been.
+    """
     folders: list[str] = []
     token = _short_lived.set(folders)
     try:
-        yield
+        yield lambda: len(folders)
     finally:
         _short_lived.reset(token)
         for folder in folders:
             _remove_stage(spark, folder)
 
 
+def _write(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder, partitionBy=partition_by)
+
+
 def stage(rows: DataFrame, partition_by: str | None = None, reader: SparkSession | None = None) -> DataFrame:
     """Write the rows to a work folder and return them read from there, by ``reader`` if one is given."""
     spark = reader or rows.sparkSession
     folder = _stage_folder(spark)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    _write(rows, folder, partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _store_and_measure(rows: DataFrame, folder: str, measure: Column):
     observation = Observation()
-    rows.observe(observation, measure.alias("value")).write.parquet(folder)
+    _write(rows.observe(observation, measure.alias("value")), folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get["value"]
 
 

@@ -101,7 +101,7 @@ def snapshot_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SNAPSHOT_EDGES_SQL = f"""
 WITH {SNAPSHOTS}
-SELECT if(kind = 'parent', target, id) AS src, if(kind = 'parent', id, target) AS dst, kind,
+SELECT DISTINCT if(kind = 'parent', target, id) AS src, if(kind = 'parent', id, target) AS dst, kind,
        EXISTS (FROM merged m WHERE m.snapshot_ts = l.snapshot_ts AND m.id = l.target) AS resolved
 FROM links l WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM times)
 """

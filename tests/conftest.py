@@ -1,9 +1,50 @@
+import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from lineloom.session import build_session
 from tests import awkward, golden
 from tests.support import write_tables
 
+# Fixtures that tests only read, and so can share while they run side by side.
+SHAREABLE = {"spark", "golden_dir", "awkward_dir", "awkward_tables", "catalog", "asset_graph"}
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def _own_arguments(test: pytest.Function) -> dict:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+def _fixtures(test: pytest.Function) -> set[str]:
+    return inspect.signature(test.obj).parameters.keys() - _own_arguments(test).keys()
+
+
+def _is_independent(test: pytest.Function) -> bool:
+    return _fixtures(test) <= {*SHAREABLE, "tmp_path", "output_dir"} and not hasattr(test.obj, "hypothesis")
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Run the independent tests of a module side by side; one tiny Spark job leaves most cores idle."""
+    if not _is_independent(pyfuncitem):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        fixture = pyfuncitem.funcargs["request"].getfixturevalue
+        neighbours = (test for test in pyfuncitem.session.items if test.module is pyfuncitem.module)
+        with ThreadPoolExecutor(5) as pool:
+            for test in filter(_is_independent, neighbours):
+                folder = fixture("tmp_path_factory").mktemp("test")
+                private = {"tmp_path": folder, "output_dir": str(folder / "output")}
+                arguments = {name: private.get(name) or fixture(name) for name in _fixtures(test)}
+                test.stash[_OUTCOME] = pool.submit(test.obj, **arguments, **_own_arguments(test))
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+@pytest.fixture(autouse=True)
+def _request_for_the_hook(request):
+    """Puts ``request`` among every test's fixtures."""
+
 
 @pytest.fixture(scope="session")
 def spark():

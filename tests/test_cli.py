@@ -10,9 +10,9 @@ from tests.support import assert_same_rows
 
 def test_publish_twice_and_check_the_changes(spark, golden_dir, output_dir):
     publish = ["publish", "--data", golden_dir, "--output", output_dir]
-    main([*publish, "--run-time", "2024-03-08T05:00+01:00", "--workspaces", "Sales", "Bots"])
-    main([*publish, "--run-time", "2024-03-09T04:00", "--workspaces", "Sales"])
-    main(["check-changes", "--output", output_dir])
+    main([*publish, "--run-time", "2024-03-08T05:00+01:00", "--workspaces", "Sales", "Bots"], spark)
+    main([*publish, "--run-time", "2024-03-09T04:00", "--workspaces", "Sales"], spark)
+    main(["check-changes", "--output", output_dir], spark)
     report = spark.read.json(f"{output_dir}/change_reports").select("comparison", "change", "id")
     assert_same_rows(report, [("2024-03-09 04:00 VS 2024-03-08 04:00", "removed", "w4")])
 
@@ -28,5 +28,5 @@ def test_publish_twice_and_check_the_changes(spark, golden_dir, output_dir):
     ],
 )
 def test_a_command_writes_below_its_output_folder(spark, awkward_dir, output_dir, command, written):
-    main([*command.split(), "--data", awkward_dir, "--output", output_dir])
+    main([*command.split(), "--data", awkward_dir, "--output", output_dir], spark)
     assert list(Path(output_dir, written).rglob("part-*"))

@@ -10,7 +10,7 @@ import pytest
 from lineloom.graph.components import connected_components
 from lineloom.graph.cycles import strong_components
 from lineloom.graph.paths import longest_paths, nearest_starts, reachable
-from lineloom.plans import staging
+from lineloom.plans.staging import short_lived_stages
 from lineloom.queries import graphs
 from tests import brute_force
 from tests.support import assert_same_rows, data_folder, frame, run_sql, tuples, write_tables
@@ -36,51 +36,44 @@ def edge_table(spark, edges):
     return frame(spark, "src string, dst string", edges)
 
 
-@pytest.fixture
-def passes(monkeypatch):
-    """Counts the tables that are staged."""
-    folders, real = [], staging.work_folder
+def within_passes(limit, algorithm, *tables):
+    """An algorithm's result, which it must reach in far fewer staged tables than the chains are long."""
+    with short_lived_stages(tables[0].sparkSession) as staged:
+        result = tuples(algorithm(*tables))
+        assert staged() < limit
+    return result
 
-    def counting(spark, purpose):
-        folders.append(real(spark, purpose))
-        return folders[-1]
 
-    monkeypatch.setattr(staging, "work_folder", counting)
-    return folders
-
-
-def test_connected_components(spark, passes):
-    found = brute_force.groups(tuples(connected_components(edge_table(spark, MIXED))))
+def test_connected_components(spark):
+    found = brute_force.groups(within_passes(25, connected_components, edge_table(spark, MIXED)))
     assert found == brute_force.components({end for edge in MIXED for end in edge}, MIXED)
-    assert len(passes) < 25
 
 
-def test_strong_components(spark, passes):
+def test_strong_components(spark):
     following = brute_force.adjacency(MIXED)
     reach = {vertex: brute_force.distances(following, vertex) for edge in MIXED for vertex in edge}
     expected = {frozenset(other for other in reached if vertex in reach[other]) for vertex, reached in reach.items()}
-    found = brute_force.groups(tuples(strong_components(edge_table(spark, MIXED))))
+    found = brute_force.groups(within_passes(100, strong_components, edge_table(spark, MIXED)))
     assert {group for group in found if len(group) > 1} == {group for group in expected if len(group) > 1}
-    assert len(passes) < 100
 
 
-def test_longest_paths(spark, passes):
+def test_longest_paths(spark):
     edges = sorted({*chain("line", 300), *map(tuple, map(sorted, tangle("t", 60, 150))), ("line0002", "line0200")})
     following = brute_force.adjacency(edges)
     depth = cache(lambda vertex: 1 + max(map(depth, following.get(vertex, ())), default=-1))
     vertices = sorted({end for edge in edges for end in edge}, reverse=True)
-    assert_same_rows(longest_paths(edge_table(spark, edges)), [(vertex, depth(vertex)) for vertex in vertices])
-    assert len(passes) < 25
+    found = within_passes(25, longest_paths, edge_table(spark, edges))
+    assert_same_rows(found, [(vertex, depth(vertex)) for vertex in vertices])
 
 
-def test_nearest_starts(spark, passes):
+def test_nearest_starts(spark):
     starts, following, best = ["alone", "ring0007", "t0001", "t0002", "t0003"], brute_force.adjacency(MIXED), {}
     for start in starts:
         for vertex, hops in brute_force.distances(following, start).items():
             best[vertex] = min(best.get(vertex, (hops, start)), (hops, start))
-    found = nearest_starts(edge_table(spark, MIXED), frame(spark, "vertex string", [(start,) for start in starts]))
+    start_table = frame(spark, "vertex string", [(start,) for start in starts])
+    found = within_passes(40, nearest_starts, edge_table(spark, MIXED), start_table)
     assert_same_rows(found, [(vertex, *way) for vertex, way in best.items()])
-    assert len(passes) < 40
 
 
 def test_reachable_through_cycles_and_past_the_shallow_depth(spark):

@@ -1,11 +1,9 @@
 """Every query that has a SQL specification gives exactly its columns and rows."""
 
 import inspect
-from functools import partial
 
 import pytest
 
-from lineloom.plans.concurrency import run_together
 from lineloom.queries import all_queries
 from tests.support import assert_matches_sql, data_folder
 
@@ -17,8 +15,10 @@ SPECIFIED = [
 
 
 @pytest.mark.parametrize(("query", "sql"), SPECIFIED)
-def test_on_shared_and_awkward_tables(spark, awkward_dir, query, sql):
-    def check(data_dir):
-        assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_on_the_shared_tables(spark, query, sql):
+    assert_matches_sql(query(spark, data_folder("sf0.001")), data_folder("sf0.001"), sql)
 
-    run_together(spark, (partial(check, data_dir) for data_dir in (data_folder("sf0.001"), awkward_dir)))
+
+@pytest.mark.parametrize(("query", "sql"), SPECIFIED)
+def test_on_awkward_tables(spark, awkward_dir, query, sql):
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
