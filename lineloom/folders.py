@@ -6,6 +6,13 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# Reader and writer options that leave out the hidden checksum file beside each file. They affect only
+# mounted file systems; HDFS and object stores keep checksums of their own.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_setting = Lock()
 

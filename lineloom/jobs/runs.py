@@ -45,7 +45,8 @@ def publish_and_compare_runs(responses: DataFrame, output_dir: str, strict: bool
 
     A run is finished once its snapshot is indexed and its report is complete, and the job resumes at the first
     run that is not. Responses are validated first. With ``strict``, an unrecovered failure in an unfinished
-    run ends the job before anything is built.
+    run ends the job before anything is built. A response that lands after its run has finished counts from
+    the next run on.
     """
     spark = responses.sparkSession
     store, reports = SnapshotStore(spark, output_dir), ChangeReports(spark, output_dir)
@@ -57,9 +58,10 @@ def publish_and_compare_runs(responses: DataFrame, output_dir: str, strict: bool
         return run in stored and (run not in pairs or reports.has(pairs[run]))
 
     pending = list(dropwhile(finished, runs))
-    rejected = quarantine(rejections(history.parsed), output_dir)
-    if strict:
-        require_recovered(rejected.where(F.col("crawl_ts").isin(pending)))
+    if pending:
+        rejected = quarantine(rejections(history.parsed), output_dir)
+        if strict:
+            require_recovered(rejected.where(F.col("crawl_ts").isin(pending)))
 
     for group in _in_groups(pending):
         store.write_many(lineage_nodes(history.catalogs(group)), group)

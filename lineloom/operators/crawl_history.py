@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineloom.functions.stamps import as_utc
@@ -31,12 +31,20 @@ class CrawlHistory:
     """Responses parsed once, from which the catalog of any crawl is a filter."""
 
     def __init__(self, responses: DataFrame):
-        self.parsed = stage(unique_responses(parse_responses(responses)))
-        self._valid = self.parsed.where(F.col("elements").isNotNull()).select(*CRAWL_REQUEST, "elements")
+        self._responses = responses
 
     def crawl_times(self) -> list[datetime]:
-        """The start of every crawl, oldest first."""
-        return distinct_times(self.parsed, "crawl_ts")
+        """The start of every crawl, oldest first. This reads no payloads."""
+        return distinct_times(self._responses, "crawl_ts")
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """Each response once, with its ``elements``."""
+        return stage(unique_responses(parse_responses(self._responses)))
+
+    @property
+    def _valid(self) -> DataFrame:
+        return self.parsed.where(F.col("elements").isNotNull()).select(*CRAWL_REQUEST, "elements")
 
     def answers(self) -> DataFrame:
         """Each request and crawl with a valid response, and the crawl that ``superseded_at`` it, if any."""
@@ -64,9 +72,15 @@ class CrawlHistory:
 
     def catalogs(self, runs: Sequence[datetime]) -> Catalog:
         """The catalog after each of the given crawls, told apart by ``snapshot_ts``."""
-        every_run = F.explode(F.lit([as_utc(run) for run in runs]))
-        in_force = "crawl_ts <= snapshot_ts AND (superseded_at IS NULL OR snapshot_ts < superseded_at)"
-        return catalog_from_records(self._records.withColumn("snapshot_ts", every_run).where(in_force))
+        times = sorted(map(as_utc, runs))
+        ever_in_force = self._records.where(_in_force(F.lit(times[0]), F.lit(times[-1])))
+        per_run = ever_in_force.withColumn("snapshot_ts", F.explode(F.lit(times)))
+        return catalog_from_records(per_run.where(_in_force(F.col("snapshot_ts"), F.col("snapshot_ts"))))
+
+
+def _in_force(start: Column, end: Column) -> Column:
+    """Whether a record was the answer to its request at some time from ``start`` to ``end``."""
+    return (F.col("crawl_ts") <= end) & (F.col("superseded_at").isNull() | (F.col("superseded_at") > start))
 
 
 def catalog_from_records(records: DataFrame) -> Catalog:

@@ -19,7 +19,10 @@ from lineloom.schemas import ASSET_TYPES, NODE_KEY
 
 
 class Timeline:
-    """The snapshots of an archive numbered from 1, so that "the one before" is ``step - 1``."""
+    """The snapshots of an archive numbered from 1, so that "the one before" is ``step - 1``.
+
+    It has one row per run, however large the snapshots are, which is why a single window can number it.
+    """
 
     def __init__(self, rows: DataFrame):
         in_order = Window.orderBy("snapshot_ts")

@@ -78,7 +78,10 @@ def merge_nodes(rows: DataFrame, columns: Sequence[str] = NODE_VALUES) -> DataFr
 
 
 def snapshot_index(rows: DataFrame) -> DataFrame:
-    """One row per snapshot, newest first; ``late`` marks one that was completed after a newer one."""
+    """One row per snapshot, newest first; ``late`` marks one that was completed after a newer one.
+
+    The rows are counted first, so the windows see only one row per run.
+    """
     taken = F.col("snapshot_ts")
     newest_first = Window.orderBy(taken.desc())
     newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)

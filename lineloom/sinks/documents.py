@@ -7,6 +7,7 @@ Read in name order they give the whole document; one small enough to draw is a s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineloom.folders import WITHOUT_CHECKSUM_FILES
 from lineloom.functions.codepage import BYTE_ENCODING, fits_cp1250, to_cp1250_bytes
 from lineloom.functions.rendering import DIRECTIVES, POSITION_COLUMNS, POSITION_DIRECTIVES, diagram_line
 from lineloom.plans.joins import union_all
@@ -68,4 +69,4 @@ def write_import_text(styled: DataFrame, path: str, per: str | None = None, posi
         ]
     )
     ordered = lines.orderBy(*scope, "section", *NODE_ORDER, "line").select(*scope, "line")
-    replacing(ordered, path).partitionBy(*scope).text(path)
+    replacing(ordered, path).options(**WITHOUT_CHECKSUM_FILES).partitionBy(*scope).text(path)

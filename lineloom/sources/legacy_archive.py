@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.folders import list_names
+from lineloom.folders import WITHOUT_CHECKSUM_FILES, list_names
 from lineloom.functions.connections import legacy_connection_key
 from lineloom.functions.stamps import parse_minute_stamp, time_of_minute_stamp
 from lineloom.plans.joins import union_all
@@ -29,9 +29,7 @@ def list_archive(spark: SparkSession, folder: str) -> dict[datetime, str]:
 
 def _reader(spark: SparkSession) -> DataFrameReader:
     """A reader for names with a colon, which the local file system's checksum lookup takes for a scheme."""
-    return spark.read.option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem").option(
-        "fs.file.impl.disable.cache", True
-    )
+    return spark.read.options(**WITHOUT_CHECKSUM_FILES)
 
 
 def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
