@@ -29,14 +29,9 @@ from lineloom.streaming.registry import NodeRegistry
 from lineloom.streaming.retries import RetryRecovery
 from lineloom.streaming.sessions import CrawlSessions
 
-_SNAPSHOT_STREAMS = {"change-feed": ChangeFeed, "node-registry": NodeRegistry}
+_SNAPSHOT_STREAMS = {job.name: job for job in (ChangeFeed, NodeRegistry)}
 _RESPONSE_STREAMS = {
-    "latest-listings": LatestListings,
-    "crawl-health": CrawlHealth,
-    "crawl-sessions": CrawlSessions,
-    "retry-recovery": RetryRecovery,
-    "access-grants": AccessGrants,
-    "new-sources": NewSources,
+    job.name: job for job in (LatestListings, CrawlHealth, CrawlSessions, RetryRecovery, AccessGrants, NewSources)
 }
 
 
@@ -165,7 +160,7 @@ def _stream(spark, args):
         job = _SNAPSHOT_STREAMS[args.job](spark, args.output)
         rows = with_bare_ids(stream_table(spark, args.data, "snapshot_rows", args.files_per_batch))
     else:
-        known = [read_table(spark, args.data, "datasources")] if args.job == "new-sources" else []
+        known = [read_table(spark, args.data, "datasources")] if args.job == NewSources.name else []
         job = _RESPONSE_STREAMS[args.job](spark, args.output, *known)
         rows = stream_table(spark, args.data, "api_responses", args.files_per_batch)
     job.start(rows, args.every).awaitTermination()

@@ -14,6 +14,9 @@ from lineloom.plans.staging import stage
 
 MAX_EDITS = 2
 
+# A long name is walked in blocks of this many characters, and what precedes a block is hashed only once.
+_BLOCK = 64
+
 
 def normalize_name(name: Column) -> Column:
     """Lower case, with each run of spaces, tabs and line breaks as one space and none at either end."""
@@ -27,13 +30,22 @@ def _forks(names: DataFrame) -> DataFrame:
     """
     stems = (
         names.selectExpr("workspace_id", "key", "stack(2, true, name, false, reverse(name)) AS (forward, text)")
-        .selectExpr("*", "explode(sequence(0, length(text))) AS length")
+        .selectExpr("*", f"explode(sequence(0, length(text), {_BLOCK})) AS start")
+        # A one-row generator, unlike a projection, is sure to be evaluated outside the loop that follows.
+        .selectExpr(
+            "key",
+            "forward",
+            "start",
+            f"stack(1, xxhash64(workspace_id, forward, left(text, start)), substr(text, start + 1, {_BLOCK})) "
+            "AS (before, block)",
+        )
+        .selectExpr("*", f"explode(sequence(0, least(length(block), {_BLOCK - 1}))) AS inside")
         .selectExpr(
             "key",
             "forward",
-            "length",
-            "xxhash64(workspace_id, forward, left(text, length)) AS stem",
-            "nvl(ascii(nullif(substr(text, length + 1, 1), '')), -1) AS next",
+            "start + inside AS length",
+            "xxhash64(before, left(block, inside)) AS stem",
+            "IF(inside < length(block), ascii(substr(block, inside + 1, 1)), -1) AS next",
         )
     )
     forking = stems.groupBy("stem").agg(F.expr("min(next) != max(next) AS forks")).where("forks").select("stem")
@@ -63,11 +75,14 @@ def _signatures(names: DataFrame) -> DataFrame:
 
 def near_duplicate_report_names(reports: DataFrame) -> DataFrame:
     """Each pair of normalized report names in a workspace that are one or two edits apart, with their use."""
+    # Each name becomes about a hundred rows, so the names are spread wider than their own size calls for.
+    tasks = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = stage(
         reports.withColumn("name", normalize_name(F.col("name")))
         .where(F.col("name") != "")
         .groupBy("workspace_id", "name")
         .agg(F.count_distinct("id").alias("reports"))
+        .repartition(tasks, "name", "workspace_id")
         .withColumn("key", F.monotonically_increasing_id())
     )
     # Spark's size estimate ignores explode, so without the hint it would broadcast far too many signatures.

@@ -25,6 +25,7 @@ class ChangeFeed(StreamJob):
     of, reading only those snapshots, so one that arrives late also corrects its successor's changes.
     """
 
+    name = "change-feed"
     stages_batches = False
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ class AccessGrants(StreamJob):
     When an older crawl lands late, the workspace's baseline moves and all its alerts are worked out again.
     """
 
+    name = "access-grants"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str):

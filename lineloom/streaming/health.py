@@ -14,6 +14,7 @@ _SCHEMA = "window_start timestamp, endpoint string, responses bigint, failed big
 class CrawlHealth(StreamJob):
     """Counts responses, failures, throttling and late arrivals per endpoint and window."""
 
+    name = "crawl-health"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str, window: str = "10 minutes", late_after: str = "1 hour"):

@@ -19,6 +19,8 @@ from lineloom.sinks.batches import UpsertTable
 class StreamJob(ABC):
     """A stream that keeps tables, and its own checkpoint, under ``output_dir``."""
 
+    # Names the job's checkpoint, so that several jobs can share an output folder.
+    name: str
     output_mode = "append"
     # Whether a batch is staged before the merge. A job that only writes it out, once, can do without.
     stages_batches = True
@@ -43,7 +45,7 @@ class StreamJob(ABC):
         """Start or resume the job. It stops once it has caught up, unless ``every`` gives an interval."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
+        return writer.option("checkpointLocation", f"{self.output_dir}/checkpoints/{self.name}").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, then :meth:`read`."""

@@ -28,10 +28,12 @@ class LatestListings(StreamJob):
     Everything older is dropped on arrival, so a late or redelivered answer needs no state to be ignored.
     """
 
+    name = "latest-listings"
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self._listings = self.table("listings", _SCHEMA, REQUEST)
-        self._quarantine = self.table("quarantine", QUARANTINE_SCHEMA, ["response_id"])
+        self._quarantine = self.table("listing_quarantine", QUARANTINE_SCHEMA, ["response_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_responses(stream)

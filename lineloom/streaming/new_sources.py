@@ -21,6 +21,8 @@ class NewSources(StreamJob):
     The catalog's ``datasources`` are read once, when the job is made, and not again for each batch.
     """
 
+    name = "new-sources"
+
     def __init__(self, spark: SparkSession, output_dir: str, datasources: DataFrame):
         super().__init__(spark, output_dir)
         known = datasources.select(connection_key(F.col("connection_details")).alias("source"))

@@ -17,6 +17,8 @@ class NodeRegistry(StreamJob):
     A snapshot's rows may come in any order and in several batches; an older one never overwrites newer values.
     """
 
+    name = "node-registry"
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self._registry = self.table("registry", _SCHEMA, NODE_KEY)

@@ -57,6 +57,8 @@ def match_retries(attempts: DataFrame, patience: timedelta) -> DataFrame:
 class RetryRecovery(StreamJob):
     """Keeps every failure with its retry, or with nulls while none has landed."""
 
+    name = "retry-recovery"
+
     def __init__(self, spark: SparkSession, output_dir: str, patience: timedelta = timedelta(minutes=30)):
         super().__init__(spark, output_dir)
         self._patience = patience

@@ -33,6 +33,8 @@ class CrawlSessions(StreamJob):
     busiest workspace then has a few hundred spans a day, which are joined up with its stored sessions.
     """
 
+    name = "crawl-sessions"
+
     def __init__(self, spark: SparkSession, output_dir: str, gap: timedelta = timedelta(minutes=5)):
         super().__init__(spark, output_dir)
         self._gap_micros = gap // timedelta(microseconds=1)
