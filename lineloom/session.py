@@ -1,4 +1,4 @@
-"""A Spark session set up for these jobs. The settings affect speed only, so a session of your own will do too."""
+"""A Spark session set up for these jobs. Results do not depend on the settings, so your own will do too."""
 
 from pyspark.sql import SparkSession
 
@@ -7,15 +7,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Link sets are many and small; by default Spark gives up hashing and sorts after only 128 groups.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
-    # A pass of a graph algorithm can generate more classes than the default cache holds for the next pass.
+    # Loops and micro-batches run the same plans again and again, so their generated classes are kept.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every response id, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording a Python call site for every column makes building a wide plan slower than running it.
+    # Recording a Python call site for every column costs several calls into the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

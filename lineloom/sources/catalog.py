@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def workspace_key(table: DataFrame) -> list[str]:
     return [*run_key(table), "workspace_id"]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False, repr=False)
 class Catalog:
     """The tables of one crawl, with the columns in :data:`lineloom.schemas.TABLE_SCHEMAS`.
 
@@ -66,6 +67,18 @@ class Catalog:
 CATALOG_TABLES = tuple(field.name for field in fields(Catalog))
 
 
+class _StoredCatalog(Catalog):
+    """Opens each table when it is first used, since opening one already lists all its files."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._open = cache(partial(read_table, spark, data_dir))
+
+    def __getattr__(self, table: str) -> DataFrame:
+        if table not in CATALOG_TABLES:
+            raise AttributeError(table)
+        return self._open(table)
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """The catalog stored under ``data_dir``. Only the tables that a plan uses are ever scanned."""
-    return Catalog(**{table: read_table(spark, data_dir, table) for table in CATALOG_TABLES})
+    """The catalog stored under ``data_dir``. A table that no plan uses need not be there."""
+    return _StoredCatalog(spark, data_dir)
