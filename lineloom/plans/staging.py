@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.folders import hadoop_path
+from lineloom.session import session_setting
+
+# Otherwise a finished query's shuffle files stay until the JVM happens to collect its plan.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_stages", default=None)
@@ -85,6 +89,15 @@ def stage(rows: DataFrame, partition_by: str | None = None, reader: SparkSession
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and free the tables and shuffle files that it took to get there."""
+    folder = _stage_folder(spark)
+    with short_lived_stages(spark), session_setting(spark, _SHUFFLE_CLEANUP, "true"):
+        rows = build()
+        _write(rows, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _store_and_measure(rows: DataFrame, folder: str, measure: Column):
     observation = Observation()
     _write(rows.observe(observation, measure.alias("value")), folder)

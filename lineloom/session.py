@@ -1,5 +1,9 @@
 """A Spark session set up for these jobs. Results do not depend on the settings, so your own will do too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -18,6 +22,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_overridden: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+_overriding = Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings; ``settings`` adds to or overrides them."""
@@ -25,3 +32,21 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a setting at a value. Blocks may nest or overlap in threads; the last one to end restores it."""
+    with _overriding:
+        holders, usual = _overridden.get((spark, key)) or (0, spark.conf.get(key))
+        _overridden[spark, key] = holders + 1, usual
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _overriding:
+            holders, usual = _overridden.pop((spark, key))
+            if holders > 1:
+                _overridden[spark, key] = holders - 1, usual
+            else:
+                spark.conf.set(key, usual)
