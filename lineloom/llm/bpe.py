@@ -1,18 +1,13 @@
-"""Byte-pair encoding by speculation and verification, and decoding.
+"""Byte-pair encoding and decoding, with the same results as the ``tokenizers`` library.
 
-Merging a word pair by pair is slow, but checking an answer is not: a sequence of tokens is a word's encoding
-exactly if every two neighbours, encoded on their own, stay those two tokens. So greedy longest match proposes a
-sequence, all pairs of a block are checked at once in arrays, and only the words with a failing pair are merged.
-
-The vocabulary is a ``tokenizers`` JSON file of a byte-level BPE that marks word ends and drops white space. Its
-normalizer and pre-tokenizer are run as the file defines them; the ids equal those of that library.
+The vocabulary is a JSON file of that library: a byte-level BPE that lowers case, marks word ends and drops white
+space. Each distinct word of a block of texts is encoded once, by :mod:`lineloom.llm.merges`.
 """
 
-import heapq
 import json
 import re
-from collections.abc import Iterable, Sequence
-from itertools import chain
+import string
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,190 +16,119 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from lineloom.llm.columns import boundaries, characters, share, with_block_results
+from lineloom.llm.merges import MAX_TOKENS, Merges
+
+# Larger blocks than usual, because they have fewer distinct words for their size.
+ENCODING_BLOCK_BYTES = 5 << 20
+
+# A byte-level vocabulary writes a printable byte as itself, and the others as the characters from U+0100 on.
+_PRINTABLE = [byte for byte in range(33, 256) if chr(byte).isprintable()]
+_TO_BYTES = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE), start=256))
+
+# Most runs of text are letters followed by signs. These are cut into words in Arrow; all others by the library.
+_PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿЀ-џ"
+_PLAIN_SIGNS = string.punctuation.translate(str.maketrans("", "", "'<"))
+_PLAIN_RUN = f"^[{_PLAIN_LETTERS}]*[{re.escape(_PLAIN_SIGNS)}]*$"
+
+# UTF-8 never holds this byte, so a word that starts with it can stand for a special token.
+_SPECIAL_MARK = b"\xff"
 
-# Larger blocks than usual, because each distinct word of a block is looked up only once.
-ENCODING_BLOCK_BYTES = 4 << 20
-
-_NEVER = np.iinfo(np.int64).max
-_MAX_VOCABULARY_BYTES = 64 << 20
-_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 140
-
-
-class Merges:
-    """The merge rules of a vocabulary, in order of rank, as ``left, right, merged`` token ids."""
-
-    def __init__(self, rules: Sequence[tuple[int, int, int]], size: int):
-        self._rules = {(left, right): (rank, merged) for rank, (left, right, merged) in enumerate(rules)}
-        left, right, merged = np.array(rules, np.int64).reshape(-1, 3).T
-        ranks = np.arange(len(rules))
-        # How each token was made; a single byte has rank -1.
-        self._rank, self._left, self._right = np.full((3, size), -1)
-        self._rank[merged], self._left[merged], self._right[merged] = ranks, left, right
-        if (self._rank[merged] != ranks).any() or (np.maximum(self._rank[left], self._rank[right]) >= ranks).any():
-            raise ValueError("Each token must be made by one merge, after the merges that make its parts.")
-        pairs = np.append(left << 32 | right, _NEVER)
-        self._pair_ranks = np.argsort(pairs)
-        self._pairs = pairs[self._pair_ranks]
-
-        # A token can be listed although its own bytes never merge into it.
-        self.reachable = np.ones(size, bool)
-        for (first, second, token), intact in zip(rules, self.stay_apart(left, right, ranks)):
-            self.reachable[token] = intact and self.reachable[first] and self.reachable[second]
-
-    def stay_apart(self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int = _NEVER) -> np.ndarray:
-        """For pairs of neighbouring tokens, whether no merge of a rank below ``until`` crosses their border.
-
-        The merges that made the two tokens are undone, latest first. That visits every pair that ever faced each
-        other at the border, and none may have been due before the merge that took one of them away.
-        """
-        apart = np.ones(len(left), bool)
-        undecided = np.arange(len(left))
-        while len(undecided):
-            pairs = left << 32 | right
-            found = np.searchsorted(self._pairs, pairs)
-            crossed = (self._pairs[found] == pairs) & (self._pair_ranks[found] < until)
-            apart[undecided[crossed]] = False
-            go_on = ~crossed & (np.maximum(self._rank[left], self._rank[right]) >= 0)
-            undecided, left, right = undecided[go_on], left[go_on], right[go_on]
-            # Of two merges of equal rank, the one further left comes first.
-            undo_left = self._rank[left] > self._rank[right]
-            until = np.where(undo_left, self._rank[left], self._rank[right] + 1)
-            left, right = np.where(undo_left, self._right[left], left), np.where(undo_left, right, self._left[right])
-        return apart
-
-    def apply(self, symbols: Sequence[int]) -> list[int]:
-        """Exact merging, lowest rank first. A heap keeps it near-linear for very long words."""
-        tokens, rules = [*symbols, None], self._rules
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 2))
-        due = [(rules[pair], at) for at, pair in enumerate(zip(tokens, tokens[1:])) if pair in rules]
-        heapq.heapify(due)
-        while due:
-            rule, at = heapq.heappop(due)
-            gone = after[at]
-            if rules.get((tokens[at], tokens[gone])) != rule:
-                continue
-            tokens[at], tokens[gone] = rule[1], None
-            after[at] = after[gone]
-            before[after[at]] = at
-            for first, second in ((before[at], at), (at, after[at])):
-                if rule := rules.get((tokens[first], tokens[second])):
-                    heapq.heappush(due, (rule, first))
-        return [token for token in tokens if token is not None]
-
-
-def _check_supported(definition: dict, tokenizer: Tokenizer) -> None:
-    model = definition["model"]
-    suffix = model.get("end_of_word_suffix")
-    supported = (
-        model["type"] == "BPE"
-        and suffix
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
-        and all(byte + end in model["vocab"] for byte in ByteLevel.alphabet() for end in ("", suffix))
-        and tokenizer.decoder is None
-        and tokenizer.normalizer is not None
-        and tokenizer.pre_tokenizer is not None
-        and [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(" a \n é")] == ["a", "Ã©"]
-        and not any(
-            token["normalized"] or token["single_word"] or token["content"].split() != [token["content"]]
-            for token in definition["added_tokens"]
-        )
-    )
-    if not supported:
-        raise ValueError("Expected a byte-level BPE that marks word ends, drops white space and has no decoder.")
+
+def _as_bytes(spelling: str) -> bytes:
+    return spelling.translate(_TO_BYTES).encode("latin-1")
+
+
+def _joined(lists: pa.ListArray, edges: np.ndarray | pa.Array) -> pa.ListArray:
+    """The lists between each two edges as one list."""
+    return pa.ListArray.from_arrays(lists.offsets.take(edges), lists.values)
 
 
 class BytePairCodec:
     """A vocabulary, read from a file on the submitting machine. Its size is checked because it is broadcast."""
 
     def __init__(self, path: str):
-        if Path(path).stat().st_size > _MAX_VOCABULARY_BYTES:
-            raise ValueError(f"{path} is too large to broadcast.")
         content = Path(path).read_text(encoding="utf-8")
         definition, tokenizer = json.loads(content), Tokenizer.from_str(content)
-        _check_supported(definition, tokenizer)
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-
-        ids, self._word_end = definition["model"]["vocab"], definition["model"]["end_of_word_suffix"]
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        if not self._supports(definition):
+            raise ValueError("Expected a byte-level BPE that lowers case, marks word ends and drops white space.")
+
+        ids, word_end = definition["model"]["vocab"], definition["model"]["end_of_word_suffix"]
         spellings = {number: token for token, number in (ids | self._special).items()}
         self.spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.string())
+        alphabet = sorted(map(chr, [*_PRINTABLE, *_TO_BYTES]), key=_as_bytes)
+        self._inner, self._final = np.array([[ids[byte + end] for byte in alphabet] for end in ("", word_end)], np.int32)
 
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in definition["model"]["merges"])
-        self.merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in pairs], len(self.spellings))
-        self._inner, self._final = {}, {}
-        for token, number in ids.items():
-            if self.merges.reachable[number]:
-                bare = token.removesuffix(self._word_end)
-                (self._inner if bare == token else self._final)[bare] = number
-        self._stems = {token[:end] for token in self._inner for end in range(1, len(token) + 1)}
-        self._longest_final = max(map(len, self._final))
-        self._cache: dict[str, bytes] = {}
-        self._cache_bytes = 0
-
-    def propose(self, word: str) -> list[int]:
-        """Greedy longest match over a word in the vocabulary's byte alphabet."""
-        tokens, start = [], 0
-        while len(word) - start > self._longest_final or word[start:] not in self._final:
-            end = start + 1
-            while end < len(word) - 1 and word[start : end + 1] in self._stems:
-                end += 1
-            while word[start:end] not in self._inner:
-                end -= 1
-            tokens.append(self._inner[word[start:end]])
-            start = end
-        return [*tokens, self._final[word[start:]]]
-
-    def failing(self, proposals: Sequence[Sequence[int]]) -> np.ndarray:
-        """The positions of the proposals in which two neighbours would not stay apart."""
-        tokens = np.fromiter(chain.from_iterable(proposals), np.int64)
-        owners = np.repeat(np.arange(len(proposals)), [len(proposal) for proposal in proposals])
-        borders = np.flatnonzero(owners[:-1] == owners[1:])
-        return np.unique(owners[borders[~self.merges.stay_apart(tokens[borders], tokens[borders + 1])]])
-
-    def encode_words(self, words: Sequence[str]) -> list[list[int]]:
-        """The ids of words in the vocabulary's byte alphabet."""
-        encodings = [self.propose(word) for word in words]
-        for at in self.failing(encodings).tolist():
-            *inner, last = words[at]
-            encodings[at] = self.merges.apply([*map(self._inner.get, inner), self._final[last]])
-        return encodings
-
-    def _words(self, chunk: str) -> Iterable[str | int]:
-        """The words of a chunk of text, and between them the ids of the special tokens that it spells out."""
-        for part in self._special_pattern.split(chunk):
+        atoms = {
+            tuple(self.symbols(pa.array([_SPECIAL_MARK + token.encode()]))[0].tolist()): number
+            for token, number in self._special.items()
+        }
+        self.merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in pairs], len(self.spellings), atoms)
+
+    def _supports(self, definition: dict) -> bool:
+        model = definition["model"]
+        letters = "".join(re.findall(f"[{_PLAIN_LETTERS}]", "".join(map(chr, range(0x500)))))
+        return bool(
+            model["type"] == "BPE"
+            and model["end_of_word_suffix"]
+            and max([*model["vocab"].values(), *self._special.values()]) < MAX_TOKENS
+            and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+            and not any(token["normalized"] or token["single_word"] for token in definition["added_tokens"])
+            and all(re.fullmatch(r"<\S+", token) for token in self._special)
+            and definition["normalizer"]
+            and definition["pre_tokenizer"]
+            and not definition["decoder"]
+            and list(self._words(f" {letters}{_PLAIN_SIGNS}\n")) == [letters.lower().encode(), _PLAIN_SIGNS.encode()]
+        )
+
+    def _words(self, run: str) -> Iterator[bytes]:
+        """The words of any text, by the vocabulary's own normalizer and pre-tokenizer."""
+        for part in self._special_pattern.split(run):
             if part in self._special:
-                yield self._special[part]
+                yield _SPECIAL_MARK + part.encode()
             else:
                 for word, _ in self._pre_tokenizer.pre_tokenize_str(self._normalizer.normalize_str(part)):
-                    yield word
-
-    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
-        """The ids of distinct runs of text without white space, through a cache of bounded size."""
-        if self._cache_bytes > _CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        packed = list(map(self._cache.get, chunks))
-        new = {at: list(self._words(chunks[at])) for at, ids in enumerate(packed) if ids is None}
-        words = list({word for parts in new.values() for word in parts if isinstance(word, str)})
-        encodings = dict(zip(words, self.encode_words(words))) | {number: [number] for number in self._special.values()}
-        for at, parts in new.items():
-            ids = [number for word in parts for number in encodings[word]]
-            packed[at] = self._cache[chunks[at]] = np.array(ids, np.int32).tobytes()
-            self._cache_bytes += _CACHE_ENTRY_BYTES + len(chunks[at]) + len(packed[at])
-        sizes = np.fromiter(map(len, packed), np.int64) // 4
-        return pa.ListArray.from_arrays(boundaries(sizes), np.frombuffer(b"".join(packed), np.int32))
+                    yield _as_bytes(word)
+
+    def symbols(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the single bytes of some words, end to end, and the edges between the words."""
+        edges = boundaries(pc.binary_length(words).to_numpy())
+        data = np.frombuffer(pa.concat_arrays([words]).buffers()[2], np.uint8, edges[-1])
+        symbols, lasts = self._inner.take(data), edges[1:][np.diff(edges) > 0] - 1
+        symbols[lasts] = self._final.take(data[lasts])
+        return symbols, edges
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        distinct = words.dictionary_encode()
+        symbols, edges = self.symbols(distinct.dictionary)
+        encoding = self.merges.encode(symbols, edges)
+        used = encoding >= 0
+        return pa.ListArray.from_arrays(boundaries(used)[edges], encoding[used]).take(distinct.indices)
+
+    def _encode_runs(self, runs: pa.Array) -> pa.ListArray:
+        """The ids of runs of text without white space."""
+        is_plain = pc.match_substring_regex(runs, _PLAIN_RUN).to_numpy(zero_copy_only=False)
+        plain = pc.utf8_lower(runs.filter(is_plain))
+        edges = boundaries(pc.binary_length(plain).to_numpy()).astype(np.int32).repeat(2)[:-1]
+        edges[1::2] += pc.binary_length(pc.ascii_rtrim(plain, _PLAIN_SIGNS)).to_numpy()
+        halves = pa.Array.from_buffers(pa.binary(), 2 * len(plain), [None, pa.py_buffer(edges), plain.buffers()[2]])
+        others = pa.array([list(self._words(run)) for run in runs.filter(~is_plain).to_pylist()], pa.list_(pa.binary()))
+
+        ids = self._encode_words(pa.concat_arrays([halves, others.values]))
+        ids = _joined(ids, np.append(np.arange(0, len(halves), 2), len(halves) + others.offsets.to_numpy()))
+        return ids.take(np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text of an array without nulls."""
-        chunks = pc.ascii_split_whitespace(texts)
-        distinct = chunks.flatten().dictionary_encode()
-        ids = self._encode_chunks(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()).take(distinct.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(chunks.offsets), ids.values)
+        runs = pc.ascii_split_whitespace(texts)
+        distinct = runs.flatten().dictionary_encode()
+        return _joined(self._encode_runs(distinct.dictionary).take(distinct.indices), runs.offsets)
 
 
 def encode_texts(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
