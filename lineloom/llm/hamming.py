@@ -226,7 +226,7 @@ def _verified_links(tiles: DataFrame, max_distance: int) -> DataFrame:
             for start, end in pairwise([0, *(np.flatnonzero(tile[1:] != tile[:-1]) + 1).tolist(), len(tile)]):
                 middle = end - np.count_nonzero(is_probe[start:end])
                 entries, probes = fingerprints[start:middle], fingerprints[middle:end]
-                distances = np.bitwise_count(probes[:, None] ^ entries)
+                distances = np.bitwise_count((probes[:, None] ^ entries).view(np.uint64))
                 probe, entry = np.nonzero((distances > 0) & (distances <= max_distance))
                 if len(probe):
                     found.append(spanning_links(np.stack([probes[probe], entries[entry]])))
