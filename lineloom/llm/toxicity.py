@@ -75,11 +75,11 @@ _HOMOGLYPHS = str.maketrans("авеіјкмнорстухѕԁ" "αβεικνορ
 _SUBSTITUTES = str.maketrans("0134578@$", "oieastbas")
 
 _MAYBE_SUBSTITUTE = re.compile("[0-9@$]")
-_TRAILING_SIGNS = re.compile("[@$](?![^ @$])")
+_TRAILING_SIGNS = re.compile("(?<![@$])[@$]+(?![^ ])")
 _SHORT_TEXT_WORDS = 50
 _STEM_LENGTHS = range(4, 9)
-_WEIGHT_PENALTY = 0.05
-_FITTING_STEPS = 300
+# Weights are drawn towards 1 as if by this many hits, so that a term keeps one even where others explain its texts.
+_PRIOR_HITS = 0.3
 
 
 def _fold_character(character: str) -> int:
@@ -182,16 +182,22 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 
 def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int, min_evidence: float) -> list[str]:
-    """The words and stems that lean most clearly towards the toxic examples, by log-likelihood ratio."""
+    """The words, and stems of several words, that lean most towards the toxic examples by log-likelihood ratio."""
     folder = Folder()
 
-    def terms_of(text: str) -> tuple[list[str]]:
-        words = set(folder.words(text))
-        return ([*words, *{f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) >= size}],)
-
-    terms = with_row_results(examples, [F.col("text")], "terms array<string>", terms_of)
-    counts = terms.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    counts = counts.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("seen"))
+    def terms_of(text: str) -> tuple[list[str], list[str]]:
+        words = {word: word for word in folder.words(text)}
+        words |= {f"{word[:size]}*": word for size in _STEM_LENGTHS for word in words if len(word) >= size}
+        return list(words), list(words.values())
+
+    terms = with_row_results(examples, [F.col("text")], "term array<string>, word array<string>", terms_of)
+    form = F.when(F.col("toxic"), F.hash("word"))
+    counts = (
+        terms.select("toxic", F.inline(F.arrays_zip("term", "word")))
+        .groupBy("term")
+        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("seen"), (F.min(form) < F.max(form)).alias("varies"))
+        .where(F.col("varies") | ~F.col("term").endswith("*"))
+    )
     toxic, clean, seen = F.col("toxic"), F.col("seen") - F.col("toxic"), F.col("seen")
     evidence = toxic * F.log(toxic / seen / toxic_share) + F.nvl(clean * F.log(clean / seen / (1 - toxic_share)), F.lit(0))
     leaning = counts.where((toxic / toxic_share > 10 * clean / (1 - toxic_share)) & (evidence >= min_evidence))
@@ -218,11 +224,12 @@ def _fit_weights(examples: DataFrame, terms: Sequence[str], base: Lexicon) -> di
     toxic = np.array([row.toxic for row in rows], bool)
 
     floor = np.array(list(candidates.weights.values()))
-    weights = floor + 1
-    exposure = np.bincount(term, amount, len(floor)) + _WEIGHT_PENALTY
-    for _ in range(_FITTING_STEPS):
+    weights, before = floor + 1, floor
+    exposure = np.bincount(term, amount, len(floor)) + _PRIOR_HITS
+    while not np.allclose(weights, before):
         scores = -np.expm1(-np.bincount(example, weights[term] * amount, len(rows)) - 1e-3)
-        weights = np.maximum(floor, weights * np.bincount(term, amount * (toxic / scores)[example], len(floor)) / exposure)
+        credit = weights * np.bincount(term, amount * (toxic / scores)[example], len(floor)) + _PRIOR_HITS
+        weights, before = np.maximum(floor, credit / exposure), weights
     return dict(zip(candidates.weights, weights.round(3).tolist()))
 
 
