@@ -1,11 +1,12 @@
 """Looking into folders on any file system that Spark can reach."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Lock
+from contextlib import AbstractContextManager, closing
 
 from pyspark.sql import SparkSession
 
+from lineloom.session import session_setting
+
 # Reader and writer options that leave out the hidden checksum file beside each file. They affect only
 # mounted file systems; HDFS and object stores keep checksums of their own.
 WITHOUT_CHECKSUM_FILES = {
@@ -14,7 +15,6 @@ WITHOUT_CHECKSUM_FILES = {
 }
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing_setting = Lock()
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -43,13 +43,32 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
-@contextmanager
-def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, with its parents, unless it is there."""
+    file_system, resolved = hadoop_path(spark, path)
+    file_system.mkdirs(resolved)
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder."""
+    file_system, resolved = hadoop_path(spark, path)
+    return file_system.getContentSummary(resolved).getLength()
+
+
+def first_line(spark: SparkSession, path: str, encoding: str) -> str:
+    """A file's text up to its first line feed, decompressed if need be. The rest is not read."""
+    hadoop = spark._jvm.org.apache.hadoop
+    settings = hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+    for key, value in WITHOUT_CHECKSUM_FILES.items():
+        settings.set(key, value)
+    resolved = hadoop.fs.Path(path)
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(resolved)
+    stream = resolved.getFileSystem(settings).open(resolved)
+    with closing(spark._jvm.java.util.Scanner(codec.createInputStream(stream) if codec else stream, encoding)) as lines:
+        return lines.next() if lines.useDelimiter("\n").hasNext() else ""
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
     """While opening a table of many small folders, list them with one task per core and not one per folder."""
-    with _listing_setting:
-        usual = spark.conf.get(_LISTING_TASKS)
-        spark.conf.set(_LISTING_TASKS, min(int(usual), spark.sparkContext.defaultParallelism))
-        try:
-            yield
-        finally:
-            spark.conf.set(_LISTING_TASKS, usual)
+    tasks = min(int(spark.conf.get(_LISTING_TASKS)), spark.sparkContext.defaultParallelism)
+    return session_setting(spark, _LISTING_TASKS, str(tasks))

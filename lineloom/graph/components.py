@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lineloom.graph.shapes import both_ways, follow, relabel
 from lineloom.plans.joins import join_on
-from lineloom.plans.staging import stage, stage_and_count
+from lineloom.plans.staging import release, stage, stage_and_count, stage_outcome
 
 
 def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -28,18 +28,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges neighbouring vertices and keeps only the edges between the merged groups, so the passes
     are logarithmic in number and each works on a fraction of the edges of the last.
     """
-    merges = []
-    edges, remaining = stage(edges), True
-    while remaining:
-        merges.append(_nearby_leaders(edges, seed=len(merges)))
-        between = relabel(edges, merges[-1]).where("src != dst")
-        edges, remaining = stage_and_count(
-            between.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-        )
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = follow(earlier, "label", labels)
-    return stage(labels)
+
+    def contract() -> DataFrame:
+        merges = []
+        graph, remaining = stage(edges), True
+        while remaining:
+            merges.append(_nearby_leaders(graph, seed=len(merges)))
+            superseded, between = graph, relabel(graph, merges[-1]).where("src != dst")
+            graph, remaining = stage_and_count(
+                between.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+            )
+            release(superseded)
+        labels = merges.pop()
+        for earlier in reversed(merges):
+            labels = follow(earlier, "label", labels)
+        return labels
+
+    return stage_outcome(edges.sparkSession, contract)
 
 
 def name_groups(labels: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Run times between tables and Python. There is one per run, however large the catalog is."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.functions.stamps import as_utc, from_micros
@@ -17,6 +17,18 @@ def distinct_times(rows: DataFrame, column: str, newest: int | None = None) -> l
     return sorted(from_micros(row.micros) for row in times.collect())
 
 
+def value_by_time(rows: DataFrame, column: str, value: Column) -> dict[datetime, object]:
+    """One aggregate for each of a column's distinct times, oldest first."""
+    totals = rows.groupBy(F.unix_micros(column)).agg(value).collect()
+    return {from_micros(micros): total for micros, total in sorted(totals)}
+
+
+def by_time(column: str, values: Mapping[datetime, object]) -> Column:
+    """The value that belongs to the time in a column; null for any other time."""
+    pairs = (F.lit(part) for time, value in values.items() for part in (as_utc(time), value))
+    return F.try_element_at(F.create_map(*pairs), column) if values else F.lit(None)
+
+
 def times_table(spark: SparkSession, columns: Sequence[str], rows: Sequence[Sequence[datetime]]) -> DataFrame:
     """Tuples of run times as a table of timestamp columns."""
     fields = ", ".join(f"{column}: timestamp" for column in columns)

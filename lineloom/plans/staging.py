@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from lineloom.session import session_setting
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_stages", default=None)
 
 
@@ -81,12 +83,25 @@ def _write(rows: DataFrame, folder: str, partition_by: str | None = None) -> Non
     writer.parquet(folder, partitionBy=partition_by)
 
 
+def _read_back(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[staged] = folder
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove staged tables that nothing will read again. A table that was not staged here is left alone."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            _remove_stage(table.sparkSession, folder)
+
+
 def stage(rows: DataFrame, partition_by: str | None = None, reader: SparkSession | None = None) -> DataFrame:
     """Write the rows to a work folder and return them read from there, by ``reader`` if one is given."""
     spark = reader or rows.sparkSession
     folder = _stage_folder(spark)
     _write(rows, folder, partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _read_back(spark, rows, folder)
 
 
 def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -95,18 +110,13 @@ def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
     with short_lived_stages(spark), session_setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows = build()
         _write(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def _store_and_measure(rows: DataFrame, folder: str, measure: Column):
-    observation = Observation()
-    _write(rows.observe(observation, measure.alias("value")), folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get["value"]
+    return _read_back(spark, rows, folder)
 
 
 def stage_and_measure(rows: DataFrame, measure: Column):
     """:func:`stage`, together with the value of one aggregate taken while writing."""
-    return _store_and_measure(rows, _stage_folder(rows.sparkSession), measure)
+    observation = Observation()
+    return stage(rows.observe(observation, measure.alias("value"))), observation.get["value"]
 
 
 def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -120,13 +130,9 @@ def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Da
     Each pass is staged and then removes the table of the pass before, so a long loop takes no more room than
     a short one.
     """
-    spark = state.sparkSession
-    superseded = None
-    while True:
-        folder = _stage_folder(spark)
-        state, changes = _store_and_measure(step(state), folder, F.count_if("changed"))
-        if superseded:
-            _remove_stage(spark, superseded)
-        if not changes:
-            return state.drop("changed")
-        superseded = folder
+    state, changes = stage_and_measure(step(state), F.count_if("changed"))
+    while changes:
+        superseded = state
+        state, changes = stage_and_measure(step(state), F.count_if("changed"))
+        release(superseded)
+    return state.drop("changed")

@@ -1,5 +1,5 @@
 import inspect
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, Future, ThreadPoolExecutor, wait
 
 import pytest
 
@@ -21,22 +21,38 @@ def _fixtures(test: pytest.Function) -> set[str]:
 
 
 def _is_independent(test: pytest.Function) -> bool:
-    return _fixtures(test) <= {*SHAREABLE, "tmp_path", "output_dir"} and not hasattr(test.obj, "hypothesis")
+    if hasattr(test.obj, "hypothesis") or any(map(test.get_closest_marker, ("skip", "skipif", "xfail"))):
+        return False
+    return _fixtures(test) <= {*SHAREABLE, "tmp_path", "output_dir"}
+
+
+def pytest_addoption(parser):
+    parser.addoption("--serial", action="store_true", help="run one test at a time")
 
 
 def pytest_pyfunc_call(pyfuncitem):
-    """Run the independent tests of a module side by side; one tiny Spark job leaves most cores idle."""
-    if not _is_independent(pyfuncitem):
+    """Run the independent tests of a module side by side; one tiny Spark job leaves most cores idle.
+
+    With ``-x`` or ``--maxfail``, none is started ahead of its turn after a failure.
+    """
+    if pyfuncitem.config.getoption("serial", False) or not _is_independent(pyfuncitem):
         return None
     if _OUTCOME not in pyfuncitem.stash:
         fixture = pyfuncitem.funcargs["request"].getfixturevalue
         neighbours = (test for test in pyfuncitem.session.items if test.module is pyfuncitem.module)
+        started = []
         with ThreadPoolExecutor(5) as pool:
             for test in filter(_is_independent, neighbours):
                 folder = fixture("tmp_path_factory").mktemp("test")
                 private = {"tmp_path": folder, "output_dir": str(folder / "output")}
                 arguments = {name: private.get(name) or fixture(name) for name in _fixtures(test)}
                 test.stash[_OUTCOME] = pool.submit(test.obj, **arguments, **_own_arguments(test))
+                started.append(test.stash[_OUTCOME])
+            if pyfuncitem.config.getoption("maxfail"):
+                wait(started, return_when=FIRST_EXCEPTION)
+                pool.shutdown(cancel_futures=True)
+    if pyfuncitem.stash[_OUTCOME].cancelled():
+        return None
     pyfuncitem.stash[_OUTCOME].result()
     return True
 

@@ -24,6 +24,8 @@ _ARROW_TYPES = {
 
 def data_folder(scale: str) -> str:
     """The folder of the shared tables at one scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -116,3 +118,23 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) ->
     expected = run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(actual, expected)
+
+
+def file_scans(result: DataFrame) -> list:
+    """The file scans in the plan that a collected result ended up with. A reused shuffle adds none."""
+
+    def below(node) -> list:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        children = (node.children().apply(i) for i in range(node.children().size()))
+        return [node] if kind == "FileSourceScanExec" else [scan for child in children for scan in below(child)]
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows it took from files to collect a result."""
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in file_scans(result))
