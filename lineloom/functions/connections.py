@@ -3,10 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lineloom.functions.json_text import computed_once, parse_complete_json, string_member
+from lineloom.functions.json_text import canonical_json, computed_once, parse_complete_json, quick_variant, string_member
 
 NO_DETAILS = "{}"
 
+# A variant sorts names by UTF-16 unit, which is not the order of code points once these characters occur.
+_SUPPLEMENTARY = r"[\x{10000}-\x{10FFFF}]"
 _URL_HOST = r"://([^/:?#]*)"
 _SHARE_HOST = r"\A\\\\([^\\]*)"
 
@@ -16,13 +18,19 @@ def connection_key(details: Column) -> Column:
 
     Missing details become ``{}``. Text that is not JSON stays as it is.
     """
-    return F.coalesce(F.to_json(parse_complete_json(details)), details, F.lit(NO_DETAILS))
+    quick = computed_once(F.to_json(quick_variant(details)), lambda text: F.when(~text.rlike(_SUPPLEMENTARY), text))
+    return F.coalesce(quick, canonical_json(details), details, F.lit(NO_DETAILS))
+
+
+def parsed_connection_key(details: Column) -> Column:
+    """:func:`connection_key` for details that were read from a response, and so are compact already."""
+    return F.coalesce(F.when(details.rlike(_SUPPLEMENTARY), canonical_json(details)), details, F.lit(NO_DETAILS))
 
 
 def legacy_connection_key(node_id: Column) -> Column:
     """The :func:`connection_key` of a source id in the legacy form, ``{'server': 'a'}``; other text stays."""
-    legacy = node_id.like("{%}")
-    return F.coalesce(F.when(legacy, F.to_json(F.from_json(node_id, "variant"))), node_id)
+    compact = F.when(node_id.like("{%}"), F.to_json(F.from_json(node_id, "variant")))
+    return computed_once(compact, lambda text: F.when(text.isNull(), node_id).otherwise(parsed_connection_key(text)))
 
 
 def connection_host(details: Column) -> Column:

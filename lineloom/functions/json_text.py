@@ -1,4 +1,9 @@
-"""Strict JSON parsing into Spark's variant type."""
+"""Strict JSON parsing.
+
+Spark's variant parser is fast, but it turns down some valid JSON: an object that names a member twice, and very
+long strings and documents. What it turns down gets a second, exact reading. As in most parsers, the last of
+repeated members wins and nesting ends at 1,000 levels.
+"""
 
 from collections.abc import Callable
 
@@ -7,18 +12,59 @@ from pyspark.sql import functions as F
 
 _END_MARK = "end of text 5c1f7a90"
 
+_STRICT_AT_ANY_LENGTH = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+_OPTIONS = "map({})".format(", ".join(f"'{name}', '{value}'" for name, value in _STRICT_AT_ANY_LENGTH.items()))
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^\s,:\[\]{}"]++'
+
+# The tokens of valid JSON are folded over a stack, ``nest``, which holds the finished parts of every open array or
+# object, innermost first. The parts of an object are its names and values in turn.
+_CLOSED_OBJECT = """transform(
+    array(sort_array(transform(
+        filter(nest[0], (part, i) -> i % 2 = 0),
+        (spelled, i) -> struct(
+            from_json('[' || spelled || ']', 'array<string>')[0] AS name, -i, spelled || ':' || nest[0][2 * i + 1] AS pair
+        )
+    ))),
+    members -> '{' || array_join(filter(members, (m, i) -> NOT m.name <=> get(members, i - 1).name).pair, ',') || '}'
+)[0]"""
+_FINISHED_PART = f"""CASE token
+    WHEN ']' THEN '[' || array_join(nest[0], ',') || ']'
+    WHEN '}}' THEN {_CLOSED_OBJECT}
+    ELSE coalesce(to_json(from_json(token, 'variant', {_OPTIONS})), token)
+END"""
+_CANONICAL = f"""document -> IF(
+    get(from_json('[' || document || ',"{_END_MARK}"]', 'array<string>', {_OPTIONS}), 1) = '{_END_MARK}',
+    aggregate(
+        regexp_extract_all(document, r'{_TOKEN}', 0),
+        array(CAST(array() AS array<string>)),
+        (nest, token) -> IF(
+            token IN ('[', '{{'),
+            array(CAST(array() AS array<string>)) || nest,
+            transform(
+                array(INT(token IN (']', '}}'))),
+                closed -> array(nest[closed] || array({_FINISHED_PART})) || slice(nest, closed + 2, size(nest))
+            )[0]
+        )
+    )[0][0],
+    NULL
+)"""
+
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once per row, however many branches of ``use`` read it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def parse_complete_json(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one JSON value.
+def quick_variant(text: Column) -> Column:
+    """The text as a variant, or null unless it is exactly one JSON value that the variant parser takes.
 
     ``try_parse_json`` stops after the first value and ignores whatever follows. Parsing the text as the
-    first element of an array, with a known second element, shows that nothing followed. An object that names
-    a member twice is ambiguous, and by Spark's default is not parsed either.
+    first element of an array, with a known second element, shows that nothing followed.
     """
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     return computed_once(
@@ -29,6 +75,21 @@ def parse_complete_json(text: Column) -> Column:
     )
 
 
+def canonical_json(text: Column) -> Column:
+    """Any one JSON value as compact text with its names sorted by code point at every depth; null for other text."""
+    return F.call_function("transform", F.array(text), F.expr(_CANONICAL))[0]
+
+
+def exact_json(text: Column, schema: str) -> Column:
+    """The second reading: :func:`canonical_json` read into ``schema``."""
+    return F.from_json(canonical_json(text), schema, _STRICT_AT_ANY_LENGTH)
+
+
+def parse_complete_json(text: Column) -> Column:
+    """The text as a variant, or null unless it is exactly one JSON value."""
+    return F.coalesce(quick_variant(text), exact_json(text, "variant"))
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, object, array or null. SQL null stays null."""
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)

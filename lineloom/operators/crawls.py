@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.functions.connections import NO_DETAILS
+from lineloom.functions.connections import parsed_connection_key
 from lineloom.operators.workspaces import listed_workspaces
 from lineloom.plans.joins import join_on, matching, union_all
 from lineloom.plans.staging import stage
@@ -51,7 +51,7 @@ def scan_children(responses: DataFrame) -> DataFrame:
     owners = unwrap_records(parse_responses(responses.where(F.col("endpoint").isin(*CHILD_ENDPOINTS))))
     children = responses.where(F.col("endpoint").isin(*CHILD_ENDPOINTS.values()))
     owned = matching(unique_responses(parse_responses(children)), child_requests(owners).distinct())
-    source = F.when(F.col("endpoint") != "tiles", F.coalesce("connection_details", F.lit(NO_DETAILS)))
+    source = F.when(F.col("endpoint") != "tiles", parsed_connection_key(F.col("connection_details")))
     return unwrap_records(owned).select(
         "response_id",
         "position",

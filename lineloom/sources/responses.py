@@ -10,8 +10,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.json_text import computed_once, json_type, parse_complete_json
+from lineloom.functions.json_text import computed_once, exact_json, json_type, parse_complete_json, quick_variant
 from lineloom.functions.stamps import as_utc
+from lineloom.plans.joins import lacking, union_all
 from lineloom.schemas import TABLE_SCHEMAS, text_schema
 
 REQUEST = ("endpoint", "workspace_id", "resource_id")
@@ -71,7 +72,13 @@ def payload_elements(element_type: str = RECORD_TYPE) -> Column:
     An element that does not fit ``element_type`` is null and keeps its place. A member that is read as a
     string but holds an object gives compact JSON with sorted keys.
     """
-    return F.try_variant_get(parse_complete_json(F.col("payload")), "$.value", f"array<{element_type}>")
+    payload = F.col("payload")
+    elements = exact_json(payload, "struct<value: array<variant>>")["value"]
+    exact = F.transform(elements, lambda element: F.try_variant_get(element, "$", element_type))
+    return computed_once(
+        quick_variant(payload),
+        lambda body: F.when(body.isNull(), exact).otherwise(F.try_variant_get(body, "$.value", f"array<{element_type}>")),
+    )
 
 
 def is_valid() -> Column:
@@ -122,26 +129,43 @@ def explain_rejections(invalid: DataFrame) -> DataFrame:
     return diagnosed.select("*", "diagnosis.*").drop("diagnosis", "elements")
 
 
+def _files_with_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, landed_at, payload`` of every JSON file. A scan skips those of no bytes, so they come from its listing."""
+
+    def located(address: str) -> Column:
+        return F.url_decode(F.replace(F.regexp_replace(address, "^[^/]*/+", "/"), F.lit("+"), F.lit("%2B"))).alias("path")
+
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
+    files = reader.format("binaryFile").load(folder)
+    scanned = files.select(
+        located("_metadata.file_path"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string").alias("payload"),
+    )
+    listed = spark.createDataFrame(list(zip(files.inputFiles())), "address string").select(located("address"))
+    return union_all([scanned, lacking(listed, scanned.select("path")).withColumn("payload", F.lit(""))])
+
+
 def read_response_folder(spark: SparkSession, folder: str, crawl_time: datetime) -> DataFrame:
     """One crawl that landed as one JSON file per response, in the shape of the ``api_responses`` table.
 
     Files lie in ``<folder>/<endpoint>/workspace_id=<id>/resource_id=<id>/``, without the levels that a
-    request does not have. Spark skips files of no bytes, so those count as requests that were never made.
+    request does not have. A file of no bytes is a response with an empty body, dated at the start of the crawl.
+    A file that is written again is a new response.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path, crawl = F.col("path"), F.lit(as_utc(crawl_time))
     layout = r"/([^/=]+)(?:/workspace_id=([^/]+))?(?:/\w+=([^/]+))?/[^/]+$"
     request = [
         F.nullif(F.regexp_extract(path, layout, group), F.lit("")).alias(column)
         for group, column in enumerate(REQUEST, start=1)
     ]
-    landed = F.col("_metadata.file_modification_time")
-    return files.select(
-        F.xxhash64(path, F.lit(as_utc(crawl_time))).alias("response_id"),
-        F.lit(as_utc(crawl_time)).alias("crawl_ts"),
+    landed = F.coalesce("landed_at", crawl)
+    return _files_with_bodies(spark, folder).select(
+        F.xxhash64(path, crawl, landed).alias("response_id"),
+        crawl.alias("crawl_ts"),
         *request,
         landed.alias("fetched_at"),
         landed.alias("landed_at"),
         F.lit(None).cast("int").alias("http_status"),
-        F.col("value").alias("payload"),
+        "payload",
     )
