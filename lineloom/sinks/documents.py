@@ -4,19 +4,22 @@ A document is a folder of part files that are sorted ranges of it, so no task wr
 Read in name order they give the whole document; one small enough to draw is a single file.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.folders import WITHOUT_CHECKSUM_FILES
 from lineloom.functions.codepage import BYTE_ENCODING, fits_cp1250, to_cp1250_bytes
 from lineloom.functions.rendering import DIRECTIVES, POSITION_COLUMNS, POSITION_DIRECTIVES, diagram_line
+from lineloom.plans.concurrency import run_together
 from lineloom.plans.joins import union_all
 from lineloom.schemas import NODE_ORDER, STYLED_COLUMNS
+from lineloom.session import session_setting
 from lineloom.sinks.outputs import replacing
 
 # Standard CSV: quotes are doubled, outer spaces are kept, and empty text is an empty cell.
 _CSV_DIALECT = {
-    "header": True,
     "escape": '"',
     "emptyValue": "",
     "lineSep": "\n",
@@ -24,14 +27,17 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Lets the sorted ranges of a small document be joined into one although they are cached.
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def sort_nodes(nodes: DataFrame) -> DataFrame:
     """Nodes in document order, which keeps successive exports comparable under version control."""
     return nodes.orderBy(*NODE_ORDER)
 
 
-def write_csv(rows: DataFrame, path: str, cp1250: bool = False, compress: bool = False) -> None:
-    """Write text columns as CSV in their present order, with a header in every part file.
+def write_csv(rows: DataFrame, path: str, cp1250: bool = False, compress: bool = False, header: bool = True) -> None:
+    """Write text columns as CSV in their present order; ``header`` puts one into every part file.
 
     With ``cp1250`` a character outside that code page fails the write; none is ever substituted.
     """
@@ -42,12 +48,29 @@ def write_csv(rows: DataFrame, path: str, cp1250: bool = False, compress: bool =
         )
     encoding = BYTE_ENCODING if cp1250 else "UTF-8"
     compression = "gzip" if compress else "none"
-    replacing(rows, path).csv(path, encoding=encoding, compression=compression, **_CSV_DIALECT)
+    replacing(rows, path).csv(path, header=header, encoding=encoding, compression=compression, **_CSV_DIALECT)
+
+
+def _document_rows(
+    styled: DataFrame, columns: Sequence[str], directives: Sequence[str], scope: Sequence[str] = ()
+) -> DataFrame:
+    """The directives, the header and the nodes in order. The first two have their text in ``opening``."""
+    documents = styled.select(*scope).distinct() if scope else styled.sparkSession.range(1, numPartitions=1)
+    opening = documents.select(*scope, F.posexplode(F.lit([*directives, ",".join(columns)])).alias("section", "opening"))
+    names = {column: F.when(F.col("section") == len(directives), column) for column in columns}
+    nodes = styled.select(*scope, *(F.col(column).cast("string") for column in columns))
+    rows = union_all([opening.withColumns(names), nodes.withColumn("section", F.lit(len(directives) + 1))])
+    return rows.orderBy(*scope, "section", *dict.fromkeys([*NODE_ORDER, *columns]))
+
+
+def _write_lines(rows: DataFrame, path: str, columns: Sequence[str], scope: Sequence[str] = ()) -> None:
+    lines = rows.select(*scope, F.coalesce("opening", diagram_line(columns)).alias("line"))
+    replacing(lines, path).options(**WITHOUT_CHECKSUM_FILES).partitionBy(*scope).text(path)
 
 
 def write_node_csv(styled: DataFrame, path: str, cp1250: bool = False, compress: bool = False) -> None:
-    """Write styled nodes as the sorted relationship CSV."""
-    write_csv(sort_nodes(styled.select(*STYLED_COLUMNS)), path, cp1250, compress)
+    """Write styled nodes as the sorted relationship CSV. Only its first part has the header."""
+    write_csv(_document_rows(styled, STYLED_COLUMNS, ()).select(*STYLED_COLUMNS), path, cp1250, compress, header=False)
 
 
 def write_import_text(styled: DataFrame, path: str, per: str | None = None, positioned: bool = False) -> None:
@@ -57,16 +80,19 @@ def write_import_text(styled: DataFrame, path: str, per: str | None = None, posi
     ``positioned``, the nodes' ``x`` and ``y`` take the place of the drawing tool's own layout.
     """
     scope = [per] if per else []
-    documents = styled.select(per).distinct() if per else styled.sparkSession.range(1, numPartitions=1)
     columns = STYLED_COLUMNS + (POSITION_COLUMNS if positioned else ())
-    opening = [*DIRECTIVES, *(POSITION_DIRECTIVES if positioned else ()), ",".join(columns)]
-    lines = union_all(
-        [
-            documents.select(*scope, F.posexplode(F.lit(opening)).alias("section", "line")),
-            styled.select(
-                *scope, F.lit(len(opening)).alias("section"), diagram_line(columns).alias("line"), *NODE_ORDER
-            ),
-        ]
-    )
-    ordered = lines.orderBy(*scope, "section", *NODE_ORDER, "line").select(*scope, "line")
-    replacing(ordered, path).options(**WITHOUT_CHECKSUM_FILES).partitionBy(*scope).text(path)
+    directives = DIRECTIVES + (POSITION_DIRECTIVES if positioned else ())
+    _write_lines(_document_rows(styled, columns, directives, scope), path, columns, scope)
+
+
+def write_both_documents(styled: DataFrame, csv_path: str, text_path: str) -> None:
+    """:func:`write_node_csv` and :func:`write_import_text` from a single sort."""
+    spark = styled.sparkSession
+    with session_setting(spark, _COALESCE_CACHED, "true"):
+        rows = _document_rows(styled, STYLED_COLUMNS, DIRECTIVES).persist()
+    records = rows.where(F.col("section") >= len(DIRECTIVES)).select(*STYLED_COLUMNS)
+    try:
+        writes = [lambda: write_csv(records, csv_path, header=False), lambda: _write_lines(rows, text_path, STYLED_COLUMNS)]
+        run_together(spark, writes)
+    finally:
+        rows.unpersist()

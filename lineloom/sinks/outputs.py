@@ -1,26 +1,40 @@
-"""Replacing the output of an earlier run, and nothing else."""
+"""Replacing the output of an earlier run, and nothing else.
 
-import re
+Before its first write, an output is entered in a hidden ``.lineloom`` folder beside it. A path that holds
+anything and has no such entry is someone else's and is refused, so a mistyped path costs no data. The entry lies
+outside the output, so that it outlasts a rerun that stops halfway.
+"""
+
+import posixpath
 from collections.abc import Iterable
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.folders import list_names
+from lineloom.folders import exists, list_names, make_folder
 
 SUCCESS_MARKER = "_SUCCESS"
 
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d+|_SUCCESS|_temporary|_started|_committed|spark-staging-|\w+=)")
 
+def _entry(path: str) -> str:
+    parent, name = posixpath.split(path)
+    return posixpath.join(parent, ".lineloom", quote(name, safe=""))
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer whose output takes the place of earlier output at ``path`` and ends with a success marker.
 
-    It refuses a path that holds anything but Spark's own part files, so a mistyped path costs no data.
-    """
-    foreign = [name for name in list_names(rows.sparkSession, path) if not _WRITTEN_BY_SPARK.match(name)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not the output of an earlier run.")
+def _claim(spark: SparkSession, path: str) -> None:
+    path = path.rstrip("/")
+    if exists(spark, _entry(path)):
+        return
+    parent, name = posixpath.split(path)
+    if any(list_names(spark, path)) and not ("=" in name and exists(spark, _entry(parent))):
+        raise FileExistsError(f"{path} is not the output of an earlier run. To replace it anyway, make {_entry(path)}.")
+    make_folder(spark, _entry(path))
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose output takes the place of earlier output at ``path`` and ends with a success marker."""
+    _claim(rows.sparkSession, path)
     return (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -36,6 +50,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def write_partitions(rows: DataFrame, path: str, *columns: str) -> set[str]:
     """Replace the partitions that have rows and keep all others. Returns the first column's values."""
+    _claim(rows.sparkSession, path)
     written = Observation()
     writer = rows.observe(written, F.collect_set(columns[0]).alias("values")).write
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)

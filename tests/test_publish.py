@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import json
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from lineloom.functions.rendering import DIRECTIVES
 from lineloom.jobs import publish
 from lineloom.schemas import STYLED_COLUMNS
 from lineloom.sinks.documents import write_import_text, write_node_csv
+from lineloom.sinks.outputs import write_partitions, write_table
 from lineloom.sinks.snapshots import SnapshotStore
 from lineloom.sources.documents import read_import_text, read_node_csv
 from tests import golden
@@ -109,6 +111,7 @@ def test_a_large_document_is_split_into_parts_that_read_back_in_order(spark, set
     assert sorted(tuples(read_import_text(spark, text))) == lines
     assert sorted(row[1:] for row in tuples(read_import_text(spark, per_workspace, "workspace_id"))) == lines
     assert sorted(row[:2] for row in tuples(read_node_csv(spark, table))) == list(enumerate(ids, start=1))
+    assert [record[0] for record in records(content(table).decode())] == ["id", *ids]
 
 
 @pytest.fixture
@@ -138,3 +141,29 @@ def test_a_folder_with_other_files_is_not_overwritten(mixed_scripts, tmp_path):
     with pytest.raises(FileExistsError):
         write_node_csv(mixed_scripts, str(tmp_path))
     assert (tmp_path / "notes.txt").exists()
+
+
+@pytest.mark.parametrize("write", [write_table, lambda rows, path: write_partitions(rows, path, "type")])
+def test_a_table_that_someone_else_wrote_is_not_overwritten(spark, mixed_scripts, output_dir, write):
+    mixed_scripts.write.partitionBy("type").parquet(output_dir)
+    for path in (output_dir, f"{output_dir}/type=users"):
+        with pytest.raises(FileExistsError):
+            write(mixed_scripts.limit(1), path)
+    assert spark.read.parquet(output_dir).count() == 2
+
+
+def test_the_directives_tell_the_importer_how_to_draw(mixed_scripts, output_dir):
+    write_import_text(mixed_scripts, output_dir)
+    opening = [line for line in content(output_dir).decode().splitlines() if line.startswith("#")]
+    said = [line[2:].split(": ", 1) for line in opening if line.startswith("# ")]
+    solid, dashed = (json.loads(value) for name, value in said if name == "connect")
+    settings = dict(said)
+
+    assert len(opening) == 16 and "layout" not in settings
+    assert settings["label"] == "%name%<br><i>%type%</i>"
+    assert {"image=%image%", "fillColor=%fill%", "html=1"} <= set(settings["style"].split(";"))
+    assert (solid["from"], solid["to"], solid["invert"], "dashed=1" in solid["style"]) == ("parent", "id", True, False)
+    assert (dashed["from"], dashed["to"], "invert" in dashed) == ("relatives", "id", False)
+    assert "dashed=1" in dashed["style"]
+    assert [settings[f"{gap}spacing"] for gap in ("node", "level", "edge")] == ["150", "200", "150"]
+    assert set(settings["ignore"].split(",")) == {"fill", "image"}
