@@ -7,15 +7,16 @@ that batch, so a job that repeats its last step after a stop neither loses nor d
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.folders import exists, list_names
+from lineloom.folders import exists, folder_bytes, list_names
 from lineloom.plans.joins import lacking, matching, union_all
 from lineloom.sinks.outputs import SUCCESS_MARKER, write_table
 from lineloom.sources.tables import read_folders
 
-_BATCH_FOLDER = re.compile(r"(batch|full)=(\d+)")
+_BATCH_FOLDER = re.compile(r"(batch|folded|full)=(\d+)")
+_BUCKETS = 4096
 
 
 class _BatchFolders:
@@ -33,11 +34,12 @@ class _BatchFolders:
         last = self.last_batch()
         return 0 if last is None else last + 1
 
-    def _newest_first(self, before: int | None = None):
+    def _newest_first(self, before: int | None = None, only: str | None = None):
         matches = filter(None, map(_BATCH_FOLDER.fullmatch, list_names(self._spark, self._path)))
         for number, kind in sorted(((int(match[2]), match[1]) for match in matches), reverse=True):
             folder = f"{self._path}/{kind}={number}"
-            if (before is None or number < before) and exists(self._spark, f"{folder}/{SUCCESS_MARKER}"):
+            wanted = (before is None or number < before) and only in (None, kind)
+            if wanted and exists(self._spark, f"{folder}/{SUCCESS_MARKER}"):
                 yield number, kind, folder
 
 
@@ -56,44 +58,78 @@ class AppendTable(_BatchFolders):
 class UpsertTable(_BatchFolders):
     """A table in which each batch replaces all rows of the keys that it names, all at once or not at all.
 
-    A batch writes only those keys. Every ``compact_every`` batches the table is written out in full, which
-    bounds the cost of reading; folders older than the last two full ones can then be expired.
+    A batch writes only those keys. Every ``compact_every`` batches the changes are folded into one folder, which
+    bounds the cost of reading, and the table is written out in full only once they reach half its size. Folders
+    older than the last two full ones can be expired.
+
+    Files are clustered by a hash bucket of ``lookup_by``, some or all of the keys, so :meth:`lookup` skips most.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = 16,
+        lookup_by: Sequence[str] | None = None,
     ):
         super().__init__(spark, path, schema)
         self._keys = list(keys)
         self._compact_every = compact_every
+        self._lookup_by = list(lookup_by or keys)
 
     def upsert(self, rows: DataFrame, batch: int, replaced: DataFrame | None = None) -> None:
         """Give the keys in ``rows`` these rows. Keys in ``replaced`` that have no rows are deleted."""
         full, updates = self._current_folders(batch)
         named = rows if replaced is None else union_all([rows, replaced.withColumn("_deleted", F.lit(True))])
+        named = named.withColumn("_batch", F.lit(batch).cast("bigint"))
         if full is None:
-            write_table(rows, f"{self._path}/full={batch}")
+            kind, content = "full", rows
         elif len(updates) + 1 < self._compact_every:
-            write_table(named.withColumn("_batch", F.lit(batch).cast("bigint")), f"{self._path}/batch={batch}")
+            kind, content = "batch", named
+        elif 2 * sum(folder_bytes(self._spark, folder) for folder in updates) < folder_bytes(self._spark, full):
+            kind, content = "folded", self._newest(union_all([self._scan(updates), named]))
         else:
-            kept = lacking(self.read(batch), named.select(*self._keys).distinct())
-            write_table(kept.unionByName(rows), f"{self._path}/full={batch}")
+            kind, content = "full", lacking(self.read(batch), named.select(*self._keys).distinct()).unionByName(rows)
+        clustered = content.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+        write_table(clustered.sortWithinPartitions("_bucket"), f"{self._path}/{kind}={batch}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
+        return self._merged(*self._current_folders(before))
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` that agree with some row of ``wanted`` in ``lookup_by``."""
         full, updates = self._current_folders(before)
-        table = read_folders(self._spark, [full] if full else [], self._schema)
-        if not updates:
-            return table
-        changes = read_folders(self._spark, updates, f"{self._schema}, _batch bigint, _deleted boolean")
-        newest = changes.groupBy(*self._keys).agg(F.max("_batch").alias("_batch"))
-        current = matching(changes.where(F.col("_deleted").isNull()), newest).drop("_batch", "_deleted")
-        return lacking(table, newest.drop("_batch")).unionByName(current)
+        wanted = wanted.select(*self._lookup_by)
+        buckets = [row[0] for row in wanted.select(self._bucket()).distinct().collect()] if full else []
+        return matching(self._merged(full, updates, buckets), wanted.distinct())
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._lookup_by), _BUCKETS).cast("int")
+
+    def _scan(self, folders: Sequence[str], buckets: list[int] | None = None) -> DataFrame:
+        rows = read_folders(self._spark, folders, f"{self._schema}, _batch bigint, _deleted boolean, _bucket int")
+        return (rows if buckets is None else rows.where(F.col("_bucket").isin(buckets))).drop("_bucket")
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return matching(changes, changes.groupBy(*self._keys).agg(F.max("_batch").alias("_batch")))
+
+    def _merged(self, full: str | None, updates: list[str], buckets: list[int] | None = None) -> DataFrame:
+        table = self._scan([full] if full else [], buckets)
+        if updates:
+            changes = self._scan(updates, buckets)
+            current = self._newest(changes).where(F.col("_deleted").isNull())
+            table = lacking(table, changes.select(*self._keys).distinct()).unionByName(current)
+        return table.drop("_batch", "_deleted")
 
     def _current_folders(self, before: int | None) -> tuple[str | None, list[str]]:
         updates = []
-        for _, kind, folder in self._newest_first(before):
+        for number, kind, folder in self._newest_first(before):
             if kind == "full":
                 return folder, updates
             updates.append(folder)
+            if kind == "folded":
+                return next(self._newest_first(number, only="full"))[2], updates
         return None, updates

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lineloom.plans.joins import join_on, matching
+from lineloom.plans.joins import join_on
 from lineloom.sources.responses import payload_elements
 from lineloom.streaming.job import StreamJob
 
@@ -22,7 +22,7 @@ class AccessGrants(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self._grants = self.table("grants", _GRANT_SCHEMA, _GRANT)
+        self._grants = self.table("grants", _GRANT_SCHEMA, _GRANT, lookup_by=["workspace_id"])
         self._alerts = self.table("alerts", f"{_GRANT_SCHEMA}, had_access boolean", ["workspace_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ class AccessGrants(StreamJob):
     def merge(self, rows: DataFrame, batch: int) -> None:
         self._grants.upsert(rows, batch)
         touched = rows.select("workspace_id").distinct()
-        seen = matching(self._grants.read(), touched)
+        seen = self._grants.lookup(touched)
         baselines = seen.groupBy("workspace_id").agg(F.min("first_crawl").alias("baseline"))
         first_access = F.min("first_crawl").over(Window.partitionBy("workspace_id", "principal"))
         grants = seen.dropna().withColumn("had_access", first_access < F.col("first_crawl"))

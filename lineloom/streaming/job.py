@@ -52,9 +52,9 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
+    def table(self, name: str, schema: str, keys: Sequence[str], lookup_by: Sequence[str] | None = None) -> UpsertTable:
         """One of this job's tables."""
-        return UpsertTable(self.spark, f"{self.output_dir}/{name}", schema, keys)
+        return UpsertTable(self.spark, f"{self.output_dir}/{name}", schema, keys, lookup_by=lookup_by)
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         # Staging runs the streaming plan exactly once. It also hands the rows to the job's own session, where

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.plans.joins import join_on, matching
+from lineloom.plans.joins import join_on
 from lineloom.sources.responses import (
     CRAWL_REQUEST,
     QUARANTINE_SCHEMA,
@@ -42,7 +42,7 @@ class LatestListings(StreamJob):
         valid = F.col("elements").isNotNull()
         self._quarantine.upsert(explain_rejections(unique_responses(rows.where(~valid))), batch)
 
-        stored = matching(self._listings.read(before=batch), rows.select(*REQUEST).distinct())
+        stored = self._listings.lookup(rows, before=batch)
         known = stored.unionByName(rows.select("response_id", *CRAWL_REQUEST, "elements"))
         answered = known.where(valid).groupBy(*REQUEST).agg(F.max("crawl_ts").alias("answered"))
         current = F.when(valid, F.col("crawl_ts") == F.col("answered")).otherwise(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.connections import NO_DETAILS, connection_key
+from lineloom.functions.connections import NO_DETAILS, connection_key, parsed_connection_key
 from lineloom.plans.joins import lacking, matching
 from lineloom.plans.staging import stage
 from lineloom.schemas import SOURCE_TYPES
@@ -27,7 +27,7 @@ class NewSources(StreamJob):
         super().__init__(spark, output_dir)
         known = datasources.select(connection_key(F.col("connection_details")).alias("source"))
         self._known = stage(known.distinct())
-        self._sightings = self.table("sightings", _SIGHTING_SCHEMA, _SIGHTING)
+        self._sightings = self.table("sightings", _SIGHTING_SCHEMA, _SIGHTING, lookup_by=["source"])
         self._sources = self.table("new_sources", _SOURCE_SCHEMA, ["source"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -36,17 +36,18 @@ class NewSources(StreamJob):
             stream.where(F.col("endpoint").isin(*SOURCE_TYPES))
             .withColumn("source", F.explode(sources))
             .where(~F.col("source").isin("", NO_DETAILS))
+            .withColumn("source", parsed_connection_key(F.col("source")))
             .select(*_SIGHTING, F.col("fetched_at").alias("first_seen"))
         )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         first_seen = F.min("first_seen").alias("first_seen")
         unknown = stage(lacking(rows.groupBy(*_SIGHTING).agg(first_seen), self._known))
-        earlier = matching(self._sightings.read(before=batch), unknown.select(*_SIGHTING))
+        earlier = matching(self._sightings.lookup(unknown, before=batch), unknown.select(*_SIGHTING))
         self._sightings.upsert(earlier.unionByName(unknown).groupBy(*_SIGHTING).agg(first_seen), batch)
 
         sources = (
-            matching(self._sightings.read(), unknown.select("source").distinct())
+            self._sightings.lookup(unknown)
             .groupBy("source")
             .agg(
                 first_seen,

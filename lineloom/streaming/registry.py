@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from lineloom.operators.snapshots import merged_values, one_link_per_row
 from lineloom.plans.joins import join_on
+from lineloom.plans.run_times import distinct_times, times_table
 from lineloom.schemas import NODE_KEY, NODE_VALUES, text_schema
+from lineloom.sinks.batches import AppendTable
 from lineloom.streaming.job import StreamJob
 
 _SCHEMA = f"{text_schema([*NODE_KEY, *NODE_VALUES])}, last_seen timestamp, seen array<timestamp>, deleted boolean"
@@ -22,14 +24,23 @@ class NodeRegistry(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self._registry = self.table("registry", _SCHEMA, NODE_KEY)
+        self._newest = AppendTable(spark, f"{output_dir}/registry_newest", "last_seen timestamp")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr(*NODE_KEY, *NODE_VALUES, "snapshot_ts AS last_seen")
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        stored = self._registry.read(before=batch)
-        newest = stored.select("last_seen").union(rows.select("last_seen")).select(F.max("last_seen")).scalar()
-        vanished = F.col("last_seen") < newest
+        known = distinct_times(self._newest.read(before=batch), "last_seen", newest=1)
+        newest = max(known, distinct_times(rows, "last_seen", newest=1))
+        if not newest:
+            return
+        vanished = F.col("last_seen") < newest[0]
+        # Only the first rows of a newer snapshot can make other nodes vanish, so only they read the whole table.
+        if newest == known:
+            stored = self._registry.lookup(rows, before=batch)
+        else:
+            stored = self._registry.read(before=batch)
+            self._newest.append(times_table(self.spark, ["last_seen"], [newest]), batch)
 
         arrived = rows.select(*NODE_KEY, F.lit(True).alias("arrived")).distinct()
         affected = join_on(stored, arrived, NODE_KEY, "left").where(F.col("arrived") | (vanished & ~F.col("deleted")))

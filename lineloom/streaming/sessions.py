@@ -38,7 +38,7 @@ class CrawlSessions(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, gap: timedelta = timedelta(minutes=5)):
         super().__init__(spark, output_dir)
         self._gap_micros = gap // timedelta(microseconds=1)
-        self._sessions = self.table("sessions", _SCHEMA, _SESSION)
+        self._sessions = self.table("sessions", _SCHEMA, _SESSION, lookup_by=["workspace_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         spans = stream.where("workspace_id IS NOT NULL").selectExpr(
@@ -59,7 +59,7 @@ class CrawlSessions(StreamJob):
 
         # Sessions that had gone quiet before the earliest new response stay as they are.
         reach = rows.groupBy("workspace_id").agg((F.min(start) - self._gap_micros).alias("reach"))
-        stored = join_on(self._sessions.read(before=batch), reach, ["workspace_id"])
+        stored = join_on(self._sessions.lookup(rows, before=batch), reach, ["workspace_id"])
         reopened = stored.where("unix_micros(session_end) >= reach").drop("reach")
 
         in_order = Window.partitionBy("workspace_id").orderBy("session_start", "session_end")

@@ -4,7 +4,7 @@ import random
 from pathlib import Path
 
 from lineloom.sinks.batches import AppendTable, UpsertTable
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_scanned
 
 SCHEMA = "key string, value int"
 
@@ -28,3 +28,16 @@ def test_a_batch_counts_once_and_only_when_complete(spark, output_dir):
     unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{output_dir}/batch=2")
     assert_same_rows(table.read(), [("a", 0), ("a", 1)])
     assert table.next_batch() == 2
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_the_whole_table(spark, output_dir):
+    table = UpsertTable(spark, output_dir, SCHEMA, ["key"], compact_every=2)
+    table.upsert(spark.range(400_000).selectExpr("string(id) AS key", "0 AS value"), 0)
+    for batch in (1, 2, 3):
+        table.upsert(frame(spark, SCHEMA, [("7", batch)]), batch, replaced=frame(spark, "key string", [(str(batch),)]))
+    assert [path.name for path in Path(output_dir).glob("full=*")] == ["full=0"]
+    assert table.read().count() == 400_000 - 3
+
+    found = table.lookup(frame(spark, "key string", [("7",)]))
+    assert found.collect() == [("7", 3)]
+    assert 0 < rows_scanned(found) <= 400_000 // 10
