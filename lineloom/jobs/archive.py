@@ -6,16 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.stamps import from_micros, snapshot_id, to_micros
+from lineloom.functions.stamps import snapshot_id
 from lineloom.operators.downstream import downstream_closure
 from lineloom.operators.history import snapshot_stand_ins
 from lineloom.operators.snapshots import compare_snapshots, consecutive_pairs, newest_rows, rows_at
 from lineloom.operators.versions import HISTORY_SCHEMA, extend_history
 from lineloom.plans.joins import matching
-from lineloom.plans.run_times import distinct_times
+from lineloom.plans.run_times import by_time, distinct_times, times_table, value_by_time
 from lineloom.plans.staging import stage
-from lineloom.schemas import NODE_KEY
-from lineloom.sinks.batches import UpsertTable
+from lineloom.schemas import NODE_COLUMNS, NODE_KEY
+from lineloom.sinks.batches import AppendTable, UpsertTable
 from lineloom.sinks.change_reports import ChangeReports
 from lineloom.sinks.outputs import replacing, write_table
 from lineloom.sinks.snapshots import SnapshotStore
@@ -66,22 +66,28 @@ def check_published_changes(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def update_history(rows: DataFrame, output_dir: str) -> DataFrame:
-    """Merge the snapshots that are newer than the history table into it, and return the table.
+    """Merge snapshot rows into the history table, and return the table.
 
-    Only nodes that gained or ended a version are rewritten. To take in a snapshot that is older than one
-    already merged, build the table again in a new folder.
+    Rows may come in any order, in parts and more than once; the table is always what a rebuild from all of them
+    gives. A ledger of what was merged skips the snapshots that come again unchanged, and only nodes whose versions
+    differ are rewritten. The history is written after the ledger and commits both.
     """
     table = UpsertTable(rows.sparkSession, f"{output_dir}/node_history", HISTORY_SCHEMA, NODE_KEY)
-    merged_up_to = table.last_batch()
-    if merged_up_to is not None:
-        rows = rows.where(F.col("snapshot_ts") > from_micros(merged_up_to))
-    if times := distinct_times(rows, "snapshot_ts"):
-        history = extend_history(table.read(), rows, times)
-        if merged_up_to is not None:
+    ledger = AppendTable(rows.sparkSession, f"{output_dir}/node_history_ledger", "snapshot_ts timestamp, digest string")
+    batch = table.next_batch()
+    merged = value_by_time(ledger.read(before=batch), "snapshot_ts", F.collect_set("digest")) if batch else {}
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct(*NODE_COLUMNS))).cast("decimal(38, 0)"))
+    digests = value_by_time(rows, "snapshot_ts", F.concat_ws(" ", F.count("*"), checksum))
+    if times := [time for time, digest in digests.items() if digest not in merged.get(time, ())]:
+        stored = table.read()
+        history = extend_history(stored, rows_at(rows, times), set(merged), set(times))
+        if batch:
             history = stage(history)
-            touched = history.where(F.greatest("valid_from", "valid_to") >= times[0])
-            history = matching(history, touched.select(*NODE_KEY))
-        table.upsert(history, to_micros(times[-1]))
+            differing = history.unionByName(stored).groupBy(*stored.columns).count().where("count = 1")
+            history = matching(history, differing.select(*NODE_KEY))
+        entries = times_table(rows.sparkSession, ["snapshot_ts"], list(zip(times)))
+        ledger.append(entries.withColumn("digest", by_time("snapshot_ts", digests)), batch)
+        table.upsert(history, batch)
     return table.read()
 
 

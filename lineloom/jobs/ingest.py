@@ -43,7 +43,7 @@ def quarantine(rejected: DataFrame, output_dir: str) -> DataFrame:
 def require_recovered(rejected: DataFrame) -> None:
     """Raise :class:`UnrecoveredResponsesError` unless a retry made up for every one of these responses."""
     if unrecovered := rejected.where("NOT recovered").count():
-        raise UnrecoveredResponsesError(f"{unrecovered} failed responses were not recovered; see rejected_responses.")
+        raise UnrecoveredResponsesError(f"{unrecovered} failed responses were not recovered; see the quarantine.")
 
 
 def validate_responses(responses: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ from lineloom.sources.responses import payload_elements, unwrap_records
 _LISTING = ("category", "workspace_id")
 _ASSET = (*_LISTING, "id")
 _VALUES = ("name", "link")
+_CRAWLS_SCHEMA = f"{text_schema(_LISTING)}, crawl_ts timestamp"
 
 
 def asset_table(spark: SparkSession, output_dir: str) -> UpsertTable:
@@ -20,27 +21,28 @@ def asset_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     return UpsertTable(spark, f"{output_dir}/assets", text_schema([*_ASSET, *_VALUES]), _LISTING)
 
 
-def _newest_listings(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The listings that have a valid response, and the assets in the newest crawl that has one."""
+def _newest_listings(responses: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listings that a newer crawl than the ``applied`` one answers, and the assets fetched for them.
+
+    The assets also hold those of the applied crawl itself, since a further page of it can land late.
+    """
     listings = responses.where(F.col("endpoint").isin(*ASSET_TYPES) & F.col("workspace_id").isNotNull())
     category = F.col("endpoint").alias("category")
     parsed = stage(listings.select(category, "workspace_id", "crawl_ts", payload_elements().alias("elements")))
     valid = parsed.where(F.col("elements").isNotNull())
     newest = valid.groupBy(*_LISTING).agg(F.max("crawl_ts").alias("crawl_ts"))
-    assets = unwrap_records(matching(valid, newest)).selectExpr(
+    newest = newest.join(applied.withColumnRenamed("crawl_ts", "applied"), list(_LISTING), "left")
+    current = newest.where("applied IS NULL OR crawl_ts >= applied")
+    assets = unwrap_records(matching(valid, current.drop("applied"))).selectExpr(
         *_ASSET,
         "CASE category WHEN 'dashboards' THEN display_name ELSE name END AS name",
         "CASE category WHEN 'datasets' THEN configured_by WHEN 'reports' THEN dataset_id END AS link",
     )
-    return newest.select(*_LISTING), assets.where(F.col("id").isNotNull())
+    return current.where("NOT crawl_ts <=> applied").drop("applied"), assets.where(F.col("id").isNotNull())
 
 
-def plan_refresh(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """Every stored or fetched asset with its ``action``: inserted, updated, deleted or unchanged.
-
-    A valid listing replaces the stored one, even if it is empty. A failed or missing one changes nothing.
-    """
-    listings, fetched = _newest_listings(responses)
+def _plan(stored: DataFrame, replaced: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Every stored or fetched asset with its ``action``. A listing that is not ``replaced`` only gains assets."""
 
     def version(name: str):
         side = F.col("side") == name
@@ -50,34 +52,40 @@ def plan_refresh(stored: DataFrame, responses: DataFrame) -> DataFrame:
     sides = union_all([stored.withColumn("side", F.lit("old")), fetched.withColumn("side", F.lit("new"))])
     paired = sides.groupBy(*_ASSET).agg(version("old"), version("new"))
     old, new = F.col("old"), F.col("new")
+    is_replaced = F.col("crawl_ts").isNotNull()
+    united = F.struct(*(F.least(old[column], new[column]).alias(column) for column in _VALUES))
     action = (
         F.when(old.isNull(), "inserted")
-        .when(new.isNull() & F.col("refreshed"), "deleted")
-        .when(old != new, "updated")
+        .when(new.isNull() & is_replaced, "deleted")
+        .when(old != F.col("values"), "updated")
         .otherwise("unchanged")
     )
     return (
-        join_on(paired, listings.withColumn("refreshed", F.lit(True)), _LISTING, "left")
-        .withColumn("values", F.coalesce(new, old))
+        join_on(paired, replaced, _LISTING, "left")
+        .withColumn("values", F.when(is_replaced, F.coalesce(new, old)).otherwise(united))
         .select(*_ASSET, "values.*", action.alias("action"))
     )
 
 
 def refresh_catalog(catalog: Catalog, responses: DataFrame, output_dir: str) -> DataFrame:
-    """Apply the crawls to :func:`asset_table` and return the :func:`plan_refresh` that was carried out.
+    """Apply the crawls to :func:`asset_table`; returns every asset as inserted, updated, deleted or unchanged.
 
-    The first run loads the table from ``catalog``, which is never written to. Only listings that differ are
-    rewritten, so applying the same crawls again writes nothing. Each listing takes the newest crawl among
-    ``responses``, so pass all that have landed or only newer ones, never only older ones.
+    The first run loads the table from ``catalog``, which is never written to. A valid listing of a newer crawl
+    replaces the stored one, even if it is empty, and a late page of the same crawl adds to it. A failed, missing
+    or older one changes nothing, so responses may come in any order and more than once. Only listings that differ
+    are rewritten. The assets are written last and commit the run.
     """
-    table = asset_table(responses.sparkSession, output_dir)
-    if table.last_batch() is None:
-        stored = catalog.assets().withColumnRenamed("type", "category")
-        table.upsert(stored.groupBy(*_ASSET).agg(*(F.min(column).alias(column) for column in _VALUES)), 0)
+    spark = responses.sparkSession
+    table = asset_table(spark, output_dir)
+    crawls = UpsertTable(spark, f"{output_dir}/asset_crawls", _CRAWLS_SCHEMA, _LISTING)
+    batch = table.next_batch()
+    stored = table.read() if batch else catalog.assets().withColumnRenamed("type", "category")
+    replaced, fetched = _newest_listings(responses, crawls.read(before=batch))
     differs = F.col("action") != "unchanged"
-    plan, differences = stage_and_measure(plan_refresh(table.read(), responses), F.count_if(differs))
-    if differences:
+    plan, differences = stage_and_measure(_plan(stored, replaced, fetched), F.count_if(differs))
+    if differences or not batch or not replaced.isEmpty():
         changed = plan.where(differs).select(*_LISTING).distinct()
         remaining = plan.where(F.col("action") != "deleted").drop("action")
-        table.upsert(matching(remaining, changed), table.next_batch(), replaced=changed)
+        crawls.upsert(replaced, batch)
+        table.upsert(matching(remaining, changed) if batch else remaining, batch, replaced=changed)
     return plan

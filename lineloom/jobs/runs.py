@@ -1,28 +1,39 @@
-"""Jobs that build the lineage straight from landed responses, once or crawl by crawl."""
+"""Jobs that build the lineage straight from landed responses, once or crawl by crawl.
+
+The recurring jobs keep the responses that they have parsed. Give them all that have landed or only the new ones,
+in any order and as often as you like: their outputs are always those of one call with all of them.
+"""
 
 from datetime import datetime
-from itertools import dropwhile
+from itertools import dropwhile, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.stamps import to_micros
-from lineloom.jobs.ingest import quarantine, require_recovered
-from lineloom.operators.crawl_history import CrawlHistory
+from lineloom.folders import exists, make_folder
+from lineloom.functions.stamps import snapshot_id, snapshot_id_of
+from lineloom.jobs.ingest import require_recovered
+from lineloom.operators.crawl_history import CrawlHistory, parse_once
 from lineloom.operators.crawls import rejections
 from lineloom.operators.nodes import lineage_nodes, union_nodes
 from lineloom.operators.snapshots import compare_snapshots, consecutive_pairs, rows_at, times_in
-from lineloom.plans.joins import matching, union_all
+from lineloom.plans.concurrency import run_together
+from lineloom.plans.joins import join_on, lacking, matching, union_all
+from lineloom.plans.run_times import by_time, times_table, value_by_time
 from lineloom.plans.staging import short_lived_stages, stage
 from lineloom.schemas import NODE_COLUMNS, NODE_VALUES, text_schema
-from lineloom.sinks.batches import AppendTable, UpsertTable
+from lineloom.sinks.batches import UpsertTable
 from lineloom.sinks.change_reports import ChangeReports
-from lineloom.sinks.outputs import write_table
+from lineloom.sinks.outputs import write_partitions, write_table
+from lineloom.sinks.response_log import ResponseLog
 from lineloom.sinks.snapshots import SnapshotStore
 
 _SCOPED_NODE = ("workspace_id", *NODE_COLUMNS)
+
+# Each run also has a row without a workspace, whose load tells up to where it took the responses into account.
 _RUN_LOG_SCHEMA = (
-    "crawl_ts timestamp, workspace_id string, action string, nodes bigint, rows_added bigint, rows_removed bigint"
+    "crawl_ts timestamp, workspace_id string, action string, nodes bigint, rows_added bigint, rows_removed bigint, "
+    "load int"
 )
 
 # A backlog of crawls is built this many to a plan, which is also the most work that a stop can cost.
@@ -35,49 +46,84 @@ def _in_groups(runs: list[datetime]) -> list[list[datetime]]:
 
 def build_from_responses(responses: DataFrame, output_dir: str) -> DataFrame:
     """Write the newest lineage as ``nodes``, and as ``stale_requests`` what it had no fresh answer for."""
-    history = CrawlHistory(responses)
-    write_table(history.stale_requests(), f"{output_dir}/stale_requests")
-    return write_table(lineage_nodes(history.catalog()), f"{output_dir}/nodes")
+    history = CrawlHistory(stage(parse_once(responses)))
+    writes = [
+        lambda: write_table(lineage_nodes(history.catalog()), f"{output_dir}/nodes"),
+        lambda: write_table(history.stale_requests(), f"{output_dir}/stale_requests"),
+    ]
+    return run_together(responses.sparkSession, writes)[0]
 
 
 def publish_and_compare_runs(responses: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
-    """For each crawl, store a snapshot and a report of its changes; returns the changes of all these runs.
+    """For each crawl, store a snapshot and a report of its changes; returns the changes of all runs so far.
 
-    A run is finished once its snapshot is indexed and its report is complete, and the job resumes at the first
-    run that is not. Responses are validated first. With ``strict``, an unrecovered failure in an unfinished
-    run ends the job before anything is built. A response that lands after its run has finished counts from
-    the next run on.
+    A run is finished once its snapshot and its report are stored, and only until another response lands for it or
+    for an earlier crawl. The job resumes at the first run that is not. The invalid responses of these runs go to
+    ``run_rejections`` first; with ``strict``, an unrecovered one ends the job before anything is built.
     """
     spark = responses.sparkSession
-    store, reports = SnapshotStore(spark, output_dir), ChangeReports(spark, output_dir)
-    history = CrawlHistory(responses)
-    runs, stored = history.crawl_times(), set(store.times())
-    pairs = {pair.latest: pair for pair in consecutive_pairs(stored.union(runs)) if pair.latest in runs}
+    store, reports, log = (kind(spark, output_dir) for kind in (SnapshotStore, ChangeReports, ResponseLog))
+    log.add(responses)
+    loads, stored, parsed = log.newest_loads(), set(store.times()), log.read()
+    pairs = {pair.latest: pair for pair in consecutive_pairs(stored.union(loads)) if pair.latest in loads}
+
+    def mark(run: datetime) -> str:
+        return f"{output_dir}/finished_runs/{snapshot_id_of(run)}/load={loads[run]}"
 
     def finished(run: datetime) -> bool:
-        return run in stored and (run not in pairs or reports.has(pairs[run]))
+        return run in stored and exists(spark, mark(run)) and (run not in pairs or reports.has(pairs[run]))
 
-    pending = list(dropwhile(finished, runs))
-    if pending:
-        rejected = quarantine(rejections(history.parsed), output_dir)
+    if pending := list(dropwhile(finished, loads)):
+        rejected = rejections(parsed.where(F.col("crawl_ts").isin(pending)).drop("valid", "load"))
+        by_run = rejected.withColumn("snapshot_id", snapshot_id(F.col("crawl_ts")))
+        write_partitions(by_run, f"{output_dir}/run_rejections", "snapshot_id")
         if strict:
-            require_recovered(rejected.where(F.col("crawl_ts").isin(pending)))
+            require_recovered(rejected)
 
     for group in _in_groups(pending):
-        store.write_many(lineage_nodes(history.catalogs(group)), group)
+        with short_lived_stages(spark):
+            store.write_many(lineage_nodes(CrawlHistory(parsed).catalogs(group)), group)
+        if group[0] not in pairs:
+            make_folder(spark, mark(group[0]))
         if due := [pairs[run] for run in group if run in pairs]:
-            rows = store.read(times_in(due))
-            reports.write_many(compare_snapshots(rows, due, NODE_VALUES, detect_columns=False), due)
+            changes = compare_snapshots(store.read(times_in(due)), due, NODE_VALUES, detect_columns=False)
+            reports.write_many(changes, due, after_each=lambda pair: make_folder(spark, mark(pair.latest)))
     return reports.read(list(pairs.values()))
 
 
+def _differences(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Each distinct node of each ``snapshot_ts``, and whether it is there ``now`` and was there ``before``."""
+    return (
+        union_all([now.withColumn("is_new", F.lit(True)), before])
+        .groupBy("snapshot_ts", *_SCOPED_NODE)
+        .agg((F.count("is_new") > 0).alias("now"), F.bool_or(F.isnull("is_new")).alias("before"))
+    )
+
+
+def _outcomes(differences: DataFrame) -> DataFrame:
+    now, before = F.col("now"), F.col("before")
+    action = (
+        F.when(~F.bool_or(before), "inserted")
+        .when(~F.bool_or(now), "deleted")
+        .when(F.bool_and(now & before), "untouched")
+        .otherwise("rewritten")
+    )
+    return differences.groupBy(F.col("snapshot_ts").alias("crawl_ts"), "workspace_id").agg(
+        action.alias("action"),
+        F.count_if(now).alias("nodes"),
+        F.count_if(~before).alias("rows_added"),
+        F.count_if(~now).alias("rows_removed"),
+    )
+
+
 class IncrementalLineage:
-    """A node table keyed by workspace, in which each crawl rewrites only the workspaces that changed."""
+    """A node table keyed by workspace. A crawl builds only the workspaces it touches and rewrites those that changed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
+        self._responses = ResponseLog(spark, root)
         self._nodes = UpsertTable(spark, f"{root}/workspace_nodes", text_schema(_SCOPED_NODE), ["workspace_id"])
-        self._log = AppendTable(spark, f"{root}/run_log", _RUN_LOG_SCHEMA)
+        self._log = UpsertTable(spark, f"{root}/run_log", _RUN_LOG_SCHEMA, ["crawl_ts"])
 
     def nodes(self) -> DataFrame:
         """The current nodes of every workspace."""
@@ -85,39 +131,84 @@ class IncrementalLineage:
 
     def run_log(self) -> DataFrame:
         """Per applied run and workspace: what was done, and how many rows it has, gained and lost."""
-        return self._log.read(before=self._nodes.next_batch())
+        return self._committed_log().where("workspace_id IS NOT NULL").drop("load")
 
     def update(self, responses: DataFrame) -> None:
-        """Apply, in order, the crawls that are newer than the last one applied."""
-        history, first_new = CrawlHistory(responses), self._nodes.next_batch()
-        for group in _in_groups([run for run in history.crawl_times() if to_micros(run) >= first_new]):
-            built = stage(union_nodes(history.catalogs(group)))
-            for run in group:
-                self.apply(rows_at(built, [run]), run)
-
-    def apply(self, nodes: DataFrame, run: datetime) -> None:
-        """Bring the table to one run's nodes by workspace. The upsert comes last and commits the run."""
-        batch = to_micros(run)
-        now, before = F.col("now"), F.col("before")
-        sides = [nodes.withColumn("is_new", F.lit(True)), self._nodes.read(before=batch)]
-        with short_lived_stages(self._spark):
-            rows = stage(
-                union_all(sides)
-                .groupBy(*_SCOPED_NODE)
-                .agg((F.count("is_new") > 0).alias("now"), F.bool_or(F.isnull("is_new")).alias("before"))
-            )
-            action = (
-                F.when(~F.bool_or(before), "inserted")
-                .when(~F.bool_or(now), "deleted")
-                .when(F.bool_and(now & before), "untouched")
-                .otherwise("rewritten")
-            )
-            outcome = rows.groupBy("workspace_id").agg(
-                action.alias("action"),
-                F.count_if(now).alias("nodes"),
-                F.count_if(~before).alias("rows_added"),
-                F.count_if(~now).alias("rows_removed"),
+        """Correct, all at once, the applied runs that late responses reach. Then apply the newer crawls one by one."""
+        self._responses.add(responses)
+        loads = self._responses.newest_loads()
+        applied = value_by_time(self._committed_log().where("workspace_id IS NULL"), "crawl_ts", F.max("load"))
+        pending = [run for run, load in loads.items() if applied.get(run) != load]
+        late = [run for run in pending if applied and run <= max(applied)]
+
+        for runs in filter(None, [late, *_in_groups(pending[len(late) :])]):
+            previous = [run for run in loads if run < runs[0]][-1:]
+            with short_lived_stages(self._spark):
+                touched = stage(self._touched(runs, previous, applied))
+                if runs is late:
+                    built = self._build(touched, [*previous, *runs])
+                    successor = by_time("snapshot_ts", dict(pairwise([*previous, *runs]))).cast("timestamp")
+                    before = built.withColumn("snapshot_ts", successor).where("snapshot_ts IS NOT NULL")
+                    steps = _differences(rows_at(built, runs), before)
+                    self._commit({run: loads[run] for run in runs}, applied, touched, built, steps)
+                else:
+                    built = self._build(touched, runs)
+                    for run in runs:
+                        self._commit({run: loads[run]}, applied, touched, built)
+
+    def _committed_log(self) -> DataFrame:
+        return self._log.read(before=self._nodes.next_batch())
+
+    def _touched(self, runs: list[datetime], previous: list[datetime], applied: dict[datetime, int]) -> DataFrame:
+        """The workspaces that have new responses in these runs, are listed differently, or were logged as changing."""
+        valid = self._responses.read().where("valid")
+        answered = valid.where(F.col("load") > by_time("crawl_ts", {run: applied.get(run, -1) for run in runs}))
+        listed = CrawlHistory(valid.where("endpoint = 'workspaces'")).catalogs([*previous, *runs]).workspaces
+        relisted = listed.groupBy(F.col("id").alias("workspace_id"), "name").count().where(F.col("count") <= len(runs))
+        logged = self.run_log().where(F.col("crawl_ts").isin(runs) & (F.col("action") != "untouched"))
+        return union_all(table.select("workspace_id") for table in (answered, relisted, logged)).dropna().distinct()
+
+    def _build(self, touched: DataFrame, runs: list[datetime]) -> DataFrame:
+        parsed, is_listing = self._responses.read(), F.col("endpoint") == "workspaces"
+        needed = parsed.where(is_listing).unionByName(matching(parsed.where(~is_listing), touched))
+        return stage(union_nodes(CrawlHistory(needed).catalogs(runs)))
+
+    def _commit(
+        self,
+        loads: dict[datetime, int],
+        applied: dict[datetime, int],
+        touched: DataFrame,
+        built: DataFrame,
+        steps: DataFrame | None = None,
+    ) -> None:
+        """Log the runs in ``loads``, bring the nodes to the last of them, which commits, and add them to ``applied``.
+
+        ``steps`` are the differences to log, where they are not those from the stored nodes.
+        """
+        batch, last = self._nodes.next_batch(), max(loads)
+        stored = self._nodes.lookup(touched).withColumn("snapshot_ts", F.lit(last))
+        change = stage(_differences(rows_at(built, [last]), stored))
+        marks = times_table(self._spark, ["crawl_ts"], list(zip(loads))).withColumn("load", by_time("crawl_ts", loads))
+        others = lacking(self._carried_over(list(loads), applied), touched)
+        self._log.upsert(union_all([_outcomes(change if steps is None else steps), others, marks]), batch)
+
+        changed = change.where("now != before").select("workspace_id").distinct()
+        self._nodes.upsert(matching(change.where("now"), changed).select(*_SCOPED_NODE), batch, replaced=changed)
+        applied.update(loads)
+
+    def _carried_over(self, runs: list[datetime], applied: dict[datetime, int]) -> DataFrame:
+        """The log of these runs if nothing changed: a run's own entries, or the run before it with all untouched."""
+        sources = {run: max(earlier) for run in runs if (earlier := [time for time in applied if time <= run])}
+        entries = self.run_log().where(F.col("crawl_ts").isin(list(sources.values())))
+        return (
+            join_on(entries, times_table(self._spark, ["run", "crawl_ts"], list(sources.items())), ["crawl_ts"])
+            .where("run = crawl_ts OR nodes > 0")
+            .selectExpr(
+                "workspace_id",
+                "nodes",
+                "IF(run = crawl_ts, action, 'untouched') AS action",
+                "IF(run = crawl_ts, rows_added, 0) AS rows_added",
+                "IF(run = crawl_ts, rows_removed, 0) AS rows_removed",
+                "run AS crawl_ts",
             )
-            logged = self._log.append(outcome.withColumn("crawl_ts", F.timestamp_micros(F.lit(batch))), batch)
-            changed = logged.where(F.col("action") != "untouched").select("workspace_id")
-            self._nodes.upsert(matching(rows.where(now), changed).select(*_SCOPED_NODE), batch, replaced=changed)
+        )

@@ -6,14 +6,12 @@ not made therefore keeps its last good answer, and an outage never looks like a
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineloom.functions.stamps import as_utc
 from lineloom.plans.joins import join_on, matching
-from lineloom.plans.run_times import distinct_times
 from lineloom.plans.staging import stage
 from lineloom.sources.catalog import Catalog, workspace_key
 from lineloom.sources.responses import (
@@ -27,24 +25,17 @@ from lineloom.sources.responses import (
 )
 
 
-class CrawlHistory:
-    """Responses parsed once, from which the catalog of any crawl is a filter."""
-
-    def __init__(self, responses: DataFrame):
-        self._responses = responses
+def parse_once(responses: DataFrame) -> DataFrame:
+    """Each response once, with its ``elements`` and whether it is ``valid``."""
+    return unique_responses(parse_responses(responses)).withColumn("valid", F.col("elements").isNotNull())
 
-    def crawl_times(self) -> list[datetime]:
-        """The start of every crawl, oldest first. This reads no payloads."""
-        return distinct_times(self._responses, "crawl_ts")
 
-    @cached_property
-    def parsed(self) -> DataFrame:
-        """Each response once, with its ``elements``."""
-        return stage(unique_responses(parse_responses(self._responses)))
+class CrawlHistory:
+    """Stored results of :func:`parse_once`, from which the catalog of any crawl is read without parsing again."""
 
-    @property
-    def _valid(self) -> DataFrame:
-        return self.parsed.where(F.col("elements").isNotNull()).select(*CRAWL_REQUEST, "elements")
+    def __init__(self, parsed: DataFrame):
+        self._parsed = parsed
+        self._valid = parsed.where("valid").select(*CRAWL_REQUEST, "elements")
 
     def answers(self) -> DataFrame:
         """Each request and crawl with a valid response, and the crawl that ``superseded_at`` it, if any."""
@@ -53,27 +44,26 @@ class CrawlHistory:
 
     def stale_requests(self) -> DataFrame:
         """The requests that the newest crawl did not answer: ``fell_back`` on an older one, or ``unanswered``."""
-        newest_crawl = self.parsed.select(F.max("crawl_ts")).scalar()
-        requests = self.parsed.groupBy(*REQUEST).agg(
+        newest_crawl = self._parsed.select(F.max("crawl_ts")).scalar()
+        requests = self._parsed.groupBy(*REQUEST).agg(
             F.max("crawl_ts").alias("last_attempt"),
-            F.max(F.when(F.col("elements").isNotNull(), F.col("crawl_ts"))).alias("answered_by"),
+            F.max(F.when(F.col("valid"), F.col("crawl_ts"))).alias("answered_by"),
         )
         state = F.when(F.col("answered_by").isNull(), "unanswered").otherwise("fell_back")
         return requests.where(~F.col("answered_by").eqNullSafe(newest_crawl)).withColumn("state", state)
 
-    @cached_property
-    def _records(self) -> DataFrame:
-        dated = join_on(self._valid, self.answers(), CRAWL_REQUEST)
+    def _records(self, in_force: Column) -> DataFrame:
+        dated = join_on(self._valid, self.answers().where(in_force), CRAWL_REQUEST)
         return stage(unwrap_records(dated), partition_by="endpoint")
 
     def catalog(self) -> Catalog:
         """The catalog after the newest crawl."""
-        return catalog_from_records(self._records.where("superseded_at IS NULL"))
+        return catalog_from_records(self._records(F.isnull("superseded_at")))
 
     def catalogs(self, runs: Sequence[datetime]) -> Catalog:
         """The catalog after each of the given crawls, told apart by ``snapshot_ts``."""
         times = sorted(map(as_utc, runs))
-        ever_in_force = self._records.where(_in_force(F.lit(times[0]), F.lit(times[-1])))
+        ever_in_force = self._records(_in_force(F.lit(times[0]), F.lit(times[-1])))
         per_run = ever_in_force.withColumn("snapshot_ts", F.explode(F.lit(times)))
         return catalog_from_records(per_run.where(_in_force(F.col("snapshot_ts"), F.col("snapshot_ts"))))
 

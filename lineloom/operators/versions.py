@@ -47,8 +47,19 @@ def node_validity_intervals(rows: DataFrame) -> DataFrame:
     return _fuse_periods(_single_periods(rows, rows.select("snapshot_ts").distinct()))
 
 
-def extend_history(history: DataFrame, rows: DataFrame, times: list[datetime]) -> DataFrame:
-    """A history table with the newer snapshots taken at ``times`` merged in, without reading the older ones."""
-    closed = history.withColumn("valid_to", F.coalesce("valid_to", F.lit(as_utc(min(times)))))
-    new_times = times_table(rows.sparkSession, ["snapshot_ts"], [(time,) for time in times])
-    return _fuse_periods(union_all([closed.drop("version"), _single_periods(rows, new_times)]))
+def extend_history(history: DataFrame, rows: DataFrame, merged: set[datetime], times: set[datetime]) -> DataFrame:
+    """The history of the snapshots ``merged`` so far, with ``rows`` of the snapshots taken at ``times`` merged in.
+
+    These may be newer, older, or further rows of a merged one. A history reproduces its snapshots, so from the
+    earliest of ``times`` on it is taken apart into them again, and no earlier input is needed.
+    """
+    since = F.lit(as_utc(min(times)))
+    settled = history.where(F.col("valid_from") < since).withColumn("valid_to", F.least("valid_to", since))
+    redone = sorted(time for time in merged | times if time >= min(times))
+    if reopened := [time for time in redone if time in merged]:
+        ended = F.coalesce(F.col("valid_to") <= F.col("snapshot_ts"), F.lit(False))
+        spread = history.withColumn("snapshot_ts", F.explode(F.lit(reopened)))
+        held = spread.where((F.col("valid_from") <= F.col("snapshot_ts")) & ~ended)
+        rows = union_all(part.select("snapshot_ts", *NODE_KEY, *NODE_VALUES) for part in (rows, held))
+    periods = _single_periods(rows, times_table(rows.sparkSession, ["snapshot_ts"], list(zip(redone))))
+    return _fuse_periods(union_all([settled.drop("version"), periods]))

@@ -1,6 +1,6 @@
 """Change reports: JSON lines, one report per pair of snapshots."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +49,16 @@ class ChangeReports:
         writer = replacing(labelled, path).option("timeZone", "UTC")
         writer.json(path, ignoreNullFields=False, timestampFormat=_MICROSECOND_TIMES)
 
-    def write_many(self, changes: DataFrame, pairs: Sequence[SnapshotPair]) -> None:
+    def write_many(
+        self, changes: DataFrame, pairs: Sequence[SnapshotPair], after_each: Callable[[SnapshotPair], None] | None = None
+    ) -> None:
         """:meth:`write` for the changes of several pairs, which are worked out once, in the order given."""
         with short_lived_stages(self._spark):
             changes = stage(changes) if len(pairs) > 1 else changes
             for pair in pairs:
                 self.write(rows_at(changes, [pair.latest]), pair)
+                if after_each:
+                    after_each(pair)
 
     def read(self, pairs: Sequence[SnapshotPair]) -> DataFrame:
         """The changes in the reports of the given pairs."""

@@ -3,6 +3,7 @@
 import ast
 import csv
 import json
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -146,6 +147,19 @@ def test_merging_snapshots_one_by_one_equals_a_full_rebuild(spark, awkward_dir,
     assert_same_rows(history, node_validity_intervals(rows))
 
 
+@pytest.mark.parametrize("cumulative", [True, False], ids=["all_so_far", "only_new_rows"])
+def test_merging_rows_as_they_arrive_equals_a_full_rebuild(spark, output_dir, cumulative):
+    rows = read_snapshot_rows(spark, data_folder("sf0.001"))
+    arrivals = sorted(tuples(rows.select("stored_at", "snapshot_ts")))
+    first_late = next(stored for (_, newer), (stored, taken) in pairwise(arrivals) if taken < newer)
+    # The first call ends inside a snapshot, and the second just before the late one.
+    halfway = (F.col("stored_at") < day(1)) | (F.col("stored_at") < first_late) & (F.col("row_id") % 2 == 0)
+    call = F.when(halfway, 1).when(F.col("stored_at") < first_late, 2).otherwise(3)
+    for number in (1, 2, 3, 2):
+        history = archive.update_history(rows.where(call <= number if cumulative else call == number), output_dir)
+    assert_same_rows(history, node_validity_intervals(rows))
+
+
 def test_pruning_copies_only_the_snapshots_that_say_something_new(spark, archive_of, output_dir):
     rows = archive_of(
         (1, "reports", "r", "A", "w,d", None),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lineloom import read_catalog, read_table
 from lineloom.jobs import ingest, refresh, runs
+from lineloom.operators.crawls import scan_children
 from lineloom.queries import crawls
 from lineloom.queries.shared_sql import CRAWLED_CATALOG, LINEAGE
 from lineloom.schemas import TABLE_SCHEMAS
@@ -17,7 +18,17 @@ from lineloom.sinks import batches
 from lineloom.sinks.change_reports import ChangeReports
 from lineloom.sinks.snapshots import SnapshotStore
 from lineloom.sources.responses import read_response_folder
-from tests.support import assert_matches_sql, assert_same_rows, day, frame, response_rows, run_sql, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_folder,
+    day,
+    frame,
+    response_rows,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 OUTAGE = '{"error": {"code": "Unavailable"}}'
 FIRST_CRAWL = [
@@ -220,3 +231,122 @@ def test_an_untouched_workspace_is_not_rewritten_and_a_vanished_one_is_deleted(s
     assert lineage.nodes().isEmpty()
     ever_written = spark.read.parquet(*map(str, files_under(f"{output_dir}/workspace_nodes")))
     assert ever_written.where("id IS NOT NULL").count() == 3
+
+
+def test_valid_json_of_any_size_and_with_repeated_members_is_read(spark, output_dir):
+    repeated = '{"value": [], "value": [{"id": "r1", "name": "A"}, 7, {"id": "r0", "id": "r2", "x": 1, "x": 1}]}'
+    details = '{"value": [{"connectionDetails": {"😀": "", "Ａ": "", "a": "", "a": "b"}}]}'
+    landed = responses(
+        spark,
+        (8, "datasets", "w1", None, repeated),
+        (8, "datasets", "w2", None, [{"id": "r3", "name": "LONG"}]),
+        (8, "datasets", "w3", None, '{"error": {"code": "A", "code": "B"}}'),
+        (8, "datasets", "w4", None, repeated[:-1]),
+        (8, "datasets_datasources", "w1", "r1", details),
+    ).withColumn("payload", F.replace("payload", F.lit("LONG"), F.repeat(F.left("endpoint", F.lit(1)), 21_000_000)))
+    entities = ingest.extract_entities(landed, output_dir).select("position", "id", F.length("name"))
+    assert_same_rows(entities, [(0, "r1", 1), (1, None, None), (2, "r2", None), (0, "r3", 21_000_000)])
+    rejected = spark.read.parquet(f"{output_dir}/rejected_responses").select("workspace_id", "reason", "error_code")
+    assert_same_rows(rejected, [("w3", "service_error", "B"), ("w4", "not_json", None)])
+    assert tuples(scan_children(landed.where("workspace_id = 'w1'")).select("source")) == [('{"a":"b","Ａ":"","😀":""}',)]
+
+
+def test_a_file_of_no_bytes_is_quarantined(spark, tmp_path, output_dir):
+    for workspace, body in (("w 1+", ""), ("w 2%", '{"value": [{"id": "r1"}]}')):
+        folder = tmp_path / "landed" / "reports" / f"workspace_id={workspace}"
+        folder.mkdir(parents=True)
+        (folder / "page.json").write_text(body)
+    landed = read_response_folder(spark, str(tmp_path / "landed"), day(8))
+    with pytest.raises(ingest.UnrecoveredResponsesError):
+        ingest.validate_responses(landed, output_dir, strict=True)
+    rejected = spark.read.parquet(f"{output_dir}/rejected_responses")
+    assert tuples(rejected.select("workspace_id", "reason")) == [("w 1+", "no_body")]
+
+
+def test_refresh_never_goes_back_to_an_older_crawl_and_adds_a_late_page(spark, tmp_path, output_dir):
+    catalog = read_catalog(spark, write_tables(tmp_path / "data"))
+    landed = responses(
+        spark,
+        (8, "reports", "w1", None, [{"id": "r1"}, {"id": "gone"}]),
+        (8, "datasets", "w1", None, [{"id": "emptied"}]),
+        (9, "reports", "w1", None, [{"id": "r1"}, {"id": "r2"}]),
+        (9, "datasets", "w1", None, []),
+        (9, "reports", "w1", None, [{"id": "r3"}]),
+    )
+    for call in ([0, 1], [2, 3], [0, 1], [4]):
+        refresh.refresh_catalog(catalog, landed.where(F.col("response_id").isin(call)), output_dir)
+    assert_same_rows(refresh.asset_table(spark, output_dir).read().select("id"), [("r1",), ("r2",), ("r3",)])
+
+
+# The last three land late: a second page of each of two listings, and a whole crawl between two others.
+WITH_LATE_PAGES = [
+    *FIRST_CRAWL,
+    (8, "users", "w2", None, [{"identifier": "app"}]),
+    (8, "users", "w3", None, [{"identifier": "app"}]),
+    (8, "workspaces", None, None, [{"id": "w2"}, {"id": "w3"}]),
+    (10, "workspaces", None, None, [{"id": "w1", "name": "Sales"}, {"id": "w3"}]),
+    (10, "reports", "w1", None, [{"id": "r2"}]),
+    (10, "reports", "w1", None, [{"id": "r1", "name": "Report"}]),
+    (10, "workspaces", None, None, [{"id": "w2"}]),
+    (9, "dataflows", "w1", None, []),
+]
+IN_TIME = f"response_id < {len(WITH_LATE_PAGES) - 3}"
+
+
+def test_late_pages_withdraw_false_removals(spark, output_dir):
+    landed = responses(spark, *WITH_LATE_PAGES)
+    assert runs.publish_and_compare_runs(landed.where(IN_TIME), output_dir).where("change = 'removed'").count() == 2
+    for arrived in (landed.where(f"NOT {IN_TIME}"), landed.where(IN_TIME)):
+        changes = runs.publish_and_compare_runs(arrived, output_dir).select("snapshot_ts", "change", "id")
+        assert_same_rows(changes, [(day(9), "removed", "f1"), (day(10), "added", "r2")])
+
+
+def test_late_pages_correct_the_incremental_table_and_its_log(spark, output_dir):
+    landed, lineage = responses(spark, *WITH_LATE_PAGES), runs.IncrementalLineage(spark, output_dir)
+    for arrived in (landed.where(IN_TIME), landed, landed.where(IN_TIME)):
+        lineage.update(arrived)
+    assert sorted(node.id for node in lineage.nodes().collect()) == ["r1", "r2", "w1", "w2", "w3"]
+    expected = [
+        (day(8), "w1", "inserted", 3, 3, 0),
+        (day(9), "w1", "rewritten", 2, 0, 1),
+        (day(10), "w1", "rewritten", 3, 1, 0),
+        *((day(8), quiet, "inserted", 1, 1, 0) for quiet in ("w2", "w3")),
+        *((day(number), quiet, "untouched", 1, 0, 0) for quiet in ("w2", "w3") for number in (9, 10)),
+    ]
+    assert_same_rows(lineage.run_log(), expected)
+
+
+def update_nodes(landed, output_dir):
+    lineage = runs.IncrementalLineage(landed.sparkSession, output_dir)
+    lineage.update(landed)
+    return lineage.run_log().unionByName(lineage.nodes(), allowMissingColumns=True)
+
+
+def report_changes(landed, output_dir):
+    return runs.publish_and_compare_runs(landed, output_dir).withColumn("node", F.to_json("node"))
+
+
+@pytest.mark.parametrize("job", [report_changes, update_nodes])
+def test_responses_in_landing_order_give_what_one_call_gives(spark, tmp_path, output_dir, job):
+    landed = read_table(spark, data_folder("sf0.001"), "api_responses")
+    early = F.col("landed_at") < day(10, hours=2)
+    assert not landed.where(~early & (F.col("crawl_ts") < day(10))).isEmpty()
+    for arrived in (early, ~early, early):
+        result = job(landed.where(arrived), output_dir)
+    assert_same_rows(result, job(landed, str(tmp_path / "at_once")))
+
+
+def test_a_new_crawl_parses_only_its_own_payloads_and_builds_only_its_workspaces(spark, tmp_path, monkeypatch):
+    crawled = response_rows(*WITH_LATE_PAGES[:7], (9, "reports", "w2", None, [{"id": "r9"}]))
+    landed = read_table(spark, write_tables(tmp_path / "data", api_responses=crawled), "api_responses")
+    lineage, built, build = runs.IncrementalLineage(spark, str(tmp_path / "output")), [], runs.union_nodes
+    lineage.update(landed.where(F.col("crawl_ts") == day(8)))
+
+    def recording(catalog):
+        built.extend(tuples(build(catalog).select("workspace_id")))
+        return build(catalog)
+
+    monkeypatch.setattr(runs, "union_nodes", recording)
+    unreadable = F.when(F.col("crawl_ts") == day(9), F.col("payload")).otherwise(F.raise_error("An old payload was read."))
+    lineage.update(landed.withColumn("payload", unreadable))
+    assert set(built) == {("w2",)} and lineage.nodes().count() == 6
