@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from lineloom.functions.connections import connection_key
 from lineloom.functions.links import default_parent, distinct_list, link_list
 from lineloom.functions.people import is_address, principal_id
-from lineloom.operators.workspaces import active_workspaces, listed_workspaces, select_workspaces
-from lineloom.plans.joins import join_on, matching, union_all
+from lineloom.operators.workspaces import in_active_workspaces, listed_workspaces, select_workspaces
+from lineloom.plans.joins import join_on, union_all
 from lineloom.plans.staging import stage
 from lineloom.schemas import SOURCE_SUFFIX
 from lineloom.sources.catalog import Catalog, workspace_key
@@ -160,8 +160,18 @@ NODE_RULES = (workspace_rule, user_rule, dataflow_rule, source_rule, dataset_rul
 
 def union_nodes(catalog: Catalog, rules: Sequence[NodeRule] = NODE_RULES) -> DataFrame:
     """What the rules give for the active workspaces. Repeated input rows are still repeated here."""
-    active = active_workspaces(catalog).drop("name")
-    return matching(union_all(rule(catalog) for rule in rules), active)
+    return in_active_workspaces(union_all(rule(catalog) for rule in rules), catalog)
+
+
+def unlinked_nodes(catalog: Catalog) -> DataFrame:
+    """``workspace_id, type, id, name`` of :func:`union_nodes`, repeats apart, without reading any table of links."""
+    tables = [
+        listed_workspaces(catalog).withColumns({"id": F.col("workspace_id"), "type": F.lit("workspaces")}),
+        user_rule(catalog),
+        typed_sources(catalog.datasources),
+        catalog.assets(),
+    ]
+    return in_active_workspaces(union_all(t.select(*workspace_key(t), "type", "id", "name") for t in tables), catalog)
 
 
 def nodes_by_workspace(catalog: Catalog, rules: Sequence[NodeRule] = NODE_RULES) -> DataFrame:

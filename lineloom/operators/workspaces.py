@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.connections import connection_key
 from lineloom.functions.people import person
-from lineloom.plans.joins import union_all
+from lineloom.plans.joins import join_on, union_all
 from lineloom.schemas import ASSET_TYPES, CONTENT_CATEGORIES
 from lineloom.sources.catalog import CATALOG_TABLES, Catalog, run_key, workspace_key
 
@@ -33,6 +33,12 @@ def active_workspaces(catalog: Catalog) -> DataFrame:
     return listed_workspaces(catalog).join(identified.select(*key).distinct(), key, "left_semi")
 
 
+def in_active_workspaces(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """The rows of :func:`active_workspaces`. An inner join, as a semi join would be copied into each part of a union."""
+    active = active_workspaces(catalog).drop("name").distinct()
+    return join_on(rows, active, active.columns)
+
+
 def with_content_counts(workspaces: DataFrame, catalog: Catalog, kinds: Sequence[str]) -> DataFrame:
     """Add one column per kind in :data:`INVENTORY`, counting the workspace's distinct items of that kind."""
 

@@ -279,15 +279,19 @@ def unique_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 UNIQUE_BY_KEY_SQL = f"WITH {SNAPSHOTS} SELECT * EXCLUDE (fill, image) FROM merged"
 
 
-def _newest_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two newest snapshots compared as plain keyed tables, each with the columns that it fills."""
+def _newest_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The two newest snapshots as plain keyed tables, each with the columns that it fills."""
     rows = read_snapshot_rows(spark, data_dir)
     times = distinct_times(rows, "snapshot_ts", newest=2)
     old, new = (
         snapshots.merge_nodes(side, diff.filled_columns(side, [*NODE_VALUES, *STYLE_COLUMNS]) or NODE_VALUES)
         for side in (snapshots.rows_at(rows, times[:1]), snapshots.rows_at(rows, times[-1:]))
     )
-    return diff.diff_tables(old=old.drop("snapshot_ts"), new=new.drop("snapshot_ts"), keys=NODE_KEY)
+    return {"old": old.drop("snapshot_ts"), "new": new.drop("snapshot_ts")}
+
+
+def _newest_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diff.diff_tables(**_newest_tables(spark, data_dir), keys=NODE_KEY)
 
 
 def diff_added(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,7 +320,7 @@ DIFF_CHANGED_SQL = f"SELECT * EXCLUDE (change) FROM ({SNAPSHOT_DIFF_SQL}) WHERE
 
 def diff_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that only one of the two newest snapshots fills."""
-    return _newest_table_diff(spark, data_dir).where("id IS NULL").select("change", "column_name")
+    return diff.diff_columns(**_newest_tables(spark, data_dir))
 
 
 DIFF_COLUMNS_SQL = f"SELECT change, column_name FROM ({SNAPSHOT_DIFF_SQL}) WHERE id IS NULL"

@@ -108,7 +108,7 @@ FROM entries WHERE entry <> ''
 
 def parent_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The solid edges, from each parent entry to its node."""
-    return lineage_edges(spark, data_dir).where("kind = 'parent'")
+    return edges.lineage_edges(read_catalog(spark, data_dir), ["parent"])
 
 
 PARENT_EDGES_SQL = f"{LINEAGE_EDGES_SQL} AND kind = 'parent'"
@@ -116,7 +116,7 @@ PARENT_EDGES_SQL = f"{LINEAGE_EDGES_SQL} AND kind = 'parent'"
 
 def relative_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashed edges, from each node to its relatives."""
-    return lineage_edges(spark, data_dir).where("kind = 'relative'")
+    return edges.lineage_edges(read_catalog(spark, data_dir), ["relative"])
 
 
 RELATIVE_EDGES_SQL = f"{LINEAGE_EDGES_SQL} AND kind = 'relative'"

@@ -9,7 +9,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.folders import WITHOUT_CHECKSUM_FILES, list_names
+from lineloom.folders import WITHOUT_CHECKSUM_FILES, first_line, list_names
+from lineloom.functions.codepage import BYTE_ENCODING
 from lineloom.functions.connections import legacy_connection_key
 from lineloom.functions.stamps import parse_minute_stamp, time_of_minute_stamp
 from lineloom.plans.joins import union_all
@@ -33,13 +34,10 @@ def _reader(spark: SparkSession) -> DataFrameReader:
 
 
 def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
-    lines = _reader(spark).text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    lines = lines.where("_metadata.file_block_start = 0").select(
-        "_metadata.file_path", "value", F.monotonically_increasing_id().alias("sequence")
-    )
     files = defaultdict(list)
-    for path, header in lines.groupBy("file_path").agg(F.min_by("value", "sequence")).collect():
-        files[header].append(unquote(path))
+    for path in map(unquote, _reader(spark).text(list(paths), recursiveFileLookup=True).inputFiles()):
+        if header := first_line(spark, path, BYTE_ENCODING):
+            files[header].append(path)
     return files
 
 

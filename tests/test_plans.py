@@ -17,7 +17,7 @@ from lineloom.plans import staging
 from lineloom.plans.numbering import number_rows, with_total_before
 from lineloom.queries import all_queries
 from lineloom.sources.tables import read_snapshot_rows
-from tests.support import assert_same_rows, data_folder, day, frame, write_tables
+from tests.support import assert_same_rows, data_folder, day, file_scans, frame, write_tables
 
 # With these, a few thousand rows are planned the way billions are.
 AS_IF_LARGE = {
@@ -84,6 +84,19 @@ def test_repeated_tiles_are_dropped_before_a_dashboards_links_meet(spark):
     assert ["report_id" in keys for keys in shuffles] == [False, True]
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+@pytest.mark.parametrize(("name", "scans"), [("lineage_edges", 1), ("relative_edges", 0)])
+def test_edges_scan_the_tiles_at_most_once(spark, settings, name, scans, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    edges = all_queries()[name](spark, data_folder("sf0.001"))
+    assert edges.collect()
+    assert sum("dashboard_id" in scan.toString() for scan in file_scans(edges)) == scans
+
+
+def test_listing_changed_columns_joins_nothing(spark):
+    assert not re.search("Join|FileScan", query_plan(spark, "diff_columns"))
+
+
 def test_styling_does_not_shuffle_the_nodes(spark):
     styling = query_plan(spark, "node_labels")
     assert "BroadcastHashJoin" in styling and "Exchange hash" not in styling
@@ -131,6 +144,19 @@ def test_stages_lie_in_the_shared_folder_and_only_short_lived_ones_are_removed(s
     assert lasting.exists() and not brief.exists()
 
 
+def test_an_outcome_outlasts_the_stages_behind_it_and_settings_are_restored(spark, settings):
+    before, steps = spark.conf.getAll, []
+
+    def build():
+        steps.append(staging.stage(spark.range(3)))
+        return steps[0].groupBy().count()
+
+    assert staging.stage_outcome(spark, build).first()[0] == 3
+    assert not folder_of(steps[0]).exists()
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+    assert before.items() <= spark.conf.getAll.items()
+
+
 def test_a_loop_keeps_only_its_last_pass(spark):
     passes = []
 
