@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.links import link_entries
+from lineloom.functions.sets import set_fingerprint
 from lineloom.graph.paths import reachable
 from lineloom.operators.history import Timeline, node_transitions
 from lineloom.operators.impact import CONSUMER_TYPES
-from lineloom.plans.joins import join_on, matching
+from lineloom.plans.joins import join_on, matching, union_all
 from lineloom.plans.staging import stage
 from lineloom.schemas import NODE_KEY, SOURCE_SUFFIX
 
@@ -41,6 +42,19 @@ def downstream_closure(snapshot: DataFrame) -> DataFrame:
     return reachable(data_flows(snapshot)).selectExpr("origin AS upstream_id", "dst AS downstream_id", "hops")
 
 
+def shared_reach(flows: DataFrame, origins: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``origin`` class of each ``step, id`` among ``origins``, and the ``dst`` that each class reaches.
+
+    Nodes with the same successors reach the same nodes, so all the sources of one dataset are followed once.
+    """
+    flows = stage(flows.where("src != dst"))
+    first = matching(flows.withColumnRenamed("src", "id"), origins)
+    # A fingerprint holds commas, so no link leads to a class.
+    classes = stage(first.groupBy("step", "id").agg(set_fingerprint("dst").cast("string").alias("origin")))
+    entries = join_on(first, classes, ["step", "id"]).selectExpr("step", "origin AS src", "dst").distinct()
+    return classes, reachable(flows.unionByName(entries), classes.select("step", "origin").distinct(), ["step"])
+
+
 def change_impact(rows: DataFrame) -> DataFrame:
     """Each removed or relinked node, with the reports and dashboards that depended on it just before."""
     timeline = Timeline(rows)
@@ -50,12 +64,16 @@ def change_impact(rows: DataFrame) -> DataFrame:
     changes = stage(changes.where(F.col("change").isNotNull()))
 
     before = timeline.compared(timeline.to_steps(nodes).withColumn("step", F.col("step") + 1))
-    origins = changes.select("step", F.col("id").alias("origin"))
+    classes, reached = shared_reach(data_flows(before, "step"), changes.select("step", "id"))
     consumers = before.where(F.col("type").isin(*CONSUMER_TYPES)).select("step", "type", F.col("id").alias("dst"))
+    hits = join_on(reached, consumers.distinct(), ["step", "dst"])
+    of_class = join_on(classes, hits.groupBy("step", "origin", "type").count(), ["step", "origin"])
+    # A node on a cycle is among what its class reaches, but is no dependant of its own.
+    itself = matching(hits.withColumnRenamed("dst", "id"), classes).withColumn("count", F.lit(-1))
     affected = (
-        join_on(reachable(data_flows(before, "step"), origins, ["step"]), consumers.distinct(), ["step", "dst"])
-        .groupBy("step", F.col("origin").alias("id"))
-        .agg(*(F.count_if(F.col("type") == kind).alias(kind) for kind in CONSUMER_TYPES))
+        union_all([of_class, itself])
+        .groupBy("step", "id")
+        .agg(*(F.sum(F.when(F.col("type") == kind, F.col("count"))).alias(kind) for kind in CONSUMER_TYPES))
     )
     weighed = changes.join(affected, ["step", "id"], "left").fillna(0, CONSUMER_TYPES)
     return weighed.select("snapshot_ts", *NODE_KEY, "change", *CONSUMER_TYPES)

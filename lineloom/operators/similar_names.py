@@ -2,8 +2,12 @@
 
 Past the common prefix and suffix of two such names, the edits sit at the two ends of what remains. The first
 edit is therefore at a *fork*: a place where the name parts from another that began the same way. The second is
-at a fork counted from the end. A name has few forks however long it is. Blanking out a character at one fork
-of each kind gives its signatures, and two names share a signature exactly if they are within two edits.
+at a fork counted from the end.
+
+A name can have a fork at every character, but it leaves the way that most names take at only logarithmically
+many (Cole, Gottlieb and Lewenstein, 2004), and of two names that part at least one does. That one undoes the edit
+there, towards the usual character, while the other keeps its text; if both leave, both may blank out a character.
+A signature is a name so changed at one fork of each kind. Names that meet on one are within two edits.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +21,10 @@ MAX_EDITS = 2
 # A long name is walked in blocks of this many characters, and what precedes a block is hashed only once.
 _BLOCK = 64
 
+# What a signature did at one of its forks. A kept text meets an undone edit; the others meet their like. A blank
+# is known by its place, from 0.
+_KEPT, _UNDONE, _NO_SECOND_EDIT = -1, -2, -3
+
 
 def normalize_name(name: Column) -> Column:
     """Lower case, with each run of spaces, tabs and line breaks as one space and none at either end."""
@@ -24,7 +32,7 @@ def normalize_name(name: Column) -> Column:
 
 
 def _forks(names: DataFrame) -> DataFrame:
-    """Per name ``key``, the lengths of the prefixes and of the suffixes after which some other name differs.
+    """Per name ``key``, all its ``forks`` from the front, and the ``heads`` and ``tails`` where it is unusual.
 
     Stems are hashed. A collision can only add a fork, which costs a little time and changes no result.
     """
@@ -45,34 +53,75 @@ def _forks(names: DataFrame) -> DataFrame:
             "forward",
             "start + inside AS length",
             "xxhash64(before, left(block, inside)) AS stem",
-            "IF(inside < length(block), ascii(substr(block, inside + 1, 1)), -1) AS next",
+            "substr(block, inside + 1, 1) AS next",
         )
     )
-    forking = stems.groupBy("stem").agg(F.expr("min(next) != max(next) AS forks")).where("forks").select("stem")
+    code = "IF(next = '', -1, ascii(next))"
+    forking = stems.groupBy("stem").agg(F.expr(f"min({code}) != max({code}) AS forks")).where("forks").select("stem")
+    partings = stage(matching(stems, stage(forking)))
+    usual = partings.groupBy("stem", "next").count().groupBy("stem").agg(F.expr("max(struct(count, next)).next AS usual"))
     return (
-        matching(stems, stage(forking))
+        join_on(partings, usual, ["stem"])
         .groupBy("key")
         .agg(
-            F.expr("collect_set(IF(forward, length, NULL)) AS heads"),
-            F.expr("collect_set(IF(forward, NULL, length)) AS tails"),
+            F.expr("collect_list(IF(forward, length, NULL)) AS forks"),
+            F.expr("collect_list(IF(forward AND next != usual, struct(length, usual), NULL)) AS heads"),
+            F.expr("collect_list(IF(NOT forward AND next != usual, struct(length, usual), NULL)) AS tails"),
         )
     )
 
 
-def _signatures(names: DataFrame) -> DataFrame:
-    """``signature, key`` for each way to blank out at most one character at each of two forks of a name."""
+def _change(place: object, cut: int, put: str, role: object, partner: object) -> str:
+    return f"struct({place} AS place, {cut} AS cut, {put} AS put, {role} AS role, {partner} AS partner)"
+
+
+def _changes(unusual: str) -> str:
+    """Keeping the text, or at one of the forks undoing an insertion, a substitution or a deletion, or blanking out."""
+    undone = (_change("f.length", cut, put, _UNDONE, _KEPT) for cut, put in ((1, "''"), (1, "f.usual"), (0, "f.usual")))
+    at_a_fork = ", ".join([*undone, _change("f.length", 1, "''", "f.length", "f.length")])
+    kept = _change(0, 0, "''", _KEPT, _UNDONE)
+    return f"array({kept}) || flatten(transform({unusual}, f -> array({at_a_fork})))"
+
+
+def name_signatures(names: DataFrame) -> DataFrame:
+    """``signature, side, key`` for the names. Side -1 meets side 1 on a signature, and side 0 meets side 0."""
+    # Two characters in a row can slide along a repeat and overlap the other fork, so they are cut out at every fork.
+    both_at_once = _change("place", 2, "''", _UNDONE, _KEPT)
+    none = _change(0, 0, "''", _NO_SECOND_EDIT, _NO_SECOND_EDIT)
+    text = "left(name, head.place) || head.put || substr(name, start + 1, middle) || tail.put || right(name, tail.place)"
     return (
         names.join(_forks(names), "key")
-        .selectExpr("key", "workspace_id", "name", "tails", "explode(heads) AS head")
-        .selectExpr("*", "explode(array(substr(name, head + 1), substr(name, head + 2))) AS rest")
-        # The second blank is at a fork, or right after the first where prefix and suffix leave nothing between.
-        .selectExpr("*", "explode(array_union(tails, array(length(rest), length(rest) - 1))) AS tail")
-        .selectExpr("*", "explode(array(length(rest) - tail, length(rest) - tail - 1)) AS middle")
-        .where("tail >= 0 AND middle >= 0 AND (middle = 0 OR array_contains(tails, tail))")
-        .selectExpr("xxhash64(workspace_id, left(name, head), left(rest, middle), right(rest, tail))", "key")
+        .selectExpr(
+            "key",
+            "workspace_id",
+            "name",
+            f"{_changes('heads')} || transform(forks, place -> {both_at_once}) AS heads",
+            f"array({none}) || {_changes('tails')} AS tails",
+        )
+        .selectExpr("key", "workspace_id", "name", "tails", "explode_outer(heads) AS head")
+        .selectExpr("*", "head.place + head.cut AS start", "explode(IF(head.cut = 2, slice(tails, 1, 1), tails)) AS tail")
+        .selectExpr(
+            "*",
+            "length(name) - start - tail.place - tail.cut AS middle",
+            "array(head.role, tail.role) AS roles",
+            "array(head.partner, tail.partner) AS partners",
+        )
+        .where("middle >= 0")
+        .selectExpr(
+            f"xxhash64(workspace_id, {text}, least(roles, partners)) AS signature",
+            "INT(roles > partners) - INT(roles < partners) AS side",
+            "key",
+        )
     )
 
 
+def candidate_pairs(signatures: DataFrame) -> DataFrame:
+    """The keys ``a < b`` of the names that meet on a signature, once for each such signature."""
+    left, right = signatures.where("side <= 0"), signatures.where("side >= 0")
+    met = join_on(left, right.selectExpr("signature", "key AS other"), ["signature"])
+    return met.where("key < other OR key > other AND side < 0").selectExpr("least(key, other) AS a", "greatest(key, other) AS b")
+
+
 def near_duplicate_report_names(reports: DataFrame) -> DataFrame:
     """Each pair of normalized report names in a workspace that are one or two edits apart, with their use."""
     # Each name becomes about a hundred rows, so the names are spread wider than their own size calls for.
@@ -85,12 +134,15 @@ def near_duplicate_report_names(reports: DataFrame) -> DataFrame:
         .repartition(tasks, "name", "workspace_id")
         .withColumn("key", F.monotonically_increasing_id())
     )
-    # Spark's size estimate ignores explode, so without the hint it would broadcast far too many signatures.
-    signatures = _signatures(names).hint("merge")
-    keys = join_on(signatures.toDF("signature", "a"), signatures.toDF("signature", "b"), ["signature"])
-    pairs = keys.where("a != b").select("a", "b").distinct()
-    pairs = join_on(pairs, names.toDF("workspace_id", "name_a", "reports_a", "a"), ["a"])
-    pairs = join_on(pairs, names.toDF("workspace_id", "name_b", "reports_b", "b"), ["b", "workspace_id"])
-    distance = F.levenshtein("name_a", "name_b", MAX_EDITS).alias("distance")
-    measured = pairs.select("workspace_id", "name_a", "name_b", distance, "reports_a", "reports_b")
-    return measured.where("name_a < name_b AND distance > 0")
+    pairs = candidate_pairs(stage(name_signatures(names))).distinct()
+    named = names.selectExpr("workspace_id", "key", "struct(name, reports)")
+    pairs = join_on(pairs, named.toDF("workspace_id", "a", "one"), ["a"])
+    pairs = join_on(pairs, named.toDF("workspace_id", "b", "other"), ["b", "workspace_id"])
+    return pairs.selectExpr(
+        "workspace_id",
+        "least(one, other).name AS name_a",
+        "greatest(one, other).name AS name_b",
+        f"levenshtein(one.name, other.name, {MAX_EDITS}) AS distance",
+        "least(one, other).reports AS reports_a",
+        "greatest(one, other).reports AS reports_b",
+    ).where("distance > 0")

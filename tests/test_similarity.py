@@ -7,8 +7,9 @@ from itertools import combinations
 
 import pytest
 
-from lineloom.operators.similar_names import near_duplicate_report_names
+from lineloom.operators.similar_names import candidate_pairs, name_signatures, near_duplicate_report_names
 from lineloom.operators.similar_workspaces import similar_workspaces
+from lineloom.plans.staging import stage_and_count
 from lineloom.schemas import TABLE_SCHEMAS
 from tests.brute_force import edit_distance
 from tests.support import assert_same_rows, frame
@@ -49,6 +50,16 @@ def test_near_duplicate_names_are_exactly_those_within_two_edits(spark):
     assert_same_rows(near_duplicate_report_names(frame(spark, TABLE_SCHEMAS["reports"], reports)), expected)
 
 
+def test_a_thousand_near_copies_of_a_long_name_cause_little_work(spark):
+    pick = random.Random(2)
+    original, copies = pick.choices("abcdefgh", k=1000), []
+    for key in range(1000):
+        typos = dict(zip(pick.sample(range(1000), 2), pick.choices("uvwxyz", k=2)))
+        copies.append(("w", "".join(typos.get(at, letter) for at, letter in enumerate(original)), key))
+    signatures, count = stage_and_count(name_signatures(frame(spark, "workspace_id string, name string, key int", copies)))
+    assert count < 500 * len(copies) and candidate_pairs(signatures).count() < 20 * len(copies)
+
+
 @pytest.mark.parametrize("threshold", [0.7, 0.5])
 def test_similar_workspaces_are_all_found_despite_copies_and_common_accounts(spark, threshold):
     pick, teams = random.Random(1), {}
