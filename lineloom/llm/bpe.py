@@ -62,7 +62,8 @@ class BytePairCodec:
         spellings = {number: token for token, number in (ids | self._special).items()}
         self.spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.string())
         alphabet = sorted(map(chr, [*_PRINTABLE, *_TO_BYTES]), key=_as_bytes)
-        self._inner, self._final = np.array([[ids[byte + end] for byte in alphabet] for end in ("", word_end)], np.int32)
+        self._inner = np.array([ids[byte] for byte in alphabet], np.int32)
+        self._final = np.array([ids[byte + word_end] for byte in alphabet], np.int32)
 
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in definition["model"]["merges"])
         atoms = {

@@ -46,14 +46,10 @@ def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFr
 
 
 def on_columns(rows: DataFrame, names: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Filter or rewrite the named columns with ``change``. The others ride along out of its reach, and none is added."""
-    carried = unused_name()
-    changed = change(rows.select(*names, F.struct(F.lit(0).alias(carried), *_others(rows, names)).alias(carried)))
-    return changed.select(*(F.col(name) if name in names else F.col(carried)[name].alias(name) for name in rows.columns))
-
-
-def _others(rows: DataFrame, names: Sequence[str]) -> list[str]:
-    return [quoted(name) for name in rows.columns if name not in names]
+    """Filter or rewrite the named columns with ``change``. The others stay out of its reach, and none is added."""
+    rest, others = unused_name(), [quoted(name) for name in rows.columns if name not in names]
+    changed = change(rows.select(*names, F.struct(F.lit(0).alias(rest), *others).alias(rest)))
+    return changed.select(*(F.col(name) if name in names else F.col(rest)[name].alias(name) for name in rows.columns))
 
 
 def _blocks(batch: pa.Array, size: int) -> Iterator[pa.Array]:

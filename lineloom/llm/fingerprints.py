@@ -142,8 +142,8 @@ def compare_spans(rows: DataFrame, other: str = "text") -> DataFrame:
         inside = (np.min(starts, axis=0) >= 0) & (room >= 0)
         fits = inside & (0 <= length) & (length <= room)
         first, second = hashes.starts[:, owners] + np.where(inside, starts, 0)
-        for answers in (fits & hashes.equal(first, second, length * fits), hashes.extension(first, second, room * inside)):
-            yield pa.ListArray.from_arrays(boundaries(counts), answers)
+        yield pa.ListArray.from_arrays(boundaries(counts), fits & hashes.equal(first, second, length * fits))
+        yield pa.ListArray.from_arrays(boundaries(counts), hashes.extension(first, second, room * inside))
 
     fields = ("start", "other_start", "length")
     spans = F.transform("spans", lambda span: F.struct(*(span[field].cast("long") for field in fields)))

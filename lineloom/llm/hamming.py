@@ -188,7 +188,8 @@ def _in_tiles(rows: DataFrame, tile_size: int) -> DataFrame:
             "pmod(xxhash64(fingerprint), IF(probe, probe_tiles, entry_tiles)) AS own",
             "explode(sequence(0, IF(probe, entry_tiles, probe_tiles) - 1)) AS other",
         )
-        .selectExpr("xxhash64(part, value, IF(probe, own, other), IF(probe, other, own)) AS tile", "probe", "fingerprint")
+        .withColumn("tile", F.expr("xxhash64(part, value, IF(probe, own, other), IF(probe, other, own))"))
+        .select("tile", "probe", "fingerprint")
     )
 
 

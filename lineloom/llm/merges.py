@@ -135,7 +135,9 @@ class Merges:
         failing[words[borders[~self.stay_apart(tokens[borders], tokens[borders + 1])]]] = True
         return failing
 
-    def _merge_together(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, encoding: np.ndarray) -> None:
+    def _merge_together(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, encoding: np.ndarray
+    ) -> None:
         """Exact merging of short words, as the rows of a matrix between two columns of a token that merges with none.
 
         A pass does each row's first merge, which makes the matrix narrow enough for the next shorter words to join.

@@ -46,7 +46,8 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _replace_matches(text: Column, pattern: str, replacements: Column) -> Column:
-    return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
+    parts = F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(parts, "")
 
 
 def _place(digit: Column, radix: Column | int) -> Column:
@@ -67,8 +68,10 @@ def _symbol_format(
     """A format that permutes the letters and digits in the second of the three groups of the pattern ``parts``."""
 
     def places(value: Column) -> Column:
-        symbols = _matches(F.regexp_extract(value, parts, 2), _SYMBOL)
-        return F.transform(symbols, lambda s: _place(F.ascii(s) - _alphabet_start(s), F.when(s <= "9", 10).otherwise(26)))
+        return F.transform(
+            _matches(F.regexp_extract(value, parts, 2), _SYMBOL),
+            lambda symbol: _place(F.ascii(symbol) - _alphabet_start(symbol), F.when(symbol <= "9", 10).otherwise(26)),
+        )
 
     def write(value: Column, digits: Column) -> Column:
         head, body, tail = (F.regexp_extract(value, parts, group) for group in (1, 2, 3))

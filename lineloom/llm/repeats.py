@@ -274,7 +274,10 @@ def _chain_sections(occurrences: DataFrame) -> DataFrame:
         sections.withColumn("apart", apart)
         .withColumn("chain", F.count_if("apart").over(along))
         .groupBy(*alike, "chain")
-        .agg(F.min_by("section", F.struct("start", "length")).alias("section"), (F.max(end) - F.min("start")).alias("length"))
+        .agg(
+            F.min_by("section", F.struct("start", "length")).alias("section"),
+            (F.max(end) - F.min("start")).alias("length"),
+        )
         .select("section", "length", "n_occurrences")
     )
 

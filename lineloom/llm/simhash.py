@@ -37,10 +37,12 @@ def simhash(data: bytes, shingle_words: int) -> int:
 def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """``document, fingerprint, leader`` for each row; the leader is the document of its group with the least id."""
 
+    def fingerprint(data: bytes) -> tuple[int]:
+        return (simhash(data, shingle_words),)
+
     def group() -> DataFrame:
         keyed = documents.select(document_key().alias("document"), "text")
-        hashed = with_row_results(keyed, [utf8_bytes()], "fingerprint long", lambda data: (simhash(data, shingle_words),))
-        hashed = stage(hashed.drop("text"))
+        hashed = stage(with_row_results(keyed, [utf8_bytes()], "fingerprint long", fingerprint).drop("text"))
         precedence = F.struct(F.isnull("document.doc_id").alias("anonymous"), "document")
         distinct = stage(hashed.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
 

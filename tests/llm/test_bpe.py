@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, data_folder
 
 codec, tokenizer = cache(word_codec), cache(library_tokenizer)
 
-FRAGMENTS = ["<|endoftext|>", "<|StartOfText|>", "'s", "'LL", "'", "</w>", "!", "Σ", "İ", "́", " ", "\n", "é", "aa", "Ж"]
+FRAGMENTS = ["<|endoftext|>", "<|StartOfText|>", "'s", "'LL", "</w>", "aa", *"'!Σİ́ \néЖ"]
 
 
 def library_ids(text):

@@ -47,7 +47,8 @@ def test_bands_reject_what_the_word_rules_let_through(spark):
         f"{prose(4, 3000)} {blob(220)}": "incompressible_chunks",
     }
     rows = by_id(judge_quality(documents(spark, list(texts))))
-    assert [(row.base_failed, row.kept, row.reason) for row in rows] == [(False, not why, why) for why in texts.values()]
+    assert not any(row.base_failed for row in rows)
+    assert [(row.kept, row.reason) for row in rows] == [(not why, why) for why in texts.values()]
     assert [row.ratio for row in rows] == [len(zstandard.compress(text.encode(), 3)) / len(text) for text in texts]
 
 

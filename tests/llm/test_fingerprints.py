@@ -47,7 +47,8 @@ def test_spans_and_extensions_match_direct_comparison(spark):
     def spans():
         return [tuple(chance.choices([None, *range(-1, 20)], k=3)) for _ in range(40)]
 
-    rows = [(i, text(), text(), spans()) for i in range(40)] + [(40, None, None, [(0, 0, 0), None]), (41, "a", "a", None)]
+    rows = [(i, text(), text(), spans()) for i in range(40)]
+    rows += [(40, None, None, [(0, 0, 0), None]), (41, "a", "a", None)]
     schema = "doc_id int, text string, other string, spans array<struct<start: int, other_start: int, length: int>>"
     for row in compare_spans(spark.createDataFrame(rows, schema), "other").collect():
         first, second, expected = row.text or "", row.other or "", []

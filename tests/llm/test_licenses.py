@@ -40,8 +40,8 @@ def test_every_template_is_found_at_every_alignment_also_when_edited(spark):
 
 def test_the_exact_version_leads_and_scattered_words_are_no_notice(spark):
     older = next(wording for name, wording in TEMPLATES if name == "GPL-2.0" and "either" in wording)
-    texts = [older, f"{prose(1, 60_000)} All rights reserved", f"under the MIT {prose(2, 90)} the MIT License", *ODD_TEXTS]
-    rows = by_id(scan_licenses(documents(spark, texts)))
+    texts = [older, f"{prose(1, 60_000)} All rights reserved", f"under the MIT {prose(2, 90)} the MIT License"]
+    rows = by_id(scan_licenses(documents(spark, texts + ODD_TEXTS)))
     assert rows[0].licenses[:2] == ["GPL-2.0", "GPL-3.0"]
     assert rows[1][1:] == ("LicenseRef-All-Rights-Reserved", 1.0, ["LicenseRef-All-Rights-Reserved"])
     assert all(row[1:] == (None, 0.0, []) for row in rows[2:])

@@ -25,7 +25,8 @@ def brute_force(texts, length):
         for i in range(len(data) - length + 1):
             if counts[data[i : i + length]] > 1:
                 removed[i : i + length] = b"\1" * length
-        yield [run.span() for run in re.finditer(b"\1+", removed)], bytes(b for b, gone in zip(data, removed) if not gone)
+        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
+        yield [run.span() for run in re.finditer(b"\1+", removed)], kept
 
 
 def near_copies(text, count, seed):
@@ -71,7 +72,8 @@ def test_removal_matches_brute_force_however_buckets_are_split(spark, length, ma
 
 def test_rows_with_equal_or_null_ids_are_documents_of_their_own(spark):
     texts = ["same row twice", "same row twice", "first of an id", "ä-shared part-ö", "Ä-shared part-ü"]
-    result = remove_repeats(documents(spark, texts, [1, 1, 1, None, None]), 8).select("doc_id", "kept_text", "n_removed")
+    result = remove_repeats(documents(spark, texts, [1, 1, 1, None, None]), 8)
+    result = result.select("doc_id", "kept_text", "n_removed")
     assert_same_rows(result, [(1, "", 14), (1, "", 14), (1, "first of an id", 0), (None, "ä", 14), (None, "Ä", 14)])
 
 
@@ -95,8 +97,10 @@ def test_groups_cover_exactly_what_is_removed(spark):
         covered |= {(row.doc_id, at) for at in range(row.start, row.start + row.length)}
     for (string, _), places in groups.items():
         search = re.compile(f"(?={re.escape(string)})")
-        assert sorted(places) == [(i, hit.start()) for i, text in enumerate(texts) for hit in search.finditer(text or "")]
-    assert covered == {(i, at) for i, (spans, _) in enumerate(brute_force(texts, 30)) for s in spans for at in range(*s)}
+        hits = [(i, hit.start()) for i, text in enumerate(texts) for hit in search.finditer(text or "")]
+        assert sorted(places) == hits
+    removed = [spans for spans, _ in brute_force(texts, 30)]
+    assert covered == {(i, at) for i, spans in enumerate(removed) for span in spans for at in range(*span)}
 
 
 def test_the_corpus_matches_brute_force(spark):

@@ -64,7 +64,9 @@ def test_more_fingerprints_get_wider_partitions():
     assert [partition_count(10**power, 4) for power in (3, 8, 11)] == [5, 3, 2]
 
 
-@pytest.mark.parametrize("distance, partitions, tile_size", [(4, None, 1024), (4, 3, 16), (4, 2, 64), (7, 5, 32), (0, None, 8)])
+@pytest.mark.parametrize(
+    "distance, partitions, tile_size", [(4, None, 1024), (4, 3, 16), (4, 2, 64), (7, 5, 32), (0, None, 8)]
+)
 def test_links_connect_what_all_close_pairs_would(spark, distance, partitions, tile_size):
     chance, values = random.Random(distance), [0, 2**64 - 1, 2**63]
     for _ in range(700):
@@ -96,6 +98,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_the_corpus_matches_brute_force(spark):
     prints = {doc_id: plain_simhash(text) for doc_id, text in shared_column("documents", "text").items()}
-    groups = components(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4])
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
+    groups = components(prints, links)
     expected = [(doc_id, f"{value:016x}", min(groups[doc_id])) for doc_id, value in prints.items()]
     assert_same_rows(near_duplicates(spark, data_folder("sf0.001")), expected)
