@@ -78,6 +78,8 @@ _MAYBE_SUBSTITUTE = re.compile("[0-9@$]")
 _TRAILING_SIGNS = re.compile("(?<![@$])[@$]+(?![^ ])")
 _SHORT_TEXT_WORDS = 50
 _STEM_LENGTHS = range(4, 9)
+# A term is learned only if its share of the toxic examples is this many times its share of the clean ones.
+_MIN_LEAN = 4
 # Weights are drawn towards 1 as if by this many hits, so that a term keeps one even where others explain its texts.
 _PRIOR_HITS = 0.3
 
@@ -192,15 +194,17 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int, min_
 
     terms = with_row_results(examples, [F.col("text")], "term array<string>, word array<string>", terms_of)
     form = F.when(F.col("toxic"), F.hash("word"))
+    varies = F.min(form) < F.max(form)
     counts = (
         terms.select("toxic", F.inline(F.arrays_zip("term", "word")))
         .groupBy("term")
-        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("seen"), (F.min(form) < F.max(form)).alias("varies"))
+        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("seen"), varies.alias("varies"))
         .where(F.col("varies") | ~F.col("term").endswith("*"))
     )
     toxic, clean, seen = F.col("toxic"), F.col("seen") - F.col("toxic"), F.col("seen")
-    evidence = toxic * F.log(toxic / seen / toxic_share) + F.nvl(clean * F.log(clean / seen / (1 - toxic_share)), F.lit(0))
-    leaning = counts.where((toxic / toxic_share > 10 * clean / (1 - toxic_share)) & (evidence >= min_evidence))
+    evidence = toxic * F.log(toxic / seen / toxic_share)
+    evidence += F.nvl(clean * F.log(clean / seen / (1 - toxic_share)), F.lit(0))
+    leaning = counts.where((toxic / toxic_share > _MIN_LEAN * clean / (1 - toxic_share)) & (evidence >= min_evidence))
     return [row.term for row in leaning.orderBy(evidence.desc(), "term").limit(max_terms).select("term").collect()]
 
 
