@@ -6,7 +6,8 @@ their centres leave the cluster.
 """
 
 import json
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -20,9 +21,6 @@ from lineloom.sources.catalog import Catalog
 MEASURES = ("people", *ASSET_TYPES)
 
 _RUNS = 32
-_MAX_PASSES = 50
-# Fitting stops once a pass lowers the best run's squared error by less than this share.
-_MIN_PROGRESS = 0.002
 
 _AXES = [f"log_{measure}" for measure in MEASURES]
 
@@ -33,7 +31,7 @@ def _squared_distance(coordinates: Iterable[str]) -> str:
     return " + ".join(f"pow({axis} - {coordinate}, 2)" for axis, coordinate in zip(_AXES, coordinates))
 
 
-def _assign(points: DataFrame, runs: list[Centres]) -> DataFrame:
+def _assign(points: DataFrame, runs: Sequence[Centres]) -> DataFrame:
     """Each point once per ``run``, with the nearest ``segment`` in that run and its squared ``error``."""
     if not runs[0]:
         return points.selectExpr("*", f"explode(sequence(0, {len(runs) - 1})) AS run", "0 AS segment", "1D AS error")
@@ -62,22 +60,27 @@ def _spread_out_starts(points: DataFrame, segments: int) -> list[Centres]:
 
 
 def _best_fit(points: DataFrame, runs: list[Centres]) -> tuple[Centres, Centres]:
-    """The centres of the run with the fewest empty segments and least error, and the means of its segments."""
+    """The centres of the run with the fewest empty segments and least error, and the means of its segments.
+
+    Every run goes on until a pass no longer lowers its error, and then leaves the passes of the others.
+    """
     sums = [F.expr("sum(weight * error)"), *(F.expr(f"sum(weight * {axis}) / sum(weight)") for axis in _AXES)]
-    last_error = float("inf")
-    for _ in range(_MAX_PASSES):
-        means, errors, filled = [list(centres) for centres in runs], [0.0] * _RUNS, [0] * _RUNS
+    moving, converged = [(centres, math.inf) for centres in runs], []
+    while moving:
+        runs, last_errors = zip(*moving)
+        means, errors = [list(centres) for centres in runs], [[] for _ in runs]
         for run, segment, error, *mean in _assign(points, runs).groupBy("run", "segment").agg(*sums).collect():
             means[run][segment] = mean
-            errors[run] += error
-            filled[run] += 1
-        # Errors are compared to nine digits, so that the order of summing cannot decide between equal runs.
-        *_, best = min((-filled[run], float(f"{errors[run]:.9g}"), run) for run in range(_RUNS))
-        fit = runs[best], means[best]
-        if errors[best] >= last_error * (1 - _MIN_PROGRESS):
-            break
-        runs, last_error = means, errors[best]
-    return fit
+            errors[run].append(error)
+        moving = []
+        for centres, last_error, own_means, own_errors in zip(runs, last_errors, means, errors):
+            # Errors are compared to twelve digits, so that the order of summing decides nothing.
+            error = float(f"{sum(own_errors):.12g}")
+            if error < last_error:
+                moving.append((own_means, error))
+            else:
+                converged.append((-len(own_errors), error, len(converged), (centres, own_means)))
+    return min(converged)[-1]
 
 
 def workspace_segments(catalog: Catalog, segments: int = 5) -> DataFrame:

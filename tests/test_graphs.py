@@ -114,9 +114,9 @@ def planted_domains(folder):
     return write_tables(folder, datasets_upstreamdataflows=rows)
 
 
-@pytest.mark.parametrize("tables", [planted_domains, lambda _: data_folder("sf0.001")], ids=["planted", "shared"])
-def test_communities_are_connected_and_nearly_as_good_as_sequential_louvain(spark, tmp_path, tables):
-    folder = tables(tmp_path)
+@pytest.mark.parametrize("scale", ["sf0.1", "sf0.001", None])
+def test_communities_are_connected_and_nearly_as_good_as_sequential_louvain(spark, tmp_path, scale):
+    folder = data_folder(scale) if scale else planted_domains(tmp_path)
     ends = "least(workspace_id, workspace_object_id) AS a, greatest(workspace_id, workspace_object_id) AS b"
     edges = tuples(run_sql(folder, f"SELECT DISTINCT {ends} FROM datasets_upstreamdataflows WHERE a <> b"))
     rows = tuples(graphs.workspace_communities(spark, folder))
