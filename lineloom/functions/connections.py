@@ -3,7 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lineloom.functions.json_text import canonical_json, computed_once, parse_complete_json, quick_variant, string_member
+from lineloom.functions.json_text import (
+    canonical_json,
+    computed_once,
+    parse_complete_json,
+    quick_variant,
+    string_member,
+)
 
 NO_DETAILS = "{}"
 

@@ -27,7 +27,9 @@ _CLOSED_OBJECT = """transform(
     array(sort_array(transform(
         filter(nest[0], (part, i) -> i % 2 = 0),
         (spelled, i) -> struct(
-            from_json('[' || spelled || ']', 'array<string>')[0] AS name, -i, spelled || ':' || nest[0][2 * i + 1] AS pair
+            from_json('[' || spelled || ']', 'array<string>')[0] AS name,
+            -i AS age,
+            spelled || ':' || nest[0][2 * i + 1] AS pair
         )
     ))),
     members -> '{' || array_join(filter(members, (m, i) -> NOT m.name <=> get(members, i - 1).name).pair, ',') || '}'

@@ -117,7 +117,7 @@ def _outcomes(differences: DataFrame) -> DataFrame:
 
 
 class IncrementalLineage:
-    """A node table keyed by workspace. A crawl builds only the workspaces it touches and rewrites those that changed."""
+    """A node table keyed by workspace. A crawl builds the workspaces it touches and rewrites those that changed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark

@@ -59,7 +59,8 @@ def _forks(names: DataFrame) -> DataFrame:
     code = "IF(next = '', -1, ascii(next))"
     forking = stems.groupBy("stem").agg(F.expr(f"min({code}) != max({code}) AS forks")).where("forks").select("stem")
     partings = stage(matching(stems, stage(forking)))
-    usual = partings.groupBy("stem", "next").count().groupBy("stem").agg(F.expr("max(struct(count, next)).next AS usual"))
+    branches = partings.groupBy("stem", "next").count()
+    usual = branches.groupBy("stem").agg(F.expr("max(struct(count, next)).next AS usual"))
     return (
         join_on(partings, usual, ["stem"])
         .groupBy("key")
@@ -88,7 +89,7 @@ def name_signatures(names: DataFrame) -> DataFrame:
     # Two characters in a row can slide along a repeat and overlap the other fork, so they are cut out at every fork.
     both_at_once = _change("place", 2, "''", _UNDONE, _KEPT)
     none = _change(0, 0, "''", _NO_SECOND_EDIT, _NO_SECOND_EDIT)
-    text = "left(name, head.place) || head.put || substr(name, start + 1, middle) || tail.put || right(name, tail.place)"
+    text = "left(name, head.place), head.put, substr(name, start + 1, middle), tail.put, right(name, tail.place)"
     return (
         names.join(_forks(names), "key")
         .selectExpr(
@@ -99,7 +100,8 @@ def name_signatures(names: DataFrame) -> DataFrame:
             f"array({none}) || {_changes('tails')} AS tails",
         )
         .selectExpr("key", "workspace_id", "name", "tails", "explode_outer(heads) AS head")
-        .selectExpr("*", "head.place + head.cut AS start", "explode(IF(head.cut = 2, slice(tails, 1, 1), tails)) AS tail")
+        .selectExpr("*", "head.place + head.cut AS start")
+        .selectExpr("*", "explode(IF(head.cut = 2, slice(tails, 1, 1), tails)) AS tail")
         .selectExpr(
             "*",
             "length(name) - start - tail.place - tail.cut AS middle",
@@ -108,7 +110,7 @@ def name_signatures(names: DataFrame) -> DataFrame:
         )
         .where("middle >= 0")
         .selectExpr(
-            f"xxhash64(workspace_id, {text}, least(roles, partners)) AS signature",
+            f"xxhash64(workspace_id, concat({text}), least(roles, partners)) AS signature",
             "INT(roles > partners) - INT(roles < partners) AS side",
             "key",
         )
@@ -119,7 +121,8 @@ def candidate_pairs(signatures: DataFrame) -> DataFrame:
     """The keys ``a < b`` of the names that meet on a signature, once for each such signature."""
     left, right = signatures.where("side <= 0"), signatures.where("side >= 0")
     met = join_on(left, right.selectExpr("signature", "key AS other"), ["signature"])
-    return met.where("key < other OR key > other AND side < 0").selectExpr("least(key, other) AS a", "greatest(key, other) AS b")
+    once = met.where("key < other OR (key > other AND side < 0)")
+    return once.selectExpr("least(key, other) AS a", "greatest(key, other) AS b")
 
 
 def near_duplicate_report_names(reports: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def active_workspaces(catalog: Catalog) -> DataFrame:
 
 
 def in_active_workspaces(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """The rows of :func:`active_workspaces`. An inner join, as a semi join would be copied into each part of a union."""
+    """The rows of :func:`active_workspaces`. Not by a semi join, which Spark copies into each part of a union."""
     active = active_workspaces(catalog).drop("name").distinct()
     return join_on(rows, active, active.columns)
 

@@ -154,17 +154,19 @@ WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM snapshot_rows)
 
 
 def sink_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the newest change report, and return its label and all it holds on added and removed nodes."""
+    """Write the newest change report, and return all it holds: its label, the changes and whole nodes."""
     report = archive.check_changes(read_snapshot_rows(spark, data_dir), work_folder(spark, "changes"))
-    return report.where("node IS NOT NULL").select("label", "change", "type", "id", "node.*")
+    return report.select("label", *snapshots.NODE_CHANGE_COLUMNS, "node.*")
 
 
 SINK_CHANGE_REPORT_SQL = f"""
-WITH {SNAPSHOTS}
-SELECT replace(report_name, '.json', '') AS label, change, type, id,
+SELECT (SELECT replace(report_name, '.json', '') FROM ({SNAPSHOT_INDEX_SQL}) WHERE recency = 1) AS label, changes.*,
        node.name, node.parent, node.relatives, node.fill, node.image
-FROM (SELECT *, coalesce(older, newer) AS node FROM paired) JOIN ({SNAPSHOT_INDEX_SQL}) USING (snapshot_ts)
-WHERE recency = 1 AND change IN ('added', 'removed')
+FROM ({SNAPSHOT_DIFF_SQL}) AS changes LEFT JOIN (
+    WITH {SNAPSHOTS}
+    SELECT change, type, id, coalesce(older, newer) AS node FROM paired
+    WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM snapshot_rows) AND change IN ('added', 'removed')
+) USING (change, type, id)
 """
 
 

@@ -50,7 +50,10 @@ class ChangeReports:
         writer.json(path, ignoreNullFields=False, timestampFormat=_MICROSECOND_TIMES)
 
     def write_many(
-        self, changes: DataFrame, pairs: Sequence[SnapshotPair], after_each: Callable[[SnapshotPair], None] | None = None
+        self,
+        changes: DataFrame,
+        pairs: Sequence[SnapshotPair],
+        after_each: Callable[[SnapshotPair], None] | None = None,
     ) -> None:
         """:meth:`write` for the changes of several pairs, which are worked out once, in the order given."""
         with short_lived_stages(self._spark):

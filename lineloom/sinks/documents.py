@@ -27,6 +27,10 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Each task moves its own files into place, so nothing has to walk one folder per workspace at the end. A repeated
+# task writes the same files again, and the success marker still comes last.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 # Lets the sorted ranges of a small document be joined into one although they are cached.
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -56,16 +60,18 @@ def _document_rows(
 ) -> DataFrame:
     """The directives, the header and the nodes in order. The first two have their text in ``opening``."""
     documents = styled.select(*scope).distinct() if scope else styled.sparkSession.range(1, numPartitions=1)
-    opening = documents.select(*scope, F.posexplode(F.lit([*directives, ",".join(columns)])).alias("section", "opening"))
+    lines = F.lit([*directives, ",".join(columns)])
+    opening = documents.select(*scope, F.posexplode(lines).alias("section", "opening"))
     names = {column: F.when(F.col("section") == len(directives), column) for column in columns}
     nodes = styled.select(*scope, *(F.col(column).cast("string") for column in columns))
     rows = union_all([opening.withColumns(names), nodes.withColumn("section", F.lit(len(directives) + 1))])
-    return rows.orderBy(*scope, "section", *dict.fromkeys([*NODE_ORDER, *columns]))
+    look = diagram_line([column for column in columns if column not in NODE_ORDER])
+    return rows.orderBy(*scope, "section", *NODE_ORDER, look)
 
 
 def _write_lines(rows: DataFrame, path: str, columns: Sequence[str], scope: Sequence[str] = ()) -> None:
     lines = rows.select(*scope, F.coalesce("opening", diagram_line(columns)).alias("line"))
-    replacing(lines, path).options(**WITHOUT_CHECKSUM_FILES).partitionBy(*scope).text(path)
+    replacing(lines, path).options(**WITHOUT_CHECKSUM_FILES, **_COMMIT_IN_TASKS).partitionBy(*scope).text(path)
 
 
 def write_node_csv(styled: DataFrame, path: str, cp1250: bool = False, compress: bool = False) -> None:
@@ -91,8 +97,8 @@ def write_both_documents(styled: DataFrame, csv_path: str, text_path: str) -> No
     with session_setting(spark, _COALESCE_CACHED, "true"):
         rows = _document_rows(styled, STYLED_COLUMNS, DIRECTIVES).persist()
     records = rows.where(F.col("section") >= len(DIRECTIVES)).select(*STYLED_COLUMNS)
+    writes = [lambda: write_csv(records, csv_path, header=False), lambda: _write_lines(rows, text_path, STYLED_COLUMNS)]
     try:
-        writes = [lambda: write_csv(records, csv_path, header=False), lambda: _write_lines(rows, text_path, STYLED_COLUMNS)]
         run_together(spark, writes)
     finally:
         rows.unpersist()

@@ -75,10 +75,11 @@ def payload_elements(element_type: str = RECORD_TYPE) -> Column:
     payload = F.col("payload")
     elements = exact_json(payload, "struct<value: array<variant>>")["value"]
     exact = F.transform(elements, lambda element: F.try_variant_get(element, "$", element_type))
-    return computed_once(
-        quick_variant(payload),
-        lambda body: F.when(body.isNull(), exact).otherwise(F.try_variant_get(body, "$.value", f"array<{element_type}>")),
-    )
+
+    def read(body: Column) -> Column:
+        return F.when(body.isNull(), exact).otherwise(F.try_variant_get(body, "$.value", f"array<{element_type}>"))
+
+    return computed_once(quick_variant(payload), read)
 
 
 def is_valid() -> Column:
@@ -130,10 +131,11 @@ def explain_rejections(invalid: DataFrame) -> DataFrame:
 
 
 def _files_with_bodies(spark: SparkSession, folder: str) -> DataFrame:
-    """``path, landed_at, payload`` of every JSON file. A scan skips those of no bytes, so they come from its listing."""
+    """``path, landed_at, payload`` of every JSON file. A scan skips empty ones, so they come from its listing."""
 
     def located(address: str) -> Column:
-        return F.url_decode(F.replace(F.regexp_replace(address, "^[^/]*/+", "/"), F.lit("+"), F.lit("%2B"))).alias("path")
+        without_scheme = F.regexp_replace(address, "^[^/]*/+", "/")
+        return F.url_decode(F.replace(without_scheme, F.lit("+"), F.lit("%2B"))).alias("path")
 
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
     files = reader.format("binaryFile").load(folder)

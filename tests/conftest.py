@@ -1,5 +1,6 @@
 import inspect
 from concurrent.futures import FIRST_EXCEPTION, Future, ThreadPoolExecutor, wait
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,8 @@ from tests import awkward, golden
 from tests.support import write_tables
 
 # Fixtures that tests only read, and so can share while they run side by side.
-SHAREABLE = {"spark", "golden_dir", "awkward_dir", "awkward_tables", "catalog", "asset_graph"}
+SHAREABLE = {"spark", "golden_dir", "awkward_dir", "awkward_tables"}
+SHAREABLE_IN_A_MODULE = {"catalog", "asset_graph"}
 _OUTCOME = pytest.StashKey[Future]()
 
 
@@ -23,7 +25,7 @@ def _fixtures(test: pytest.Function) -> set[str]:
 def _is_independent(test: pytest.Function) -> bool:
     if hasattr(test.obj, "hypothesis") or any(map(test.get_closest_marker, ("skip", "skipif", "xfail"))):
         return False
-    return _fixtures(test) <= {*SHAREABLE, "tmp_path", "output_dir"}
+    return _fixtures(test) <= {*SHAREABLE, *SHAREABLE_IN_A_MODULE, "tmp_path", "output_dir"}
 
 
 def pytest_addoption(parser):
@@ -31,7 +33,7 @@ def pytest_addoption(parser):
 
 
 def pytest_pyfunc_call(pyfuncitem):
-    """Run the independent tests of a module side by side; one tiny Spark job leaves most cores idle.
+    """Run independent tests side by side; one tiny Spark job leaves most cores idle.
 
     With ``-x`` or ``--maxfail``, none is started ahead of its turn after a failure.
     """
@@ -39,9 +41,15 @@ def pytest_pyfunc_call(pyfuncitem):
         return None
     if _OUTCOME not in pyfuncitem.stash:
         fixture = pyfuncitem.funcargs["request"].getfixturevalue
-        neighbours = (test for test in pyfuncitem.session.items if test.module is pyfuncitem.module)
+        neighbours = (
+            test
+            for test in pyfuncitem.session.items
+            if _OUTCOME not in test.stash
+            and test.path.is_relative_to(Path(__file__).parent)
+            and (test.module is pyfuncitem.module or not _fixtures(test) & SHAREABLE_IN_A_MODULE)
+        )
         started = []
-        with ThreadPoolExecutor(5) as pool:
+        with ThreadPoolExecutor(8) as pool:
             for test in filter(_is_independent, neighbours):
                 folder = fixture("tmp_path_factory").mktemp("test")
                 private = {"tmp_path": folder, "output_dir": str(folder / "output")}
@@ -69,7 +77,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # An unusual zone shows up any name or window that is not pinned to UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         # The inputs are tiny, so the quick compiler serves better than the optimizing one.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

@@ -347,6 +347,6 @@ def test_a_new_crawl_parses_only_its_own_payloads_and_builds_only_its_workspaces
         return build(catalog)
 
     monkeypatch.setattr(runs, "union_nodes", recording)
-    unreadable = F.when(F.col("crawl_ts") == day(9), F.col("payload")).otherwise(F.raise_error("An old payload was read."))
+    unreadable = F.when(F.col("crawl_ts") == day(9), F.col("payload")).otherwise(F.raise_error("Read again."))
     lineage.update(landed.withColumn("payload", unreadable))
     assert set(built) == {("w2",)} and lineage.nodes().count() == 6

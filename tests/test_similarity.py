@@ -56,7 +56,8 @@ def test_a_thousand_near_copies_of_a_long_name_cause_little_work(spark):
     for key in range(1000):
         typos = dict(zip(pick.sample(range(1000), 2), pick.choices("uvwxyz", k=2)))
         copies.append(("w", "".join(typos.get(at, letter) for at, letter in enumerate(original)), key))
-    signatures, count = stage_and_count(name_signatures(frame(spark, "workspace_id string, name string, key int", copies)))
+    names = frame(spark, "workspace_id string, name string, key int", copies)
+    signatures, count = stage_and_count(name_signatures(names))
     assert count < 500 * len(copies) and candidate_pairs(signatures).count() < 20 * len(copies)
 
 

@@ -65,10 +65,12 @@ CATALOG = {
     ],
 }
 
+FIRST_DATASETS = [{"id": "d1", "name": "A", "size": 1}, {"id": "d1", "name": "B"}, {"id": "d2", "name": None}]
+
 # Two responses are delivered twice.
 RESPONSES = response_rows(
     (8, "workspaces", None, None, [{"id": "w1"}, {"name": "No id"}]),
-    (8, "datasets", "w1", None, [{"id": "d1", "name": "A", "size": 1}, {"id": "d1", "name": "B"}, {"id": "d2", "name": None}]),
+    (8, "datasets", "w1", None, FIRST_DATASETS),
     (8, SOURCES, "w1", "d1", [{"datasourceType": "Sql", "connectionDetails": {"s": "a", "d": "b"}}, {}]),
     (8, SOURCES, "w1", "d2", '{"error": {}}'),
     (8, "tiles", "w1", "bx", [{"reportId": "r1"}]),
@@ -249,7 +251,9 @@ def test_worked_example(spark, tmp_path, name):
 
 
 def test_a_node_on_a_cycle_is_no_dependant_of_its_own(spark, tmp_path):
-    rows = snapshot_rows((1, "reports", "r", "", "b", ""), (1, "dashboards", "b", "", "r,b", ""), (2, "users", "u", "", "", ""))
+    rows = snapshot_rows(
+        (1, "reports", "r", "", "b", ""), (1, "dashboards", "b", "", "r,b", ""), (2, "users", "u", "", "", "")
+    )
     impact = all_queries()["change_impact"](spark, write_tables(tmp_path, snapshot_rows=rows))
     assert_same_rows(impact, [(day(2), "reports", "r", "removed", 0, 1), (day(2), "dashboards", "b", "removed", 1, 0)])
 
