@@ -23,7 +23,8 @@ from lineloom.plans.staging import stage
 
 _BITS = 64
 _HISTOGRAM_BITS = 13
-_SLICE = 2048
+_PLANNED_AT_ONCE = 2048
+_ROWS_AT_ONCE = 1 << 16
 # Shuffling one probe takes about as long as comparing this many candidates.
 _PROBE_COST = 50
 
@@ -32,6 +33,10 @@ def _bit_matrix(fingerprints: np.ndarray) -> np.ndarray:
     return np.unpackbits(fingerprints.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
 
 
+def _slices(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return [values[start : start + size] for start in range(0, len(values), size)]
+
+
 def _mask(bits: Iterable[int]) -> np.int64:
     return np.uint64(sum(1 << bit for bit in bits)).astype(np.int64)
 
@@ -151,10 +156,11 @@ class SearchPlan:
 def _entries_and_probes(fingerprints: DataFrame, plan: SearchPlan) -> DataFrame:
     """Each fingerprint as an entry under its value in every partition, and as a probe of the values it searches."""
 
-    def rows(part: int, probe: bool, owners: np.ndarray, flips: np.ndarray) -> pa.RecordBatch:
-        values = ((owners & _mask(plan.partitions[part]))[:, None] ^ flips).ravel()
-        constants = {"part": np.full(len(values), part), "probe": np.full(len(values), probe)}
-        return pa.record_batch(constants | {"value": values, "fingerprint": owners.repeat(len(flips))})
+    def rows(part: int, probe: bool, owners: np.ndarray, flips: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for some in _slices(owners, max(1, _ROWS_AT_ONCE // len(flips))):
+            values = ((some & _mask(plan.partitions[part]))[:, None] ^ flips).ravel()
+            constants = {"part": np.full(len(values), part), "probe": np.full(len(values), probe)}
+            yield pa.record_batch(constants | {"value": values, "fingerprint": some.repeat(len(flips))})
 
     def index_and_probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @cache
@@ -162,12 +168,11 @@ def _entries_and_probes(fingerprints: DataFrame, plan: SearchPlan) -> DataFrame:
             return np.array([_mask(bits) for n in range(radius + 1) for bits in combinations(plan.partitions[part], n)])
 
         for batch in batches:
-            for start in range(0, len(batch), _SLICE):
-                owners = batch["fingerprint"].to_numpy()[start : start + _SLICE]
+            for owners in _slices(batch["fingerprint"].to_numpy(), _PLANNED_AT_ONCE):
                 for part, thresholds in enumerate(plan.thresholds(owners)):
-                    yield rows(part, False, owners, ball(part, 0))
+                    yield from rows(part, False, owners, ball(part, 0))
                     for radius in np.unique(thresholds[thresholds >= 0]).tolist():
-                        yield rows(part, True, owners[thresholds == radius], ball(part, radius))
+                        yield from rows(part, True, owners[thresholds == radius], ball(part, radius))
 
     return fingerprints.mapInArrow(index_and_probe, "part long, probe boolean, value long, fingerprint long")
 

@@ -108,6 +108,7 @@ def find_licenses(
     windows = _band_keys(texts, settings, bands, stride=settings.window - settings.overlap)
     first = F.greatest(F.col("start") - F.col("reach"), F.lit(0))
     around = F.slice("words", first + 1, F.col("start") - first + settings.window + F.col("reach"))
+    # The one-row generator cuts the passage out inside the join's generated code, so a whole text is never copied.
     candidates = (
         windows.join(F.broadcast(index), "band_key")
         .select("document", "template", "start", F.explode(F.array(around)).alias("around"))

@@ -3,6 +3,7 @@ import random
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import zstandard
 
 from lineloom.llm.compression import Band, QualityRules, judge_quality
@@ -28,13 +29,14 @@ def test_counts_worked_by_hand(spark):
     assert rows[1].ratio is None
 
 
-def test_counts_match_their_sql(spark):
+def test_counts_match_their_sql(spark, tmp_path):
     on_the_limit = "a b c d e " * 2 + " ".join(map(str, range(40)))
     odd = documents(spark, [*ODD_TEXTS, on_the_limit, on_the_limit[:-3], "a\r\na\na\r\n", "a a a a a a"])
-    table = odd.union(read_documents(spark, data_folder("sf0.001")))
+    table = odd.union(read_documents(spark, data_folder("sf0.001"))).toArrow()
+    pq.write_table(table, tmp_path / "documents.parquet")
     with duckdb.connect() as connection:
-        expected = pa.table(connection.register("documents", table.toArrow()).sql(WORD_STATISTICS_SQL))
-    assert_same_rows(judge_quality(table).select(*expected.column_names), expected)
+        expected = pa.table(connection.register("documents", table).sql(WORD_STATISTICS_SQL))
+    assert_same_rows(document_quality(spark, str(tmp_path)).select(*expected.column_names), expected)
 
 
 def test_bands_reject_what_the_word_rules_let_through(spark):

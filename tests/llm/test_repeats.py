@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lineloom.llm import repeats
 from lineloom.llm.queries import repeated_passages
 from lineloom.llm.repeats import remove_repeats, repeat_groups
 from lineloom.llm.suffix_intervals import maximal_repeats, prefix_intervals
@@ -110,3 +111,18 @@ def test_the_corpus_matches_brute_force(spark):
         for (doc_id, text), (spans, kept) in zip(texts.items(), brute_force(texts.values(), 400))
     ]
     assert_same_rows(repeated_passages(spark, data_folder("sf0.001")), expected)
+
+
+def test_no_bucket_outgrows_its_bound_when_every_document_shares_a_passage(spark, monkeypatch):
+    largest, scan = [], repeats._scan
+
+    def measuring(contexts, *rest):
+        largest.append(contexts.groupBy("bucket").count().groupBy().max("count").first()[0])
+        return scan(contexts, *rest)
+
+    monkeypatch.setattr(repeats, "_scan", measuring)
+    texts = [f"{prose(i, 12)}{prose(-1000, 10)}{prose(1000 + i, 12)}" for i in range(300)]
+    texts += ["one more copy " * 9] * 150
+    rows = by_id(remove_repeats(documents(spark, texts), 24, max_bucket=10))
+    assert [row.kept_bytes for row in rows] == [kept for _, kept in brute_force(texts, 24)]
+    assert largest[0] <= 10
