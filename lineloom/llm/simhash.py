@@ -76,7 +76,10 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     It is the one with the least ``doc_id``, nulls last. The hash of the text decides between equal ids, and of
     rows with the same id and text any one stays.
     """
-    key = unused_name()
+    key, rows = unused_name(), unused_name()
     leaders = _with_leaders(documents, shingle_words, max_distance).where("document = leader")
-    unique = documents.withColumn(key, document_key()).dropDuplicates([key])
-    return unique.join(leaders.select(F.col("leader").alias(key)), key, "left_semi").drop(key)
+    leaders = leaders.groupBy(F.col("leader").alias(key)).agg(F.count("*").alias(rows))
+    # Both halves read the same shuffle of the texts, and only repeated rows take part in a second one.
+    kept = join_on(documents.withColumn(key, document_key()), leaders, [key])
+    repeated = kept.where(F.col(rows) > 1).dropDuplicates([key])
+    return kept.where(F.col(rows) == 1).union(repeated).drop(key, rows)
