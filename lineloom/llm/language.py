@@ -53,9 +53,9 @@ class ByteNetwork:
         padded = np.zeros((WINDOW_BYTES + max(_FILTER_WIDTHS) - 1, len(windows)), np.intp)
         padded[:WINDOW_BYTES] = windows.T
         grams = sliding_window_view(padded, max(_FILTER_WIDTHS), axis=0)
-        patches = self.weights["embedding"].take(grams, axis=0).reshape(-1, len(self._taps))
-        shape = (WINDOW_BYTES, len(windows), -1)
-        return grams, patches.reshape(shape), (patches @ self.weights["filters"]).reshape(shape)
+        patches = self.weights["embedding"].take(grams, axis=0).reshape(WINDOW_BYTES, len(windows), -1)
+        # One small product per position stays on one thread, where a single large one would wake a whole pool.
+        return grams, patches, patches @ self.weights["filters"]
 
     def _classify(self, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pooled = np.maximum(responses.max(axis=0) + self.weights["filter_bias"], 0)
