@@ -21,7 +21,7 @@ from lineloom.llm.columns import boundaries, characters, share, with_block_resul
 from lineloom.llm.merges import MAX_TOKENS, Merges
 
 # Larger blocks than usual, because they have fewer distinct words for their size.
-ENCODING_BLOCK_BYTES = 5 << 20
+ENCODING_BLOCK_BYTES = 2 << 20
 
 # A byte-level vocabulary writes a printable byte as itself, and the others as the characters from U+0100 on.
 _PRINTABLE = [byte for byte in range(33, 256) if chr(byte).isprintable()]
@@ -60,7 +60,7 @@ class BytePairCodec:
 
         ids, word_end = definition["model"]["vocab"], definition["model"]["end_of_word_suffix"]
         spellings = {number: token for token, number in (ids | self._special).items()}
-        self.spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.string())
+        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.string())
         alphabet = sorted(map(chr, [*_PRINTABLE, *_TO_BYTES]), key=_as_bytes)
         self._inner = np.array([ids[byte] for byte in alphabet], np.int32)
         self._final = np.array([ids[byte + word_end] for byte in alphabet], np.int32)
@@ -70,7 +70,7 @@ class BytePairCodec:
             tuple(self.symbols(pa.array([_SPECIAL_MARK + token.encode()]))[0].tolist()): number
             for token, number in self._special.items()
         }
-        self.merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in pairs], len(self.spellings), atoms)
+        self.merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in pairs], len(self._spellings), atoms)
 
     def _supports(self, definition: dict) -> bool:
         model = definition["model"]
@@ -131,31 +131,36 @@ class BytePairCodec:
         distinct = runs.flatten().dictionary_encode()
         return _joined(self._encode_runs(distinct.dictionary).take(distinct.indices), runs.offsets)
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The tokens of each list joined by spaces, which is how a vocabulary without a decoder decodes."""
+        numbers = ids.flatten().fill_null(-1).to_numpy()
+        tokens = self._spellings.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(self._spellings))))
+        edges = boundaries(ids.value_lengths().fill_null(0).to_numpy())
+        known_before = boundaries(tokens.is_valid().to_numpy(zero_copy_only=False))
+        return pc.binary_join(pa.ListArray.from_arrays(known_before[edges], tokens.drop_null()), " ")
 
-def encode_texts(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
+
+def encode_texts(documents: DataFrame, codec: BytePairCodec, decode: bool = False) -> DataFrame:
     """Add the token ``ids`` of each ``text``. No special token is added, but one that a text spells out is encoded.
 
+    ``decode`` adds the result of :func:`decode_ids` in the same pass, which saves each task a second Python worker.
     A null or empty text has no ids. Texts and words of any length are encoded whole. Nothing is shuffled, and
     repeated rows give equal results.
     """
     shared = share(documents.sparkSession, codec)
-    return with_block_results(
-        documents, [characters()], "ids array<int>", lambda texts: [shared.value.encode(texts)], ENCODING_BLOCK_BYTES
-    )
+
+    def encode(texts: pa.Array) -> Iterable:
+        ids = shared.value.encode(texts)
+        return [ids, shared.value.decode(ids)] if decode else [ids]
+
+    schema = "ids array<int>, decoded string" if decode else "ids array<int>"
+    return with_block_results(documents, [characters()], schema, encode, ENCODING_BLOCK_BYTES)
 
 
 def decode_ids(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add ``decoded``: the tokens of ``ids`` joined by spaces, which is how a vocabulary without a decoder decodes.
+    """Add the text that ``ids`` stand for as ``decoded``.
 
     Special tokens are kept. Null and unknown ids are skipped, and a null array gives an empty text.
     """
-    spellings = codec.spellings
-
-    def decode(ids: pa.ListArray) -> Iterable:
-        numbers = ids.flatten().fill_null(-1).to_numpy()
-        tokens = spellings.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(spellings))))
-        edges = boundaries(ids.value_lengths().fill_null(0).to_numpy())
-        known_before = boundaries(tokens.is_valid().to_numpy(zero_copy_only=False))
-        return [pc.binary_join(pa.ListArray.from_arrays(known_before[edges], tokens.drop_null()), " ")]
-
-    return with_block_results(rows, [F.col("ids")], "decoded string", decode)
+    shared = share(rows.sparkSession, codec)
+    return with_block_results(rows, [F.col("ids")], "decoded string", lambda ids: [shared.value.decode(ids)])

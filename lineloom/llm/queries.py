@@ -125,8 +125,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    codec = word_codec()
-    return decode_ids(encode_texts(read_documents(spark, data_dir), codec), codec).select(
+    return encode_texts(read_documents(spark, data_dir), word_codec(), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
