@@ -64,7 +64,7 @@ def publish_and_compare_runs(responses: DataFrame, output_dir: str, strict: bool
     spark = responses.sparkSession
     store, reports, log = (kind(spark, output_dir) for kind in (SnapshotStore, ChangeReports, ResponseLog))
     log.add(responses)
-    loads, stored, parsed = log.newest_loads(), set(store.times()), log.read()
+    loads, stored = log.newest_loads(), set(store.times())
     pairs = {pair.latest: pair for pair in consecutive_pairs(stored.union(loads)) if pair.latest in loads}
 
     def mark(run: datetime) -> str:
@@ -74,15 +74,16 @@ def publish_and_compare_runs(responses: DataFrame, output_dir: str, strict: bool
         return run in stored and exists(spark, mark(run)) and (run not in pairs or reports.has(pairs[run]))
 
     if pending := list(dropwhile(finished, loads)):
-        rejected = rejections(parsed.where(F.col("crawl_ts").isin(pending)).drop("valid", "load"))
+        rejected = rejections(log.read().where(F.col("crawl_ts").isin(pending)).drop("valid", "load"))
         by_run = rejected.withColumn("snapshot_id", snapshot_id(F.col("crawl_ts")))
         write_partitions(by_run, f"{output_dir}/run_rejections", "snapshot_id")
         if strict:
             require_recovered(rejected)
 
     for group in _in_groups(pending):
+        history = CrawlHistory(log.needed_for(group[0], loads))
         with short_lived_stages(spark):
-            store.write_many(lineage_nodes(CrawlHistory(parsed).catalogs(group)), group)
+            store.write_many(lineage_nodes(history.catalogs(group)), group)
         if group[0] not in pairs:
             make_folder(spark, mark(group[0]))
         if due := [pairs[run] for run in group if run in pairs]:
@@ -91,6 +92,13 @@ def publish_and_compare_runs(responses: DataFrame, output_dir: str, strict: bool
     return reports.read(list(pairs.values()))
 
 
+def _build(parsed: DataFrame, workspaces: DataFrame, runs: list[datetime]) -> DataFrame:
+    """The nodes of some workspaces after each of the runs."""
+    is_listing = F.col("endpoint") == "workspaces"
+    needed = parsed.where(is_listing).unionByName(matching(parsed.where(~is_listing), workspaces))
+    return stage(union_nodes(CrawlHistory(needed).catalogs(runs)))
+
+
 def _differences(now: DataFrame, before: DataFrame) -> DataFrame:
     """Each distinct node of each ``snapshot_ts``, and whether it is there ``now`` and was there ``before``."""
     return (
@@ -143,36 +151,33 @@ class IncrementalLineage:
 
         for runs in filter(None, [late, *_in_groups(pending[len(late) :])]):
             previous = [run for run in loads if run < runs[0]][-1:]
+            valid = self._responses.needed_for(runs[0], loads).where("valid")
             with short_lived_stages(self._spark):
-                touched = stage(self._touched(runs, previous, applied))
+                touched = stage(self._touched(valid, runs, previous, applied))
                 if runs is late:
-                    built = self._build(touched, [*previous, *runs])
+                    built = _build(valid, touched, [*previous, *runs])
                     successor = by_time("snapshot_ts", dict(pairwise([*previous, *runs]))).cast("timestamp")
                     before = built.withColumn("snapshot_ts", successor).where("snapshot_ts IS NOT NULL")
                     steps = _differences(rows_at(built, runs), before)
                     self._commit({run: loads[run] for run in runs}, applied, touched, built, steps)
                 else:
-                    built = self._build(touched, runs)
+                    built = _build(valid, touched, runs)
                     for run in runs:
                         self._commit({run: loads[run]}, applied, touched, built)
 
     def _committed_log(self) -> DataFrame:
         return self._log.read(before=self._nodes.next_batch())
 
-    def _touched(self, runs: list[datetime], previous: list[datetime], applied: dict[datetime, int]) -> DataFrame:
+    def _touched(
+        self, valid: DataFrame, runs: list[datetime], previous: list[datetime], applied: dict[datetime, int]
+    ) -> DataFrame:
         """The workspaces that have new responses in these runs, are listed differently, or were logged as changing."""
-        valid = self._responses.read().where("valid")
         answered = valid.where(F.col("load") > by_time("crawl_ts", {run: applied.get(run, -1) for run in runs}))
         listed = CrawlHistory(valid.where("endpoint = 'workspaces'")).catalogs([*previous, *runs]).workspaces
         relisted = listed.groupBy(F.col("id").alias("workspace_id"), "name").count().where(F.col("count") <= len(runs))
         logged = self.run_log().where(F.col("crawl_ts").isin(runs) & (F.col("action") != "untouched"))
         return union_all(table.select("workspace_id") for table in (answered, relisted, logged)).dropna().distinct()
 
-    def _build(self, touched: DataFrame, runs: list[datetime]) -> DataFrame:
-        parsed, is_listing = self._responses.read(), F.col("endpoint") == "workspaces"
-        needed = parsed.where(is_listing).unionByName(matching(parsed.where(~is_listing), touched))
-        return stage(union_nodes(CrawlHistory(needed).catalogs(runs)))
-
     def _commit(
         self,
         loads: dict[datetime, int],

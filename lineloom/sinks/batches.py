@@ -111,7 +111,10 @@ class UpsertTable(_BatchFolders):
 
     def _scan(self, folders: Sequence[str], buckets: list[int] | None = None) -> DataFrame:
         rows = read_folders(self._spark, folders, f"{self._schema}, _batch bigint, _deleted boolean, _bucket int")
-        return (rows if buckets is None else rows.where(F.col("_bucket").isin(buckets))).drop("_bucket")
+        if buckets is not None:
+            # Files from before tables were clustered have no bucket.
+            rows = rows.where(F.col("_bucket").isin(buckets) | F.isnull("_bucket"))
+        return rows.drop("_bucket")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return matching(changes, changes.groupBy(*self._keys).agg(F.max("_batch").alias("_batch")))

@@ -33,6 +33,8 @@ _COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 # Lets the sorted ranges of a small document be joined into one although they are cached.
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+# Ids and link lists hardly repeat, so looking for a dictionary only costs time.
+_COMPRESS_CACHED = "spark.sql.inMemoryColumnarStorage.compressed"
 
 
 def sort_nodes(nodes: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def write_import_text(styled: DataFrame, path: str, per: str | None = None, posi
 def write_both_documents(styled: DataFrame, csv_path: str, text_path: str) -> None:
     """:func:`write_node_csv` and :func:`write_import_text` from a single sort."""
     spark = styled.sparkSession
-    with session_setting(spark, _COALESCE_CACHED, "true"):
+    with session_setting(spark, _COALESCE_CACHED, "true"), session_setting(spark, _COMPRESS_CACHED, "false"):
         rows = _document_rows(styled, STYLED_COLUMNS, DIRECTIVES).persist()
     records = rows.where(F.col("section") >= len(DIRECTIVES)).select(*STYLED_COLUMNS)
     writes = [lambda: write_csv(records, csv_path, header=False), lambda: _write_lines(rows, text_path, STYLED_COLUMNS)]

@@ -6,21 +6,30 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineloom.folders import exists
+from lineloom.functions.stamps import snapshot_id_of
 from lineloom.operators.crawl_history import parse_once
 from lineloom.plans.joins import lacking, matching
 from lineloom.plans.run_times import distinct_times, value_by_time
 from lineloom.plans.staging import short_lived_stages, stage
 from lineloom.schemas import TABLE_SCHEMAS
 from lineloom.sinks.batches import AppendTable
-from lineloom.sources.responses import RECORD_TYPE
+from lineloom.sinks.outputs import SUCCESS_MARKER, write_table
+from lineloom.sources.responses import RECORD_TYPE, REQUEST
+from lineloom.sources.tables import read_folders
 
 _SCHEMA = f"{TABLE_SCHEMAS['api_responses']}, elements array<{RECORD_TYPE}>, valid boolean, load int"
 
 
 class ResponseLog:
-    """Parsed responses under ``<root>/parsed_responses``, each with the number of the ``load`` that brought it."""
+    """Parsed responses under ``<root>/parsed_responses``, each with the number of the ``load`` that brought it.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Any old response may still be a request's last good answer. Those that are, as of every ``settle_every``-th
+    crawl, are kept in ``<root>/last_good_answers``, so the work for a new crawl does not grow with the history.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, settle_every: int = 8):
+        self._spark, self._root, self._settle_every = spark, root, settle_every
         self._table = AppendTable(spark, f"{root}/parsed_responses", _SCHEMA)
 
     def read(self) -> DataFrame:
@@ -29,7 +38,7 @@ class ResponseLog:
 
     def add(self, responses: DataFrame) -> None:
         """Parse and store those with a new ``response_id``. Payloads are read only for the crawls that have some."""
-        with short_lived_stages(responses.sparkSession):
+        with short_lived_stages(self._spark):
             if load := self._table.next_batch():
                 new = stage(lacking(responses.select("response_id", "crawl_ts"), self.read().select("response_id")))
                 if not (crawls := distinct_times(new, "crawl_ts")):
@@ -41,3 +50,24 @@ class ResponseLog:
         """For each crawl, oldest first, the last load that brought a response to it or to an earlier crawl."""
         loads = value_by_time(self.read(), "crawl_ts", F.max("load"))
         return dict(zip(loads, accumulate(loads.values(), max)))
+
+    def needed_for(self, run: datetime, loads: dict[datetime, int]) -> DataFrame:
+        """Enough responses to build the crawl before ``run`` and all from there on, given :meth:`newest_loads`."""
+
+        def folder(crawl: datetime) -> str:
+            # A late response raises the load, which leaves the answers that were settled without it behind.
+            return f"{self._root}/last_good_answers/{snapshot_id_of(crawl)}-{loads[crawl]}"
+
+        def building_on(crawl: datetime) -> DataFrame:
+            settled = read_folders(self._spark, [folder(crawl)], _SCHEMA)
+            return settled.unionByName(self.read().where(F.col("crawl_ts") > crawl))
+
+        due = [crawl for crawl in loads if crawl < run][self._settle_every - 1 :: self._settle_every]
+        stored = next((crawl for crawl in due[::-1] if exists(self._spark, f"{folder(crawl)}/{SUCCESS_MARKER}")), None)
+        responses = building_on(stored) if stored else self.read()
+        if not due or due[-1] == stored:
+            return responses
+        valid = responses.where(F.col("valid") & (F.col("crawl_ts") <= due[-1]))
+        newest = valid.groupBy(*REQUEST).agg(F.max("crawl_ts").alias("crawl_ts"))
+        write_table(matching(valid, newest), folder(due[-1]))
+        return building_on(due[-1])

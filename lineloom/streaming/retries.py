@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineloom.plans.joins import join_on, matching
-from lineloom.plans.run_times import distinct_times
 from lineloom.sources.responses import CRAWL_REQUEST, is_valid, unique_responses
 from lineloom.streaming.job import StreamJob
 
@@ -62,7 +61,7 @@ class RetryRecovery(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, patience: timedelta = timedelta(minutes=30)):
         super().__init__(spark, output_dir)
         self._patience = patience
-        self._attempts = self.table("attempts", _ATTEMPT_SCHEMA, ["response_id"])
+        self._attempts = self.table("attempts", _ATTEMPT_SCHEMA, [*CRAWL_REQUEST, "response_id"], CRAWL_REQUEST)
         self._failures = self.table("failures", _FAILURE_SCHEMA, ["response_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -70,9 +69,7 @@ class RetryRecovery(StreamJob):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         self._attempts.upsert(unique_responses(rows), batch)
-        same_crawls = self._attempts.read().where(F.col("crawl_ts").isin(distinct_times(rows, "crawl_ts")))
-        touched = matching(same_crawls, rows.select(*CRAWL_REQUEST).distinct())
-        self._failures.upsert(match_retries(touched, self._patience), batch)
+        self._failures.upsert(match_retries(self._attempts.lookup(rows), self._patience), batch)
 
     def read(self) -> DataFrame:
         return self._failures.read()

@@ -16,6 +16,7 @@ from lineloom.queries.shared_sql import CRAWLED_CATALOG, LINEAGE
 from lineloom.schemas import TABLE_SCHEMAS
 from lineloom.sinks import batches
 from lineloom.sinks.change_reports import ChangeReports
+from lineloom.sinks.response_log import ResponseLog
 from lineloom.sinks.snapshots import SnapshotStore
 from lineloom.sources.responses import read_response_folder
 from tests.support import (
@@ -350,3 +351,18 @@ def test_a_new_crawl_parses_only_its_own_payloads_and_builds_only_its_workspaces
     unreadable = F.when(F.col("crawl_ts") == day(9), F.col("payload")).otherwise(F.raise_error("Read again."))
     lineage.update(landed.withColumn("payload", unreadable))
     assert set(built) == {("w2",)} and lineage.nodes().count() == 6
+
+
+def test_superseded_answers_are_left_behind_until_a_late_response_reopens_them(spark, output_dir):
+    daily = [(number, "reports", "w1", None, []) for number in range(1, 7)]
+    rare = [(1, "users", "w1", None, []), (3, "users", "w1", None, OUTAGE), (2, "users", "w1", None, [])]
+    landed, log = responses(spark, *daily, *rare), ResponseLog(spark, output_dir, settle_every=2)
+
+    def needed_for(number):
+        return sorted(row.response_id for row in log.needed_for(day(number), log.newest_loads()).collect())
+
+    log.add(landed.where("response_id < 8"))
+    assert needed_for(3) == [1, 2, 3, 4, 5, 6, 7]
+    assert needed_for(6) == needed_for(5) == [3, 4, 5, 6]
+    log.add(landed)
+    assert needed_for(6) == [3, 4, 5, 8]
