@@ -11,7 +11,7 @@ from lineloom.functions.connections import connection_key
 from lineloom.functions.sets import set_fingerprint
 from lineloom.plans.joins import join_on, union_all
 from lineloom.plans.numbering import top_per_group
-from lineloom.plans.staging import stage
+from lineloom.plans.staging import stage, stage_together
 from lineloom.sources.catalog import Catalog
 
 CONSUMER_TYPES = ("reports", "dashboards")
@@ -68,7 +68,7 @@ def count_consumers(holdings: DataFrame, holder: str, catalog: Catalog) -> DataF
     would multiply the two sides of a popular dataset. Holders with the same datasets get the same answer, and
     consumers with the same datasets are always counted together, so one of each kind stands for the rest.
     """
-    holdings, consumers = stage(holdings), stage(dataset_consumers(catalog))
+    holdings, consumers = stage_together(holdings, dataset_consumers(catalog))
     same_datasets = set_fingerprint("dataset_id").alias("same_datasets")
 
     holders = holdings.groupBy(holder).agg(same_datasets, F.count("*").alias("datasets"))

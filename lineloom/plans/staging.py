@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.folders import hadoop_path
+from lineloom.plans.concurrency import run_together
 from lineloom.session import session_setting
 
 # Otherwise a finished query's shuffle files stay until the JVM happens to collect its plan.
@@ -104,6 +106,11 @@ def stage(rows: DataFrame, partition_by: str | None = None, reader: SparkSession
     return _read_back(spark, rows, folder)
 
 
+def stage_together(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`stage` for independent tables, side by side."""
+    return run_together(tables[0].sparkSession, [partial(stage, table) for table in tables])
+
+
 def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``build`` returns, and free the tables and shuffle files that it took to get there."""
     folder = _stage_folder(spark)

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     # Recording a Python call site for every column costs several calls into the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the plan again after every stage, also when no page shows it.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _overridden: dict[tuple[SparkSession, str], tuple[int, str]] = {}
