@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from lineloom.folders import exists, folder_bytes, list_names
 from lineloom.plans.joins import lacking, matching, union_all
-from lineloom.sinks.outputs import SUCCESS_MARKER, write_table
+from lineloom.sinks.outputs import SUCCESS_MARKER, replacing, write_table
 from lineloom.sources.tables import read_folders
 
 _BATCH_FOLDER = re.compile(r"(batch|folded|full)=(\d+)")
 _BUCKETS = 4096
+# A lookup reads whole Parquet pages, so they are a tenth of the usual size.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 
 class _BatchFolders:
@@ -93,7 +95,8 @@ class UpsertTable(_BatchFolders):
         else:
             kind, content = "full", lacking(self.read(batch), named.select(*self._keys).distinct()).unionByName(rows)
         clustered = content.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
-        write_table(clustered.sortWithinPartitions("_bucket"), f"{self._path}/{kind}={batch}")
+        folder = f"{self._path}/{kind}={batch}"
+        replacing(clustered.sortWithinPartitions("_bucket"), folder).options(**_SMALL_PAGES).parquet(folder)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
