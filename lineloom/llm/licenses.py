@@ -83,15 +83,8 @@ def _band_keys(texts: DataFrame, settings: ScanSettings, bands: int, stride: int
     )
 
 
-def find_licenses(
-    documents: DataFrame, templates: Sequence[Template] = TEMPLATES, settings: ScanSettings = ScanSettings()
-) -> DataFrame:
-    """``doc_id, license, containment, n_shingles, word`` for every license found in a document.
-
-    ``containment`` is the exact share of a template's ``n_shingles`` in the passage around word number ``word``
-    (from 0). Of several passages and templates of a license the best one is given, then the longest, then the
-    first. Rows with the same ``doc_id``, null included, count as one document.
-    """
+def _best_matches(documents: DataFrame, templates: Sequence[Template], settings: ScanSettings) -> DataFrame:
+    """:func:`find_licenses`, with the key of each ``document`` in place of its id."""
     numbered = (F.struct(F.lit(number), *map(F.lit, template)) for number, template in enumerate(templates))
     known = documents.sparkSession.tvf.inline(F.array(*numbered)).toDF("template", "license", "text")
     known = known.withColumn("words", _words("text")).withColumn("wanted", _shingles("words", settings.shingle_words))
@@ -124,12 +117,24 @@ def find_licenses(
     )
     best = F.max(F.struct("containment", "n_shingles", (-F.col("start")).alias("earliness"))).alias("best")
     return (
-        verified.groupBy(F.col("document.doc_id").alias("doc_id"), "license")
+        verified.groupBy("document", "license")
         .agg(best)
-        .selectExpr("doc_id", "license", "best.containment", "best.n_shingles", "-best.earliness AS word")
+        .selectExpr("document", "license", "best.containment", "best.n_shingles", "-best.earliness AS word")
     )
 
 
+def find_licenses(
+    documents: DataFrame, templates: Sequence[Template] = TEMPLATES, settings: ScanSettings = ScanSettings()
+) -> DataFrame:
+    """``doc_id, license, containment, n_shingles, word`` for every license found in a document.
+
+    ``containment`` is the exact share of a template's ``n_shingles`` in the passage around word number ``word``
+    (from 0). Of several passages and templates of a license the best one is given, then the longest, then the
+    first. Rows with the same ``doc_id`` and the same text count as one document.
+    """
+    return _best_matches(documents, templates, settings).select("document.doc_id", "*").drop("document")
+
+
 def scan_licenses(
     documents: DataFrame, templates: Sequence[Template] = TEMPLATES, settings: ScanSettings = ScanSettings()
 ) -> DataFrame:
@@ -138,15 +143,15 @@ def scan_licenses(
     Equal containment goes to the longer template and then to the first name. Wordings that differ only in a
     version number all match, and the exact one leads. A text without a match, such as a null or empty one or one
     shorter than a shingle, has a null license, containment 0 and no licenses. Texts of any length are scanned
-    whole. Rows with the same ``doc_id``, null included, get the matches of all of them. Other columns are ignored.
+    whole. Each row is judged by its own text, also where ``doc_id`` is null or repeated. Other columns are ignored.
     """
     ranked = F.struct((-F.col("containment")).alias("shortfall"), -F.col("n_shingles"), "license")
-    found = find_licenses(documents, templates, settings).groupBy("doc_id")
+    found = _best_matches(documents, templates, settings).groupBy("document")
     found = found.agg(
         F.max("containment").alias("containment"), F.array_sort(F.collect_list(ranked))["license"].alias("licenses")
     )
-    return join_on(documents.select("doc_id"), found, ["doc_id"], "left").selectExpr(
-        "doc_id",
+    return join_on(documents.select(document_key().alias("document")), found, ["document"], "left").selectExpr(
+        "document.doc_id",
         "licenses[0] AS license",
         "coalesce(containment, 0) AS containment",
         "coalesce(licenses, array()) AS licenses",

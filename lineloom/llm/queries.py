@@ -6,7 +6,7 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from lineloom.llm.bpe import BytePairCodec, encode_texts
 from lineloom.llm.compression import judge_quality
 from lineloom.llm.language import identify_languages, train_language_network
 from lineloom.llm.licenses import scan_licenses

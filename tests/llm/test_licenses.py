@@ -66,3 +66,9 @@ def test_the_corpus_matches_brute_force_without_python(spark):
     assert not re.search("Python|Arrow|ExistingRDD|Cartesian|NestedLoop", plan_of(result))
     expected = [set(brute_force(text)) for text in shared_column("documents", "text", "sf0.01").values()]
     assert any(expected) and [set(row.licenses) for row in by_id(result)] == expected
+
+
+def test_a_notice_does_not_spread_to_other_texts_with_the_same_id(spark):
+    texts = [f"{prose(1, 30)} Released under the MIT License.", prose(2, 30), prose(2, 30)] * 2
+    found = scan_licenses(documents(spark, texts, [7, 7, 7, None, None, None])).select("doc_id", "license")
+    assert_same_rows(found, [(doc_id, name) for doc_id in (7, None) for name in ("MIT", None, None)])
