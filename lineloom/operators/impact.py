@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.connections import connection_key
 from lineloom.functions.sets import set_fingerprint
-from lineloom.plans.joins import join_on, union_all
+from lineloom.plans.joins import join_on, lacking, matching, union_all
 from lineloom.plans.numbering import top_per_group
-from lineloom.plans.staging import stage, stage_together
+from lineloom.plans.staging import stage
 from lineloom.sources.catalog import Catalog
 
 CONSUMER_TYPES = ("reports", "dashboards")
 
+_IS_HOLDER = "type = 'holder'"
+
 
 def _links(table: DataFrame, *columns: str) -> DataFrame:
     return table.selectExpr(*columns).dropna().distinct()
@@ -61,37 +63,40 @@ def dataset_consumers(catalog: Catalog) -> DataFrame:
     )
 
 
-def count_consumers(holdings: DataFrame, holder: str, catalog: Catalog) -> DataFrame:
+def _meetings(links: DataFrame) -> DataFrame:
+    """Each consumer once for every ``holder``, with its ``holder_core``, that shares a dataset with it."""
+    holders = links.where(_IS_HOLDER).selectExpr("id AS holder", "core AS holder_core", "dataset_id")
+    return join_on(links.where(f"NOT {_IS_HOLDER}"), holders, ["dataset_id"]).drop("dataset_id").distinct()
+
+
+def count_consumers(holdings: DataFrame, holder: str, catalog: Catalog, popular_from: int = 32) -> DataFrame:
     """Per ``holder``, count its ``datasets`` and the distinct ``reports`` and ``dashboards`` on any of them.
 
-    ``holdings`` has distinct pairs of ``holder`` and ``dataset_id``. Joining them straight to the consumers
-    would multiply the two sides of a popular dataset. Holders with the same datasets get the same answer, and
-    consumers with the same datasets are always counted together, so one of each kind stands for the rest.
+    ``holdings`` has distinct pairs of ``holder`` and ``dataset_id``. Joining them straight to the consumers would
+    multiply the two sides of a popular dataset, one with ``popular_from`` or more of each. So all that have the
+    same popular datasets, their *core*, meet through one of their kind, whatever else they have. The other
+    datasets are joined plainly and add the consumers that the core misses. The threshold never changes a count.
     """
-    holdings, consumers = stage_together(holdings, dataset_consumers(catalog))
-    same_datasets = set_fingerprint("dataset_id").alias("same_datasets")
-
-    holders = holdings.groupBy(holder).agg(same_datasets, F.count("*").alias("datasets"))
-    holder_leaders = holders.groupBy("same_datasets").agg(F.min(holder).alias(holder))
-    consumer_leaders = (
-        consumers.groupBy("type", "id")
-        .agg(same_datasets)
-        .groupBy("type", "same_datasets")
-        .agg(F.min("id").alias("id"), F.count("*").alias("alike"))
-        .drop("same_datasets")
-    )
-    reached = join_on(
-        join_on(holdings, holder_leaders, [holder]).drop(holder),
-        join_on(consumers, consumer_leaders, ["type", "id"]),
-        ["dataset_id"],
-    )
-    counts = (
-        reached.drop("dataset_id")
-        .distinct()
-        .groupBy("same_datasets")
-        .agg(*(F.sum(F.when(F.col("type") == kind, F.col("alike"))).alias(kind) for kind in CONSUMER_TYPES))
-    )
-    return join_on(holders, counts, ["same_datasets"], "left").drop("same_datasets").fillna(0, CONSUMER_TYPES)
+    held = holdings.select(F.lit("holder").alias("type"), F.col(holder).alias("id"), "dataset_id")
+    links = stage(union_all([held, dataset_consumers(catalog)]))
+    fewer = F.least(F.count_if(F.expr(_IS_HOLDER)), F.count_if(~F.expr(_IS_HOLDER))).alias("fewer")
+    popular = stage(links.groupBy("dataset_id").agg(fewer).where(F.col("fewer") >= popular_from).drop("fewer"))
+
+    core_links = matching(links, popular)
+    cores = stage(core_links.groupBy("type", "id").agg(set_fingerprint("dataset_id").alias("core")))
+    leaders = cores.groupBy("type", "core").agg(F.min("id").alias("id"), F.count("*").alias("alike"))
+    met = _meetings(join_on(core_links, leaders, ["type", "id"]))
+    totals = met.groupBy("holder_core", "type").agg(F.sum("alike").alias("alike"))
+    holder_cores = cores.where(_IS_HOLDER).selectExpr("id AS holder", "core AS holder_core")
+
+    others = _meetings(join_on(lacking(links, popular), cores, ["type", "id"], "left"))
+    tallies = [
+        links.where(_IS_HOLDER).selectExpr("id AS holder", "'datasets' AS type", "1 AS alike"),
+        join_on(holder_cores, totals, ["holder_core"]).drop("holder_core"),
+        lacking(others, met.select("holder_core", "type", "core")).selectExpr("holder", "type", "1 AS alike"),
+    ]
+    counts = (F.sum(F.expr(f"IF(type = '{kind}', alike, 0)")).alias(kind) for kind in ("datasets", *CONSUMER_TYPES))
+    return union_all(tallies).groupBy(F.col("holder").alias(holder)).agg(*counts)
 
 
 def source_impact(catalog: Catalog) -> DataFrame:
