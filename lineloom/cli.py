@@ -3,12 +3,12 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lineloom.folders import exists
-from lineloom.jobs import archive, ingest, publish, refresh, runs
+from lineloom.jobs import archive, follow_up, ingest, publish, refresh, runs
 from lineloom.operators.diagram import PAGE_SIZE
 from lineloom.operators.nodes import lineage_nodes
 from lineloom.operators.styling import style_nodes
@@ -73,6 +73,11 @@ def _export(spark, args):
     print(*publish.export_workspaces(**_document_arguments(spark, args)), sep="\n")
 
 
+def _deliver(spark, args):
+    """Write the relationship CSV and the import text as two plain files."""
+    print(*publish.deliver_single_files(**_document_arguments(spark, args)), sep="\n")
+
+
 def _export_diagrams(spark, args):
     """Write one import text per workspace."""
     print(publish.export_workspace_diagrams(**_document_arguments(spark, args)))
@@ -114,6 +119,16 @@ def _run_crawls(spark, args):
     runs.publish_and_compare_runs(_responses(spark, args), args.output, args.strict)
 
 
+def _correct_runs(spark, args):
+    """Publish every crawl as it stood when it was due, restate it by late responses and list the corrections."""
+    follow_up.correct_late_runs(_responses(spark, args), args.output, timedelta(hours=args.due_after))
+
+
+def _write_digests(spark, args):
+    """List for every administrator what each crawl changed in their workspaces."""
+    follow_up.write_admin_digests(_responses(spark, args), args.output)
+
+
 def _update_nodes(spark, args):
     """Apply new crawls to the per-workspace node table."""
     runs.IncrementalLineage(spark, args.output).update(_responses(spark, args))
@@ -139,6 +154,16 @@ def _check_changes(spark, args):
     changes.groupBy("change").count().orderBy("change").show()
 
 
+def _draw_changes(spark, args):
+    """Write import text of what changed between the two newest snapshots."""
+    if args.data:
+        archive.draw_changes(read_snapshot_rows(spark, args.data), args.output)
+    else:
+        store = SnapshotStore(spark, args.output)
+        newest = store.times()[-2:]
+        archive.draw_changes(store.read(newest), args.output, newest)
+
+
 def _update_history(spark, args):
     """Merge newer snapshots into the history table."""
     archive.update_history(_snapshots(spark, args), args.output)
@@ -200,6 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--run-time", type=datetime.fromisoformat, metavar="TIME", help="UTC unless it has a zone; default: now"
     )
     command("export", _export, documents)
+    command("deliver", _deliver, documents)
     command("export-diagrams", _export_diagrams, documents)
     command("export-pages", _export_pages, documents).add_argument("--page-size", type=int, default=PAGE_SIZE)
     command("export-positioned", _export_positioned, documents)
@@ -210,12 +236,21 @@ def build_parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, responses)
     command("build", _build, responses)
     command("run-crawls", _run_crawls, responses, strict)
+    command("correct-runs", _correct_runs, responses).add_argument(
+        "--due-after",
+        type=float,
+        default=follow_up.PUBLICATION_DELAY / timedelta(hours=1),
+        metavar="HOURS",
+        help="from a crawl's start to its publication; default: %(default)s",
+    )
+    command("write-digests", _write_digests, responses)
     command("update-nodes", _update_nodes, responses)
     command("refresh-assets", _refresh_assets, tables)
     importing = command("import-archive", _import_archive)
     importing.add_argument("--archive", required=True, help="folder of 'yyyy-MM-dd HH:mm.csv'")
     importing.add_argument("--convert-source-ids", action="store_true", help="make them match new snapshots")
     command("check-changes", _check_changes, snapshots)
+    command("draw-changes", _draw_changes, snapshots)
     command("update-history", _update_history, snapshots)
     command("write-closure", _write_closure, snapshots)
     command("prune", _prune, snapshots)

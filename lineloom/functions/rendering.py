@@ -56,6 +56,16 @@ def diagram_line(columns: Sequence[str] = STYLED_COLUMNS) -> Column:
     return F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
+def csv_record(columns: Sequence[str] = STYLED_COLUMNS) -> Column:
+    """One CSV record that keeps every character. Only a value with a comma, a quote or a line break is quoted."""
+
+    def field(column: str) -> Column:
+        value = F.coalesce(F.col(column).cast("string"), F.lit(""))
+        return F.when(value.rlike('[,"\r\n]'), _quoted(value)).otherwise(value)
+
+    return F.concat_ws(",", *map(field, columns))
+
+
 def fill_template(template: str) -> Column:
     """A template with each ``%column%`` replaced by that column's value, or by nothing if it is null.
 

@@ -74,6 +74,12 @@ def time_of_minute_stamp(stamp: str) -> datetime | None:
         return None
 
 
+def comparison_folder_of(latest: datetime, previous: datetime) -> str:
+    """Where the output for a pair of runs lies. Colons, which HDFS forbids, are escaped as in any partition value."""
+    label = comparison_label_of(latest, previous).replace(":", "%3A")
+    return f"snapshot_id={snapshot_id_of(latest)}/comparison={label}"
+
+
 def comparison_label_of(latest: datetime, previous: datetime) -> str:
     """:func:`comparison_label` for a single pair of run times."""
     return minute_stamp_of(latest) + _VERSUS + minute_stamp_of(previous)

@@ -6,20 +6,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.stamps import snapshot_id
+from lineloom.functions.stamps import comparison_folder_of, comparison_label_of, snapshot_id
 from lineloom.operators.downstream import downstream_closure
 from lineloom.operators.history import snapshot_stand_ins
 from lineloom.operators.snapshots import compare_snapshots, consecutive_pairs, newest_rows, rows_at
+from lineloom.operators.verdicts import changes_in_context
 from lineloom.operators.versions import HISTORY_SCHEMA, extend_history
 from lineloom.plans.joins import matching
 from lineloom.plans.run_times import by_time, distinct_times, times_table, value_by_time
 from lineloom.plans.staging import stage
-from lineloom.schemas import NODE_COLUMNS, NODE_KEY
+from lineloom.schemas import NODE_COLUMNS, NODE_KEY, NODE_VALUES, text_schema
 from lineloom.sinks.batches import AppendTable, UpsertTable
 from lineloom.sinks.change_reports import ChangeReports
+from lineloom.sinks.documents import write_change_drawing
 from lineloom.sinks.outputs import replacing, write_table
 from lineloom.sinks.snapshots import SnapshotStore
 from lineloom.sources.legacy_archive import list_archive, read_archive, with_current_source_ids
+from lineloom.sources.tables import read_folders
 
 log = logging.getLogger(__name__)
 
@@ -105,3 +108,21 @@ def prune_archive(rows: DataFrame, output_dir: str) -> DataFrame:
     kept = kept.withColumn("snapshot_id", snapshot_id(F.col("snapshot_ts")))
     replacing(kept, path).partitionBy("snapshot_id").parquet(path)
     return write_table(stand_ins, f"{output_dir}/pruned_snapshot_index")
+
+
+def draw_changes(rows: DataFrame, output_dir: str, times: list[datetime] | None = None) -> DataFrame:
+    """Write import text of what changed between the two newest snapshots, and return the nodes that it draws.
+
+    It lies below ``change_drawings`` and is labelled ``<latest> VS <previous>``, in its folder's name and its first
+    line. ``times`` is as for :func:`check_changes`. With fewer than two snapshots nothing is written.
+    """
+    newest = consecutive_pairs(distinct_times(rows, "snapshot_ts", newest=2) if times is None else times)[-1:]
+    if not newest:
+        log.warning("Fewer than two snapshots are stored, so there is nothing to draw.")
+        return read_folders(rows.sparkSession, [], text_schema([*NODE_KEY, "status", *NODE_VALUES, "fill"]))
+    previous, latest = pair = newest[0]
+    drawn = stage(changes_in_context(rows, pair))
+    path = f"{output_dir}/change_drawings/{comparison_folder_of(latest, previous)}"
+    write_change_drawing(drawn, path, comparison_label_of(latest, previous))
+    log.info("The drawing is in %s.", path)
+    return drawn

@@ -5,28 +5,26 @@ in any order and as often as you like: their outputs are always those of one cal
 """
 
 from datetime import datetime
-from itertools import dropwhile, pairwise
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.folders import exists, make_folder
-from lineloom.functions.stamps import snapshot_id, snapshot_id_of
+from lineloom.functions.stamps import snapshot_id
 from lineloom.jobs.ingest import require_recovered
 from lineloom.operators.crawl_history import CrawlHistory, parse_once
 from lineloom.operators.crawls import rejections
 from lineloom.operators.nodes import lineage_nodes, union_nodes
-from lineloom.operators.snapshots import compare_snapshots, consecutive_pairs, rows_at, times_in
+from lineloom.operators.snapshots import rows_at
 from lineloom.plans.concurrency import run_together
 from lineloom.plans.joins import join_on, lacking, matching, union_all
 from lineloom.plans.run_times import by_time, times_table, value_by_time
 from lineloom.plans.staging import short_lived_stages, stage
-from lineloom.schemas import NODE_COLUMNS, NODE_VALUES, text_schema
+from lineloom.schemas import NODE_COLUMNS, text_schema
 from lineloom.sinks.batches import UpsertTable
-from lineloom.sinks.change_reports import ChangeReports
 from lineloom.sinks.outputs import write_partitions, write_table
 from lineloom.sinks.response_log import ResponseLog
-from lineloom.sinks.snapshots import SnapshotStore
+from lineloom.sinks.run_archive import RunArchive, in_groups
 
 _SCOPED_NODE = ("workspace_id", *NODE_COLUMNS)
 
@@ -36,13 +34,6 @@ _RUN_LOG_SCHEMA = (
     "load int"
 )
 
-# A backlog of crawls is built this many to a plan, which is also the most work that a stop can cost.
-_RUNS_PER_PLAN = 8
-
-
-def _in_groups(runs: list[datetime]) -> list[list[datetime]]:
-    return [runs[first : first + _RUNS_PER_PLAN] for first in range(0, len(runs), _RUNS_PER_PLAN)]
-
 
 def build_from_responses(responses: DataFrame, output_dir: str) -> DataFrame:
     """Write the newest lineage as ``nodes``, and as ``stale_requests`` what it had no fresh answer for."""
@@ -61,35 +52,24 @@ def publish_and_compare_runs(responses: DataFrame, output_dir: str, strict: bool
     for an earlier crawl. The job resumes at the first run that is not. The invalid responses of these runs go to
     ``run_rejections`` first; with ``strict``, an unrecovered one ends the job before anything is built.
     """
-    spark = responses.sparkSession
-    store, reports, log = (kind(spark, output_dir) for kind in (SnapshotStore, ChangeReports, ResponseLog))
+    log = ResponseLog(responses.sparkSession, output_dir)
     log.add(responses)
-    loads, stored = log.newest_loads(), set(store.times())
-    pairs = {pair.latest: pair for pair in consecutive_pairs(stored.union(loads)) if pair.latest in loads}
+    return archive_runs(responses.sparkSession, log, log.newest_loads(), output_dir, strict).changes()
 
-    def mark(run: datetime) -> str:
-        return f"{output_dir}/finished_runs/{snapshot_id_of(run)}/load={loads[run]}"
 
-    def finished(run: datetime) -> bool:
-        return run in stored and exists(spark, mark(run)) and (run not in pairs or reports.has(pairs[run]))
-
-    if pending := list(dropwhile(finished, loads)):
-        rejected = rejections(log.read().where(F.col("crawl_ts").isin(pending)).drop("valid", "load"))
+def archive_runs(
+    spark: SparkSession, log: ResponseLog, loads: dict[datetime, int], output_dir: str, strict: bool = False
+) -> RunArchive:
+    """:func:`publish_and_compare_runs` for responses that are already in a log, given its newest ``loads``."""
+    archive = RunArchive(spark, output_dir, loads)
+    if archive.pending:
+        rejected = rejections(log.read().where(F.col("crawl_ts").isin(archive.pending)).drop("valid", "load"))
         by_run = rejected.withColumn("snapshot_id", snapshot_id(F.col("crawl_ts")))
         write_partitions(by_run, f"{output_dir}/run_rejections", "snapshot_id")
         if strict:
             require_recovered(rejected)
-
-    for group in _in_groups(pending):
-        history = CrawlHistory(log.needed_for(group[0], loads))
-        with short_lived_stages(spark):
-            store.write_many(lineage_nodes(history.catalogs(group)), group)
-        if group[0] not in pairs:
-            make_folder(spark, mark(group[0]))
-        if due := [pairs[run] for run in group if run in pairs]:
-            changes = compare_snapshots(store.read(times_in(due)), due, NODE_VALUES, detect_columns=False)
-            reports.write_many(changes, due, after_each=lambda pair: make_folder(spark, mark(pair.latest)))
-    return reports.read(list(pairs.values()))
+    archive.publish(lambda runs: lineage_nodes(CrawlHistory(log.needed_for(runs[0], loads)).catalogs(runs)))
+    return archive
 
 
 def _build(parsed: DataFrame, workspaces: DataFrame, runs: list[datetime]) -> DataFrame:
@@ -149,7 +129,7 @@ class IncrementalLineage:
         pending = [run for run, load in loads.items() if applied.get(run) != load]
         late = [run for run in pending if applied and run <= max(applied)]
 
-        for runs in filter(None, [late, *_in_groups(pending[len(late) :])]):
+        for runs in filter(None, [late, *in_groups(pending[len(late) :])]):
             previous = [run for run in loads if run < runs[0]][-1:]
             valid = self._responses.needed_for(runs[0], loads).where("valid")
             with short_lived_stages(self._spark):

@@ -5,7 +5,7 @@ not made therefore keeps its last good answer, and an outage never looks like a
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,16 @@ def parse_once(responses: DataFrame) -> DataFrame:
     return unique_responses(parse_responses(responses)).withColumn("valid", F.col("elements").isNotNull())
 
 
+def in_time_for(runs: Sequence[datetime], delay: timedelta) -> Column:
+    """Those of the runs, from a response's own crawl on, that began no more than ``delay`` before it landed."""
+
+    def in_time(run: Column) -> Column:
+        waited = F.unix_micros("landed_at") - F.unix_micros(run)
+        return (F.col("crawl_ts") <= run) & (waited <= delay // timedelta(microseconds=1))
+
+    return F.filter(F.lit([as_utc(run) for run in runs]).cast("array<timestamp>"), in_time)
+
+
 class CrawlHistory:
     """Stored results of :func:`parse_once`, from which the catalog of any crawl is read without parsing again."""
 
@@ -67,6 +77,19 @@ class CrawlHistory:
         per_run = ever_in_force.withColumn("snapshot_ts", F.explode(F.lit(times)))
         return catalog_from_records(per_run.where(_in_force(F.col("snapshot_ts"), F.col("snapshot_ts"))))
 
+    def punctual_catalogs(self, runs: Sequence[datetime], delay: timedelta) -> Catalog:
+        """:meth:`catalogs`, each from only the responses that had landed ``delay`` after its crawl began.
+
+        Which response answers for which run is settled without their elements, which are then unwrapped once.
+        """
+        valid = self._parsed.where("valid")
+        landed = valid.select("response_id", *CRAWL_REQUEST, F.explode(in_time_for(runs, delay)).alias("run"))
+        newest = landed.groupBy("run", *REQUEST).agg(F.max("crawl_ts").alias("crawl_ts"))
+        served = matching(landed, newest).groupBy("response_id").agg(F.collect_set("run").alias("runs"))
+        answers = valid.select("response_id", *CRAWL_REQUEST, "elements").join(served, "response_id")
+        records = stage(unwrap_records(answers.drop("response_id")), partition_by="endpoint")
+        return catalog_from_records(records.withColumn("snapshot_ts", F.explode("runs")))
+
 
 def _in_force(start: Column, end: Column) -> Column:
     """Whether a record was the answer to its request at some time from ``start`` to ``end``."""

@@ -13,7 +13,8 @@ from lineloom.plans.joins import join_on
 from lineloom.plans.staging import stage
 
 
-def _total_before(value: str, within: Sequence[str], order_by: str) -> Column:
+def total_before(value: Column | str, within: Sequence[str], order_by: str) -> Column:
+    """The sum of ``value`` over the earlier rows of a group. It is a window, so the group must be of bounded size."""
     earlier = Window.partitionBy(*within).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
@@ -31,7 +32,7 @@ def number_blocks(rows: DataFrame, name: str, within: Sequence[str] = ()) -> Dat
     """Number rows from 1, given an ordered ``_block`` and a ``_sequence`` without gaps inside each block."""
     keys = [*within, "_block"]
     blocks = rows.groupBy(*keys).agg(F.count("*").alias("rows"), F.min("_sequence").alias("first"))
-    shift = _total_before("rows", within, "_block") - F.col("first") + 1
+    shift = total_before("rows", within, "_block") - F.col("first") + 1
     return (
         join_on(rows, blocks.select(*keys, shift.alias("_shift")), keys)
         .withColumn(name, F.col("_sequence") + F.col("_shift"))
@@ -50,8 +51,8 @@ def with_total_before(rows: DataFrame, name: str, value: str, order_by: Sequence
     """Add the sum of ``value`` over all earlier rows of the table."""
     blocks = _in_blocks(rows, order_by)
     totals = blocks.groupBy("_block").agg(F.sum(value).alias("total"))
-    shifts = totals.select("_block", _total_before("total", [], "_block").alias("_shift"))
-    local = blocks.withColumn(name, _total_before(value, ["_block"], "_sequence"))
+    shifts = totals.select("_block", total_before("total", [], "_block").alias("_shift"))
+    local = blocks.withColumn(name, total_before(value, ["_block"], "_sequence"))
     return (
         join_on(local, shifts, ["_block"])
         .withColumn(name, F.col(name) + F.col("_shift"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.jobs import ingest, refresh, runs
+from lineloom.jobs import follow_up, ingest, refresh, runs
 from lineloom.operators import crawls, drift
 from lineloom.operators.crawl_history import CrawlHistory, parse_once
 from lineloom.operators.snapshots import NODE_CHANGE_COLUMNS
@@ -260,3 +260,13 @@ def incremental_lineage_update(spark: SparkSession, data_dir: str) -> DataFrame:
     lineage = runs.IncrementalLineage(spark, work_folder(spark, "incremental"))
     lineage.update(_responses(spark, data_dir))
     return lineage.run_log()
+
+
+def notify_workspace_admins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each administrator's digest of each run, and return the changes with their recipients, if any."""
+    return follow_up.write_admin_digests(_responses(spark, data_dir), work_folder(spark, "digests"))
+
+
+def correct_late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each run six hours after it began, restate it by later responses, and return the corrections."""
+    return follow_up.correct_late_runs(_responses(spark, data_dir), work_folder(spark, "corrections"))

@@ -9,6 +9,7 @@ from lineloom.jobs import archive
 from lineloom.operators import history, snapshots
 from lineloom.operators.diff import unique_by_key
 from lineloom.operators.edges import node_edges
+from lineloom.operators.verdicts import STATUS_FILLS
 from lineloom.plans.run_times import distinct_times
 from lineloom.plans.staging import work_folder
 from lineloom.queries.shared_sql import SNAPSHOTS
@@ -170,6 +171,39 @@ FROM ({SNAPSHOT_DIFF_SQL}) AS changes LEFT JOIN (
 """
 
 
+def draw_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the newest changes among their direct neighbours, coloured by status, and return the drawn nodes."""
+    return archive.draw_changes(read_snapshot_rows(spark, data_dir), work_folder(spark, "drawing"))
+
+
+DRAW_CHANGES_SQL = f"""
+WITH {SNAPSHOTS},
+newest AS (FROM times WHERE next_ts IS NULL),
+judged AS (
+    SELECT type, id, change, if(change = 'removed', older.name, newer.name) AS name
+    FROM paired SEMI JOIN newest USING (snapshot_ts)
+),
+entries AS (
+    SELECT DISTINCT type, id, kind, target FROM links l JOIN newest n ON l.snapshot_ts IN (n.snapshot_ts, n.previous_ts)
+),
+altered AS (FROM judged WHERE change <> 'unchanged'),
+drawn AS (
+    FROM altered
+    UNION FROM judged WHERE id IN (SELECT target FROM entries SEMI JOIN altered USING (type, id))
+    UNION FROM judged SEMI JOIN (FROM entries WHERE target IN (SELECT id FROM altered)) USING (type, id)
+),
+lists AS (
+    SELECT type, id, string_agg(target, ',' ORDER BY target) FILTER (kind = 'parent') AS parent,
+           string_agg(target, ',' ORDER BY target) FILTER (kind = 'relative') AS relatives
+    FROM entries WHERE target IN (SELECT id FROM drawn) GROUP BY ALL
+)
+SELECT type, id, status, name, coalesce(parent, '') AS parent, coalesce(relatives, '') AS relatives, fill
+FROM drawn LEFT JOIN lists USING (type, id)
+JOIN (VALUES {", ".join(map(str, STATUS_FILLS.items()))}) AS fills(status, fill)
+  ON status = replace(change, 'unchanged', 'context')
+"""
+
+
 def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Added, removed, changed and unchanged nodes per snapshot and type, over the whole archive."""
     return history.change_summary(read_snapshot_rows(spark, data_dir))

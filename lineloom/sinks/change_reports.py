@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.folders import exists
-from lineloom.functions.stamps import comparison_label_of, snapshot_id_of
+from lineloom.functions.stamps import comparison_folder_of, comparison_label_of
 from lineloom.operators.snapshots import SnapshotPair, rows_at
 from lineloom.plans.staging import short_lived_stages, stage
 from lineloom.schemas import NODE_VALUES, STYLE_COLUMNS, text_schema
@@ -34,9 +34,8 @@ class ChangeReports:
         self._root = f"{root}/change_reports"
 
     def path(self, pair: SnapshotPair) -> str:
-        """Where a pair's report lies. Colons, which HDFS forbids, are escaped as in any partition value."""
-        label = comparison_label_of(pair.latest, pair.previous).replace(":", "%3A")
-        return f"{self._root}/snapshot_id={snapshot_id_of(pair.latest)}/comparison={label}"
+        """Where a pair's report lies."""
+        return f"{self._root}/{comparison_folder_of(pair.latest, pair.previous)}"
 
     def has(self, pair: SnapshotPair) -> bool:
         """Whether a pair's report was written to the end."""

@@ -4,19 +4,22 @@ A document is a folder of part files that are sorted ranges of it, so no task wr
 Read in name order they give the whole document; one small enough to draw is a single file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.folders import WITHOUT_CHECKSUM_FILES
 from lineloom.functions.codepage import BYTE_ENCODING, fits_cp1250, to_cp1250_bytes
-from lineloom.functions.rendering import DIRECTIVES, POSITION_COLUMNS, POSITION_DIRECTIVES, diagram_line
+from lineloom.functions.rendering import DIRECTIVES, POSITION_COLUMNS, POSITION_DIRECTIVES, csv_record, diagram_line
 from lineloom.plans.concurrency import run_together
 from lineloom.plans.joins import union_all
 from lineloom.schemas import NODE_ORDER, STYLED_COLUMNS
 from lineloom.session import session_setting
 from lineloom.sinks.outputs import replacing
+from lineloom.sinks.single_files import write_single_file
 
 # Standard CSV: quotes are doubled, outer spaces are kept, and empty text is an empty cell.
 _CSV_DIALECT = {
@@ -93,14 +96,35 @@ def write_import_text(styled: DataFrame, path: str, per: str | None = None, posi
     _write_lines(_document_rows(styled, columns, directives, scope), path, columns, scope)
 
 
-def write_both_documents(styled: DataFrame, csv_path: str, text_path: str) -> None:
-    """:func:`write_node_csv` and :func:`write_import_text` from a single sort."""
+def write_change_drawing(drawn: DataFrame, path: str, label: str) -> None:
+    """Write import text whose nodes have a ``status`` and no icon, under a comment line that holds ``label``."""
+    columns = (*STYLED_COLUMNS, "status")
+    rows = _document_rows(drawn.withColumn("image", F.lit(None)), columns, (f"## {label}", *DIRECTIVES))
+    _write_lines(rows, path, columns)
+
+
+@contextmanager
+def _sorted_once(styled: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The rows of the CSV and those of the import text, from one sort that is cached while the block runs."""
     spark = styled.sparkSession
     with session_setting(spark, _COALESCE_CACHED, "true"), session_setting(spark, _COMPRESS_CACHED, "false"):
         rows = _document_rows(styled, STYLED_COLUMNS, DIRECTIVES).persist()
-    records = rows.where(F.col("section") >= len(DIRECTIVES)).select(*STYLED_COLUMNS)
-    writes = [lambda: write_csv(records, csv_path, header=False), lambda: _write_lines(rows, text_path, STYLED_COLUMNS)]
     try:
-        run_together(spark, writes)
+        yield rows.where(F.col("section") >= len(DIRECTIVES)).select(*STYLED_COLUMNS), rows
     finally:
         rows.unpersist()
+
+
+def write_both_documents(styled: DataFrame, csv_path: str, text_path: str) -> None:
+    """:func:`write_node_csv` and :func:`write_import_text` from a single sort."""
+    with _sorted_once(styled) as (records, rows):
+        csv = partial(write_csv, records, csv_path, header=False)
+        run_together(styled.sparkSession, [csv, partial(_write_lines, rows, text_path, STYLED_COLUMNS)])
+
+
+def write_both_files(styled: DataFrame, csv_path: str, text_path: str) -> None:
+    """:func:`write_both_documents`, with each document as one plain file."""
+    with _sorted_once(styled) as (records, rows):
+        csv = partial(write_single_file, records.select(csv_record()), csv_path)
+        text = partial(write_single_file, rows.select(F.coalesce("opening", diagram_line())), text_path)
+        run_together(styled.sparkSession, [csv, text])

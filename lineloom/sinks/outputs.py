@@ -22,7 +22,8 @@ def _entry(path: str) -> str:
     return posixpath.join(parent, ".lineloom", quote(name, safe=""))
 
 
-def _claim(spark: SparkSession, path: str) -> None:
+def claim(spark: SparkSession, path: str) -> None:
+    """Enter ``path`` as an output, or raise ``FileExistsError`` if it holds something that is not one."""
     path = path.rstrip("/")
     if exists(spark, _entry(path)):
         return
@@ -34,7 +35,7 @@ def _claim(spark: SparkSession, path: str) -> None:
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer whose output takes the place of earlier output at ``path`` and ends with a success marker."""
-    _claim(rows.sparkSession, path)
+    claim(rows.sparkSession, path)
     return (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -50,7 +51,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def write_partitions(rows: DataFrame, path: str, *columns: str) -> set[str]:
     """Replace the partitions that have rows and keep all others. Returns the first column's values."""
-    _claim(rows.sparkSession, path)
+    claim(rows.sparkSession, path)
     written = Observation()
     writer = rows.observe(written, F.collect_set(columns[0]).alias("values")).write
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)

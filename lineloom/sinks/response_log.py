@@ -1,6 +1,6 @@
 """Every response that a job has been given, parsed, so that no payload is parsed twice."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lineloom.folders import exists
 from lineloom.functions.stamps import snapshot_id_of
-from lineloom.operators.crawl_history import parse_once
+from lineloom.operators.crawl_history import in_time_for, parse_once
 from lineloom.plans.joins import lacking, matching
 from lineloom.plans.run_times import distinct_times, value_by_time
 from lineloom.plans.staging import short_lived_stages, stage
@@ -51,6 +51,12 @@ class ResponseLog:
         loads = value_by_time(self.read(), "crawl_ts", F.max("load"))
         return dict(zip(loads, accumulate(loads.values(), max)))
 
+    def punctual_loads(self, runs: list[datetime], delay: timedelta) -> dict[datetime, int]:
+        """:meth:`newest_loads` by only the responses that had landed ``delay`` after each run began; -1 for none."""
+        counted = self.read().withColumn("first_run", F.array_min(in_time_for(runs, delay)))
+        loads = value_by_time(counted.where("first_run IS NOT NULL"), "first_run", F.max("load"))
+        return dict(zip(runs, accumulate((loads.get(run, -1) for run in runs), max)))
+
     def needed_for(self, run: datetime, loads: dict[datetime, int]) -> DataFrame:
         """Enough responses to build the crawl before ``run`` and all from there on, given :meth:`newest_loads`."""
 
