@@ -25,6 +25,24 @@ _SYMBOL = "[0-9A-Za-z]"
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = (17, 4297)
 
+# The length of an IBAN (ISO 13616) in the countries of the European payments area.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE VA",
+    23: "GI",
+    24: "AD CZ ES RO SE SK",
+    25: "PT",
+    26: "IS",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    31: "MT",
+}
+
 
 class Format(NamedTuple):
     """One way of writing a kind of value. Layouts of the same ``kind`` share a permutation."""
@@ -106,6 +124,18 @@ def _with_iban_digits(iban: Column) -> Column:
     return F.format_string("%s%02d%s", country, 98 - remainder, account)
 
 
+def _iban_pattern() -> str:
+    """An IBAN in one piece or in groups of four. Its country's length keeps it from taking in an amount after it."""
+
+    def in_groups(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last = f" [0-9A-Z]{{{rest}}}" if rest else ""
+        return f"(?<=(?:{countries.replace(' ', '|')})..)(?: [0-9A-Z]{{4}}){{{groups}}}{last}"
+
+    known = "|".join(in_groups(*entry) for entry in _IBAN_COUNTRIES.items())
+    return r"[A-Z]{2}\d{2}(?:[0-9A-Z]{11,30}|" + known + r"|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)"
+
+
 def _ssn_places(value: Column) -> Column:
     area, group, serial = (_numbers(value)[i] for i in range(3))
     return F.array(_place(area - 1 - (area > 666).cast("int"), 898), _place(group - 1, 99), _place(serial - 1, 9999))
@@ -159,7 +189,7 @@ FORMATS = (
     ),
     _symbol_format(
         "iban",
-        r"[A-Z]{2}\d{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)",
+        _iban_pattern(),
         lambda value: _with_iban_digits(value) == value,
         parts="(.{4})(.*)()",
         finish=_with_iban_digits,

@@ -71,6 +71,16 @@ def test_values_become_other_valid_values_and_stay_linked_across_layouts(spark):
     assert len(set(map(datetime.strptime, new[11:], layouts))) == 1
 
 
+def test_an_iban_ends_where_its_country_says(spark):
+    ibans = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    cases = [(iban, after) for iban in ibans for after in (" 100 EUR", " 2024", " SEPA", ".")]
+    rows = rewritten(spark, [iban + after for iban, after in cases])
+    assert [row.kinds for row in rows] == [["iban"]] * len(cases)
+    assert all(iban not in row.text and row.text[len(iban) :] == after for row, (iban, after) in zip(rows, cases))
+    restored = by_id(reidentify(documents(spark, [row.text for row in rows]), KEY))
+    assert [row.text for row in restored] == [iban + after for iban, after in cases]
+
+
 def test_what_fails_its_check_is_left_alone(spark):
     texts = NOT_PERSONAL + ODD_TEXTS
     assert [(row.text, row.kinds) for row in rewritten(spark, texts)] == [(text, []) for text in texts]
