@@ -32,7 +32,8 @@ def _parts(sides: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each link of each node, and the node itself under a null ``kind``: whether it is there ``now`` and ``before``."""
 
     def links(kind: str) -> Column:
-        return F.transform(link_entries(F.col(kind)), lambda to: F.struct(F.lit(kind).alias("kind"), to.alias("target")))
+        entries = link_entries(F.col(kind))
+        return F.transform(entries, lambda entry: F.struct(F.lit(kind).alias("kind"), entry.alias("target")))
 
     itself = F.expr("array(named_struct('kind', string(NULL), 'target', string(NULL)))")
     is_new, name = F.col("is_new"), F.when(F.isnull("kind"), F.col("name"))

@@ -16,12 +16,23 @@ def test_publish_twice_and_check_the_changes(spark, golden_dir, output_dir):
     report = spark.read.json(f"{output_dir}/change_reports").select("comparison", "change", "id")
     assert_same_rows(report, [("2024-03-09 04:00 VS 2024-03-08 04:00", "removed", "w4")])
 
+    main(["draw-changes", "--output", output_dir], spark)
+    drawing = "".join(part.read_text() for part in sorted(Path(output_dir, "change_drawings").rglob("part-*")))
+    assert any(line.startswith('"w4",') and line.endswith(",removed") for line in drawing.splitlines())
+
+
+def test_deliver_writes_two_plain_files(spark, golden_dir, output_dir):
+    main(["deliver", "--data", golden_dir, "--output", output_dir, "--workspaces", "Sales"], spark)
+    assert Path(output_dir, "lineage.csv").is_file() and Path(output_dir, "lineage.txt").is_file()
+
 
 @pytest.mark.parametrize(
     ("command", "written"),
     [
         ("export-legacy --plain", "legacy.csv"),
         ("validate", "rejected_responses"),
+        ("write-digests", "digests"),
+        ("correct-runs --due-after 1.5", "corrections"),
         ("update-history", "node_history"),
         ("stream new-sources --files-per-batch 1", "new_sources"),
         ("query stale_tiles", "stale_tiles"),

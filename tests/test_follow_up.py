@@ -69,7 +69,8 @@ def test_digests_match_a_plain_comparison(spark, awkward_dir, tmp_path, output_d
     data_dir = awkward_dir if tables == "awkward" else data_folder(tables)
     landed = stored_responses(data_dir)
     times = sorted({row[1] for row in landed})
-    nodes = [merged_nodes(tmp_path, [row for row in landed if row[1] <= run], "workspace_id, type, id") for run in times]
+    known = ([row for row in landed if row[1] <= run] for run in times)
+    nodes = [merged_nodes(tmp_path, responses, "workspace_id, type, id") for responses in known]
     expected = []
     for run, (old, new) in zip(times[1:], pairwise(nodes)):
         admins = defaultdict(set)
