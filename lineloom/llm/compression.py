@@ -1,16 +1,18 @@
 """Quality rules: word statistics, and bands for how well prose of a given length compresses."""
 
 import math
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 from zstandard import ZstdCompressor
 
 from lineloom.llm.columns import utf8_bytes, with_block_results
@@ -19,6 +21,13 @@ _REPEAT_WINDOW = 5
 _SYMBOLS = b"#*$%&|<>"
 _SPACES_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
+# Length classes are a quarter of a doubling wide and reach to 2 GB, the longest text that Spark holds.
+_CLASSES_PER_DOUBLING = 4
+_CLASS_STARTS = [0, *sorted({math.ceil(2 ** ((i + 0.5) / _CLASSES_PER_DOUBLING)) for i in range(124)})]
+_RATIO_STEPS = 1000
+_NEIGHBOURS = 2
+_MAD_TO_DEVIATION = 1.4826
+
 _RESULT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,"
     "kept boolean, reason string, ratio double, repetitive_share double, incompressible_share double"
@@ -34,7 +43,8 @@ class Band(NamedTuple):
 
 
 # Prose in UTF-8 at level 3. The ratio falls with length, as the frame header and the first use of each word weigh
-# less. Very short texts do not compress at all, so nothing is too high for them.
+# less. Very short texts do not compress at all, so nothing is too high for them. These limits have to hold for any
+# language and so catch only the extremes; fit_bands finds those of one corpus.
 PROSE_BANDS = (
     Band(0, 0.50, math.inf),
     Band(128, 0.40, math.inf),
@@ -87,13 +97,20 @@ def _word_statistics(data: bytes) -> tuple[int, int, int, int, int]:
     )
 
 
+def _fails_word_rules(words: int, repeated: int, rules: QualityRules) -> bool:
+    return words < rules.min_words or 100 * repeated > rules.max_repeat_percent * words
+
+
+def _chunks(data: bytes, size: int) -> Iterable[bytes]:
+    return (data[start : start + size] for start in range(0, len(data), size))
+
+
 def _compression_verdict(data: bytes, rules: QualityRules, compressor: ZstdCompressor) -> tuple:
     """``reason, ratio, repetitive_share, incompressible_share``; the reason is None inside the bands."""
     if not data:
         return None, None, 0.0, 0.0
     below = above = 0
-    for start in range(0, len(data), rules.chunk_bytes):
-        chunk = data[start : start + rules.chunk_bytes]
+    for chunk in _chunks(data, rules.chunk_bytes):
         ratio, band = len(compressor.compress(chunk)) / len(chunk), rules.band(len(chunk))
         below += len(chunk) * (ratio < band.lowest)
         above += len(chunk) * (ratio > band.highest)
@@ -112,7 +129,7 @@ def _judge(data: bytes, rules: QualityRules, compressor: ZstdCompressor) -> tupl
     statistics = _word_statistics(data)
     words, repeated = statistics[0], statistics[-1]
     reason, *ratios = _compression_verdict(data, rules, compressor)
-    base_failed = words < rules.min_words or 100 * repeated > rules.max_repeat_percent * words
+    base_failed = _fails_word_rules(words, repeated, rules)
     if base_failed:
         reason = "too_short" if words < rules.min_words else "repeated_words"
     return *statistics, base_failed, reason is None, reason, *ratios
@@ -139,3 +156,100 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
         return zip(*(_judge(data, rules, compressor) for data in texts.to_pylist()))
 
     return with_block_results(documents, [utf8_bytes()], _RESULT, judge_block)
+
+
+def _samples(data: bytes, rules: QualityRules, compressor: ZstdCompressor) -> list[tuple[int, int, int]]:
+    """``digest, length_class, step`` of a text and of its chunks, if it passes the word rules."""
+    words = data.split()
+    if not data or _fails_word_rules(len(words), _repeated_words(words), rules):
+        return []
+    return [
+        (
+            xxh3_64_intdigest(part) >> 1,
+            bisect_right(_CLASS_STARTS, len(part)) - 1,
+            round(_RATIO_STEPS * len(compressor.compress(part)) / len(part)),
+        )
+        for part in {data, *_chunks(data, rules.chunk_bytes)}
+    ]
+
+
+def _ratio_histograms(documents: DataFrame, rules: QualityRules) -> list[tuple[int, dict[int, int]]]:
+    """For each length class in turn, the number of distinct texts and chunks at each step of the ratio."""
+
+    def sample_block(texts: pa.Array) -> Iterable:
+        compressor = ZstdCompressor(level=rules.level)
+        return [[_samples(data, rules, compressor) for data in texts.to_pylist()]]
+
+    schema = "samples array<struct<digest: long, length_class: int, step: int>>"
+    sampled = with_block_results(documents.select("text"), [utf8_bytes()], schema, sample_block)
+    counts = sampled.select(F.inline("samples")).distinct().groupBy("length_class", "step").count()
+    histograms = counts.groupBy("length_class").agg(F.map_from_entries(F.collect_list(F.struct("step", "count"))))
+    return sorted(map(tuple, histograms.collect()))
+
+
+def _median(values: Iterable[int], counts: Iterable[int]) -> int:
+    return int(np.quantile(list(values), 0.5, weights=list(counts), method="inverted_cdf"))
+
+
+def _usual_ratios(histograms: Iterable[tuple], min_samples: int) -> Iterable[tuple[int, float, float]]:
+    """``length_class, median, spread``. Sparse classes are pooled, and then stand for the class in their middle."""
+    classes, steps = Counter(), Counter()
+    for length_class, histogram in histograms:
+        classes[length_class] = sum(histogram.values())
+        steps.update(histogram)
+        if steps.total() >= min_samples:
+            median = _median(steps, steps.values())
+            spread = _MAD_TO_DEVIATION * max(1, _median((abs(step - median) for step in steps), steps.values()))
+            # Where most texts are too short to compress, the ratios measure only the frame header.
+            if median < _RATIO_STEPS:
+                yield _median(classes, classes.values()), median / _RATIO_STEPS, spread / _RATIO_STEPS
+            classes, steps = Counter(), Counter()
+
+
+def _steadied(usual: Sequence[tuple[int, float, float]]) -> Iterable[tuple[int, float, float]]:
+    """Raise each spread to that of its neighbours. Under half of it, near copies fill the class, and it is left out."""
+    for i, (length_class, median, spread) in enumerate(usual):
+        around = float(np.median([other for _, _, other in usual[max(0, i - _NEIGHBOURS) : i + _NEIGHBOURS + 1]]))
+        if 2 * spread >= around:
+            yield length_class, median, max(spread, around)
+
+
+def fit_bands(
+    documents: DataFrame,
+    rules: QualityRules = QualityRules(),
+    spreads_below: float = 3.5,
+    spreads_above: float = 6.0,
+    min_samples: int = 30,
+) -> QualityRules:
+    """``rules`` with bands that follow the corpus, most of which has to be sound text. No labels are needed.
+
+    Every text that passes the word rules is measured, whole and in chunks, and copies count once. Spark counts the
+    ratios in steps of 0.001, so what is collected is bounded. A length class's band lies around its median, in
+    units of a spread that is taken from the median absolute deviation. It reaches further up than down, because
+    a few names or numbers raise the ratio of sound prose.
+
+    A class with fewer than ``min_samples`` accepts what the classes on either side accept. Beyond the longest
+    class that has enough, the floor keeps falling as the median did over the two doublings before it. Where the
+    corpus says nothing about a limit, that of ``rules`` stays.
+    """
+    usual = list(_steadied(list(_usual_ratios(_ratio_histograms(documents, rules), min_samples))))
+    if not usual:
+        return rules
+    classes, medians, spreads = zip(*usual)
+    floors = [median - spreads_below * spread for median, spread in zip(medians, spreads)]
+    ceilings = [median + spreads_above * spread for median, spread in zip(medians, spreads)]
+    trend_from = bisect_right(classes, classes[-1] - 2 * _CLASSES_PER_DOUBLING) - 1
+
+    def band(length_class: int, start: int) -> Band:
+        shorter, longer = bisect_right(classes, length_class) - 1, bisect_left(classes, length_class)
+        if shorter < 0:
+            given = rules.band(start)
+            return Band(start, min(given.lowest, floors[0]), max(given.highest, ceilings[0]))
+        if longer < len(classes):
+            return Band(start, min(floors[shorter], floors[longer]), max(ceilings[shorter], ceilings[longer]))
+        if trend_from < 0:
+            return Band(start, min(rules.band(start).lowest, floors[-1]), ceilings[-1])
+        beyond = (length_class - classes[-1]) / (classes[-1] - classes[trend_from])
+        return Band(start, floors[-1] * min(1.0, medians[-1] / medians[trend_from]) ** beyond, ceilings[-1])
+
+    return replace(rules, bands=tuple(band(*place) for place in enumerate(_CLASS_STARTS)))

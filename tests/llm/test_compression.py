@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import zstandard
 
-from lineloom.llm.compression import Band, QualityRules, judge_quality
+from lineloom.llm.compression import Band, QualityRules, fit_bands, judge_quality
 from lineloom.llm.queries import WORD_STATISTICS_SQL, document_quality, read_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, shared_column
 from tests.support import assert_same_rows, data_folder
@@ -65,3 +65,35 @@ def test_good_documents_of_the_corpus_are_inside_the_bands(spark):
     quality = shared_column("labels", "quality", "sf0.01")
     good = [row for row in document_quality(spark, data_folder("sf0.01")).collect() if quality.get(row.doc_id)]
     assert good and all(row.kept != row.base_failed for row in good)
+
+
+def sound_texts():
+    return [prose(seed, round(30 * 1.005**seed)) for seed in range(900)]
+
+
+def test_the_query_rejects_what_is_unusual_for_its_corpus(spark, tmp_path):
+    # The corrupted texts and the encoded words are made up for the test.
+    chance = random.Random(0)
+    padded = [prose(1000 + words, words).replace(" ", "### ") for words in (300, 1000, 6000)]
+    encoded = [" ".join(base64.b64encode(chance.randbytes(6)).decode() for _ in range(words)) for words in (45, 90)]
+    sound = [*sound_texts(), prose(1, 12), prose(2, 100_000)]
+    pq.write_table(documents(spark, [*padded, *encoded, *sound]).toArrow(), tmp_path / "documents.parquet")
+    reasons = [row.reason for row in by_id(document_quality(spark, str(tmp_path)))]
+    assert reasons[:5] == ["repetitive"] * 3 + ["incompressible"] * 2
+    # Of 900 random texts, one can lie beyond 3.5 spreads by chance.
+    assert sum(map(bool, reasons[5:])) <= 1 and reasons[-2:] == [None, None]
+
+
+def test_copies_do_not_narrow_the_bands(spark):
+    sound, copied = sound_texts(), prose(2000, 150)
+    table = documents(spark, sound)
+    plain = fit_bands(table)
+    assert fit_bands(documents(spark, sound + sound[500:501] * 2000)) == plain
+    crowded = fit_bands(documents(spark, sound + [f"{copied} {number}" for number in range(2000)]))
+    before, after = ([row.kept for row in by_id(judge_quality(table, rules))] for rules in (plain, crowded))
+    assert after == before
+
+
+def test_too_few_texts_leave_the_given_bands(spark):
+    for texts in ([], [*ODD_TEXTS, prose(1, 100)]):
+        assert fit_bands(documents(spark, texts)) == QualityRules()
