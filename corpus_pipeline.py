@@ -33,11 +33,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that repeats. A document of which that leaves nothing goes."""
+    """Cut out every passage of 400 bytes or more that repeats, and any of over 50 words that documents share.
+
+    A document of which that leaves nothing goes.
+    """
 
     def cut(texts: DataFrame) -> DataFrame:
         untouched = F.col("n_removed") == 0
-        left = remove_repeats(texts, min_length=400).where(untouched | F.col("kept_text").rlike(r"\S"))
+        shortened = remove_repeats(texts, min_length=400, min_shared_words=51)
+        left = shortened.where(untouched | F.col("kept_text").rlike(r"\S"))
         return left.withColumn("text", F.when(untouched, F.col("text")).otherwise(F.col("kept_text")))
 
     return _recounted(on_columns(docs, ["doc_id", "text"], cut))

@@ -8,11 +8,13 @@
 4. Each bucket is sorted and its interval tree scanned for maximal repeats (:mod:`lineloom.llm.suffix_intervals`).
 
 All occurrences of a window meet in one bucket, so the result is exact, short of a collision of 128-bit digests.
+Runs of words are found in the same way, in texts where a 64-bit digest stands for each word.
 
 Texts are UTF-8 bytes of any length, a null text is empty, and no match crosses documents. Every row is a
 document, also where ``doc_id`` is null or repeated, so repeated rows repeat each other.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
 
 from lineloom.llm.columns import document_key, unused_name, utf8_bytes, with_row_results
 from lineloom.llm.suffix_intervals import Repeat, maximal_repeats
@@ -36,6 +38,9 @@ _WINDOWS_AT_ONCE = 1 << 15
 _ROWS_AT_ONCE = 10_000
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _POSITION = np.uint64(0xFFFFFFFF)
+_WORD = re.compile(rb"\S+")
+_WORD_BYTES = 8
+_SPANS = "spans array<struct<start: long, end: long>>"
 
 # From a bucket's context ids, leads, suffixes and repeats to rows that begin with ``context, offset, length``.
 _Report = Callable[[Sequence[bytes], Sequence[bytes], Sequence[bytes], Iterable[Repeat]], Iterable[tuple]]
@@ -81,29 +86,45 @@ def _contexts_of(data: bytes, min_length: int) -> list[tuple]:
     return list(contexts.values())
 
 
-def _shared_places(texts: DataFrame, min_length: int) -> DataFrame:
+def _word_digests(data: bytes) -> bytes:
+    return b"".join(map(xxh3_64_digest, data.split()))
+
+
+def _shared_places(texts: DataFrame, min_length: int, encode: Callable[[bytes], bytes]) -> DataFrame:
     """The contexts of each ``document`` whose bucket holds more than one suffix."""
     schema = "contexts array<struct<context: binary, bucket: long, lead: int, size: int, starts: array<int>>>"
-    found = with_row_results(texts, [F.col("data")], schema, lambda data: (_contexts_of(data, min_length),))
+    found = with_row_results(texts, [F.col("data")], schema, lambda data: (_contexts_of(encode(data), min_length),))
     places = stage(found.select("document", F.inline("contexts")))
     buckets = places.groupBy("bucket").agg(F.sum(F.size("starts")).alias("suffixes"))
     return matching(places, buckets.where("suffixes > 1").select("bucket"))
 
 
-def _fetch_contexts(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """``context, bucket, lead, copies, content``, each cut from the first document that holds it."""
+def _fetch_contexts(
+    texts: DataFrame, places: DataFrame, encode: Callable[[bytes], bytes], across_documents: bool
+) -> DataFrame:
+    """``context, bucket, lead, copies, owner, content``, each cut from the first document that holds it.
+
+    Where repeats count only ``across_documents``, ``owner`` names the only document with that context. Else it is 0.
+    """
+
+    def contents(data: bytes, starts: list[int], sizes: list[int]) -> tuple[list[bytes]]:
+        encoded = encode(data)
+        return ([encoded[start : start + size] for start, size in zip(starts, sizes)],)
+
+    owned = F.lit(across_documents) & (F.count("*") == 1)
     distinct = places.groupBy("context", "bucket", "lead", "size").agg(
         F.sum(F.size("starts")).alias("copies"),
+        F.when(owned, F.min(F.xxhash64("document"))).otherwise(0).alias("owner"),
         F.min(F.struct("document", F.col("starts")[0].alias("start"))).alias("first"),
     )
     wanted = distinct.groupBy(F.col("first.document").alias("document")).agg(
-        F.collect_list(F.struct("context", "bucket", "lead", "copies", "first.start", "size")).alias("wanted")
+        F.collect_list(F.struct("context", "bucket", "lead", "copies", "owner", "first.start", "size")).alias("wanted")
     )
     cut = with_row_results(
         join_on(texts, wanted, ["document"]),
         [F.col("data"), F.col("wanted.start"), F.col("wanted.size")],
         "content array<binary>",
-        lambda data, starts, sizes: ([data[start : start + size] for start, size in zip(starts, sizes)],),
+        contents,
     )
     return cut.select(F.inline(F.arrays_zip("wanted", "content"))).select("wanted.*", "content").drop("start", "size")
 
@@ -123,6 +144,7 @@ def _split_contexts(contexts: DataFrame, min_length: int, choices: int) -> DataF
             f"xxhash64(bucket, moved, substring(content, lead - moved + 1, {min_length - choices + 1})) AS bucket",
             "farthest - moved AS lead",
             "copies",
+            "owner",
             f"substring(content, lead - farthest + 1, farthest - greatest(nearest, moved) + {min_length}) AS content",
         )
         .withColumn("context", F.expr("unhex(sha2(concat(binary(concat(bucket, ':')), content), 256))"))
@@ -148,18 +170,28 @@ def _bounded_buckets(
         parents = parts.select("parent", "context", "shift_in_parent").distinct()
         moved = join_on(places.withColumnRenamed("context", "parent"), parents, ["parent"])
         places = stage(moved.selectExpr("context", "document", "starts", "shift + shift_in_parent AS shift"))
-        contexts = stage(parts.groupBy("context", "bucket", "lead", "content").agg(F.sum("copies").alias("copies")))
+        folded = F.sum("copies").alias("copies"), F.expr("IF(min(owner) = max(owner), min(owner), 0) AS owner")
+        contexts = stage(parts.groupBy("context", "bucket", "lead", "content").agg(*folded))
     yield contexts, places
 
 
+def _without_private(repeats: Iterable[Repeat], owners: np.ndarray) -> Iterable[Repeat]:
+    """Leave out the repeats whose contexts all have the same owner."""
+    for repeat in repeats:
+        found = owners[repeat.members]
+        if not found[0] or (found != found[0]).any():
+            yield repeat
+
+
 def _scan(contexts: DataFrame, min_length: int, report: _Report, schema: pa.Schema) -> DataFrame:
     """Sort the suffixes of each bucket and report its maximal repeats."""
 
     def scan_bucket(rows: Iterable[tuple]) -> Iterable[tuple]:
         # Two entries stand for any number of copies of a context.
         entries = [entry for _, copies, *entry in dict.fromkeys(rows) for _ in range(min(copies, 2))]
-        ids, leads, suffixes = zip(*entries)
-        return report(ids, leads, suffixes, maximal_repeats(leads, suffixes, min_length))
+        owners, ids, leads, suffixes = zip(*entries)
+        repeats = maximal_repeats(leads, suffixes, min_length)
+        return report(ids, leads, suffixes, _without_private(repeats, np.array(owners)) if any(owners) else repeats)
 
     def scan_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
@@ -167,22 +199,27 @@ def _scan(contexts: DataFrame, min_length: int, report: _Report, schema: pa.Sche
         while block := list(islice(found, _ROWS_AT_ONCE)):
             yield pa.record_batch(list(map(list, zip(*block))), schema=schema)
 
-    suffixes = contexts.selectExpr(
-        "bucket", "copies", "context", "substring(content, 1, lead) AS lead", "substring(content, lead + 1) AS suffix"
-    )
+    halves = "substring(content, 1, lead) AS lead", "substring(content, lead + 1) AS suffix"
+    suffixes = contexts.selectExpr("bucket", "copies", "owner", "context", *halves)
     suffix_array = suffixes.repartition("bucket").sortWithinPartitions("bucket", "suffix")
     return suffix_array.mapInArrow(scan_buckets, from_arrow_schema(schema))
 
 
 def _locate(
-    documents: DataFrame, min_length: int, max_bucket: int, report: _Report, *more: tuple[str, pa.DataType]
+    documents: DataFrame,
+    min_length: int,
+    max_bucket: int,
+    report: _Report,
+    *more: tuple[str, pa.DataType],
+    encode: Callable[[bytes], bytes] = bytes,
+    across_documents: bool = False,
 ) -> DataFrame:
     """What ``report`` says, in each ``document``: ``length`` bytes at ``offset`` from each of ``starts``."""
     if min_length < 2:
         raise ValueError("min_length must be at least 2.")
     texts = documents.select(document_key().alias("document"), utf8_bytes().alias("data"))
-    places = stage_outcome(documents.sparkSession, lambda: _shared_places(texts, min_length))
-    contexts = stage(_fetch_contexts(texts, places))
+    places = stage_outcome(documents.sparkSession, lambda: _shared_places(texts, min_length, encode))
+    contexts = stage(_fetch_contexts(texts, places, encode, across_documents))
     places = places.selectExpr("context", "document", "starts", "0 AS shift")
     contexts, places = map(union_all, zip(*_bounded_buckets(contexts, places, min_length, max_bucket)))
     schema = pa.schema([("context", pa.binary()), ("offset", pa.int32()), ("length", pa.int32()), *more])
@@ -210,11 +247,11 @@ def _merge_ranges(starts: list[list[int]], offsets: list[int], lengths: list[int
     return (list(zip(begins[np.append(True, holes)].tolist(), ends[np.append(holes, True)].tolist())),)
 
 
-def _repeated_spans(documents: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
-    found = _locate(documents, min_length, max_bucket, _covered_ranges)
+def _repeated_spans(documents: DataFrame, min_length: int, max_bucket: int, **options) -> DataFrame:
+    found = _locate(documents, min_length, max_bucket, _covered_ranges, **options)
     ranges = found.groupBy("document").agg(F.collect_set(F.struct("starts", "offset", "length")).alias("ranges"))
     inputs = [F.col("ranges.starts"), F.col("ranges.offset"), F.col("ranges.length")]
-    return with_row_results(ranges, inputs, "spans array<struct<start: long, end: long>>", _merge_ranges).drop("ranges")
+    return with_row_results(ranges, inputs, _SPANS, _merge_ranges).drop("ranges")
 
 
 def _cut_out(data: bytes, starts: list[int], ends: list[int]) -> tuple:
@@ -223,25 +260,45 @@ def _cut_out(data: bytes, starts: list[int], ends: list[int]) -> tuple:
     return "".join(run.decode(errors="ignore") for run in runs), kept, len(data), len(data) - len(kept)
 
 
-def remove_repeats(documents: DataFrame, min_length: int = 400, max_bucket: int = MAX_BUCKET) -> DataFrame:
+def _cut_out_with_words(data: bytes, spans: list[dict], runs: list[dict]) -> tuple:
+    """All removed spans, then :func:`_cut_out`. ``runs`` lie in the word digests, and only whole ones count."""
+    ranges = [(span["start"], span["end"]) for span in spans]
+    if runs:
+        words = np.fromiter((word.span() for word in _WORD.finditer(data)), (np.int64, 2))
+        ranges += [(words[-(-run["start"] // _WORD_BYTES), 0], words[run["end"] // _WORD_BYTES - 1, 1]) for run in runs]
+        (ranges,) = _merge_ranges(*zip(*(([start], 0, end - start) for start, end in ranges)))
+    return ranges, *_cut_out(data, [start for start, _ in ranges], [end for _, end in ranges])
+
+
+def remove_repeats(
+    documents: DataFrame, min_length: int = 400, max_bucket: int = MAX_BUCKET, min_shared_words: int | None = None
+) -> DataFrame:
     """Remove every byte that lies in a string of ``min_length`` bytes that also starts anywhere else.
 
     All occurrences go, overlapping ones and those in the same text included, and strings are judged on the input.
     Adds the removed ``spans`` (byte ``start`` and exclusive ``end``), ``n_bytes``, ``n_removed``, what is left as
     ``kept_bytes``, and as ``kept_text`` without the halves of characters that a cut went through.
 
+    With ``min_shared_words``, a run of that many words that another document has too also goes, however few its
+    bytes. Words are separated by ASCII white space of any kind and amount; it goes where the words on both sides do.
+
     ``max_bucket`` bounds the distinct contexts that a task holds at a time. It does not change the result.
     """
-    spans = stage_outcome(documents.sparkSession, lambda: _repeated_spans(documents, min_length, max_bucket))
-    key = unused_name()
-    keyed = documents.withColumn(key, document_key()).drop("spans")
-    marked = keyed.join(spans.withColumnRenamed("document", key), key, "left").drop(key)
-    return with_row_results(
-        marked.withColumn("spans", F.coalesce("spans", F.array())),
-        [utf8_bytes(), F.col("spans.start"), F.col("spans.end")],
-        "kept_text string, kept_bytes binary, n_bytes long, n_removed long",
-        _cut_out,
-    )
+    key, runs = unused_name(), unused_name()
+
+    def with_spans(rows: DataFrame, name: str, length: int, **options) -> DataFrame:
+        spans = stage_outcome(documents.sparkSession, lambda: _repeated_spans(documents, length, max_bucket, **options))
+        joined = rows.join(spans.withColumnsRenamed({"document": key, "spans": name}), key, "left")
+        return joined.withColumn(name, F.coalesce(name, F.array()))
+
+    marked = with_spans(documents.withColumn(key, document_key()).drop("spans"), "spans", min_length)
+    schema = "kept_text string, kept_bytes binary, n_bytes long, n_removed long"
+    if min_shared_words is None:
+        inputs = [utf8_bytes(), F.col("spans.start"), F.col("spans.end")]
+        return with_row_results(marked.drop(key), inputs, schema, _cut_out)
+    marked = with_spans(marked, runs, _WORD_BYTES * min_shared_words, encode=_word_digests, across_documents=True)
+    inputs = [utf8_bytes(), F.col("spans"), F.col(runs)]
+    return with_row_results(marked.drop(key), inputs, f"{_SPANS}, {schema}", _cut_out_with_words).drop(runs)
 
 
 def _occurrences(

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from lineloom.llm.pseudonyms import pseudonymize
 from lineloom.llm.queries import KEY_SETTING
-from tests.llm.corpus import DOCUMENT_SCHEMA, documents, library_tokenizer, prose
+from tests.llm.corpus import DOCUMENT_SCHEMA, by_id, documents, library_tokenizer, prose
 from tests.support import arrow_table
 
 
@@ -35,3 +35,11 @@ def test_the_decision_of_every_stage_reaches_the_packed_ids(spark, settings, tmp
     tokenizer = library_tokenizer()
     assert kept[56] != personal
     assert packed == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for i, text in kept.items()}
+
+
+def test_a_shared_passage_of_few_bytes_goes_from_51_words_on(spark):
+    over, at = (" ".join(f"{letter}{i}" for i in range(words)) for letter, words in (("é", 51), ("b", 50)))
+    assert len(over.encode()) < 400
+    texts = [f"one {over} two", "three " + over.replace(" ", "\n"), over, f"four {at} five", f"six {at} seven"]
+    left = by_id(corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "unused"))
+    assert [(row.doc_id, row.text) for row in left] == [(0, "one  two"), (1, "three "), (3, texts[3]), (4, texts[4])]
