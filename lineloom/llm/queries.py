@@ -1,4 +1,4 @@
-"""Ready-made corpus queries: functions of ``(spark, data_dir)`` over ``documents.parquet`` and ``labels.parquet``."""
+"""Ready-made corpus queries: functions of ``(spark, data_dir)`` over ``documents``, ``labels`` and ``benchmark``."""
 
 import os
 import warnings
@@ -7,18 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.llm.bpe import BytePairCodec, encode_texts
+from lineloom.llm.columns import utf8_bytes
 from lineloom.llm.compression import fit_bands, judge_quality
 from lineloom.llm.language import identify_languages, train_language_network
 from lineloom.llm.licenses import scan_licenses
 from lineloom.llm.packing import pack_pieces, token_pieces
 from lineloom.llm.pseudonyms import pseudonymize
 from lineloom.llm.repeats import remove_repeats
+from lineloom.llm.search import TERM_PATTERN, rank_documents
 from lineloom.llm.simhash import near_duplicate_groups
+from lineloom.llm.token_counts import ChunkEncoder, count_tokens
 from lineloom.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.7
+TOKEN_LIMIT = 512
 
 # Spark hides settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.lineloom.pseudonym.secret"
@@ -35,6 +39,11 @@ def word_codec(folder: str | None = None) -> BytePairCodec:
     return BytePairCodec(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def byte_encoder(folder: str | None = None) -> ChunkEncoder:
+    """The vocabulary ``byte_bpe_50k.json`` in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return ChunkEncoder(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def pseudonym_key(spark: SparkSession) -> str:
     """The session's pseudonym key. Without one a public key is used, with which anyone can undo the pseudonyms."""
     key = spark.conf.get(KEY_SETTING, None)
@@ -138,3 +147,44 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = token_pieces(read_documents(spark, data_dir), word_codec(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and in tokens, and whether it overflows a context of 512 tokens."""
+    return count_tokens(read_documents(spark, data_dir).select("doc_id", "text"), byte_encoder()).select(
+        "doc_id",
+        F.length(utf8_bytes()).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+        "n_chunks",
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25: where to look for leaked test data."""
+    return rank_documents(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), k=10)
+
+
+_TERMS = f"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '{TERM_PATTERN}'
+)) AS term"""
+
+BENCHMARK_MATCHES_SQL = f"""
+WITH occurrences AS (SELECT row, doc_id, {_TERMS} FROM (SELECT row_number() OVER () AS row, * FROM documents)),
+postings AS (SELECT *, count(*) AS tf FROM occurrences GROUP BY ALL),
+lengths AS (SELECT row, count(*) AS n FROM occurrences GROUP BY ALL),
+totals AS (SELECT count(*) AS n_documents, sum(n) AS n_terms FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, totals GROUP BY term, n_documents
+),
+norms AS (SELECT row, 100 - 75 + (75 * n * n_documents) // n_terms AS m FROM lengths, totals),
+scores AS (
+    SELECT item_id, row, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} FROM benchmark)
+    JOIN postings USING (term) JOIN weights USING (term) JOIN norms USING (row)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
