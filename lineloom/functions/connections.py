@@ -3,40 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lineloom.functions.json_text import (
-    canonical_json,
-    computed_once,
-    parse_complete_json,
-    quick_variant,
-    string_member,
-)
+from lineloom.functions.json_text import computed_once, quick_variant, string_member
 
 NO_DETAILS = "{}"
 
-# A variant sorts names by UTF-16 unit, which is not the order of code points once these characters occur.
+# A variant sorts names by UTF-16 unit, which puts the first of these ranges before the second.
 _SUPPLEMENTARY = r"[\x{10000}-\x{10FFFF}]"
+_ABOVE_SURROGATES = r"[\x{E000}-\x{FFFF}]"
 _URL_HOST = r"://([^/:?#]*)"
 _SHARE_HOST = r"\A\\\\([^\\]*)"
 
 
-def connection_key(details: Column) -> Column:
-    """A source's node id: compact JSON with sorted keys, so that spelling does not change identity.
+def quick_connection_key(details: Column) -> Column:
+    """The details as compact JSON with sorted names; null where the variant parser refuses or may missort them."""
 
-    Missing details become ``{}``. Text that is not JSON stays as it is.
-    """
-    quick = computed_once(F.to_json(quick_variant(details)), lambda text: F.when(~text.rlike(_SUPPLEMENTARY), text))
-    return F.coalesce(quick, canonical_json(details), details, F.lit(NO_DETAILS))
+    def if_in_order(text: Column) -> Column:
+        is_ascii = F.octet_length(text) == F.length(text)
+        return F.when(is_ascii | ~text.rlike(_SUPPLEMENTARY) | ~text.rlike(_ABOVE_SURROGATES), text)
 
+    return computed_once(F.to_json(quick_variant(details)), if_in_order)
 
-def parsed_connection_key(details: Column) -> Column:
-    """:func:`connection_key` for details that were read from a response, and so are compact already."""
-    return F.coalesce(F.when(details.rlike(_SUPPLEMENTARY), canonical_json(details)), details, F.lit(NO_DETAILS))
 
-
-def legacy_connection_key(node_id: Column) -> Column:
-    """The :func:`connection_key` of a source id in the legacy form, ``{'server': 'a'}``; other text stays."""
-    compact = F.when(node_id.like("{%}"), F.to_json(F.from_json(node_id, "variant")))
-    return computed_once(compact, lambda text: F.when(text.isNull(), node_id).otherwise(parsed_connection_key(text)))
+def legacy_details(node_id: Column) -> Column:
+    """A source id in the legacy form, ``{'server': 'a'}``, as JSON; null for other text."""
+    return F.when(node_id.like("{%}"), F.to_json(F.from_json(node_id, "variant")))
 
 
 def connection_host(details: Column) -> Column:
@@ -50,4 +40,4 @@ def connection_host(details: Column) -> Column:
         )
         return F.lower(F.when(named != "", named))
 
-    return computed_once(parse_complete_json(details), host)
+    return computed_once(quick_variant(details), host)

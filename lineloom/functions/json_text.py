@@ -1,8 +1,8 @@
-"""Strict JSON parsing.
+"""Strict JSON parsing with Spark's own parsers.
 
-Spark's variant parser is fast, but it turns down some valid JSON: an object that names a member twice, and very
-long strings and documents. What it turns down gets a second, exact reading. As in most parsers, the last of
-repeated members wins and nesting ends at 1,000 levels.
+The variant parser is fast, but it refuses some valid JSON: an object that names a member twice, and very long
+strings and documents. :func:`is_complete_json` tells such text from broken text, so that only the former has to go
+to :mod:`lineloom.functions.canonical_json`. As in most parsers, nesting ends at 1,000 levels.
 """
 
 from collections.abc import Callable
@@ -10,51 +10,15 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of text 5c1f7a90"
-
-_STRICT_AT_ANY_LENGTH = {
+STRICT_AT_ANY_LENGTH = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
 }
-_OPTIONS = "map({})".format(", ".join(f"'{name}', '{value}'" for name, value in _STRICT_AT_ANY_LENGTH.items()))
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^\s,:\[\]{}"]++'
-
-# The tokens of valid JSON are folded over a stack, ``nest``, which holds the finished parts of every open array or
-# object, innermost first. The parts of an object are its names and values in turn.
-_CLOSED_OBJECT = """transform(
-    array(sort_array(transform(
-        filter(nest[0], (part, i) -> i % 2 = 0),
-        (spelled, i) -> struct(
-            from_json('[' || spelled || ']', 'array<string>')[0] AS name,
-            -i AS age,
-            spelled || ':' || nest[0][2 * i + 1] AS pair
-        )
-    ))),
-    members -> '{' || array_join(filter(members, (m, i) -> NOT m.name <=> get(members, i - 1).name).pair, ',') || '}'
-)[0]"""
-_FINISHED_PART = f"""CASE token
-    WHEN ']' THEN '[' || array_join(nest[0], ',') || ']'
-    WHEN '}}' THEN {_CLOSED_OBJECT}
-    ELSE coalesce(to_json(from_json(token, 'variant', {_OPTIONS})), token)
-END"""
-_CANONICAL = f"""document -> IF(
-    get(from_json('[' || document || ',"{_END_MARK}"]', 'array<string>', {_OPTIONS}), 1) = '{_END_MARK}',
-    aggregate(
-        regexp_extract_all(document, r'{_TOKEN}', 0),
-        array(CAST(array() AS array<string>)),
-        (nest, token) -> IF(
-            token IN ('[', '{{'),
-            array(CAST(array() AS array<string>)) || nest,
-            transform(
-                array(INT(token IN (']', '}}'))),
-                closed -> array(nest[closed] || array({_FINISHED_PART})) || slice(nest, closed + 2, size(nest))
-            )[0]
-        )
-    )[0][0],
-    NULL
-)"""
+
+_END_MARK = "end of text 5c1f7a90"
+_CONTAINERS = {"array": ("[", "array<string>"), "object": ("{", "map<string, string>")}
 
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -62,34 +26,42 @@ def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def quick_variant(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one JSON value that the variant parser takes.
+def _sealed(text: Column) -> Column:
+    """Spark's parsers ignore whatever follows the first value. A known second element shows that nothing did."""
+    return F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
 
-    ``try_parse_json`` stops after the first value and ignores whatever follows. Parsing the text as the
-    first element of an array, with a known second element, shows that nothing followed.
-    """
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+def quick_variant(text: Column) -> Column:
+    """The text as a variant, or null unless it is exactly one JSON value that the variant parser takes."""
     return computed_once(
-        sealed,
+        F.try_parse_json(_sealed(text)),
         lambda pair: F.when(
             F.try_variant_get(pair, "$[1]", "string") == _END_MARK, F.try_variant_get(pair, "$[0]", "variant")
         ),
     )
 
 
-def canonical_json(text: Column) -> Column:
-    """Any one JSON value as compact text with its names sorted by code point at every depth; null for other text."""
-    return F.call_function("transform", F.array(text), F.expr(_CANONICAL))[0]
+def is_complete_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value, of any length and with or without repeated members."""
+    return F.get(F.from_json(_sealed(text), "array<string>", STRICT_AT_ANY_LENGTH), 1).eqNullSafe(_END_MARK)
 
 
-def exact_json(text: Column, schema: str) -> Column:
-    """The second reading: :func:`canonical_json` read into ``schema``."""
-    return F.from_json(canonical_json(text), schema, _STRICT_AT_ANY_LENGTH)
+def is_json_object(text: Column) -> Column:
+    """:func:`is_complete_json`, for an object."""
+    return text.rlike(r"\A\s*+\{") & is_complete_json(text)
 
 
-def parse_complete_json(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one JSON value."""
-    return F.coalesce(quick_variant(text), exact_json(text, "variant"))
+def member_text(text: Column, name: str, only: str | None = None) -> Column:
+    """The text of an object's last member of this name, a string without its quotes. JSON null is null.
+
+    ``only`` can ask for an ``array`` or an ``object``; any other member is then null too.
+    """
+    member = F.from_json(text, f"{name} string", STRICT_AT_ANY_LENGTH)[name]
+    if only is None:
+        return member
+    opening, schema = _CONTAINERS[only]
+    typed = F.from_json(text, f"{name} {schema}", STRICT_AT_ANY_LENGTH)[name]
+    return F.when(member.startswith(opening) & typed.isNotNull(), member)
 
 
 def json_type(value: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lineloom.operators.crawls import entity_records, rejected_responses, rejections
 from lineloom.plans.concurrency import run_together
 from lineloom.plans.joins import union_all
-from lineloom.plans.staging import short_lived_stages, stage
+from lineloom.plans.staging import short_lived_stages
 from lineloom.schemas import CONTENT_CATEGORIES, text_schema
 from lineloom.sinks.batches import AppendTable
 from lineloom.sinks.outputs import write_table
@@ -18,7 +18,6 @@ from lineloom.sources.responses import (
     QUARANTINE_SCHEMA,
     explain_rejections,
     parse_responses,
-    payload_elements,
     unique_responses,
     unwrap_records,
 )
@@ -60,7 +59,7 @@ def extract_entities(responses: DataFrame, output_dir: str) -> DataFrame:
     ``responses`` is the payload table, or a folder of JSON files as ``read_response_folder`` gives it.
     """
     listings = responses.where(F.col("endpoint").isin("workspaces", *CONTENT_CATEGORIES))
-    parsed = stage(unique_responses(parse_responses(listings)))
+    parsed = parse_responses(listings, unique=True)
     quarantine(rejections(parsed), output_dir)
     return entity_records(parsed)
 
@@ -84,23 +83,21 @@ class IngestedCatalog:
     def ingest(self, responses: DataFrame) -> None:
         """Load the responses that are new. One from an unknown endpoint is quarantined like an invalid one."""
         load = self._ledger.next_batch()
-        new = unique_responses(responses).join(self._ledger.read(), "response_id", "left_anti")
-        elements = F.when(F.col("endpoint").isin(*ENDPOINT_COLUMNS), payload_elements())
-        valid = F.col("elements").isNotNull()
+        new = responses.join(self._ledger.read(), "response_id", "left_anti")
+        known, valid = F.col("endpoint").isin(*ENDPOINT_COLUMNS), F.col("elements").isNotNull()
         with short_lived_stages(self._spark):
-            parsed = parse_responses(new, elements)
-            parsed = parsed.withColumn("target", F.when(valid, F.col("endpoint")).otherwise("quarantine"))
-            parsed = stage(parsed, partition_by="target")
-            if parsed.isEmpty():
+            parsed = parse_responses(new.where(known), unique=True, partition_by="endpoint")
+            taken_in = union_all([parsed, unique_responses(new.where(~known))])
+            if parsed.isEmpty() and taken_in.isEmpty():
                 return
             records = unwrap_records(parsed)
             loads = {
-                self._tables[endpoint]: records.where(F.col("target") == endpoint).select(*_RECORD_TAGS, *columns)
+                self._tables[endpoint]: records.where(F.col("endpoint") == endpoint).select(*_RECORD_TAGS, *columns)
                 for endpoint, columns in ENDPOINT_COLUMNS.items()
             }
-            loads[self._quarantine] = explain_rejections(parsed.where("target = 'quarantine'").drop("target"))
+            loads[self._quarantine] = explain_rejections(taken_in.where(~valid))
             run_together(self._spark, (partial(table.append, rows, load) for table, rows in loads.items()))
-            self._ledger.append(parsed.select("response_id", *CRAWL_REQUEST, valid.alias("valid")), load)
+            self._ledger.append(taken_in.select("response_id", *CRAWL_REQUEST, valid.alias("valid")), load)
 
     def table(self, endpoint: str) -> DataFrame:
         """An endpoint's records, each tagged with its response, crawl, workspace and owning resource."""

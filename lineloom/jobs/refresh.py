@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.plans.joins import join_on, matching, union_all
-from lineloom.plans.staging import stage, stage_and_measure
+from lineloom.plans.staging import stage_and_measure
 from lineloom.schemas import ASSET_TYPES, text_schema
 from lineloom.sinks.batches import UpsertTable
 from lineloom.sources.catalog import Catalog
-from lineloom.sources.responses import payload_elements, unwrap_records
+from lineloom.sources.responses import parse_responses, unwrap_records
 
 _LISTING = ("category", "workspace_id")
 _ASSET = (*_LISTING, "id")
@@ -28,7 +28,7 @@ def _newest_listings(responses: DataFrame, applied: DataFrame) -> tuple[DataFram
     """
     listings = responses.where(F.col("endpoint").isin(*ASSET_TYPES) & F.col("workspace_id").isNotNull())
     category = F.col("endpoint").alias("category")
-    parsed = stage(listings.select(category, "workspace_id", "crawl_ts", payload_elements().alias("elements")))
+    parsed = parse_responses(listings.select(category, "workspace_id", "crawl_ts", "payload"))
     valid = parsed.where(F.col("elements").isNotNull())
     newest = valid.groupBy(*_LISTING).agg(F.max("crawl_ts").alias("crawl_ts"))
     newest = newest.join(applied.withColumnRenamed("crawl_ts", "applied"), list(_LISTING), "left")

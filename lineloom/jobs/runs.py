@@ -37,7 +37,7 @@ _RUN_LOG_SCHEMA = (
 
 def build_from_responses(responses: DataFrame, output_dir: str) -> DataFrame:
     """Write the newest lineage as ``nodes``, and as ``stale_requests`` what it had no fresh answer for."""
-    history = CrawlHistory(stage(parse_once(responses)))
+    history = CrawlHistory(parse_once(responses))
     writes = [
         lambda: write_table(lineage_nodes(history.catalog()), f"{output_dir}/nodes"),
         lambda: write_table(history.stale_requests(), f"{output_dir}/stale_requests"),

@@ -20,14 +20,13 @@ from lineloom.sources.responses import (
     ENDPOINT_COLUMNS,
     REQUEST,
     parse_responses,
-    unique_responses,
     unwrap_records,
 )
 
 
 def parse_once(responses: DataFrame) -> DataFrame:
     """Each response once, with its ``elements`` and whether it is ``valid``."""
-    return unique_responses(parse_responses(responses)).withColumn("valid", F.col("elements").isNotNull())
+    return parse_responses(responses, unique=True).withColumn("valid", F.col("elements").isNotNull())
 
 
 def in_time_for(runs: Sequence[datetime], delay: timedelta) -> Column:

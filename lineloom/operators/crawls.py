@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.functions.connections import parsed_connection_key
+from lineloom.operators.connections import with_connection_key
 from lineloom.operators.workspaces import listed_workspaces
 from lineloom.plans.joins import join_on, matching, union_all
-from lineloom.plans.staging import stage
-from lineloom.schemas import CONTENT_CATEGORIES
+from lineloom.schemas import CONTENT_CATEGORIES, SOURCE_TYPES
 from lineloom.sources.catalog import Catalog
 from lineloom.sources.responses import (
     CHILD_ENDPOINTS,
@@ -15,7 +14,6 @@ from lineloom.sources.responses import (
     child_endpoint,
     explain_rejections,
     parse_responses,
-    payload_elements,
     unique_responses,
     unwrap_records,
 )
@@ -48,18 +46,19 @@ def child_requests(records: DataFrame) -> DataFrame:
 
 def scan_children(responses: DataFrame) -> DataFrame:
     """One row per source or tile whose owner is listed in the same crawl and workspace."""
-    owners = unwrap_records(parse_responses(responses.where(F.col("endpoint").isin(*CHILD_ENDPOINTS))))
-    children = responses.where(F.col("endpoint").isin(*CHILD_ENDPOINTS.values()))
-    owned = matching(unique_responses(parse_responses(children)), child_requests(owners).distinct())
-    source = F.when(F.col("endpoint") != "tiles", parsed_connection_key(F.col("connection_details")))
-    return unwrap_records(owned).select(
+    wanted = responses.where(F.col("endpoint").isin(*CHILD_ENDPOINTS, *CHILD_ENDPOINTS.values()))
+    parsed = parse_responses(wanted.select("response_id", *CRAWL_REQUEST, "payload"), unique=True)
+    owners = child_requests(unwrap_records(parsed)).distinct()
+    tiles = unwrap_records(matching(parsed.where(F.col("endpoint") == "tiles"), owners))
+    sources = with_connection_key(unwrap_records(parsed.where(F.col("endpoint").isin(*SOURCE_TYPES))))
+    return union_all([tiles, matching(sources, owners)]).select(
         "response_id",
         "position",
         "endpoint",
         "workspace_id",
         F.col("resource_id").alias("owner_id"),
         "datasource_type",
-        source.alias("source"),
+        "source",
         "report_id",
         "dataset_id",
     )
@@ -78,16 +77,18 @@ def rejections(parsed: DataFrame) -> DataFrame:
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """:func:`rejections` for raw responses. Each body is parsed once, and only its length is kept."""
-    lengths = F.array_size(payload_elements("variant"))
-    return rejections(stage(parse_responses(responses, lengths)))
+    return rejections(parse_responses(responses, "variant", F.array_size))
 
 
 def crawl_gaps(responses: DataFrame) -> DataFrame:
     """The requests that each crawl's own listings call for but that have no valid response."""
-    only_ids = payload_elements("struct<id string, objectId string>")
-    listed_ids = F.transform(only_ids, lambda element: F.coalesce(element["id"], element["objectId"]))
-    parsed = stage(responses.select("response_id", *CRAWL_REQUEST, F.array_compact(listed_ids).alias("ids")))
-    listed = parsed.select("crawl_ts", "endpoint", "workspace_id", F.explode("ids").alias("id"))
+
+    def listed_ids(elements: Column) -> Column:
+        return F.array_compact(F.transform(elements, lambda element: F.coalesce(element["id"], element["objectId"])))
+
+    requested = responses.select("response_id", *CRAWL_REQUEST, "payload")
+    parsed = parse_responses(requested, "struct<id string, objectId string>", listed_ids)
+    listed = parsed.select("crawl_ts", "endpoint", "workspace_id", F.explode("elements").alias("id"))
     expected = union_all(
         [
             parsed.select("crawl_ts", F.lit("workspaces").alias("endpoint")),
@@ -102,7 +103,7 @@ def crawl_gaps(responses: DataFrame) -> DataFrame:
             child_requests(listed),
         ]
     )
-    made = parsed.select(*CRAWL_REQUEST, "response_id", F.col("ids").isNotNull().alias("valid"))
+    made = parsed.select(*CRAWL_REQUEST, "response_id", F.col("elements").isNotNull().alias("valid"))
     requests = (
         union_all([made, expected.withColumn("expected", F.lit(True))])
         .distinct()

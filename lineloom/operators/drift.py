@@ -1,6 +1,6 @@
 """Raw records across crawls, over every field the service returns and not only the declared ones."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineloom.functions.json_text import json_type
@@ -8,7 +8,7 @@ from lineloom.operators.diff import on_both_sides
 from lineloom.plans.joins import join_on, lacking, union_all
 from lineloom.plans.staging import stage
 from lineloom.schemas import ASSET_TYPES
-from lineloom.sources.responses import payload_elements, unique_responses
+from lineloom.sources.responses import parse_responses
 
 _LISTING = ("crawl_ts", "endpoint", "workspace_id")
 _KEY_MEMBERS = ("id", "objectId")
@@ -16,14 +16,15 @@ _KEY_MEMBERS = ("id", "objectId")
 
 def response_schema_profile(responses: DataFrame) -> DataFrame:
     """Per endpoint, field and JSON type: how many records carry it, and its first and last crawl."""
-    shapes = F.transform(
-        payload_elements("map<string, variant>"),
-        lambda members: F.map_entries(F.transform_values(members, lambda _, value: json_type(value))),
-    )
+
+    def shapes(records: Column) -> Column:
+        return F.transform(records, lambda record: F.map_entries(F.transform_values(record, lambda _, v: json_type(v))))
+
+    bodies = responses.select("response_id", "crawl_ts", "endpoint", "payload")
     # Records come in few shapes, so whole shapes are counted first and only those are taken apart.
     shape_counts = stage(
-        unique_responses(responses.select("response_id", "crawl_ts", "endpoint", shapes.alias("shapes")))
-        .select("crawl_ts", "endpoint", F.explode("shapes").alias("shape"))
+        parse_responses(bodies, "map<string, variant>", shapes, unique=True)
+        .select("crawl_ts", "endpoint", F.explode("elements").alias("shape"))
         .where(F.col("shape").isNotNull())
         .groupBy("crawl_ts", "endpoint", "shape")
         .agg(F.count("*").alias("records"))
@@ -47,8 +48,8 @@ def response_schema_profile(responses: DataFrame) -> DataFrame:
 def _paired_cells(responses: DataFrame) -> DataFrame:
     """Per compared listing, id and field, the old and the new value. A null field stands for the record."""
     listings = responses.where(F.col("endpoint").isin(*ASSET_TYPES) & F.col("workspace_id").isNotNull())
-    parsed = stage(listings.select(*_LISTING, payload_elements("map<string, string>").alias("records")))
-    parsed = parsed.where(F.col("records").isNotNull())
+    parsed = parse_responses(listings.select(*_LISTING, "payload"), "map<string, string>")
+    parsed = parsed.where(F.col("elements").isNotNull())
 
     history = Window.partitionBy("endpoint", "workspace_id").orderBy("crawl_ts")
     pairs = parsed.select(*_LISTING).distinct().withColumn("previous_ts", F.lag("crawl_ts").over(history))
@@ -58,7 +59,7 @@ def _paired_cells(responses: DataFrame) -> DataFrame:
     fields = F.map_filter(record, lambda name, value: ~name.isin(*_KEY_MEMBERS) & value.isNotNull())
     itself = F.struct(F.lit(None).cast("string").alias("key"), F.lit("").alias("value"))
     return (
-        sides.select(*_LISTING, "is_new", F.explode("records").alias("record"))
+        sides.select(*_LISTING, "is_new", F.explode("elements").alias("record"))
         .withColumn("id", F.coalesce(*(record[member] for member in _KEY_MEMBERS)))
         .where(F.col("id").isNotNull())
         .select(*_LISTING, "is_new", "id", F.inline(F.array_append(F.map_entries(fields), itself)))

@@ -7,8 +7,8 @@ joined, so repeated rows never multiply.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.functions.connections import connection_key
 from lineloom.functions.sets import set_fingerprint
+from lineloom.operators.connections import with_connection_key
 from lineloom.plans.joins import join_on, lacking, matching, union_all
 from lineloom.plans.numbering import top_per_group
 from lineloom.plans.staging import stage
@@ -25,8 +25,7 @@ def _links(table: DataFrame, *columns: str) -> DataFrame:
 
 def source_readers(catalog: Catalog) -> DataFrame:
     """``source, category, resource_id``: the dataflows and datasets that read each source themselves."""
-    source = connection_key(F.col("connection_details")).alias("source")
-    return catalog.datasources.select(source, "category", "resource_id").distinct()
+    return with_connection_key(catalog.datasources).select("source", "category", "resource_id").distinct()
 
 
 def source_datasets(readers: DataFrame, catalog: Catalog) -> DataFrame:

@@ -14,9 +14,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.functions.connections import connection_key
 from lineloom.functions.links import default_parent, distinct_list, link_list
 from lineloom.functions.people import is_address, principal_id
+from lineloom.operators.connections import with_connection_key
 from lineloom.operators.workspaces import in_active_workspaces, listed_workspaces, select_workspaces
 from lineloom.plans.joins import join_on, union_all
 from lineloom.plans.staging import stage
@@ -56,9 +56,9 @@ def workspace_members(workspace_users: DataFrame) -> DataFrame:
 
 def typed_sources(datasources: DataFrame) -> DataFrame:
     """The source rows that can become nodes (those with a source type), with their node id, name and type."""
-    return datasources.where(F.col("datasource_type").isNotNull()).select(
+    return with_connection_key(datasources.where(F.col("datasource_type").isNotNull()), "id").select(
         *workspace_key(datasources),
-        connection_key(F.col("connection_details")).alias("id"),
+        "id",
         F.col("datasource_type").alias("name"),
         F.concat("category", F.lit(SOURCE_SUFFIX)).alias("type"),
         "resource_id",

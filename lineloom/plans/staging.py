@@ -120,10 +120,10 @@ def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
     return _read_back(spark, rows, folder)
 
 
-def stage_and_measure(rows: DataFrame, measure: Column):
+def stage_and_measure(rows: DataFrame, measure: Column, partition_by: str | None = None):
     """:func:`stage`, together with the value of one aggregate taken while writing."""
     observation = Observation()
-    return stage(rows.observe(observation, measure.alias("value"))), observation.get["value"]
+    return stage(rows.observe(observation, measure.alias("value")), partition_by), observation.get["value"]
 
 
 def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:

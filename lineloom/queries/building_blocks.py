@@ -6,8 +6,8 @@ They show where a surprising node or change comes from. Link arrays are returned
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions import connections, links, people, rendering, stamps
-from lineloom.operators import diff, nodes, snapshots, styling, workspaces
+from lineloom.functions import links, people, rendering, stamps
+from lineloom.operators import connections, diff, nodes, snapshots, styling, workspaces
 from lineloom.plans.numbering import number_rows
 from lineloom.plans.run_times import distinct_times
 from lineloom.queries.exports import EXAMPLE_WORKSPACES
@@ -15,7 +15,7 @@ from lineloom.queries.shared_sql import DIAGRAM_LINE, LINEAGE, NODE_ORDER, RESPO
 from lineloom.queries.snapshots import SNAPSHOT_DIFF_SQL
 from lineloom.schemas import ASSET_TYPES, NODE_KEY, NODE_VALUES, STYLE_COLUMNS
 from lineloom.sources.catalog import read_catalog
-from lineloom.sources.responses import parse_responses, unique_responses, unwrap_records
+from lineloom.sources.responses import parse_responses, unwrap_records
 from lineloom.sources.tables import read_snapshot_rows, read_table
 
 
@@ -26,7 +26,7 @@ def _lists_as_text(rows: DataFrame) -> DataFrame:
 def normalize_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of every asset record in the responses, whether it came as ``id`` or as ``objectId``."""
     listings = read_table(spark, data_dir, "api_responses").where(F.col("endpoint").isin(*ASSET_TYPES))
-    return unwrap_records(unique_responses(parse_responses(listings))).select("response_id", "position", "id")
+    return unwrap_records(parse_responses(listings, unique=True)).select("response_id", "position", "id")
 
 
 NORMALIZE_ID_SQL = f"WITH {RESPONSES} SELECT response_id, position, id FROM elements WHERE endpoint IN {ASSET_TYPES}"
@@ -75,8 +75,7 @@ WORKSPACE_MEMBERS_SQL = f"WITH {LINEAGE} SELECT * FROM member_lists"
 
 def connection_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source row with the node id that its connection details make."""
-    source = connections.connection_key(F.col("connection_details"))
-    return read_table(spark, data_dir, "datasources").withColumn("source", source)
+    return connections.with_connection_key(read_table(spark, data_dir, "datasources"))
 
 
 CONNECTION_KEY_SQL = f"WITH {SOURCE_ROWS} SELECT * FROM source_rows"
@@ -279,24 +278,30 @@ def unique_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 UNIQUE_BY_KEY_SQL = f"WITH {SNAPSHOTS} SELECT * EXCLUDE (fill, image) FROM merged"
 
 
-def _newest_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The two newest snapshots as plain keyed tables, each with the columns that it fills."""
+def _newest_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The stored rows of the two newest snapshots. A single snapshot is on both sides, and so shows no change."""
     rows = read_snapshot_rows(spark, data_dir)
     times = distinct_times(rows, "snapshot_ts", newest=2)
-    old, new = (
-        snapshots.merge_nodes(side, diff.filled_columns(side, [*NODE_VALUES, *STYLE_COLUMNS]) or NODE_VALUES)
-        for side in (snapshots.rows_at(rows, times[:1]), snapshots.rows_at(rows, times[-1:]))
-    )
-    return {"old": old.drop("snapshot_ts"), "new": new.drop("snapshot_ts")}
+    return {"old": snapshots.rows_at(rows, times[:1]), "new": snapshots.rows_at(rows, times[-1:])}
+
+
+def _newest_keys(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {side: rows.select(*NODE_KEY) for side, rows in _newest_rows(spark, data_dir).items()}
+
+
+def _newest_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The two newest snapshots as plain keyed tables, each with the columns that it fills."""
 
+    def table(rows: DataFrame) -> DataFrame:
+        columns = diff.filled_columns(rows, [*NODE_VALUES, *STYLE_COLUMNS]) or NODE_VALUES
+        return snapshots.merge_nodes(rows, columns).drop("snapshot_ts")
 
-def _newest_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diff.diff_tables(**_newest_tables(spark, data_dir), keys=NODE_KEY)
+    return {side: table(rows) for side, rows in _newest_rows(spark, data_dir).items()}
 
 
 def diff_added(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes that only the newest snapshot has."""
-    return _newest_table_diff(spark, data_dir).where("change = 'added'").select(*NODE_KEY)
+    return diff.added_rows(**_newest_keys(spark, data_dir), keys=NODE_KEY).distinct()
 
 
 DIFF_ADDED_SQL = f"SELECT type, id FROM ({SNAPSHOT_DIFF_SQL}) WHERE change = 'added'"
@@ -304,7 +309,7 @@ DIFF_ADDED_SQL = f"SELECT type, id FROM ({SNAPSHOT_DIFF_SQL}) WHERE change = 'ad
 
 def diff_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes that the newest snapshot has lost."""
-    return _newest_table_diff(spark, data_dir).where("change = 'removed'").select(*NODE_KEY)
+    return diff.removed_rows(**_newest_keys(spark, data_dir), keys=NODE_KEY).distinct()
 
 
 DIFF_REMOVED_SQL = f"SELECT type, id FROM ({SNAPSHOT_DIFF_SQL}) WHERE change = 'removed'"
@@ -312,7 +317,8 @@ DIFF_REMOVED_SQL = f"SELECT type, id FROM ({SNAPSHOT_DIFF_SQL}) WHERE change = '
 
 def diff_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that differ between the two newest snapshots, with both values."""
-    return _newest_table_diff(spark, data_dir).where("change = 'changed'").drop("change")
+    changes = diff.diff_tables(**_newest_tables(spark, data_dir), keys=NODE_KEY)
+    return changes.where("change = 'changed'").drop("change")
 
 
 DIFF_CHANGED_SQL = f"SELECT * EXCLUDE (change) FROM ({SNAPSHOT_DIFF_SQL}) WHERE change = 'changed'"

@@ -8,7 +8,7 @@ from lineloom.operators import crawls, drift
 from lineloom.operators.crawl_history import CrawlHistory, parse_once
 from lineloom.operators.snapshots import NODE_CHANGE_COLUMNS
 from lineloom.operators.workspaces import rows_per_table
-from lineloom.plans.staging import stage, work_folder
+from lineloom.plans.staging import work_folder
 from lineloom.queries.shared_sql import ASSETS, CRAWLED_CATALOG, LINEAGE, RESPONSES, SAME_REQUEST
 from lineloom.sources.catalog import CATALOG_TABLES, read_catalog
 from lineloom.sources.responses import ENDPOINT_COLUMNS
@@ -58,7 +58,7 @@ FROM elements a SEMI JOIN child_requests b ON a.crawl_ts = b.crawl_ts AND {SAME_
 
 def scan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each workspace has in each table of the catalog that the crawls describe."""
-    return rows_per_table(CrawlHistory(stage(parse_once(_responses(spark, data_dir)))).catalog())
+    return rows_per_table(CrawlHistory(parse_once(_responses(spark, data_dir))).catalog())
 
 
 _CONTENT_ROWS = " UNION ALL ".join(

@@ -1,24 +1,24 @@
 """A folder of legacy snapshots: Windows-1250 CSV named by UTC minute, such as ``2024-02-22 06:00.csv``."""
 
 import csv
-from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.folders import WITHOUT_CHECKSUM_FILES, first_line, list_names
-from lineloom.functions.codepage import BYTE_ENCODING
-from lineloom.functions.connections import legacy_connection_key
+from lineloom.folders import list_names
+from lineloom.functions.codepage import BYTE_ENCODING, from_cp1250_bytes
+from lineloom.functions.connections import legacy_details
+from lineloom.functions.json_text import computed_once
 from lineloom.functions.stamps import parse_minute_stamp, time_of_minute_stamp
-from lineloom.plans.joins import union_all
-from lineloom.schemas import NODE_KEY, SNAPSHOT_SCHEMA, SOURCE_SUFFIX, STYLED_COLUMNS
-from lineloom.sources.documents import read_csv
+from lineloom.operators.connections import with_connection_key
+from lineloom.schemas import NODE_KEY, SNAPSHOT_SCHEMA, SOURCE_SUFFIX, STYLED_COLUMNS, text_schema
+from lineloom.sources.csv_files import CsvFiles
 from lineloom.sources.tables import read_folders, with_bare_ids
 
-_STAMP_IN_PATH = r".*/(\d{4}-\d\d-\d\d%20\d\d(?::|%3A)\d\d)\.csv"
+_NAME_IN_PATH = r".*/(\d{4}-\d\d-\d\d%20\d\d(?::|%3A)\d\d\.csv)"
+_STRICT_CSV = {"escape": '"', "mode": "FAILFAST"}
 
 
 def list_archive(spark: SparkSession, folder: str) -> dict[datetime, str]:
@@ -28,50 +28,58 @@ def list_archive(spark: SparkSession, folder: str) -> dict[datetime, str]:
     return {time: f"{folder}/{name}" for name, time in times.items() if time}
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    """A reader for names with a colon, which the local file system's checksum lookup takes for a scheme."""
-    return spark.read.options(**WITHOUT_CHECKSUM_FILES)
-
-
-def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
-    files = defaultdict(list)
-    for path in map(unquote, _reader(spark).text(list(paths), recursiveFileLookup=True).inputFiles()):
-        if header := first_line(spark, path, BYTE_ENCODING):
-            files[header].append(path)
-    return files
-
-
-def _read_layout(spark: SparkSession, header: str, files: list[str]) -> DataFrame:
-    columns = next(csv.reader([header]))
-    if not set(NODE_KEY) <= set(columns):
-        raise ValueError(f"{files[0]} is not a snapshot: its header lacks 'id' or 'type'.")
-    line_end = "\r\n" if header.endswith("\r") else "\n"
-    rows = read_csv(_reader(spark), files, columns, cp1250=True, line_end=line_end)
-    stamp = F.url_decode(F.regexp_extract("_metadata.file_path", _STAMP_IN_PATH, 1))
-    cells = [F.col(name) if name in columns else F.lit(None).cast("string").alias(name) for name in STYLED_COLUMNS]
-    return rows.select(parse_minute_stamp(stamp).alias("snapshot_ts"), *cells)
-
-
 def with_current_source_ids(rows: DataFrame) -> DataFrame:
     """Legacy rows with their source ids in today's form.
 
     Otherwise the first comparison with a newly published snapshot shows every source as removed and added.
     """
-    is_source = F.col("type").endswith(SOURCE_SUFFIX)
-    return rows.withColumn("id", F.when(is_source, legacy_connection_key(F.col("id"))).otherwise(F.col("id")))
+    details = F.when(F.col("type").endswith(SOURCE_SUFFIX), legacy_details(F.col("id")))
+    keyed = with_connection_key(rows.withColumn("connection_details", details))
+    return keyed.withColumn("id", F.nvl2("connection_details", "source", "id")).select(*rows.columns)
+
+
+def _snapshot_name() -> Column:
+    return F.url_decode(F.regexp_extract("file", _NAME_IN_PATH, 1))
+
+
+def _checked_headers(files: CsvFiles, paths: Sequence[str]) -> set[str]:
+    """The headers in use. Raises unless every path holds complete files of snapshot rows."""
+    names = F.split(F.replace("header", F.lit('"')), ",")
+    header = F.when(F.size(F.array_except(F.lit(list(NODE_KEY)), names)) == 0, F.col("header"))
+    layouts = files.headers().select(_snapshot_name(), header, "complete").distinct().collect()
+    for name, found, complete in layouts:
+        if found is None:
+            raise ValueError(f"{name} is not a snapshot: its header lacks 'id' or 'type'.")
+        if not complete:
+            raise ValueError(f"{name} is cut off or damaged: it ends inside a quoted value.")
+    with_rows = {name for name, _, _ in layouts}
+    for path in paths:
+        if path.rpartition("/")[2] not in with_rows:
+            raise ValueError(f"{path} is empty, and would look like the removal of every node.")
+    return {found for _, found, _ in layouts}
+
+
+def _cells(header: str) -> Column:
+    """The node that ``record`` holds under this header. A record with more or fewer cells fails the read."""
+    names = next(csv.reader([header]))
+    cells = F.from_csv(from_cp1250_bytes(F.col("record")), text_schema(range(len(names))), _STRICT_CSV)
+
+    def by_name(parsed: Column) -> Column:
+        found = {name: parsed[str(place)] for place, name in enumerate(names)}
+        return F.struct(*(found.get(name, F.lit(None).cast("string")).alias(name) for name in STYLED_COLUMNS))
+
+    return F.when(F.col("header") == header, computed_once(cells, by_name))
 
 
 def read_archive(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The rows of the given snapshots with their ``snapshot_ts`` and bare ids.
+    """The rows of the given snapshots with their ``snapshot_ts`` and bare ids. Many tasks share a large file.
 
-    Column order differs between files and Spark binds CSV columns by position, so files are grouped by their
-    header and each group is read with its own schema. A column that a file lacks is null.
+    Column order differs between files, so cells are bound by each file's header. A column that a file lacks is
+    null, and so is an empty cell. A file that is empty, cut off or no snapshot raises ``ValueError``.
     """
     if not paths:
         return read_folders(spark, [], SNAPSHOT_SCHEMA)
-    layouts = _files_by_header(spark, paths)
-    with_header = {name for files in layouts.values() for file in files for name in file.split("/")}
-    for path in paths:
-        if path.rpartition("/")[2] not in with_header:
-            raise ValueError(f"{path} is empty, and would look like the removal of every node.")
-    return with_bare_ids(union_all(_read_layout(spark, header, group) for header, group in layouts.items()))
+    files = CsvFiles(spark, paths, BYTE_ENCODING)
+    node = F.coalesce(*map(_cells, sorted(_checked_headers(files, paths))))
+    taken = parse_minute_stamp(_snapshot_name()).alias("snapshot_ts")
+    return with_bare_ids(files.records(taken).select("snapshot_ts", F.inline(F.array(node))))

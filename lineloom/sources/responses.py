@@ -3,17 +3,24 @@
 A response is valid if its payload is one complete JSON object whose ``value`` member is an array. The HTTP
 status proves nothing, since error pages and cut-off bodies also arrive with 200. An invalid response has null
 ``elements``, never an empty array, so a failure cannot be mistaken for an empty listing.
+
+Each payload is parsed once, by Spark's variant parser. The rare valid one that it refuses, such as a page that names
+a member twice, takes a side branch through a second parser. Ordinary payloads and broken ones never enter it.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.json_text import computed_once, exact_json, json_type, parse_complete_json, quick_variant
+from lineloom.functions.canonical_json import canonical_json
+from lineloom.functions.json_text import STRICT_AT_ANY_LENGTH, is_json_object, member_text, quick_variant
 from lineloom.functions.stamps import as_utc
-from lineloom.plans.joins import lacking, union_all
+from lineloom.plans.staging import stage, stage_and_measure
 from lineloom.schemas import TABLE_SCHEMAS, text_schema
+from lineloom.sources.file_tree import read_small_files
 
 REQUEST = ("endpoint", "workspace_id", "resource_id")
 CRAWL_REQUEST = ("crawl_ts", *REQUEST)
@@ -66,36 +73,67 @@ def child_endpoint(endpoint: Column) -> Column:
     return F.try_element_at(lookup, endpoint)
 
 
-def payload_elements(element_type: str = RECORD_TYPE) -> Column:
-    """The ``value`` array of ``payload``, or null if the response is invalid.
+def unique_responses(responses: DataFrame) -> DataFrame:
+    """Each response once; a redelivered one arrives again under the same ``response_id``."""
+    return responses.dropDuplicates(["response_id"])
 
-    An element that does not fit ``element_type`` is null and keeps its place. A member that is read as a
-    string but holds an object gives compact JSON with sorted keys.
-    """
-    payload = F.col("payload")
-    elements = exact_json(payload, "struct<value: array<variant>>")["value"]
-    exact = F.transform(elements, lambda element: F.try_variant_get(element, "$", element_type))
 
-    def read(body: Column) -> Column:
-        return F.when(body.isNull(), exact).otherwise(F.try_variant_get(body, "$.value", f"array<{element_type}>"))
+def _holds_a_listing(payload: Column) -> Column:
+    return is_json_object(payload) & member_text(payload, "value", only="array").isNotNull()
 
-    return computed_once(quick_variant(payload), read)
 
+def _with_elements(responses: DataFrame, elements: Column) -> DataFrame:
+    parsed = responses.withColumn("elements", elements)
+    return parsed.withColumn("payload", F.when(F.isnull("elements"), F.col("payload")))
 
-def is_valid() -> Column:
-    """Whether ``payload`` is a valid response."""
-    return payload_elements("variant").isNotNull()
 
+def first_reading(
+    responses: DataFrame, element_type: str = RECORD_TYPE, reduce: Callable[[Column], Column] = lambda whole: whole
+) -> DataFrame:
+    """Add ``elements`` by the variant parser, and whether it ``refused`` a payload that is valid all the same."""
+    elements = F.try_variant_get(quick_variant(F.col("payload")), "$.value", f"array<{element_type}>")
+    return _with_elements(responses, reduce(elements)).withColumn("refused", _holds_a_listing(F.col("payload")))
 
-def parse_responses(responses: DataFrame, elements: Column | None = None) -> DataFrame:
-    """Add ``elements``. Only invalid responses keep their ``payload``, so good bodies are never shuffled."""
-    parsed = responses.withColumn("elements", payload_elements() if elements is None else elements)
-    return parsed.withColumn("payload", F.when(F.col("elements").isNull(), F.col("payload")))
 
+def _second_reading(read: DataFrame, element_type: str, reduce: Callable[[Column], Column]) -> DataFrame:
+    """Fill in the refused rows. Each element is a variant of its own, so a page may be larger than one can be."""
+    canonical = canonical_json(F.when(F.col("refused"), F.col("payload")))
+    variants = F.from_json(canonical, "value array<variant>", STRICT_AT_ANY_LENGTH)["value"]
+    elements = F.transform(variants, lambda element: F.try_variant_get(element, "$", element_type))
+    return _with_elements(read, F.coalesce("elements", reduce(elements))).drop("refused")
 
-def unique_responses(responses: DataFrame) -> DataFrame:
-    """Each response once; a redelivered one arrives again under the same ``response_id``."""
-    return responses.dropDuplicates(["response_id"])
+
+def parse_responses(
+    responses: DataFrame,
+    element_type: str = RECORD_TYPE,
+    reduce: Callable[[Column], Column] = lambda whole: whole,
+    unique: bool = False,
+    partition_by: str | None = None,
+) -> DataFrame:
+    """Add ``elements``: the ``value`` array of ``payload``, or what ``reduce`` makes of it; null if that is invalid.
+
+    An element that does not fit ``element_type`` is null and keeps its place. A member that is read as a string
+    but holds an object gives compact JSON with sorted keys. Only invalid responses keep their ``payload``, so good
+    bodies are never shuffled. With ``unique``, redelivered responses are dropped.
+
+    A table comes back staged, by ``partition_by`` if that is given, and the side branch runs only if a payload was
+    refused. A stream cannot be looked at beforehand, so there the branch is always planned and mostly idle.
+    """
+    read = first_reading(responses, element_type, reduce)
+    read = unique_responses(read) if unique else read
+    if responses.isStreaming:
+        return _second_reading(read, element_type, reduce)
+    read, any_refused = stage_and_measure(read, F.count_if("refused"), partition_by)
+    if not any_refused:
+        return read.drop("refused")
+    reread = stage(_second_reading(read.where("refused"), element_type, reduce), partition_by)
+    return read.where("NOT refused").drop("refused").unionByName(reread)
+
+
+def with_validity(responses: DataFrame) -> DataFrame:
+    """Replace ``payload`` by whether it is ``valid``."""
+    lengths = parse_responses(responses, "variant", F.array_size)
+    return lengths.withColumn("valid", F.col("elements").isNotNull()).drop("payload", "elements")
 
 
 def normalize_id(records: DataFrame) -> DataFrame:
@@ -114,46 +152,30 @@ def unwrap_records(parsed: DataFrame) -> DataFrame:
 
 def explain_rejections(invalid: DataFrame) -> DataFrame:
     """Add ``reason``, and the service's ``error_code`` if it sent one, to responses that were turned down."""
-
-    def diagnose(body: Column) -> Column:
-        reason = (
-            F.when(~F.coalesce(F.col("payload"), F.lit("")).rlike(r"[^ \t\r\n]"), "no_body")
-            .when(~json_type(body).eqNullSafe("object"), "not_json")
-            .when(json_type(F.try_variant_get(body, "$.error", "variant")) != "null", "service_error")
-            .when(json_type(F.try_variant_get(body, "$.value", "variant")) == "array", "unknown_endpoint")
-            .otherwise("no_value")
-        )
-        error_code = F.try_variant_get(body, "$.error.code", "string")
-        return F.struct(reason.alias("reason"), error_code.alias("error_code"))
-
-    diagnosed = invalid.withColumn("diagnosis", computed_once(parse_complete_json(F.col("payload")), diagnose))
-    return diagnosed.select("*", "diagnosis.*").drop("diagnosis", "elements")
-
-
-def _files_with_bodies(spark: SparkSession, folder: str) -> DataFrame:
-    """``path, landed_at, payload`` of every JSON file. A scan skips empty ones, so they come from its listing."""
-
-    def located(address: str) -> Column:
-        without_scheme = F.regexp_replace(address, "^[^/]*/+", "/")
-        return F.url_decode(F.replace(without_scheme, F.lit("+"), F.lit("%2B"))).alias("path")
-
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
-    files = reader.format("binaryFile").load(folder)
-    scanned = files.select(
-        located("_metadata.file_path"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("payload"),
+    payload = F.col("payload")
+    reason = (
+        F.when(~F.coalesce(payload, F.lit("")).rlike(r"[^ \t\r\n]"), "no_body")
+        .when(~is_json_object(payload), "not_json")
+        .when(member_text(payload, "error").isNotNull(), "service_error")
+        .when(member_text(payload, "value", only="array").isNull(), "no_value")
+        .when(F.col("endpoint").isin(*ENDPOINT_COLUMNS), "too_large")
+        .otherwise("unknown_endpoint")
     )
-    listed = spark.createDataFrame(list(zip(files.inputFiles())), "address string").select(located("address"))
-    return union_all([scanned, lacking(listed, scanned.select("path")).withColumn("payload", F.lit(""))])
+    error_code = member_text(member_text(payload, "error", only="object"), "code")
+    explained = invalid.drop("elements").withColumn("reason", reason)
+    return explained.withColumn("error_code", F.when(F.col("reason") == "service_error", error_code))
 
 
-def read_response_folder(spark: SparkSession, folder: str, crawl_time: datetime) -> DataFrame:
+def read_response_folder(
+    spark: SparkSession, folder: str, crawl_time: datetime, store: FileSystem | None = None
+) -> DataFrame:
     """One crawl that landed as one JSON file per response, in the shape of the ``api_responses`` table.
 
     Files lie in ``<folder>/<endpoint>/workspace_id=<id>/resource_id=<id>/``, without the levels that a
     request does not have. A file of no bytes is a response with an empty body, dated at the start of the crawl.
     A file that is written again is a new response.
+
+    Tasks list and read the files on a mounted file system, or on the Arrow file system given as ``store``.
     """
     path, crawl = F.col("path"), F.lit(as_utc(crawl_time))
     layout = r"/([^/=]+)(?:/workspace_id=([^/]+))?(?:/\w+=([^/]+))?/[^/]+$"
@@ -161,13 +183,13 @@ def read_response_folder(spark: SparkSession, folder: str, crawl_time: datetime)
         F.nullif(F.regexp_extract(path, layout, group), F.lit("")).alias(column)
         for group, column in enumerate(REQUEST, start=1)
     ]
-    landed = F.coalesce("landed_at", crawl)
-    return _files_with_bodies(spark, folder).select(
+    landed = F.coalesce("modified_at", crawl)
+    return read_small_files(spark, folder, ".json", store).select(
         F.xxhash64(path, crawl, landed).alias("response_id"),
         crawl.alias("crawl_ts"),
         *request,
         landed.alias("fetched_at"),
         landed.alias("landed_at"),
         F.lit(None).cast("int").alias("http_status"),
-        "payload",
+        F.col("content").cast("string").alias("payload"),
     )

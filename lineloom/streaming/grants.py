@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineloom.plans.joins import join_on
-from lineloom.sources.responses import payload_elements
+from lineloom.sources.responses import parse_responses
 from lineloom.streaming.job import StreamJob
 
 _GRANT = ("workspace_id", "principal", "access_right")
@@ -28,9 +28,9 @@ class AccessGrants(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         member_type = "struct<identifier string, groupUserAccessRight string>"
         # The added null member makes every valid listing count towards the baseline, even an empty one.
-        members = F.array_append(payload_elements(member_type), F.lit(None).cast(member_type))
+        members = F.array_append("elements", F.lit(None).cast(member_type))
         return (
-            stream.where("endpoint = 'users' AND workspace_id IS NOT NULL")
+            parse_responses(stream.where("endpoint = 'users' AND workspace_id IS NOT NULL"), member_type)
             .select("workspace_id", "crawl_ts", F.explode(members).alias("member"))
             .groupBy(
                 "workspace_id",

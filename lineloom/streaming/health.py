@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.sources.responses import is_valid, unique_responses
+from lineloom.sources.responses import unique_responses, with_validity
 from lineloom.streaming.job import StreamJob
 
 TOO_MANY_REQUESTS = 429
@@ -25,11 +25,11 @@ class CrawlHealth(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         flags = {
-            "failed": ~is_valid(),
+            "failed": ~F.col("valid"),
             "throttled": F.col("http_status") == TOO_MANY_REQUESTS,
             "late": F.expr(f"landed_at > fetched_at + INTERVAL {self._late_after}"),
         }
-        flagged = stream.withColumns(flags).select("response_id", "fetched_at", "endpoint", *flags)
+        flagged = with_validity(stream).withColumns(flags).select("response_id", "fetched_at", "endpoint", *flags)
         return (
             unique_responses(flagged)
             .groupBy(F.window("fetched_at", self._window), "endpoint")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.connections import NO_DETAILS, connection_key, parsed_connection_key
+from lineloom.functions.connections import NO_DETAILS
+from lineloom.operators.connections import with_connection_key
 from lineloom.plans.joins import lacking, matching
 from lineloom.plans.staging import stage
 from lineloom.schemas import SOURCE_TYPES
-from lineloom.sources.responses import payload_elements
+from lineloom.sources.responses import parse_responses
 from lineloom.streaming.job import StreamJob
 
 _SIGHTING = ("source", "workspace_id", "resource_id")
@@ -25,24 +26,22 @@ class NewSources(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, datasources: DataFrame):
         super().__init__(spark, output_dir)
-        known = datasources.select(connection_key(F.col("connection_details")).alias("source"))
-        self._known = stage(known.distinct())
+        self._known = stage(with_connection_key(datasources).select("source").distinct())
         self._sightings = self.table("sightings", _SIGHTING_SCHEMA, _SIGHTING, lookup_by=["source"])
         self._sources = self.table("new_sources", _SOURCE_SCHEMA, ["source"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        sources = payload_elements("struct<connectionDetails string>")["connectionDetails"]
+        listings = stream.where(F.col("endpoint").isin(*SOURCE_TYPES))
         return (
-            stream.where(F.col("endpoint").isin(*SOURCE_TYPES))
-            .withColumn("source", F.explode(sources))
-            .where(~F.col("source").isin("", NO_DETAILS))
-            .withColumn("source", parsed_connection_key(F.col("source")))
-            .select(*_SIGHTING, F.col("fetched_at").alias("first_seen"))
+            parse_responses(listings, "struct<connectionDetails string>")
+            .withColumn("connection_details", F.explode_outer("elements.connectionDetails"))
+            .where(~F.col("connection_details").isin("", NO_DETAILS))
+            .select("connection_details", "workspace_id", "resource_id", F.col("fetched_at").alias("first_seen"))
         )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         first_seen = F.min("first_seen").alias("first_seen")
-        unknown = stage(lacking(rows.groupBy(*_SIGHTING).agg(first_seen), self._known))
+        unknown = stage(lacking(with_connection_key(rows).groupBy(*_SIGHTING).agg(first_seen), self._known))
         earlier = matching(self._sightings.lookup(unknown, before=batch), unknown.select(*_SIGHTING))
         self._sightings.upsert(earlier.unionByName(unknown).groupBy(*_SIGHTING).agg(first_seen), batch)
 

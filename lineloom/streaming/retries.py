@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineloom.plans.joins import join_on, matching
-from lineloom.sources.responses import CRAWL_REQUEST, is_valid, unique_responses
+from lineloom.sources.responses import CRAWL_REQUEST, unique_responses, with_validity
 from lineloom.streaming.job import StreamJob
 
 _ATTEMPT_SCHEMA = (
@@ -65,7 +65,7 @@ class RetryRecovery(StreamJob):
         self._failures = self.table("failures", _FAILURE_SCHEMA, ["response_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("response_id", *CRAWL_REQUEST, "fetched_at", is_valid().alias("valid"))
+        return with_validity(stream).select("response_id", *CRAWL_REQUEST, "fetched_at", "valid")
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         self._attempts.upsert(unique_responses(rows), batch)

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -138,3 +139,11 @@ def file_scans(result: DataFrame) -> list:
 def rows_scanned(result: DataFrame) -> int:
     """How many rows it took from files to collect a result."""
     return sum(scan.metrics().apply("numOutputRows").value() for scan in file_scans(result))
+
+
+def remote_folder(spark, folder: Path) -> str:
+    """A folder under an address that only Hadoop can open, standing in for a remote store."""
+    name = uuid4().hex
+    folder.mkdir(parents=True, exist_ok=True)
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./store", folder.as_uri())
+    return f"viewfs://{name}/store"

@@ -3,8 +3,9 @@
 import hypothesis
 from hypothesis import strategies as st
 
-from lineloom.operators.diff import diff_tables, unique_by_key
-from tests.support import assert_same_rows, frame
+from lineloom.operators.diff import added_rows, diff_tables, removed_rows, unique_by_key
+from lineloom.queries.building_blocks import diff_added, diff_removed
+from tests.support import assert_same_rows, frame, snapshot_rows, write_tables
 
 _TABLES = st.dictionaries(
     st.sampled_from([None, "", "a", "b", "c", "d"]),
@@ -52,3 +53,31 @@ def test_tables_of_keys_alone(spark):
 def test_the_last_row_wins_with_its_nulls(spark):
     rows = frame(spark, "id string, line int, name string", [("a", 2, None), ("a", 1, "x"), (None, 3, "y")])
     assert_same_rows(unique_by_key(rows, ["id"], "line"), [("a", 2, None, 1), (None, 3, "y", 0)])
+
+
+def test_added_and_removed_rows_match_null_keys_and_keep_their_values(spark):
+    schema = "a.key string, number int, value string"
+    old = [(None, 1, "x"), ("", 1, "gone"), ("a", None, "x"), ("a", None, "y"), (None, None, "gone too")]
+    new = [(None, 1, "changed"), ("a", None, "x"), ("A", None, "new"), ("A", None, "twice"), ("a", 0, None)]
+    tables = {"old": frame(spark, schema, old), "new": frame(spark, schema, new), "keys": ["a.key", "number"]}
+    assert_same_rows(added_rows(**tables), [("A", None, "new"), ("A", None, "twice"), ("a", 0, None)])
+    assert_same_rows(removed_rows(**tables), [("", 1, "gone"), (None, None, "gone too")])
+
+
+def test_a_node_is_added_or_removed_once_and_only_between_the_two_newest_snapshots(spark, tmp_path):
+    nodes = [
+        (1, "reports", "back", "Was here before", "w", None),
+        (1, "reports", "long gone", None, "w", None),
+        (2, "reports", "kept", "Old name", "w", None),
+        (2, "datasets", "retyped", None, "w", None),
+        (2, "datasets", "retyped", None, "v", None),
+        (3, "reports", "kept", "New name", "v", None),
+        (3, "dataflows", "retyped", None, "w", None),
+        (3, "reports", "back", "One", "w", None),
+        (3, "reports", "back", "Two", "w", None),
+    ]
+    data_dir = write_tables(tmp_path / "three", snapshot_rows=snapshot_rows(*nodes))
+    assert_same_rows(diff_added(spark, data_dir), [("dataflows", "retyped"), ("reports", "back")])
+    assert_same_rows(diff_removed(spark, data_dir), [("datasets", "retyped")])
+    single = write_tables(tmp_path / "one", snapshot_rows=snapshot_rows(*nodes[:2]))
+    assert diff_added(spark, single).isEmpty() and diff_removed(spark, single).isEmpty()

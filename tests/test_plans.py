@@ -16,7 +16,8 @@ from lineloom.operators.snapshots import SnapshotPair, compare_snapshots
 from lineloom.plans import staging
 from lineloom.plans.numbering import number_rows, with_total_before
 from lineloom.queries import all_queries
-from lineloom.sources.tables import read_snapshot_rows
+from lineloom.sources.responses import first_reading
+from lineloom.sources.tables import read_snapshot_rows, read_table
 from tests.support import assert_same_rows, data_folder, day, file_scans, frame, write_tables
 
 # With these, a few thousand rows are planned the way billions are.
@@ -115,9 +116,18 @@ def test_a_comparison_scans_only_its_snapshots_and_shuffles_once(spark):
     assert comparison.count("Exchange hash") == 1
 
 
-def test_each_scan_of_the_responses_parses_a_payload_once(spark):
-    children = query_plan(spark, "scan_children")
-    assert children.count("parseJson") == children.count("FileScan") == 2
+def test_a_payload_is_parsed_once_and_not_again_by_those_that_use_it(spark):
+    reading = plan(first_reading(read_table(spark, data_folder("sf0.001"), "api_responses")))
+    assert reading.count("parseJson") == reading.count("FileScan") == 1
+    assert "payload" not in query_plan(spark, "scan_children")
+
+
+@pytest.mark.parametrize("name", ["diff_added", "diff_removed"])
+def test_added_and_removed_nodes_take_one_anti_join_on_keys_alone(spark, name):
+    keys = all_queries()[name](spark, data_folder("sf0.001"))
+    assert plan(keys).count("Join") == plan(keys).count("LeftAnti") == 1 and "collect_" not in plan(keys)
+    assert keys.collect()
+    assert [set(scan.requiredSchema().fieldNames()) for scan in file_scans(keys)] == [{"snapshot_ts", "type", "id"}] * 2
 
 
 def test_top_datasets_are_cut_down_before_the_shuffle(spark):
