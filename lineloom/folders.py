@@ -1,7 +1,8 @@
 """Looking into folders on any file system that Spark can reach."""
 
+import os
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, closing
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
@@ -49,23 +50,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(resolved)
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files below a folder."""
+def make_empty_file(spark: SparkSession, path: str) -> None:
+    """Make a file of no bytes, unless there is one."""
     file_system, resolved = hadoop_path(spark, path)
-    return file_system.getContentSummary(resolved).getLength()
-
-
-def first_line(spark: SparkSession, path: str, encoding: str) -> str:
-    """A file's text up to its first line feed, decompressed if need be. The rest is not read."""
-    hadoop = spark._jvm.org.apache.hadoop
-    settings = hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
-    for key, value in WITHOUT_CHECKSUM_FILES.items():
-        settings.set(key, value)
-    resolved = hadoop.fs.Path(path)
-    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(resolved)
-    stream = resolved.getFileSystem(settings).open(resolved)
-    with closing(spark._jvm.java.util.Scanner(codec.createInputStream(stream) if codec else stream, encoding)) as lines:
-        return lines.next() if lines.useDelimiter("\n").hasNext() else ""
+    file_system.createNewFile(resolved)
+
+
+def same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths name one place, however they are spelled and whatever links lead there."""
+
+    def place(path: str) -> str:
+        file_system, resolved = hadoop_path(spark, path)
+        address = file_system.makeQualified(resolved).toUri()
+        return os.path.realpath(address.getPath()) if address.getScheme() == "file" else address.toString()
+
+    return place(first) == place(second)
 
 
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:

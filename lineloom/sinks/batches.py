@@ -5,20 +5,21 @@ that batch, so a job that repeats its last step after a stop neither loses nor d
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.folders import exists, folder_bytes, list_names
+from lineloom.folders import exists, list_names, make_empty_file, make_folder
 from lineloom.plans.joins import lacking, matching, union_all
+from lineloom.plans.staging import short_lived_stages, stage
 from lineloom.sinks.outputs import SUCCESS_MARKER, replacing, write_table
 from lineloom.sources.tables import read_folders
 
-_BATCH_FOLDER = re.compile(r"(batch|folded|full)=(\d+)")
-_BUCKETS = 4096
-# A lookup reads whole Parquet pages, so they are a tenth of the usual size.
-_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+BUCKETS_SETTING = "spark.lineloom.table.buckets"
+
+_BATCH_FOLDER = re.compile(r"batch=(\d+)")
+_BUCKET_FOLDER = re.compile(r"bucket=(\d+)-of-(\d+)")
 
 
 class _BatchFolders:
@@ -29,20 +30,21 @@ class _BatchFolders:
 
     def last_batch(self) -> int | None:
         """The number of the newest complete batch, if there is one."""
-        return next((number for number, _, _ in self._newest_first()), None)
+        return next((number for number, _ in self._newest_first()), None)
 
     def next_batch(self) -> int:
         """The number after the newest complete batch, starting from 0."""
         last = self.last_batch()
         return 0 if last is None else last + 1
 
-    def _newest_first(self, before: int | None = None, only: str | None = None):
-        matches = filter(None, map(_BATCH_FOLDER.fullmatch, list_names(self._spark, self._path)))
-        for number, kind in sorted(((int(match[2]), match[1]) for match in matches), reverse=True):
-            folder = f"{self._path}/{kind}={number}"
-            wanted = (before is None or number < before) and only in (None, kind)
-            if wanted and exists(self._spark, f"{folder}/{SUCCESS_MARKER}"):
-                yield number, kind, folder
+    def _newest_first(self, before: int | None = None) -> Iterator[tuple[int, str]]:
+        names = [name for name in list_names(self._spark, self._path) if not name.startswith((".", "_"))]
+        if foreign := [name for name in names if not _BATCH_FOLDER.fullmatch(name)]:
+            raise ValueError(f"{self._path} holds {min(foreign)}, which is no batch; use a new output folder.")
+        for number in sorted((int(name.partition("=")[2]) for name in names), reverse=True):
+            folder = f"{self._path}/batch={number}"
+            if (before is None or number < before) and exists(self._spark, f"{folder}/{SUCCESS_MARKER}"):
+                yield number, folder
 
 
 class AppendTable(_BatchFolders):
@@ -54,88 +56,87 @@ class AppendTable(_BatchFolders):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those before the given one."""
-        return read_folders(self._spark, [folder for _, _, folder in self._newest_first(before)], self._schema)
+        return read_folders(self._spark, [folder for _, folder in self._newest_first(before)], self._schema)
 
 
 class UpsertTable(_BatchFolders):
     """A table in which each batch replaces all rows of the keys that it names, all at once or not at all.
 
-    A batch writes only those keys. Every ``compact_every`` batches the changes are folded into one folder, which
-    bounds the cost of reading, and the table is written out in full only once they reach half its size. Folders
-    older than the last two full ones can be expired.
+    It is plain Parquet in hash buckets of ``lookup_by``, some or all of the keys. A batch writes the buckets that it
+    touches anew, as ``batch=<n>/bucket=<b>-of-<count>``, and the table is the newest folder of each bucket.
 
-    Files are clustered by a hash bucket of ``lookup_by``, some or all of the keys, so :meth:`lookup` skips most.
+    The first batch fixes the count: ``spark.lineloom.table.buckets``, or else one bucket per core.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_every: int = 16,
-        lookup_by: Sequence[str] | None = None,
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], lookup_by: Sequence[str] | None = None
     ):
         super().__init__(spark, path, schema)
         self._keys = list(keys)
-        self._compact_every = compact_every
         self._lookup_by = list(lookup_by or keys)
 
     def upsert(self, rows: DataFrame, batch: int, replaced: DataFrame | None = None) -> None:
         """Give the keys in ``rows`` these rows. Keys in ``replaced`` that have no rows are deleted."""
-        full, updates = self._current_folders(batch)
-        named = rows if replaced is None else union_all([rows, replaced.withColumn("_deleted", F.lit(True))])
-        named = named.withColumn("_batch", F.lit(batch).cast("bigint"))
-        if full is None:
-            kind, content = "full", rows
-        elif len(updates) + 1 < self._compact_every:
-            kind, content = "batch", named
-        elif 2 * sum(folder_bytes(self._spark, folder) for folder in updates) < folder_bytes(self._spark, full):
-            kind, content = "folded", self._newest(union_all([self._scan(updates), named]))
-        else:
-            kind, content = "full", lacking(self.read(batch), named.select(*self._keys).distinct()).unionByName(rows)
-        clustered = content.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
-        folder = f"{self._path}/{kind}={batch}"
-        replacing(clustered.sortWithinPartitions("_bucket"), folder).options(**_SMALL_PAGES).parquet(folder)
+        stored = self._bucket_folders(batch)
+        if not stored:
+            count = int(self._spark.conf.get(BUCKETS_SETTING, None) or self._spark.sparkContext.defaultParallelism)
+            self._write(rows, batch, range(count), count)
+            return
+        with short_lived_stages(self._spark):
+            rows = stage(rows)
+            named = union_all(table.select(*self._keys) for table in (rows, replaced) if table is not None).distinct()
+            touched = self._buckets_of(named, len(stored))
+            others = lacking(self._read([stored[bucket] for bucket in touched]), named)
+            self._write(others.unionByName(rows), batch, touched, len(stored))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        return self._merged(*self._current_folders(before))
+        return self._read(self._bucket_folders(before))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of :meth:`read` that agree with some row of ``wanted`` in ``lookup_by``."""
-        full, updates = self._current_folders(before)
-        wanted = wanted.select(*self._lookup_by)
-        buckets = [row[0] for row in wanted.select(self._bucket()).distinct().collect()] if full else []
-        return matching(self._merged(full, updates, buckets), wanted.distinct())
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self._lookup_by), _BUCKETS).cast("int")
-
-    def _scan(self, folders: Sequence[str], buckets: list[int] | None = None) -> DataFrame:
-        rows = read_folders(self._spark, folders, f"{self._schema}, _batch bigint, _deleted boolean, _bucket int")
-        if buckets is not None:
-            # Files from before tables were clustered have no bucket.
-            rows = rows.where(F.col("_bucket").isin(buckets) | F.isnull("_bucket"))
-        return rows.drop("_bucket")
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return matching(changes, changes.groupBy(*self._keys).agg(F.max("_batch").alias("_batch")))
-
-    def _merged(self, full: str | None, updates: list[str], buckets: list[int] | None = None) -> DataFrame:
-        table = self._scan([full] if full else [], buckets)
-        if updates:
-            changes = self._scan(updates, buckets)
-            current = self._newest(changes).where(F.col("_deleted").isNull())
-            table = lacking(table, changes.select(*self._keys).distinct()).unionByName(current)
-        return table.drop("_batch", "_deleted")
-
-    def _current_folders(self, before: int | None) -> tuple[str | None, list[str]]:
-        updates = []
-        for number, kind, folder in self._newest_first(before):
-            if kind == "full":
-                return folder, updates
-            updates.append(folder)
-            if kind == "folded":
-                return next(self._newest_first(number, only="full"))[2], updates
-        return None, updates
+        """The rows of :meth:`read` that agree with some row of ``wanted`` in ``lookup_by``, from their buckets alone."""
+        stored, wanted = self._bucket_folders(before), wanted.select(*self._lookup_by)
+        buckets = self._buckets_of(wanted, len(stored)) if stored else []
+        return matching(self._read([stored[bucket] for bucket in buckets]), wanted.distinct())
+
+    def superseded(self) -> list[str]:
+        """The bucket folders that neither a reader nor a replay of the last batch needs, for a clean-up to expire."""
+        needed = {*self._bucket_folders(), *self._bucket_folders(self.last_batch())}
+        folders = (f"{batch}/{match[0]}" for _, batch in self._newest_first() for match in self._buckets_in(batch))
+        return sorted(set(folders) - needed)
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return read_folders(self._spark, folders, self._schema)
+
+    def _bucket(self, count: int) -> Column:
+        """A hash depends on the type of a value, so the keys are given the table's own."""
+        types = self._read([]).schema
+        return F.pmod(F.xxhash64(*(F.col(key).cast(types[key].dataType) for key in self._lookup_by)), count)
+
+    def _buckets_of(self, keys: DataFrame, count: int) -> list[int]:
+        return [bucket for (bucket,) in keys.select(self._bucket(count)).distinct().collect()]
+
+    def _write(self, rows: DataFrame, batch: int, buckets: Iterable[int], count: int) -> None:
+        """A bucket without rows gets an empty folder, and only then does the batch count."""
+        folder = f"{self._path}/batch={batch}"
+        filed = rows.withColumn("bucket", F.format_string(f"%d-of-{count}", self._bucket(count)))
+        writer = replacing(filed.hint("rebalance", "bucket"), folder).partitionBy("bucket")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+        for bucket in set(buckets) - {int(match[1]) for match in self._buckets_in(folder)}:
+            make_folder(self._spark, f"{folder}/bucket={bucket}-of-{count}")
+        make_empty_file(self._spark, f"{folder}/{SUCCESS_MARKER}")
+
+    def _buckets_in(self, batch: str) -> Iterator[re.Match]:
+        return filter(None, map(_BUCKET_FOLDER.fullmatch, list_names(self._spark, batch)))
+
+    def _bucket_folders(self, before: int | None = None) -> list[str]:
+        """The newest folder of every bucket, by its number; none before the first batch."""
+        newest = {}
+        for _, batch in self._newest_first(before):
+            for match in self._buckets_in(batch):
+                newest.setdefault(int(match[1]), f"{batch}/{match[0]}")
+                if len(newest) == int(match[2]):
+                    return [newest[bucket] for bucket in sorted(newest)]
+        if newest:
+            raise FileNotFoundError(f"Some buckets of {self._path} are missing.")
+        return []

@@ -3,21 +3,21 @@
 import random
 from pathlib import Path
 
-from lineloom.sinks.batches import AppendTable, UpsertTable
+from lineloom.sinks.batches import BUCKETS_SETTING, AppendTable, UpsertTable
 from tests.support import assert_same_rows, frame, rows_scanned
 
 SCHEMA = "key string, value int"
 
 
-def test_upserts_deletes_and_compaction_behave_like_a_dictionary(spark, output_dir):
-    table, model, pick = UpsertTable(spark, output_dir, SCHEMA, ["key"], compact_every=3), {}, random.Random(0)
+def test_upserts_and_deletes_behave_like_a_dictionary(spark, output_dir):
+    table, model, pick = UpsertTable(spark, output_dir, SCHEMA, ["key"]), {}, random.Random(0)
     for batch in range(8):
         change = {key: [batch] * pick.randrange(3) for key in pick.sample(["a", "b", "c", "", None], 3)}
         rows = frame(spark, SCHEMA, [(key, value) for key, values in change.items() for value in values])
         table.upsert(rows, batch, replaced=frame(spark, "key string", [(key,) for key in change]))
+        assert_same_rows(table.read(before=batch), [(key, value) for key, values in model.items() for value in values])
         model |= change
         assert_same_rows(table.read(), [(key, value) for key, values in model.items() for value in values])
-    assert sorted(path.name for path in Path(output_dir).glob("full=*")) == ["full=0", "full=3", "full=6"]
 
 
 def test_a_batch_counts_once_and_only_when_complete(spark, output_dir):
@@ -30,14 +30,29 @@ def test_a_batch_counts_once_and_only_when_complete(spark, output_dir):
     assert table.next_batch() == 2
 
 
-def test_a_small_batch_neither_reads_nor_rewrites_the_whole_table(spark, output_dir):
-    table = UpsertTable(spark, output_dir, SCHEMA, ["key"], compact_every=2)
-    table.upsert(spark.range(400_000).selectExpr("string(id) AS key", "0 AS value"), 0)
-    for batch in (1, 2, 3):
-        table.upsert(frame(spark, SCHEMA, [("7", batch)]), batch, replaced=frame(spark, "key string", [(str(batch),)]))
-    assert [path.name for path in Path(output_dir).glob("full=*")] == ["full=0"]
-    assert table.read().count() == 400_000 - 3
-
-    found = table.lookup(frame(spark, "key string", [("7",)]))
-    assert found.collect() == [("7", 3)]
+def test_a_batch_of_one_row_rewrites_one_bucket_and_a_lookup_reads_one(spark, output_dir):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, 16)
+    table = UpsertTable(session, output_dir, SCHEMA, ["key"])
+    table.upsert(session.range(400_000).selectExpr("string(id) AS key", "0 AS value"), 0)
+    for batch, value in ((1, 1), (2, -1), (2, 2)):
+        table.upsert(frame(session, SCHEMA, [("7", value)]), batch)
+    (rewritten,) = Path(output_dir).glob("batch=2/bucket=*")
+    assert session.read.parquet(str(rewritten)).columns == ["key", "value"]
+    assert table.read().count() == 400_000
+    assert table.superseded() == [f"{output_dir}/batch=0/{rewritten.name}"]
+
+    found = table.lookup(frame(session, "key string", [("7",)]))
+    assert found.collect() == [("7", 2)]
     assert 0 < rows_scanned(found) <= 400_000 // 10
+
+
+def test_a_batch_that_stopped_before_its_marker_changes_no_bucket(spark, output_dir, monkeypatch):
+    table = UpsertTable(spark, output_dir, SCHEMA, ["key"])
+    table.upsert(frame(spark, SCHEMA, [("a", 0), ("b", 0)]), 0)
+    with monkeypatch.context() as patch:
+        patch.setattr("lineloom.sinks.batches.make_empty_file", lambda *_: None)
+        table.upsert(frame(spark, SCHEMA, [("a", 1), ("c", 1)]), 1, replaced=frame(spark, "key string", [("b",)]))
+    assert_same_rows(table.read(), [("a", 0), ("b", 0)])
+    table.upsert(frame(spark, SCHEMA, [("d", 1)]), table.next_batch())
+    assert_same_rows(table.read(), [("a", 0), ("b", 0), ("d", 1)])
