@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from lineloom.folders import exists
-from lineloom.jobs import archive, follow_up, ingest, publish, refresh, runs
+from lineloom.jobs import archive, delivery, erasure, follow_up, ingest, publish, refresh, runs
 from lineloom.operators.diagram import PAGE_SIZE
 from lineloom.operators.nodes import lineage_nodes
 from lineloom.operators.styling import style_nodes
@@ -179,6 +179,22 @@ def _prune(spark, args):
     archive.prune_archive(_snapshots(spark, args), args.output)
 
 
+def _deliver_archive(spark, args):
+    """Write every run to a store as one CSV, one import text and one change document."""
+    folders = delivery.StoreFolders(*args.folders)
+    print(*delivery.deliver_archive(read_table(spark, args.data, "snapshot_rows"), args.output, folders), sep="\n")
+
+
+def _backfill_workspaces(spark, args):
+    """Store which workspaces each archived node hangs under."""
+    archive.backfill_workspaces(_snapshots(spark, args), args.output)
+
+
+def _erase_departed(spark, args):
+    """Copy the archive without the people who have left."""
+    erasure.erase_departed_people(spark, args.data, args.output, args.absent_from).log.orderBy("snapshot_ts").show()
+
+
 def _stream(spark, args):
     """Start or resume a streaming job."""
     if args.job in _SNAPSHOT_STREAMS:
@@ -254,6 +270,13 @@ def build_parser() -> argparse.ArgumentParser:
     command("update-history", _update_history, snapshots)
     command("write-closure", _write_closure, snapshots)
     command("prune", _prune, snapshots)
+    command("deliver-archive", _deliver_archive, tables).add_argument(
+        "--folders", nargs=3, default=delivery.StoreFolders(), metavar=("CSV", "DIAGRAMS", "CHANGES")
+    )
+    command("backfill-workspaces", _backfill_workspaces, snapshots)
+    command("erase-departed", _erase_departed, tables).add_argument(
+        "--absent-from", type=int, default=2, metavar="N", help="newest snapshots; default: %(default)s"
+    )
     stream = command("stream", _stream, tables)
     stream.add_argument("job", choices=[*_SNAPSHOT_STREAMS, *_RESPONSE_STREAMS])
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; default: catch up and stop")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from lineloom.functions.stamps import comparison_folder_of, comparison_label_of, snapshot_id
 from lineloom.operators.downstream import downstream_closure
 from lineloom.operators.history import snapshot_stand_ins
+from lineloom.operators.homes import node_workspaces
 from lineloom.operators.snapshots import compare_snapshots, consecutive_pairs, newest_rows, rows_at
 from lineloom.operators.verdicts import changes_in_context
 from lineloom.operators.versions import HISTORY_SCHEMA, extend_history
 from lineloom.plans.joins import matching
 from lineloom.plans.run_times import by_time, distinct_times, times_table, value_by_time
-from lineloom.plans.staging import stage
+from lineloom.plans.staging import short_lived_stages, stage
 from lineloom.schemas import NODE_COLUMNS, NODE_KEY, NODE_VALUES, text_schema
 from lineloom.sinks.batches import AppendTable, UpsertTable
 from lineloom.sinks.change_reports import ChangeReports
@@ -38,8 +39,9 @@ def import_archive(
     archive = list_archive(spark, archive_dir)
     missing = sorted(set(archive) - set(store.times()))
     if missing:
-        rows = read_archive(spark, [archive[time] for time in missing])
-        store.write_many(with_current_source_ids(rows) if convert_source_ids else rows, missing)
+        with short_lived_stages(spark):
+            rows = read_archive(spark, [archive[time] for time in missing])
+            store.write_many(with_current_source_ids(rows) if convert_source_ids else rows, missing)
     log.info("Imported %d of the %d snapshots in %s.", len(missing), len(archive), archive_dir)
     return missing
 
@@ -100,6 +102,16 @@ def write_downstream_closure(rows: DataFrame, output_dir: str) -> DataFrame:
     return write_table(closure, f"{output_dir}/downstream_closure")
 
 
+def backfill_workspaces(rows: DataFrame, output_dir: str) -> DataFrame:
+    """Store every archived node with the workspaces that it hangs under, and return that table.
+
+    It is sorted by workspace and snapshot, so a filter on them reads only that workspace's part of the history.
+    """
+    with short_lived_stages(rows.sparkSession):
+        homes = stage(node_workspaces(rows)).orderBy("workspace_id", "snapshot_ts", *NODE_KEY)
+        return write_table(homes, f"{output_dir}/node_workspaces")
+
+
 def prune_archive(rows: DataFrame, output_dir: str) -> DataFrame:
     """Copy the snapshots that differ from their predecessor, and return the index of stand-ins written with them."""
     stand_ins = stage(snapshot_stand_ins(rows))

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.jobs import archive
+from lineloom.jobs import archive, delivery, erasure
 from lineloom.operators import history, snapshots
 from lineloom.operators.diff import unique_by_key
 from lineloom.operators.edges import node_edges
@@ -13,10 +13,10 @@ from lineloom.operators.verdicts import STATUS_FILLS
 from lineloom.plans.run_times import distinct_times
 from lineloom.plans.staging import work_folder
 from lineloom.queries.shared_sql import SNAPSHOTS
-from lineloom.schemas import NODE_VALUES, SOURCE_SUFFIX
+from lineloom.schemas import NODE_COLUMNS, NODE_VALUES, SOURCE_SUFFIX
 from lineloom.sinks.snapshots import SnapshotStore
 from lineloom.sources.legacy_archive import with_current_source_ids
-from lineloom.sources.tables import read_snapshot_rows
+from lineloom.sources.tables import read_snapshot_rows, read_table
 
 EXAMPLE_MOMENT = datetime(2024, 3, 5, tzinfo=timezone.utc)
 
@@ -334,3 +334,63 @@ judged AS (
 )
 SELECT *, max(snapshot_ts) FILTER (kept) OVER (ORDER BY snapshot_ts) AS stands_in FROM judged
 """
+
+
+def deliver_archive_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver every run as a CSV, an import text and a change document, and return what the files hold."""
+    store = work_folder(spark, "store")
+    delivery.deliver_archive(read_table(spark, data_dir, "snapshot_rows"), store)
+    return delivery.store_inventory(spark, store)
+
+
+def backfill_snapshot_workspaces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which workspaces each archived node hangs under and how many links away they are, and return that."""
+    return archive.backfill_workspaces(read_snapshot_rows(spark, data_dir), work_folder(spark, "homes")).drop("name")
+
+
+BACKFILL_SNAPSHOT_WORKSPACES_SQL = f"""
+WITH RECURSIVE {SNAPSHOTS},
+reached (snapshot_ts, type, id, workspace_id, hops) USING KEY (snapshot_ts, type, id, workspace_id) AS (
+    SELECT snapshot_ts, type, id, id, 0 FROM merged WHERE type = 'workspaces'
+    UNION ALL
+    SELECT DISTINCT l.snapshot_ts, l.type, l.id, r.workspace_id, r.hops + 1
+    FROM links l JOIN reached r ON l.snapshot_ts = r.snapshot_ts AND l.target = r.id AND l.kind = 'parent'
+    ANTI JOIN recurring.reached e ON l.snapshot_ts = e.snapshot_ts AND l.type = e.type AND l.id = e.id
+),
+homes AS (
+    FROM reached WHERE type <> 'users'
+    UNION ALL SELECT snapshot_ts, 'users', target, id, 1 FROM links WHERE type = 'workspaces' AND kind = 'relative'
+)
+SELECT snapshot_ts, type, id, workspace_id, hops FROM merged LEFT JOIN homes USING (snapshot_ts, type, id)
+"""
+
+
+def erase_departed_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the archive without the people whom its two newest snapshots no longer name, and return the copy."""
+    erased = erasure.erase_departed_people(spark, data_dir, work_folder(spark, "erased"))
+    return erased.rows.select("row_id", "snapshot_ts", *NODE_COLUMNS, "erased")
+
+
+ERASE_DEPARTED_PEOPLE_SQL = f"""
+WITH {SNAPSHOTS},
+entries AS (
+    SELECT row_id, snapshot_ts, type, unnest(texts) AS entry, generate_subscripts(texts, 1) AS position
+    FROM (SELECT *, if(type = 'users', [id], string_split(relatives, ',')) AS texts FROM bare_rows)
+),
+named AS (
+    SELECT *, lower(CASE WHEN type = 'datasets' THEN entry
+                         WHEN type IN ('users', 'workspaces') THEN regexp_extract(entry, '(?s):(.*)', 1) END) AS person
+    FROM entries
+),
+departed AS (
+    SELECT person, true AS gone FROM named JOIN times USING (snapshot_ts) WHERE contains(person, '@')
+    GROUP BY person HAVING max(step) < (SELECT max(step) - 1 FROM times)
+),
+rewritten AS (
+    SELECT row_id, count(gone) AS erased, string_agg(entry, ',' ORDER BY position) FILTER (gone IS NULL) AS remaining
+    FROM named LEFT JOIN departed USING (person) GROUP BY row_id
+)
+SELECT row_id, snapshot_ts, id, name, type, parent, if(type = 'users', relatives, remaining) AS relatives,
+       coalesce(r.erased, 0)::INTEGER AS erased
+FROM snapshot_rows LEFT JOIN rewritten r USING (row_id) WHERE type <> 'users' OR r.erased = 0
+"""
