@@ -4,7 +4,7 @@ Like those of :mod:`lineloom.jobs.runs`, they take all responses so far or only
 that new responses reach, and write nothing when they are given the same responses again.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,8 +75,11 @@ def correct_late_runs(responses: DataFrame, output_dir: str, delay: timedelta =
     log.add(responses)
     loads = log.newest_loads()
 
+    def as_due(runs: list[datetime]) -> DataFrame:
+        return lineage_nodes(CrawlHistory(log.needed_when_due(runs[0], loads, delay)).punctual_catalogs(runs, delay))
+
     provisional = RunArchive(spark, f"{output_dir}/provisional", log.punctual_loads(list(loads), delay))
-    provisional.publish(lambda runs: lineage_nodes(CrawlHistory(log.read()).punctual_catalogs(runs, delay)))
+    provisional.publish(as_due)
     final = archive_runs(spark, log, loads, output_dir)
 
     compared = list(loads)[1:]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.folders import exists
-from lineloom.functions.stamps import snapshot_id_of
+from lineloom.functions.stamps import snapshot_id_of, to_micros
 from lineloom.operators.crawl_history import in_time_for, parse_once
 from lineloom.plans.joins import lacking, matching
 from lineloom.plans.run_times import distinct_times, value_by_time
@@ -77,3 +77,14 @@ class ResponseLog:
         newest = valid.groupBy(*REQUEST).agg(F.max("crawl_ts").alias("crawl_ts"))
         write_table(matching(valid, newest), folder(due[-1]))
         return building_on(due[-1])
+
+    def needed_when_due(self, run: datetime, loads: dict[datetime, int], delay: timedelta) -> DataFrame:
+        """:meth:`needed_for` runs that see only what had landed ``delay`` after they began.
+
+        Settled answers serve up to the first crawl that was still incomplete by then.
+        """
+        if len(loads) <= self._settle_every:
+            return self.read()
+        landed = value_by_time(self.read(), "crawl_ts", F.max(F.unix_micros("landed_at")))
+        incomplete = [crawl for crawl, last in landed.items() if last > to_micros(run + delay)]
+        return self.needed_for(min([run, *incomplete]), loads)

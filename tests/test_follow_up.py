@@ -15,6 +15,7 @@ from lineloom.jobs import archive, follow_up, runs
 from lineloom.operators.verdicts import STATUS_FILLS
 from lineloom.queries.shared_sql import CRAWLED_CATALOG, LINEAGE
 from lineloom.schemas import TABLE_SCHEMAS
+from lineloom.sinks.response_log import ResponseLog
 from lineloom.sinks.snapshots import SnapshotStore
 from lineloom.sources.tables import read_snapshot_rows
 from tests.support import (
@@ -192,3 +193,18 @@ def test_a_drawing_holds_the_changes_and_their_direct_neighbours(spark, tmp_path
 
     assert archive.draw_changes(rows.where(F.col("snapshot_ts") == day(1)), str(tmp_path / "single")).isEmpty()
     assert not (tmp_path / "single").exists()
+
+
+def test_a_due_run_starts_from_settled_answers_unless_they_hold_a_later_arrival(spark, output_dir):
+    daily = response_rows(*((number, "reports", "w1", None, []) for number in range(1, 8)))
+    daily[5] = (*daily[5][:6], day(9), *daily[5][7:])
+    log = ResponseLog(spark, output_dir, settle_every=2)
+    log.add(frame(spark, TABLE_SCHEMAS["api_responses"], daily))
+
+    def needed(number, hours):
+        responses = log.needed_when_due(day(number), log.newest_loads(), timedelta(hours=hours))
+        return sorted(row.response_id for row in responses.collect())
+
+    # The sixth crawl's answer lands on the ninth, so a run that is due before then still needs the fifth's.
+    assert needed(7, 6) == [3, 4, 5, 6]
+    assert needed(7, 48) == [5, 6]
