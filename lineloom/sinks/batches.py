@@ -94,7 +94,7 @@ class UpsertTable(_BatchFolders):
         return self._read(self._bucket_folders(before))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of :meth:`read` that agree with some row of ``wanted`` in ``lookup_by``, from their buckets alone."""
+        """The rows of :meth:`read` that agree with some row of ``wanted`` in ``lookup_by``, by their buckets."""
         stored, wanted = self._bucket_folders(before), wanted.select(*self._lookup_by)
         buckets = self._buckets_of(wanted, len(stored)) if stored else []
         return matching(self._read([stored[bucket] for bucket in buckets]), wanted.distinct())

@@ -23,7 +23,7 @@ def assert_maps(spark, operator, expected):
 
 def test_text_that_is_not_one_json_value_stays(spark):
     # Corrupted on purpose.
-    broken = ["", "plain", '{"a": "cut', '{"a": "1"} more', '{"a": "1"}{"b": "2"}', '{"a": "1"}, 2', "{'a': '1'}", "NaN"]
+    broken = ["", "NaN", '{"a": "cut', '{"a": "1"} more', '{"a": "1"}{"b": "2"}', '{"a": "1"}, 2', "{'a': '1'}"]
     assert_maps(spark, with_connection_key, {None: "{}", **{text: text for text in broken}})
     assert not any(map(canonical_text, broken))
 

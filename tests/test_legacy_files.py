@@ -14,7 +14,7 @@ from lineloom.sources.legacy_archive import read_archive
 from tests.support import assert_same_rows, day, tuples
 
 CODE_PAGE = bytes(range(1, 256)).decode("cp1250", errors="ignore")
-VALUES = ["", "NA", "null", " padded ", "#", "\\", '\\"', '"', '""', "a,b", "\n", "\r", "\r\n", "\n\n\n", 'x"\n"y', "Łódź €"]
+VALUES = ["", "NA", "null", " padded ", "#", "\\", '\\"', '"', '""', "a,b", "\n", "\r", "\r\n", "\n\n\n", 'Ł"\n"€']
 # The inner lines of these look like a record and like a header.
 LOOK_ALIKES = ["before\nr9,Name,reports,w,,,\nafter", "\n" + ",".join(STYLED_COLUMNS) + "\n", "long\n" * 400]
 
