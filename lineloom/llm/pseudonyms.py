@@ -2,9 +2,11 @@
 
 A value is read as a number with a radix of its own for every place, such as the four octets of an address. A
 keyed Feistel network permutes those numbers, and the result is written back in the value's own layout with a
-fresh check digit. The domain is exactly the set of valid values, so nothing has to be retried and two values
-never share a pseudonym. There is no lookup table and no shuffle: equal values stay linked because the mapping
-depends on the key alone.
+fresh check digit. The domain is exactly the set of valid values, so two values never share a pseudonym. There is
+no lookup table and no shuffle: equal values stay linked because the mapping depends on the key alone.
+
+Candidates are looked for at every position, also inside one another, and are validated before any is chosen. So a
+number that fails its check never hides a valid one that it overlaps.
 """
 
 import hashlib
@@ -16,11 +18,25 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.llm.columns import with_fields
+from lineloom.llm.columns import unused_name, with_fields
 
 _FEISTEL_STEPS = 10
+# A walk of this length ends in the right class of dates in all but one case in 10^14.
+_LONGEST_WALK = 64
 _SYMBOL = "[0-9A-Za-z]"
 
+# The first and last character of the alphabets within which a symbol is permuted: digits, Latin, Greek, Cyrillic,
+# Hebrew, Arabic, Devanagari, kana, Han and Hangul.
+ALPHABETS = "09 AZ az ÀÖ ØÞ ßö øÿ Āſ ΑΡ ΣΩ αω АЯ ая את ءغ في अह ぁゖ ァヺ 一龥 가힣".split()
+_PERMUTED = f"[{''.join('-'.join(alphabet) for alphabet in ALPHABETS)}]"
+
+# The country calling codes whose national numbers have a fixed length, by that length.
+_PHONE_COUNTRIES = {
+    8: "45 47 65 852",
+    9: "27 31 33 34 40 41 48 61 351 380 420 421",
+    10: "1 7 30 44 52 90 91",
+}
+
 # The 73,049 days of the years 1900 to 2099, as two places.
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = (17, 4297)
@@ -45,13 +61,17 @@ _IBAN_COUNTRIES = {
 
 
 class Format(NamedTuple):
-    """One way of writing a kind of value. Layouts of the same ``kind`` share a permutation."""
+    """One way of writing a kind of value. Layouts of the same ``kind`` share a permutation.
+
+    The permutation is applied again until the digits are back in their own ``class_of``.
+    """
 
     kind: str
     pattern: str
     is_valid: Callable[[Column], Column]
     places: Callable[[Column], Column]
     write: Callable[[Column, Column], Column]
+    class_of: Callable[[Column], Column] = lambda digits: F.lit(True)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -72,8 +92,17 @@ def _place(digit: Column, radix: Column | int) -> Column:
     return F.struct(digit.cast("long").alias("digit"), F.lit(radix).cast("long").alias("radix"))
 
 
-def _alphabet_start(symbol: Column) -> Column:
-    return F.when(symbol <= "9", ord("0")).when(symbol <= "Z", ord("A")).otherwise(ord("a"))
+def _alphabet(symbol: Column) -> Column:
+    """The ``start`` and the ``size`` of a symbol's alphabet."""
+    cases = " ".join(
+        f"WHEN code <= {ord(last)} THEN named_struct('start', {ord(first)}, 'size', {ord(last) - ord(first) + 1})"
+        for first, last in ALPHABETS
+    )
+    return F.call_function("transform", F.array(F.ascii(symbol)), F.expr(f"code -> CASE {cases} END"))[0]
+
+
+def _character(code: Column) -> Column:
+    return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
 
 
 def _symbol_format(
@@ -85,16 +114,17 @@ def _symbol_format(
 ) -> Format:
     """A format that permutes the letters and digits in the second of the three groups of the pattern ``parts``."""
 
+    def place(symbol: Column) -> Column:
+        return _let(_alphabet(symbol), lambda own: _place(F.ascii(symbol) - own["start"], own["size"]))
+
     def places(value: Column) -> Column:
-        return F.transform(
-            _matches(F.regexp_extract(value, parts, 2), _SYMBOL),
-            lambda symbol: _place(F.ascii(symbol) - _alphabet_start(symbol), F.when(symbol <= "9", 10).otherwise(26)),
-        )
+        return F.transform(_matches(F.regexp_extract(value, parts, 2), _PERMUTED), place)
 
     def write(value: Column, digits: Column) -> Column:
         head, body, tail = (F.regexp_extract(value, parts, group) for group in (1, 2, 3))
-        symbols = F.zip_with(_matches(body, _SYMBOL), digits, lambda old, digit: F.char(_alphabet_start(old) + digit))
-        return _let(F.concat(head, _replace_matches(body, _SYMBOL, symbols), tail), finish)
+        codes = F.zip_with(_matches(body, _PERMUTED), digits, lambda old, digit: _alphabet(old)["start"] + digit)
+        symbols = F.transform(codes, _character)
+        return _let(F.concat(head, _replace_matches(body, _PERMUTED, symbols), tail), finish)
 
     return Format(kind, pattern, is_valid, places, write)
 
@@ -136,6 +166,14 @@ def _iban_pattern() -> str:
     return r"[A-Z]{2}\d{2}(?:[0-9A-Z]{11,30}|" + known + r"|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)"
 
 
+def _phone_pattern() -> str:
+    """A North American or an international number. A known length keeps it from taking in a number after it."""
+    digit = r"(?:[ ().-]{0,2}\d)"
+    known = (rf"\+(?:{codes.replace(' ', '|')}){digit}{{{length}}}" for length, codes in _PHONE_COUNTRIES.items())
+    national = rf"(?<!(?<!{_SYMBOL})\+1[ .-]?)(?:(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}})"
+    return "|".join([*known, national, r"\+[2-9](?:[ ()-]{0,2}\d){5,14}"])
+
+
 def _ssn_places(value: Column) -> Column:
     area, group, serial = (_numbers(value)[i] for i in range(3))
     return F.array(_place(area - 1 - (area > 666).cast("int"), 898), _place(group - 1, 99), _place(serial - 1, 9999))
@@ -169,22 +207,31 @@ def date_format(pattern: str, layout: str) -> Format:
     def places(value: Column) -> Column:
         return _let(day(value), lambda number: F.array(_place(number % low, low), _place(F.floor(number / low), high)))
 
-    def write(_: Column, digits: Column) -> Column:
-        return F.date_format(F.date_add(F.lit(_FIRST_DAY), (digits[0] + digits[1] * low).cast("int")), layout)
+    def as_date(digits: Column) -> Column:
+        return F.date_add(F.lit(_FIRST_DAY), (digits[0] + digits[1] * low).cast("int"))
 
-    return Format("date", pattern, lambda value: day(value).between(0, low * high - 1), places, write)
+    # A day over 12 is all that shows a date to be written day first, so such days stay among themselves.
+    return Format(
+        "date",
+        pattern,
+        lambda value: day(value).between(0, low * high - 1),
+        places,
+        lambda _, digits: F.date_format(as_date(digits), layout),
+        lambda digits: F.dayofmonth(as_date(digits)) > 12,
+    )
 
 
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 _MAILBOX = r"[\p{L}\d._%+-]"
 
-# Where two formats match at the same position, the earlier one is taken.
+# Where two formats match at the same position, the earlier one sets the extent, and the first valid one is taken.
 FORMATS = (
     _symbol_format(
         "email",
         rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+@(?:[\p{{L}}\d-]{{1,63}}\.){{1,8}}\p{{L}}{{2,24}}",
-        lambda value: value.rlike(f"{_SYMBOL}.*@"),
+        lambda value: value.rlike(f"{_PERMUTED}.*@"),
         parts="()(.*)(@.*)",
     ),
     _symbol_format(
@@ -196,17 +243,16 @@ FORMATS = (
     ),
     _symbol_format(
         "card",
-        r"(?<!\d\.)(?:\d{14,19}|4\d{12}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",
+        r"(?<!\d\.)(?:\d{14,19}|4\d{12}|(?!19|20)\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",
         lambda value: _luhn_remainder(value) == 0,
-        parts="(.)(.*)(.)",
+        parts="([12].|.)(.*)(.)",
         finish=_with_luhn_digit,
     ),
     _symbol_format(
         "phone",
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-        r"|\+1(?:[ ()-]{0,2}\d){10}|\+[2-9](?:[ ()-]{0,2}\d){5,14}",
+        _phone_pattern(),
         lambda value: F.regexp_count(value, F.lit(r"\d")).between(8, 15),
-        parts=r"(\+[17]|\+\d\d|\+\d|)(.*)()",
+        parts=r"(\+[17]|\+(?:35|38|42|85)\d|\+\d\d|\+\d|)(.*)()",
     ),
     Format(
         "ssn",
@@ -223,17 +269,22 @@ FORMATS = (
         _write_ipv4,
     ),
     date_format(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
+    date_format(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
     date_format(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
     date_format(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
+    date_format(r"\d\d/\d\d/\d{4}", "dd/MM/yyyy"),
+    date_format(r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
+    date_format(r"\d\d?/\d\d?/\d{4}", "d/M/yyyy"),
     date_format(rf"{_MONTH} \d\d?, \d{{4}}", "MMMM d, yyyy"),
     date_format(rf"\d\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
+    date_format(rf"{_SHORT_MONTH} \d\d?, \d{{4}}", "MMM d, yyyy"),
+    date_format(rf"\d\d? {_SHORT_MONTH} \d{{4}}", "d MMM yyyy"),
 )
 
 
-def _feistel(places: Column, secret: Column, backwards: bool) -> Column:
+def _feistel(start: Column, radices: Column, secret: Column, backwards: bool) -> Column:
     """The permuted digits. Even and odd places are the two halves; each step adds a keyed hash of one to the other."""
     steps = list(range(_FEISTEL_STEPS))[:: -1 if backwards else 1]
-    radices = places["radix"]
 
     def step(digits: Column, number: Column) -> Column:
         def shifted(seed: Column, digit: Column, i: Column) -> Column:
@@ -245,44 +296,102 @@ def _feistel(places: Column, secret: Column, backwards: bool) -> Column:
         message = F.concat_ws("|", secret, number, radices.cast("array<string>"), resting.cast("array<string>"))
         return _let(F.sha2(message, 256), lambda seed: F.transform(digits, lambda digit, i: shifted(seed, digit, i)))
 
-    return F.aggregate(F.lit(steps), places["digit"], step)
+    return F.aggregate(F.lit(steps), start, step)
 
 
 def _first_of(cases: Sequence[tuple[Column, Column]]) -> Column:
     return reduce(lambda chain, case: chain.when(*case), cases[1:], F.when(*cases[0]))
 
 
-def _substitute(value: Column, secret: str, formats: Sequence[Format], backwards: bool) -> Column:
-    """``kind, text`` for one match: its pseudonym, or a null kind and the match itself if it is not valid."""
+def _walk(places: Column, secret: Column, class_of: Callable[[Column], Column], backwards: bool) -> Column:
+    """The next digits on the permutation's cycle that are of the same class. That permutes each class."""
+
+    def step(state: Column, _: Column) -> Column:
+        def judged(digits: Column) -> Column:
+            return F.struct(digits.alias("digits"), (class_of(digits) == class_of(places["digit"])).alias("arrived"))
+
+        moved = _let(places["radix"], lambda radices: _feistel(state["digits"], radices, secret, backwards))
+        return F.when(state["arrived"], state).otherwise(_let(moved, judged))
+
+    start = F.struct(places["digit"].alias("digits"), F.lit(False).alias("arrived"))
+    return F.aggregate(F.array_repeat(F.lit(0), _LONGEST_WALK), start, step)["digits"]
+
+
+def _format_number(value: Column, formats: Sequence[Format]) -> Column:
+    """The first format in which a candidate is valid, or null."""
+    fits = (F.when(value.rlike(f"^(?:{form.pattern})$"), form.is_valid(value)) for form in formats)
+    return _first_of([(fit, F.lit(number)) for number, fit in enumerate(fits)])
 
-    def of_format(number: Column) -> Column:
-        def chosen(part: Callable[[Format], Column]) -> Column:
-            return _first_of([(number == i, part(form)) for i, form in enumerate(formats)])
 
-        kind = F.lit([form.kind for form in formats])[number]
-        tweaked = F.concat_ws("|", F.lit(secret), kind)
-        digits = _let(chosen(lambda form: form.places(value)), lambda places: _feistel(places, tweaked, backwards))
-        written = _let(digits, lambda bound: chosen(lambda form: form.write(value, bound)))
-        return F.struct(kind.alias("kind"), F.when(number.isNull(), value).otherwise(written).alias("text"))
+def _pseudonym(value: Column, number: Column, secret: str, formats: Sequence[Format], backwards: bool) -> Column:
+    def chosen(part: Callable[[Format], Column]) -> Column:
+        return _first_of([(number == i, part(form)) for i, form in enumerate(formats)])
 
-    cases = [(value.rlike(f"^(?:{form.pattern})$"), F.when(form.is_valid(value), i)) for i, form in enumerate(formats)]
-    return _let(_first_of(cases), of_format)
+    def permuted(places: Column) -> Column:
+        tweaked = F.lit([f"{secret}|{form.kind}" for form in formats])[number]
+        return _walk(places, tweaked, lambda digits: chosen(lambda form: form.class_of(digits)), backwards)
+
+    digits = _let(chosen(lambda form: form.places(value)), permuted)
+    return _let(digits, lambda bound: chosen(lambda form: form.write(value, bound)))
+
+
+def _pieces(text: Column, formats: Sequence[Format]) -> Column:
+    """A space and the text, cut before every candidate. A piece has that ``value`` and its format's ``number``."""
+    any_format = "|".join(dict.fromkeys(form.pattern for form in formats))
+    ahead = f"(?<!{_SYMBOL})(?=({any_format})(?:(?!{_SYMBOL})|(?=T\\d\\d:)))"
+
+    def piece(part: Column, value: Column) -> Column:
+        return F.struct(part.alias("text"), value.alias("value"), _format_number(value, formats).alias("number"))
+
+    def cut(values: Column) -> Column:
+        parts = F.split(F.concat(F.lit(" "), text), ahead)
+        return F.when(F.size(values) > 0, F.zip_with(parts, F.array_prepend(values, F.lit("")), piece))
+
+    return _let(F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ahead), 1)), cut)
+
+
+def _without_overlaps(pieces: Column) -> Column:
+    """The pieces without the ``number`` of each valid value that begins inside one taken before it."""
+
+    def step(state: Column, i: Column) -> Column:
+        valid, inside = pieces[i]["number"].isNotNull(), state["reach"] > 0
+        reach = F.when(valid & ~inside, F.length(pieces[i]["value"])).otherwise(state["reach"])
+        passed = F.when(valid & inside, F.array_append(state["passed"], i)).otherwise(state["passed"])
+        beyond = F.greatest(reach - F.length(pieces[i]["text"]), F.lit(0))
+        return F.struct(beyond.alias("reach"), passed.alias("passed"))
+
+    def unnumbered(passed: Column) -> Column:
+        return F.transform(
+            pieces, lambda piece, i: piece.withField("number", F.when(~F.array_contains(passed, i), piece["number"]))
+        )
+
+    start = F.struct(F.lit(0).alias("reach"), F.array().cast("array<int>").alias("passed"))
+    return _let(F.aggregate(F.transform(pieces, lambda _, i: i), start, step)["passed"], unnumbered)
 
 
 def _rewrite(documents: DataFrame, key: str, formats: Sequence[Format], backwards: bool) -> DataFrame:
     if not key:
         raise ValueError("The key must not be empty.")
     secret = "pseudonym-key-" + hashlib.sha256(key.encode()).hexdigest()
-    pattern = f"(?<!{_SYMBOL})(?:{'|'.join(form.pattern for form in formats)})(?:(?!{_SYMBOL})|(?=T\\d\\d:))"
-    text = F.col("text").cast("string")
+    text, mark = F.col("text").cast("string"), unused_name()
 
-    def result(substitutes: Column) -> Column:
-        rewritten = F.when(F.size(substitutes) > 0, _replace_matches(text, pattern, substitutes["text"]))
-        return F.struct(rewritten.otherwise(text).alias("text"), F.array_compact(substitutes["kind"]).alias("kinds"))
+    def replaced(piece: Column, stretch: Column) -> Column:
+        pseudonym = _pseudonym(piece["value"], piece["number"], secret, formats, backwards)
+        return F.concat(pseudonym, F.substr(stretch, F.length(piece["value"]) + 1))
 
-    found = F.when(text.rlike("[0-9@]"), _matches(text, pattern)).otherwise(F.array())
-    substitutes = F.transform(found, lambda value: _substitute(value, secret, formats, backwards))
-    return with_fields(documents, _let(substitutes, result), ["text", "kinds"])
+    def result(pieces: Column) -> Column:
+        taken = F.filter(pieces, lambda piece: piece["number"].isNotNull())
+        marked = F.transform(pieces, lambda p: F.concat_ws("", F.when(p["number"].isNotNull(), mark), p["text"]))
+
+        def joined(stretches: Column) -> Column:
+            later = F.zip_with(taken, F.slice(stretches, 2, F.size(stretches)), replaced)
+            return F.concat_ws("", F.substr(stretches[0], F.lit(2)), later)
+
+        rewritten = F.when(F.size(taken) > 0, _let(F.split(F.array_join(marked, ""), mark), joined)).otherwise(text)
+        kinds = F.transform(taken, lambda piece: F.lit([form.kind for form in formats])[piece["number"]])
+        return F.struct(rewritten.alias("text"), F.coalesce(kinds, F.array()).alias("kinds"))
+
+    return with_fields(documents, _let(_let(_pieces(text, formats), _without_overlaps), result), ["text", "kinds"])
 
 
 def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
@@ -293,6 +402,10 @@ def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FOR
     fails its check stays as it is. Separators, case, country codes, mail domains and a card's first digit are
     kept, and one value gets one pseudonym in all its layouts. A format's matches must hold a digit or an ``@``.
 
+    Of two valid values that overlap, the first is replaced; a card in groups never begins with a year. A date with
+    slashes is read month first unless only day first is possible. A phone number of a country without a fixed
+    length takes in the digits that directly follow it.
+
     A null or empty text stays so, with no kinds. Texts of any length are searched whole, and repeated rows give
     equal results. A digest of the key is part of the query plan; hide it from logs by setting
     ``spark.sql.redaction.string.regex`` to ``pseudonym-key-\\w+``.
@@ -301,5 +414,5 @@ def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FOR
 
 
 def reidentify(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Undo :func:`pseudonymize` with its key. A day beside a month's name comes back without a leading zero."""
+    """Undo :func:`pseudonymize` with its key. A date may come back with other padding, or a month's name in full."""
     return _rewrite(documents, key, formats, backwards=True)
