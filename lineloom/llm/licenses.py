@@ -2,12 +2,14 @@
 
 A notice is a tiny part of its document, so whole documents cannot be compared with templates. Both are cut into
 short overlapping windows of word shingles instead. Windows that agree in a MinHash band retrieve a template, and
-the share of its shingles in the words around the window decides.
+tell where in the text it would begin. The share of its shingles in that passage decides. Related licenses share most
+of their wording, so of the templates that match one passage only the one that explains most of it counts.
 
-Texts are read once. Their windows stream through a join with the broadcast template index, and only the words
-around a collision are shuffled.
+Texts are read once. Their windows stream through a join with the broadcast template index, and only the passages
+that a collision points to are shuffled.
 """
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -55,7 +57,7 @@ def _words(text: str) -> Column:
 
 def _shingles(words: str, size: int) -> Column:
     starts = F.filter(F.sequence(F.lit(1), F.size(words) + 1), lambda start: start + size - 1 <= F.size(words))
-    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start, size), " ")))
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, size), " "))
 
 
 def _band_keys(texts: DataFrame, settings: ScanSettings, bands: int, stride: int) -> DataFrame:
@@ -83,41 +85,115 @@ def _band_keys(texts: DataFrame, settings: ScanSettings, bands: int, stride: int
     )
 
 
-def _best_matches(documents: DataFrame, templates: Sequence[Template], settings: ScanSettings) -> DataFrame:
-    """:func:`find_licenses`, with the key of each ``document`` in place of its id."""
-    numbered = (F.struct(F.lit(number), *map(F.lit, template)) for number, template in enumerate(templates))
-    known = documents.sparkSession.tvf.inline(F.array(*numbered)).toDF("template", "license", "text")
-    known = known.withColumn("words", _words("text")).withColumn("wanted", _shingles("words", settings.shingle_words))
-    lengths, sizes = zip(*known.select(F.size("words"), F.size("wanted")).collect())
-    if not min(sizes):
-        raise ValueError(f"Every template needs at least {settings.shingle_words} words.")
-    bands = settings.bands(sizes)
-    if sum(lengths) * bands > _MAX_INDEX_ROWS:
-        raise ValueError("The index of these templates is too large to broadcast; scan for fewer at a time.")
+def _room(settings: ScanSettings) -> Column:
+    """How far a shingle may be from its place: for rounding, and for insertions of a quarter of the template."""
+    return F.expr(f"INT({2 * settings.window} + length DIV 4)")
+
+
+def _first_word(settings: ScanSettings) -> Column:
+    return F.greatest(F.col("origin") - _room(settings), F.lit(0))
 
-    index = _band_keys(known.select("template", "words"), settings, bands, stride=1)
-    index = index.select("band_key", "template", F.size("words").alias("reach")).distinct()
+
+def _passages(documents: DataFrame, known: DataFrame, settings: ScanSettings, bands: int) -> DataFrame:
+    """``document, template, origin, passage``: where a template may begin, and the words that it may then cover.
+
+    Origins are rounded to a window, so that the many collisions of one notice give few passages.
+    """
+    window = settings.window
+    index = _band_keys(known.select("template", "length", "words"), settings, bands, stride=1)
+    index = index.selectExpr("band_key", "template", "length", f"start DIV {window} AS offset").distinct()
     texts = documents.select(document_key().alias("document"), _words("text").alias("words"))
-    windows = _band_keys(texts, settings, bands, stride=settings.window - settings.overlap)
-    first = F.greatest(F.col("start") - F.col("reach"), F.lit(0))
-    around = F.slice("words", first + 1, F.col("start") - first + settings.window + F.col("reach"))
+    windows = _band_keys(texts, settings, bands, stride=window - settings.overlap)
+    first = _first_word(settings)
+    passage = F.slice("words", first + 1, F.col("origin") + F.col("length") + _room(settings) - first)
     # The one-row generator cuts the passage out inside the join's generated code, so a whole text is never copied.
-    candidates = (
+    return (
         windows.join(F.broadcast(index), "band_key")
-        .select("document", "template", "start", F.explode(F.array(around)).alias("around"))
-        .groupBy("document", "template", "start")
-        .agg(F.first("around").alias("around"))
+        .withColumn("origin", F.expr(f"INT((start DIV {window} - offset) * {window})"))
+        .select("document", "template", "origin", F.explode(F.array(passage)).alias("passage"))
+        .groupBy("document", "template", "origin")
+        .agg(F.first("passage").alias("passage"))
     )
 
-    contained = F.size(F.array_intersect("wanted", _shingles("around", settings.shingle_words)))
-    verified = (
-        candidates.join(F.broadcast(known.select("template", "license", "wanted")), "template")
-        .withColumns({"containment": contained / F.size("wanted"), "n_shingles": F.size("wanted")})
+
+def _until_complete(held: Column) -> Column:
+    """The shortest beginning of a list of placed shingles that has every one of them."""
+    last_new = F.element_at(F.array_distinct(held["shingle"]), -1)
+    return F.slice(held, 1, F.array_position(held["shingle"], last_new).cast("int"))
+
+
+def _verified(passages: DataFrame, known: DataFrame, settings: ScanSettings) -> DataFrame:
+    """The passages that contain their template, from ``word`` to ``last_word``.
+
+    ``n_held`` counts the shingles that are about where the template has them, and the two words bound a stretch that
+    just holds them all. A related notice next to the passage therefore lends it nothing, and loses nothing to it.
+    """
+    first, room = _first_word(settings), _room(settings)
+
+    def if_in_place(shingle: Column, i: Column) -> Column:
+        due = first + i - F.col("origin")
+        earliest = F.greatest(due - room, F.lit(0))
+        nearby = F.slice("in_order", earliest + 1, due + room - earliest + 1)
+        return F.when(F.array_contains(nearby, shingle), F.struct(shingle.alias("shingle"), (first + i).alias("word")))
+
+    return (
+        passages.join(F.broadcast(known.select("template", "license", "length", "in_order", "wanted")), "template")
+        .withColumn("shingles", F.explode(F.array(_shingles("passage", settings.shingle_words))))
+        .withColumn("containment", F.size(F.array_intersect("shingles", "wanted")) / F.size("wanted"))
         .where(F.col("containment") >= settings.min_containment)
+        .withColumn("held", F.explode(F.array(F.array_compact(F.transform("shingles", if_in_place)))))
+        .where(F.size("held") > 0)
+        .withColumn("held", F.reverse(_until_complete(F.col("held"))))
+        .withColumn("held", _until_complete(F.col("held")))
+        .select(
+            "document",
+            "license",
+            "containment",
+            F.size("wanted").alias("n_shingles"),
+            F.size(F.array_distinct("held.shingle")).alias("n_held"),
+            F.array_min("held.word").alias("word"),
+            (F.array_max("held.word") + settings.shingle_words - 1).alias("last_word"),
+        )
     )
-    best = F.max(F.struct("containment", "n_shingles", (-F.col("start")).alias("earliness"))).alias("best")
+
+
+def _one_per_passage(matches: DataFrame) -> DataFrame:
+    """Every word goes to the match that holds the most shingles. A match stays if it wins its own middle word."""
+    claim = F.struct(
+        (-F.col("n_held")).alias("fewer"),
+        (-F.col("containment")).alias("shortfall"),
+        "license",
+        "word",
+        F.expr("(word + last_word) DIV 2").alias("middle"),
+        "containment",
+        "n_shingles",
+    )
+    claims = matches.select("document", claim.alias("claim"), F.explode(F.sequence("word", "last_word")).alias("at"))
+    winners = claims.groupBy("document", "at").agg(F.min("claim").alias("claim"))
+    return winners.where("at = claim.middle").select("document", "claim.*")
+
+
+def _best_matches(documents: DataFrame, templates: Sequence[Template], settings: ScanSettings) -> DataFrame:
+    """:func:`find_licenses`, with the key of each ``document`` in place of its id."""
+    listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
+    known = (
+        documents.sparkSession.tvf.posexplode(listed)
+        .selectExpr("pos AS template", "col[0] AS license", "col[1] AS text")
+        .withColumn("words", _words("text"))
+        .withColumns({"length": F.size("words"), "in_order": _shingles("words", settings.shingle_words)})
+        .withColumn("wanted", F.array_distinct("in_order"))
+    )
+    lengths, sizes = zip(*known.select("length", F.size("wanted")).collect())
+    if not min(sizes):
+        raise ValueError(f"Every template needs at least {settings.shingle_words} words.")
+    bands = settings.bands(sizes)
+    if sum(lengths) * bands > _MAX_INDEX_ROWS:
+        raise ValueError("The index of these templates is too large to broadcast; scan for fewer at a time.")
+
+    matches = _one_per_passage(_verified(_passages(documents, known, settings, bands), known, settings))
+    best = F.max(F.struct("containment", "n_shingles", (-F.col("word")).alias("earliness"))).alias("best")
     return (
-        verified.groupBy("document", "license")
+        matches.groupBy("document", "license")
         .agg(best)
         .selectExpr("document", "license", "best.containment", "best.n_shingles", "-best.earliness AS word")
     )
@@ -128,9 +204,10 @@ def find_licenses(
 ) -> DataFrame:
     """``doc_id, license, containment, n_shingles, word`` for every license found in a document.
 
-    ``containment`` is the exact share of a template's ``n_shingles`` in the passage around word number ``word``
-    (from 0). Of several passages and templates of a license the best one is given, then the longest, then the
-    first. Rows with the same ``doc_id`` and the same text count as one document.
+    ``containment`` is the exact share of a template's ``n_shingles`` in the passage that begins at word number
+    ``word`` (from 0). A passage has one license: that of the template with the most shingles in it, then the higher
+    containment, then the first name. Of a license's passages the best contained is given, then the longest, then
+    the first. Rows with the same ``doc_id`` and the same text count as one document.
     """
     return _best_matches(documents, templates, settings).select("document.doc_id", "*").drop("document")
 
@@ -140,10 +217,10 @@ def scan_licenses(
 ) -> DataFrame:
     """``doc_id, license, containment, licenses`` for each row: its best match, and all of them from best to worst.
 
-    Equal containment goes to the longer template and then to the first name. Wordings that differ only in a
-    version number all match, and the exact one leads. A text without a match, such as a null or empty one or one
-    shorter than a shingle, has a null license, containment 0 and no licenses. Texts of any length are scanned
-    whole. Each row is judged by its own text, also where ``doc_id`` is null or repeated. Other columns are ignored.
+    Equal containment goes to the longer template and then to the first name. A text without a match, such as a null
+    or empty one or one shorter than a shingle, has a null license, containment 0 and no licenses. Texts of any length
+    are scanned whole. Each row is judged by its own text, also where ``doc_id`` is null or repeated. Other columns
+    are ignored.
     """
     ranked = F.struct((-F.col("containment")).alias("shortfall"), -F.col("n_shingles"), "license")
     found = _best_matches(documents, templates, settings).groupBy("document")

@@ -1,8 +1,10 @@
+import random
 import re
+from statistics import mean
 
 import pytest
 
-from lineloom.llm.license_templates import TEMPLATES, Template
+from lineloom.llm.license_templates import TEMPLATES, WHOLE_TEXTS, Template
 from lineloom.llm.licenses import ScanSettings, find_licenses, scan_licenses
 from lineloom.llm.queries import document_licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, shared_column
@@ -14,12 +16,14 @@ def shingles(text):
     return set(zip(words, words[1:], words[2:]))
 
 
+WANTED = [(name, shingles(wording)) for name, wording in TEMPLATES]
+
+
 def brute_force(text):
-    present, found = shingles(text), {}
-    for name, wording in TEMPLATES:
-        if (containment := len(shingles(wording) & present) / len(shingles(wording))) >= 0.8:
-            found[name] = max(containment, found.get(name, 0))
-    return found
+    """The license and containment of a text that has at most one notice, from a comparison with every template."""
+    present = shingles(text)
+    ranks = [(-len(wanted & present), -len(wanted & present) / len(wanted), name) for name, wanted in WANTED]
+    return {name: -shortfall for _, shortfall, name in sorted(rank for rank in ranks if rank[1] <= -0.8)[:1]}
 
 
 def test_every_template_is_found_at_every_alignment_also_when_edited(spark):
@@ -27,24 +31,49 @@ def test_every_template_is_found_at_every_alignment_also_when_edited(spark):
         words = wording.split()
         return " ".join([*words[: len(words) // 2], "inserted", *words[len(words) // 2 :]])
 
-    texts = [
-        f"{prose(lead, lead)}\n{change(wording)}\n{prose(lead + len(wording), 5 * (lead % 3))}"
-        for _, wording in TEMPLATES
+    cases = [
+        (name if change is str.upper else None, f"{prose(lead, lead)}\n{change(wording)}\n{prose(9, 5 * (lead % 3))}")
+        for name, wording in TEMPLATES
         for change in (str.upper, edited)
         for lead in range(7)
     ]
-    expected = [(i, *match) for i, text in enumerate(texts) for match in brute_force(text).items()]
+    assert all(list(brute_force(text)) == [name] for name, text in cases if name)
+    expected = [(i, *match) for i, (_, text) in enumerate(cases) for match in brute_force(text).items()]
     assert any(containment < 1 for _, _, containment in expected)
-    assert_same_rows(find_licenses(documents(spark, texts)).select("doc_id", "license", "containment"), expected)
+    found = find_licenses(documents(spark, [text for _, text in cases]).repartition(8))
+    assert_same_rows(found.select("doc_id", "license", "containment"), expected)
+
 
+def test_whole_texts_are_recognised_with_one_word_in_thirty_changed(spark):
+    chance = random.Random(0)
 
-def test_the_exact_version_leads_and_scattered_words_are_no_notice(spark):
-    older = next(wording for name, wording in TEMPLATES if name == "GPL-2.0" and "either" in wording)
-    texts = [older, f"{prose(1, 60_000)} All rights reserved", f"under the MIT {prose(2, 90)} the MIT License"]
-    rows = by_id(scan_licenses(documents(spark, texts + ODD_TEXTS)))
-    assert rows[0].licenses[:2] == ["GPL-2.0", "GPL-3.0"]
-    assert rows[1][1:] == ("LicenseRef-All-Rights-Reserved", 1.0, ["LicenseRef-All-Rights-Reserved"])
-    assert all(row[1:] == (None, 0.0, []) for row in rows[2:])
+    def changed(word):
+        return chance.choice(["", "other", f"{word} more"]) if chance.random() < 1 / 30 else word
+
+    def edited(wording):
+        return " ".join([prose(chance.random(), 40), *map(changed, wording.split()), prose(chance.random(), 40)])
+
+    cases = [(name, edited(wording)) for name, wording in TEMPLATES if len(wording.split()) > 60 for _ in range(10)]
+    rows = by_id(scan_licenses(documents(spark, [text for _, text in cases])))
+    assert len(cases) >= 130 and mean(row.licenses == [name] for row, (name, _) in zip(rows, cases)) >= 0.9
+
+
+def test_a_passage_has_one_license_and_scattered_words_are_no_notice(spark):
+    notices = {name: wording for name, wording in TEMPLATES if "either" in wording} | WHOLE_TEXTS
+    related = ["BSD-2-Clause", "BSD-3-Clause", "0BSD", "ISC"]
+    expected = {
+        notices["LGPL-3.0"]: {"LGPL-3.0"},
+        notices["GPL-2.0"]: {"GPL-2.0"},
+        f"{notices['GPL-2.0']} {notices['LGPL-3.0']}": {"GPL-2.0", "LGPL-3.0"},
+        " ".join(map(notices.get, related)): set(related),
+        "SPDX-License-Identifier: BSD-3-Clause\nText under CC BY-SA 3.0": {"BSD-3-Clause", "CC-BY-SA-3.0"},
+        f"{prose(1, 60_000)} All rights reserved": {"LicenseRef-All-Rights-Reserved"},
+    }
+    scattered = f"under the MIT {prose(2, 90)} the MIT License"
+    rows = by_id(scan_licenses(documents(spark, [*expected, scattered, *ODD_TEXTS])))
+    for row, licenses in zip(rows, expected.values()):
+        assert (set(row.licenses), row.containment) == (licenses, 1)
+    assert all(row[1:] == (None, 0.0, []) for row in rows[len(expected) :])
 
 
 @pytest.mark.parametrize("settings", [ScanSettings(), ScanSettings(rows_per_band=2, miss_probability=0.01)])
