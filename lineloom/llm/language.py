@@ -3,9 +3,12 @@
 Bytes are embedded, filters of several widths slide over a window of fixed length, and the strongest response of
 each filter feeds a softmax. A text is cut into such windows from its first byte to its last, and their
 probabilities are averaged.
+
+A softmax names one of its languages even for a script that it has never seen. So the network also keeps the byte
+pairs that are usual in its languages, and reports the share of a text that they cover.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.llm.columns import boundaries, characters, utf8_bytes, with_block_results
+from lineloom.plans.staging import short_lived_stages, stage
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -23,6 +27,9 @@ _EMBEDDING_SIZE = 8
 _BATCH_WINDOWS = 64
 _LEARNING_RATE = 0.02
 _MAX_LANGUAGES = 1000
+_SHUFFLED_BYTES = 16 << 20
+# A byte pair is usual if this share of some language's examples has it.
+_USUAL_FROM = 0.01
 
 
 def _as_windows(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -32,11 +39,17 @@ def _as_windows(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(padded.lower(), np.uint8).reshape(-1, WINDOW_BYTES), boundaries(counts)[:-1]
 
 
+def _pairs(windows: np.ndarray) -> np.ndarray:
+    """The neighbouring bytes of each window as 16-bit numbers."""
+    return windows[:, :-1].astype(np.uint16) << 8 | windows[:, 1:]
+
+
 class ByteNetwork:
     """The network. Narrow filters are wide ones with their last taps held at zero, so one product applies all."""
 
     def __init__(self, languages: Sequence[str], filters_per_width: int, random: np.random.Generator):
         self.languages = list(languages)
+        self.usual_pairs = np.zeros(1 << 16, bool)
         widths = np.repeat(_FILTER_WIDTHS, filters_per_width)
         self._taps = np.arange(max(_FILTER_WIDTHS)).repeat(_EMBEDDING_SIZE)[:, None] < widths
         weights = {
@@ -85,67 +98,103 @@ class ByteNetwork:
             "output_bias": at_output.sum(axis=0),
         }
 
-    def fit(self, windows: np.ndarray, labels: np.ndarray, steps: int, random: np.random.Generator) -> None:
-        """Train with Adam. About half the windows are cut short, as short texts and the ends of texts are."""
-        mean, variance = dict.fromkeys(self.weights, 0.0), dict.fromkeys(self.weights, 0.0)
-        for step in range(1, steps + 1):
-            batch = random.integers(len(windows), size=_BATCH_WINDOWS)
-            visible = np.arange(WINDOW_BYTES) < random.integers(8, 2 * WINDOW_BYTES, (_BATCH_WINDOWS, 1))
-            rate = _LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            for name, gradient in self.gradients(windows[batch] * visible, labels[batch]).items():
+    def fit(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], total: int, random: np.random.Generator) -> None:
+        """Train with Adam on batches of windows and labels, which hold ``total`` windows.
+
+        About half the windows are cut short, as short texts and the ends of texts are.
+        """
+        mean, variance, seen = dict.fromkeys(self.weights, 0.0), dict.fromkeys(self.weights, 0.0), 0
+        for step, (windows, labels) in enumerate(batches, start=1):
+            visible = np.arange(WINDOW_BYTES) < random.integers(8, 2 * WINDOW_BYTES, (len(windows), 1))
+            rate = _LEARNING_RATE * (1 - seen / total) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            seen += len(windows)
+            for name, gradient in self.gradients(windows * visible, labels).items():
                 mean[name] = 0.9 * mean[name] + 0.1 * gradient
                 variance[name] = 0.99 * variance[name] + 0.01 * gradient**2
                 self.weights[name] -= rate * mean[name] / (np.sqrt(variance[name]) + 1e-8)
 
 
-def _sample_windows(labelled: DataFrame, max_examples: int) -> list[tuple[str, bytes]]:
-    """One window each from at most ``max_examples`` documents, drawn by hash with an equal quota per language."""
-    draw = F.xxhash64("doc_id", "text")
+def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
+    """``ticket, lang, data`` of at most ``max_examples`` documents, drawn by hash with an equal quota per language."""
     rows = labelled.where(F.col("lang").isNotNull()).withColumn("lang", F.col("lang").cast("string"))
     sizes = rows.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect()
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} values.")
-    if not sizes:
-        return []
     rates = F.create_map(*(F.lit(part) for lang, size in sizes for part in (lang, max_examples / len(sizes) / size)))
-    start = F.pmod(draw, F.greatest(F.octet_length("text") - WINDOW_BYTES + 1, F.lit(1))).cast("int")
-    drawn = rows.where(characters().rlike(r"\p{L}")).select(
-        (F.pmod(F.xxhash64(draw), 1 << 53) / (1 << 53) / rates[F.col("lang")]).alias("ticket"),
-        "lang",
-        F.substring(utf8_bytes(), start + 1, WINDOW_BYTES).alias("window"),
-    )
-    chosen = drawn.where("ticket < 1").orderBy(*drawn.columns).limit(max_examples)
-    return [(row.lang, bytes(row.window)) for row in chosen.collect()]
+    draw = F.pmod(F.xxhash64("doc_id", "text"), 1 << 53) / (1 << 53)
+    ticket = draw / rates.cast("map<string, double>")[F.col("lang")]
+    drawn = rows.where((ticket < 1) & characters().rlike(r"\p{L}"))
+    drawn = drawn.select(ticket.alias("ticket"), "lang", utf8_bytes().alias("data"))
+    drawn = stage(drawn.dropDuplicates(["ticket", "lang"]))
+    chosen = drawn.select("ticket", "lang").orderBy("ticket", "lang").limit(max_examples)
+    return drawn.join(F.broadcast(chosen), ["ticket", "lang"])
+
+
+def _in_shuffles(examples: DataFrame, languages: Sequence[str]) -> Iterator[tuple[list[bytes], list[int]]]:
+    """Whole texts with their labels, as many at a time as are shuffled together. One partition is fetched at a time."""
+    texts, labels, size = [], [], 0
+    for row in examples.orderBy("ticket", "lang").toLocalIterator():
+        texts.append(bytes(row.data))
+        labels.append(languages.index(row.lang))
+        size += len(row.data) + WINDOW_BYTES
+        if size >= _SHUFFLED_BYTES:
+            yield texts, labels
+            texts, labels, size = [], [], 0
+    if texts:
+        yield texts, labels
 
 
 def train_language_network(
-    labelled: DataFrame, max_examples: int = 40_000, steps: int = 1000, filters_per_width: int = 16, seed: int = 0
+    labelled: DataFrame, max_examples: int = 4000, steps: int = 1000, filters_per_width: int = 16, seed: int = 0
 ) -> ByteNetwork:
-    """Train on ``text`` and ``lang`` of a sample of at most ``max_examples`` documents.
+    """Train on every window of the whole ``text`` of a sample of at most ``max_examples`` documents, by ``lang``.
+
+    The sample streams past the network, so memory does not grow with it. It is gone through once, or as often as
+    it takes to make ``steps`` batches.
 
     ``doc_id`` only serves to draw the sample, which does not depend on the order or partitioning of the rows. Rows
-    without a language or without a letter are ignored; if none is left, the network knows no language. Raise
-    ``steps`` and ``filters_per_width`` for more than a handful of languages.
+    without a language or without a letter are ignored, and repeated rows count once. If none is left, the network
+    knows no language. Raise all three sizes for more than a handful of languages.
     """
-    sample = _sample_windows(labelled, max_examples)
-    languages = {lang: label for label, lang in enumerate(sorted({lang for lang, _ in sample}))}
     random = np.random.default_rng(seed)
-    network = ByteNetwork(list(languages), filters_per_width, random)
-    if sample:
-        windows, _ = _as_windows([window for _, window in sample])
-        network.fit(windows, np.array([languages[lang] for lang, _ in sample]), steps, random)
+    with short_lived_stages(labelled.sparkSession):
+        examples = _examples(labelled, max_examples)
+        windows_in_text = F.ceil(F.length("data") / WINDOW_BYTES)
+        sizes = sorted(examples.groupBy("lang").agg(F.count("*"), F.sum(windows_in_text)).collect())
+        network = ByteNetwork([lang for lang, _, _ in sizes], filters_per_width, random)
+        if not sizes:
+            return network
+        total = sum(windows for _, _, windows in sizes)
+        passes = -(-steps * _BATCH_WINDOWS // total)
+        holders = np.zeros((len(sizes), 1 << 16), np.int32)
+
+        def batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for texts, labels in _in_shuffles(examples, network.languages):
+                windows, firsts = _as_windows(texts)
+                for label, own in zip(labels, np.split(_pairs(windows), firsts[1:])):
+                    holders[label, np.unique(own)] += 1
+                window_labels = np.repeat(labels, np.diff(firsts, append=len(windows)))
+                order = random.permutation(passes * len(windows)) % len(windows)
+                for batch in np.split(order, range(_BATCH_WINDOWS, len(order), _BATCH_WINDOWS)):
+                    yield windows[batch], window_labels[batch]
+
+        network.fit(batches(), passes * total, random)
+    network.usual_pairs = (holders >= _USUAL_FROM * np.array([[count] for _, count, _ in sizes])).any(axis=0)
     return network
 
 
 def identify_languages(documents: DataFrame, network: ByteNetwork) -> DataFrame:
-    """Add the likeliest language of each ``text`` as ``lang_pred``, and its probability as ``score``.
+    """Add the likeliest language of each ``text`` as ``lang_pred``, its probability as ``score``, and ``familiarity``.
+
+    The latter is the share of the text's byte pairs that are usual in the known languages. It is near 0 for another
+    script, whatever the score.
 
     Windows count by the bytes they hold, so the score of a mixed text is about the share of its main language.
-    A tie goes to the language that sorts first. A text that is null or has no letter gets ``und`` and 0, as do all
-    texts if the network knows no language. Nothing is shuffled, and repeated rows give equal results.
+    A tie goes to the language that sorts first. A text that is null or has no letter gets ``und`` and zeros, as do
+    all texts if the network knows no language. Nothing is shuffled, and repeated rows give equal results.
     """
     if not network.languages:
-        return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "familiarity": F.lit(0.0)})
 
     def identify(texts: pa.Array, has_letter: pa.Array) -> Iterable:
         windows, firsts = _as_windows(texts.to_pylist())
@@ -155,6 +204,9 @@ def identify_languages(documents: DataFrame, network: ByteNetwork) -> DataFrame:
         yield np.where(known, np.array(network.languages, object)[totals.argmax(axis=1)], UNDETERMINED)
         # Single-precision products differ in their last digits with the shape of the batch.
         yield np.where(known, totals.max(axis=1) / totals.sum(axis=1), 0.0).round(4)
+        filled = windows[:, 1:] > 0
+        unusual = np.add.reduceat((filled & ~network.usual_pairs[_pairs(windows)]).sum(axis=1), firsts)
+        yield np.where(known, 1 - unusual / np.maximum(np.add.reduceat(filled.sum(axis=1), firsts), 1), 0.0)
 
     inputs = [utf8_bytes(), characters().rlike(r"\p{L}")]
-    return with_block_results(documents, inputs, "lang_pred string, score double", identify)
+    return with_block_results(documents, inputs, "lang_pred string, score double, familiarity double", identify)

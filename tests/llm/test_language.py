@@ -55,3 +55,40 @@ def test_held_out_documents_are_identified(spark):
     rows = document_languages(spark, data_folder("sf0.01")).collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) and 0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]) >= 0.97
+
+
+def test_predictions_equal_a_forward_pass_in_plain_loops(spark):
+    random = np.random.default_rng(2)
+    network = ByteNetwork(["a", "b", "c"], 2, random)
+    for name in ("filter_bias", "output_bias"):
+        network.weights[name] += random.normal(0, 0.5, network.weights[name].shape).astype(np.float32)
+    weights = network.weights
+
+    def window_odds(window):
+        embedded, pooled = [weights["embedding"][byte] for byte in window.ljust(WINDOW_BYTES + 3, b"\0")], []
+        for number, width in enumerate([1, 1, 2, 2, 3, 3, 4, 4]):
+            taps = weights["filters"][:, number].reshape(4, -1)
+            strongest = max(sum(embedded[i + k] @ taps[k] for k in range(width)) for i in range(WINDOW_BYTES))
+            pooled.append(max(strongest + weights["filter_bias"][number], 0))
+        odds = np.exp(np.array(pooled) @ weights["output"] + weights["output_bias"])
+        return odds / odds.sum()
+
+    def mean_odds(data):
+        windows = [data[start : start + WINDOW_BYTES] for start in range(0, len(data), WINDOW_BYTES)]
+        return sum(len(window) * window_odds(window) for window in windows) / len(data)
+
+    texts = ["x", "Ünï 日本", prose(1, 40).upper(), "y" * 64, prose(2, 70, "de")]
+    expected = [mean_odds(text.encode().lower()) for text in texts]
+    rows = by_id(identify_languages(documents(spark, texts), network))
+    assert [row.lang_pred for row in rows] == ["abc"[odds.argmax()] for odds in expected]
+    assert [row.score for row in rows] == pytest.approx([odds.max() for odds in expected], abs=1e-4)
+
+
+def test_training_sees_every_window_of_every_sampled_text(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr("lineloom.llm.language._SHUFFLED_BYTES", 3000)
+    monkeypatch.setattr(ByteNetwork, "fit", lambda _, batches, *rest: seen.extend(batch for batch, _ in batches))
+    texts = [prose(seed, 200 * seed) for seed in range(1, 6)]
+    train_language_network(documents(spark, texts), steps=1)
+    expected = [text[start : start + WINDOW_BYTES] for text in texts for start in range(0, len(text), WINDOW_BYTES)]
+    assert sorted(window.tobytes().rstrip(b"\0").decode() for window in np.vstack(seen)) == sorted(expected)
