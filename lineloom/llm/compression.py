@@ -230,7 +230,8 @@ def fit_bands(
 
     A class with fewer than ``min_samples`` accepts what the classes on either side accept. Beyond the longest
     class that has enough, the floor keeps falling as the median did over the two doublings before it. Where the
-    corpus says nothing about a limit, that of ``rules`` stays.
+    corpus says nothing about a limit, that of ``rules`` stays. Null and empty texts fail the word rules and so play
+    no part, nor does any column but ``text``.
     """
     usual = list(_steadied(list(_usual_ratios(_ratio_histograms(documents, rules), min_samples))))
     if not usual:

@@ -157,7 +157,10 @@ def token_pieces(documents: DataFrame, codec: BytePairCodec, capacity: int, end_
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """``sequence_id, ids, doc_ids, offsets`` from packed token pieces; a sequence holds at most its capacity."""
+    """``sequence_id, ids, doc_ids, offsets`` from packed token pieces; a sequence holds at most its capacity.
+
+    A piece without a sequence is left out. A null or repeated ``doc_id`` stays in ``doc_ids`` like any other.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.where(F.col("sequence_id").isNotNull())

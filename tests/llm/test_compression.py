@@ -1,12 +1,14 @@
 import base64
 import random
+from statistics import median
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 import zstandard
 
-from lineloom.llm.compression import Band, QualityRules, fit_bands, judge_quality
+from lineloom.llm.compression import Band, QualityRules, _chunks, fit_bands, judge_quality
 from lineloom.llm.queries import WORD_STATISTICS_SQL, document_quality, read_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, shared_column
 from tests.support import assert_same_rows, data_folder
@@ -97,3 +99,28 @@ def test_copies_do_not_narrow_the_bands(spark):
 def test_too_few_texts_leave_the_given_bands(spark):
     for texts in ([], [*ODD_TEXTS, prose(1, 100)]):
         assert fit_bands(documents(spark, texts)) == QualityRules()
+
+
+def test_verdicts_equal_a_direct_comparison_with_the_fitted_bands(spark):
+    rules = fit_bands(read_documents(spark, data_folder("sf0.01")))
+
+    def inside(data):
+        _, lowest, highest = max(band for band in rules.bands if band[0] <= len(data))
+        return lowest <= len(zstandard.compress(data, rules.level)) / len(data) <= highest
+
+    def passes(data):
+        outlying = sum(len(chunk) for chunk in _chunks(data, rules.chunk_bytes) if not inside(chunk))
+        return inside(data) and outlying <= rules.max_outlying_share * len(data)
+
+    rows = by_id(document_quality(spark, data_folder("sf0.01")))
+    texts = shared_column("documents", "text", "sf0.01").values()
+    assert [row.kept for row in rows] == [not row.base_failed and passes(t.encode()) for row, t in zip(rows, texts)]
+    assert any(not row.kept and not row.base_failed for row in rows)
+
+
+def test_a_band_lies_around_the_median_of_its_length_class(spark):
+    texts = [prose(seed, 200)[:700] for seed in range(101)]
+    ratios = [round(len(zstandard.compress(text.encode(), 3)) / 700, 3) for text in texts]
+    spread = 1.4826 * median(abs(ratio - median(ratios)) for ratio in ratios)
+    expected = median(ratios) - 3.5 * spread, median(ratios) + 6 * spread
+    assert fit_bands(documents(spark, texts)).band(700)[1:] == pytest.approx(expected, abs=1e-4)
