@@ -62,9 +62,9 @@ def _initials(rows: Column) -> Column:
     return F.transform(rows["role"], lambda role: F.left(role, F.lit(1)))
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    """``conv_id, part, rows``: each part's rows in order, with their faults. ``seen`` marks those of earlier parts."""
-    copy = F.row_number().over(Window.partitionBy(*_PART, "role", "text").orderBy("turn"))
+def _gathered(rows: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Each part's ``rows`` in order, with their faults. ``seen`` marks those that an earlier part has too."""
+    copy = F.row_number().over(Window.partitionBy(*part, "role", "text").orderBy("turn"))
     ending = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
     fault = (
         F.when(ending == "", BLANK)
@@ -72,7 +72,7 @@ def _gathered(rows: DataFrame) -> DataFrame:
         .when(~ending.isin(".", "!", "?"), TRUNCATED)
     )
     in_order = F.sort_array(F.collect_list(F.struct(*_ROW_ORDER, "copy", fault.alias("fault"))))
-    return rows.repartition(*_PART).withColumn("copy", copy).groupBy(*_PART).agg(in_order.alias("rows"))
+    return rows.repartition(*part).withColumn("copy", copy).groupBy(*part).agg(in_order.alias("rows"))
 
 
 def _cut_into_parts(rows: DataFrame, part_rows: int) -> DataFrame:
@@ -122,7 +122,7 @@ def _states_between(steps: DataFrame, most: int, group: int) -> DataFrame:
 
 def _parts_of_long(rows: DataFrame, longest: int, part_rows: int) -> DataFrame:
     """The parts of long conversations with their states, and the turn and role ``before`` each."""
-    parts = stage(_gathered(_cut_into_parts(rows, part_rows)))
+    parts = stage(_gathered(_cut_into_parts(rows, part_rows), _PART))
     inputs = [_initials(F.col("rows")), F.col("rows.fault")]
     steps = with_row_results(parts, inputs, _STEP_SCHEMA, lambda *rows: [_stored(combined(row_steps(*rows)))])
     states = _states_between(steps, -(-longest // part_rows), part_rows)
@@ -175,7 +175,7 @@ def repair_conversations(turns: DataFrame, part_rows: int = 256) -> DataFrame:
     long, longest = stage_and_measure(sizes, F.coalesce(F.max("count"), F.lit(0)))
 
     short = lacking(rows, long.select("conv_id")) if longest else rows
-    short = _gathered(short.withColumns({"part": F.lit(0).cast("long"), "seen": F.lit(False)}))
+    short = _gathered(short.withColumn("seen", F.lit(False)), ["conv_id"]).withColumn("part", F.lit(0).cast("long"))
     nothing_before = F.lit(None).cast("struct<turn: long, role: string>")
     parts = _with_states(short, None).withColumns({"whole": F.lit(True), "before": nothing_before})
     if longest:

@@ -31,7 +31,8 @@ def best_by_search(roles, faults):
             heapq.heappush(queue, (cost + 3, audit + "D", initials, row + 1, turns))
             if faults[row] in (None, "truncated"):
                 extra = faults[row] == "truncated"
-                moves += [(extra, "K", roles[row] or "?", row), *((2 + extra, "R", r, row) for r in ("user", "assistant"))]
+                moves.append((extra, "K", roles[row] or "?", row))
+                moves += [(2 + extra, "R", role, row) for role in ("user", "assistant")]
         for price, edit, role, source in moves:
             grown = (*turns, (role, -1 if source is None else source))
             heapq.heappush(queue, (cost + price, audit + edit, initials + role[0], row + (edit != "I"), grown))
@@ -45,7 +46,8 @@ def brute_force(rows):
         faults = []
         for i, text in enumerate(texts):
             visible, seen = text.strip(" \t\n\v\f\r"), (roles[i], text) in zip(roles[:i], texts[:i])
-            faults.append("blank" if not visible else "duplicate" if seen else None if visible[-1] in ".!?" else "truncated")
+            checks = {"blank": not visible, "duplicate": seen, "truncated": visible[-1:] not in ".!?"}
+            faults.append(next(filter(checks.get, checks), None))
         numbers = set(turns) - {None}
         gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
         illegal = sum((a or "?")[0] + (b or "?")[0] not in ("su", "ua", "au") for a, b in pairwise(roles))
@@ -117,7 +119,7 @@ def test_a_conversation_with_a_third_of_all_rows_is_repaired_in_bounded_parts(sp
 
 def test_repaired_turns_keep_their_numbers_and_texts(spark):
     rows = [(1, 0, "system", "Be brief."), (1, 2, "assistant", "Hi."), (1, 3, "user", "Why?"), (1, 4, None, "So.")]
-    expected = [(0, "system", "Be brief."), (None, "user", ""), *(row[1:] for row in rows[1:3]), (4, "assistant", "So.")]
+    expected = [rows[0][1:], (None, "user", ""), rows[1][1:], rows[2][1:], (4, "assistant", "So.")]
     turns = repaired_turns(repair_conversations(frame(spark, SCHEMA, rows)))
     assert [row[3:] for row in sorted(tuples(turns))] == expected
 
