@@ -1,9 +1,9 @@
 """Toxicity scores from a weighted lexicon.
 
 A text is folded so that look-alike characters and digits read as the letters they stand for. One Aho-Corasick
-pass finds all terms and exception phrases, and a term inside an exception does not count. The score is
-``1 - exp(-sum of weights / length factor)``: every hit is an independent chance that the text is toxic, and a
-smaller one in a longer text. Terms and weights can be learned from labelled documents.
+pass finds all terms and exception phrases, and a term inside an exception does not count. No phrase reaches across
+the end of a sentence. The score is ``1 - exp(-sum of weights / length factor)``: every hit is an independent chance
+that the text is toxic, and a smaller one in a longer text. Terms and weights can be learned from labelled documents.
 """
 
 import math
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lineloom.llm.columns import characters, code_points, with_row_results
 from lineloom.plans.joins import union_all
-from lineloom.plans.staging import short_lived_stages, stage, stage_and_measure
+from lineloom.plans.staging import short_lived_stages, stage, stage_and_count, stage_and_measure
 
 # Common English abuse. A weight of 1.2 makes one hit in a short text score 0.7; a final * stands for any ending.
 ABUSE = {
@@ -54,7 +54,8 @@ EXCEPTIONS = (
     "bastard sword*",
     "dumb luck",
     "dumb terminal*",
-    "garbage can*",
+    "garbage can",
+    "garbage cans",
     "garbage collect*",
     "garbage truck*",
     "idiot proof",
@@ -65,15 +66,21 @@ EXCEPTIONS = (
     "pond scum",
     "soap scum",
     "take out the trash",
-    "trash bag*",
-    "trash can*",
+    "trash bag",
+    "trash bags",
+    "trash can",
+    "trash cans",
 )
 
-# Cyrillic and Greek letters, and the Latin ones that they look like.
-_HOMOGLYPHS = str.maketrans("авеіјкмнорстухѕԁ" "αβεικνορτυχ", "abeijkmhopctyxsd" "abeikvoptux")
+# Greek capitals, whose small forms look different, and the Latin letters that they look like.
+_CAPITAL_HOMOGLYPHS = str.maketrans("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEZHIKMNOPTYX")
+# Small Cyrillic and Greek letters likewise. The letters i and l are one class, since 1 and I are written for both.
+_HOMOGLYPHS = str.maketrans("авеіјкмнорстухѕԁ" "αβεικνορτυχ" "l", "abeijkmhopctyxsd" "abeikvoptux" "i")
 # Digits and signs, and the letters that they are written for.
 _SUBSTITUTES = str.maketrans("0134578@$", "oieastbas")
 
+SENTENCE_END = "|"
+
 _MAYBE_SUBSTITUTE = re.compile("[0-9@$]")
 _TRAILING_SIGNS = re.compile("(?<![@$])[@$]+(?![^ ])")
 _SHORT_TEXT_WORDS = 50
@@ -82,14 +89,18 @@ _STEM_LENGTHS = range(4, 9)
 _MIN_LEAN = 4
 # Weights are drawn towards 1 as if by this many hits, so that a term keeps one even where others explain its texts.
 _PRIOR_HITS = 0.3
+# The lexicon travels to every task, so learning fails beyond this.
+_MAX_TERMS = 500_000
 
 
 def _fold_character(character: str) -> int:
-    """The code point that a character is read as: a space if it is no part of a word, and 0 if it is invisible."""
+    """The code point that a character is read as: 0 if it is invisible, a dot or space if it is no part of a word."""
     if unicodedata.category(character) == "Cf" or "\u0300" <= character <= "\u036f":
         return 0
     plain = unicodedata.normalize("NFKC", character)
-    plain = (plain if len(plain) == 1 else character).lower()[0].translate(_HOMOGLYPHS)
+    plain = (plain if len(plain) == 1 else character).translate(_CAPITAL_HOMOGLYPHS).lower()[0].translate(_HOMOGLYPHS)
+    if plain in ".!?":
+        return ord(".")
     return ord(plain if unicodedata.category(plain)[0] in "LMN" or plain in "@$" else " ")
 
 
@@ -106,7 +117,7 @@ class Folder:
         """The words of a text in lower case, with homoglyphs, wide forms and substitutes replaced.
 
         Accents stay, since they tell words apart. Digits stand for letters only in a word that has a letter,
-        and signs only before a letter or digit.
+        and signs only before a letter or digit. :data:`SENTENCE_END` stands between sentences.
         """
         points = code_points(unicodedata.normalize("NFC", text))
         folded = self._table.take(points)
@@ -115,7 +126,7 @@ class Folder:
                 self._table[point] = _fold_character(chr(point))
             folded = self._table.take(points)
             folded = folded[folded > 0]
-        plain = folded.tobytes().decode("utf-32-le")
+        plain = folded.tobytes().decode("utf-32-le").replace(". ", f" {SENTENCE_END} ").replace(".", " ")
         if not _MAYBE_SUBSTITUTE.search(plain):
             return plain.split()
         return [
@@ -138,6 +149,10 @@ class Lexicon:
                 self._automaton.add_word(f" {folded}{closing}", (term, len(folded), len(closing)))
         self._automaton.make_automaton()
 
+    def __contains__(self, phrase: str) -> bool:
+        """Whether a term or an exception already reads like this phrase."""
+        return f" {' '.join(self._folder.words(phrase))}{'' if phrase.endswith('*') else ' '}" in self._automaton
+
     def __reduce__(self):
         return Lexicon, (self.weights, self.exceptions)
 
@@ -148,7 +163,8 @@ class Lexicon:
         found = [(end - closing - size, end - closing, term) for end, (term, size, closing) in matches]
         excused = sorted((start, end) for start, end, term in found if term is None)
         starts, reach = [start for start, _ in excused], list(accumulate((end for _, end in excused), max, initial=0))
-        return Counter(term for start, end, term in found if reach[bisect_right(starts, start)] < end), len(words)
+        hits = Counter(term for start, end, term in found if reach[bisect_right(starts, start)] < end)
+        return hits, len(words) - words.count(SENTENCE_END)
 
     def score(self, text: str) -> tuple[float, int, list[str]]:
         """The score of a text, its number of hits and the terms hit."""
@@ -183,12 +199,12 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int, min_evidence: float) -> list[str]:
-    """The words, and stems of several words, that lean most towards the toxic examples by log-likelihood ratio."""
+def _telling_terms(examples: DataFrame, toxic_share: float, min_evidence: float) -> list[str]:
+    """The words, and stems of several words, that lean towards the toxic examples by log-likelihood ratio."""
     folder = Folder()
 
     def terms_of(text: str) -> tuple[list[str], list[str]]:
-        words = {word: word for word in folder.words(text)}
+        words = {word: word for word in folder.words(text) if word != SENTENCE_END}
         words |= {f"{word[:size]}*": word for size in _STEM_LENGTHS for word in words if len(word) >= size}
         return list(words), list(words.values())
 
@@ -205,7 +221,10 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int, min_
     evidence = toxic * F.log(toxic / seen / toxic_share)
     evidence += F.nvl(clean * F.log(clean / seen / (1 - toxic_share)), F.lit(0))
     leaning = counts.where((toxic / toxic_share > _MIN_LEAN * clean / (1 - toxic_share)) & (evidence >= min_evidence))
-    return [row.term for row in leaning.orderBy(evidence.desc(), "term").limit(max_terms).select("term").collect()]
+    leaning, count = stage_and_count(leaning.select("term"))
+    if count > _MAX_TERMS:
+        raise ValueError(f"{count} terms qualify, but a lexicon holds at most {_MAX_TERMS}; raise min_evidence.")
+    return sorted(row.term for row in leaning.collect())
 
 
 def _fit_weights(examples: DataFrame, terms: Sequence[str], base: Lexicon) -> dict[str, float]:
@@ -213,7 +232,7 @@ def _fit_weights(examples: DataFrame, terms: Sequence[str], base: Lexicon) -> di
 
     A toxic example credits its terms in proportion to their weights, so a term that only accompanies others fades.
     """
-    candidates = Lexicon(dict.fromkeys(terms, 0.0) | base.weights, base.exceptions)
+    candidates = Lexicon({term: 0.0 for term in terms if term not in base} | base.weights, base.exceptions)
     numbers = {term: number for number, term in enumerate(candidates.weights)}
 
     def exposures(text: str) -> tuple[list[int], list[float]]:
@@ -238,18 +257,13 @@ def _fit_weights(examples: DataFrame, terms: Sequence[str], base: Lexicon) -> di
 
 
 def learn_lexicon(
-    documents: DataFrame,
-    labels: DataFrame,
-    base: Lexicon,
-    max_examples: int = 20_000,
-    max_terms: int = 2000,
-    min_evidence: float = 6.0,
+    documents: DataFrame, labels: DataFrame, base: Lexicon, max_examples: int = 20_000, min_evidence: float = 6.0
 ) -> Lexicon:
     """Extend a lexicon with the words and stems that mark the documents whose ``labels`` say ``toxic``.
 
-    It learns from at most ``max_examples`` labelled ids of each class and adds at most ``max_terms`` terms, each
-    with a log-likelihood ratio of ``min_evidence`` or more. Spark counts the terms; only the hits of the chosen ones
-    in the sample are collected to fit their weights. Weights of the base can rise but not fall.
+    It learns from at most ``max_examples`` labelled ids of each class, and adds every term with a log-likelihood
+    ratio of ``min_evidence`` or more, in its folded spelling. Spark counts the terms; only the hits of the chosen
+    ones in the sample are collected to fit their weights. Weights of the base can rise but not fall.
 
     Null ids and null labels are ignored. An id or a text with both labels is toxic, and copies of a text count
     once. Without examples of both classes the base is returned.
@@ -259,5 +273,5 @@ def learn_lexicon(
         examples, toxic_share = stage_and_measure(_examples(documents, labels, max_examples), share)
         if toxic_share in (0, 1):
             return base
-        weights = _fit_weights(examples, _telling_terms(examples, toxic_share, max_terms, min_evidence), base)
+        weights = _fit_weights(examples, _telling_terms(examples, toxic_share, min_evidence), base)
     return Lexicon({term: weight for term, weight in weights.items() if weight > 0}, base.exceptions)
