@@ -195,8 +195,11 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         for toxic in (False, True)
     )
     texts = documents.select("doc_id", characters().alias("text")).join(F.broadcast(stage(chosen)), "doc_id")
-    texts = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    return texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    texts = stage(texts.withColumns({"digest": F.sha2("text", 256), "row": F.monotonically_increasing_id()}))
+    # Copies are found by their digests, so a much-copied text never meets itself in one task.
+    per_id = texts.groupBy("doc_id", "toxic").agg(F.min(F.struct("digest", "row")).alias("first"))
+    per_text = per_id.groupBy("first.digest").agg(F.min("first.row").alias("row"), F.max("toxic").alias("toxic"))
+    return texts.select("row", "text").join(F.broadcast(per_text.drop("digest")), "row").drop("row")
 
 
 def _telling_terms(examples: DataFrame, toxic_share: float, min_evidence: float) -> list[str]:
