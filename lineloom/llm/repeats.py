@@ -16,6 +16,7 @@ document, also where ``doc_id`` is null or repeated, so repeated rows repeat eac
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
 
+from lineloom.llm.bloom import BloomFilter
 from lineloom.llm.columns import document_key, unused_name, utf8_bytes, with_row_results
 from lineloom.llm.suffix_intervals import Repeat, maximal_repeats
 from lineloom.plans.joins import join_on, lacking, matching, union_all
@@ -41,6 +43,7 @@ _POSITION = np.uint64(0xFFFFFFFF)
 _WORD = re.compile(rb"\S+")
 _WORD_BYTES = 8
 _SPANS = "spans array<struct<start: long, end: long>>"
+_CUT = "kept_text string, kept_bytes binary, n_bytes long, n_removed long"
 
 # From a bucket's context ids, leads, suffixes and repeats to rows that begin with ``context, offset, length``.
 _Report = Callable[[Sequence[bytes], Sequence[bytes], Sequence[bytes], Iterable[Repeat]], Iterable[tuple]]
@@ -90,13 +93,28 @@ def _word_digests(data: bytes) -> bytes:
     return b"".join(map(xxh3_64_digest, data.split()))
 
 
-def _shared_places(texts: DataFrame, min_length: int, encode: Callable[[bytes], bytes]) -> DataFrame:
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(document_key().alias("document"), utf8_bytes().alias("data"))
+
+
+def _shared_places(documents: DataFrame, min_length: int, encode: Callable[[bytes], bytes] = bytes) -> DataFrame:
     """The contexts of each ``document`` whose bucket holds more than one suffix."""
+    if min_length < 2:
+        raise ValueError("min_length must be at least 2.")
     schema = "contexts array<struct<context: binary, bucket: long, lead: int, size: int, starts: array<int>>>"
-    found = with_row_results(texts, [F.col("data")], schema, lambda data: (_contexts_of(encode(data), min_length),))
-    places = stage(found.select("document", F.inline("contexts")))
-    buckets = places.groupBy("bucket").agg(F.sum(F.size("starts")).alias("suffixes"))
-    return matching(places, buckets.where("suffixes > 1").select("bucket"))
+
+    def contexts(data: bytes) -> tuple[list[tuple]]:
+        return (_contexts_of(encode(data), min_length),)
+
+    def shared() -> DataFrame:
+        found = with_row_results(_texts(documents), [F.col("data")], schema, contexts)
+        places = stage(found.select("document", F.inline("contexts")))
+        sizes = places.groupBy("bucket").agg(F.sum(F.size("starts")).alias("suffixes"))
+        buckets = stage(sizes.where("suffixes > 1").select("bucket"))
+        likely, _ = BloomFilter(buckets).split(places, "bucket")
+        return matching(likely, buckets)
+
+    return stage_outcome(documents.sparkSession, shared)
 
 
 def _fetch_contexts(
@@ -207,6 +225,7 @@ def _scan(contexts: DataFrame, min_length: int, report: _Report, schema: pa.Sche
 
 def _locate(
     documents: DataFrame,
+    places: DataFrame,
     min_length: int,
     max_bucket: int,
     report: _Report,
@@ -215,11 +234,7 @@ def _locate(
     across_documents: bool = False,
 ) -> DataFrame:
     """What ``report`` says, in each ``document``: ``length`` bytes at ``offset`` from each of ``starts``."""
-    if min_length < 2:
-        raise ValueError("min_length must be at least 2.")
-    texts = documents.select(document_key().alias("document"), utf8_bytes().alias("data"))
-    places = stage_outcome(documents.sparkSession, lambda: _shared_places(texts, min_length, encode))
-    contexts = stage(_fetch_contexts(texts, places, encode, across_documents))
+    contexts = stage(_fetch_contexts(_texts(documents), places, encode, across_documents))
     places = places.selectExpr("context", "document", "starts", "0 AS shift")
     contexts, places = map(union_all, zip(*_bounded_buckets(contexts, places, min_length, max_bucket)))
     schema = pa.schema([("context", pa.binary()), ("offset", pa.int32()), ("length", pa.int32()), *more])
@@ -247,8 +262,8 @@ def _merge_ranges(starts: list[list[int]], offsets: list[int], lengths: list[int
     return (list(zip(begins[np.append(True, holes)].tolist(), ends[np.append(holes, True)].tolist())),)
 
 
-def _repeated_spans(documents: DataFrame, min_length: int, max_bucket: int, **options) -> DataFrame:
-    found = _locate(documents, min_length, max_bucket, _covered_ranges, **options)
+def _repeated_spans(documents: DataFrame, places: DataFrame, min_length: int, max_bucket: int, **options) -> DataFrame:
+    found = _locate(documents, places, min_length, max_bucket, _covered_ranges, **options)
     ranges = found.groupBy("document").agg(F.collect_set(F.struct("starts", "offset", "length")).alias("ranges"))
     inputs = [F.col("ranges.starts"), F.col("ranges.offset"), F.col("ranges.length")]
     return with_row_results(ranges, inputs, _SPANS, _merge_ranges).drop("ranges")
@@ -270,6 +285,11 @@ def _cut_out_with_words(data: bytes, spans: list[dict], runs: list[dict]) -> tup
     return ranges, *_cut_out(data, [start for start, _ in ranges], [end for _, end in ranges])
 
 
+def cut_spans(documents: DataFrame, spans: str = "spans") -> DataFrame:
+    """Add ``kept_text, kept_bytes, n_bytes, n_removed`` for a column of sorted byte spans that do not overlap."""
+    return with_row_results(documents, [utf8_bytes(), F.col(spans)["start"], F.col(spans)["end"]], _CUT, _cut_out)
+
+
 def remove_repeats(
     documents: DataFrame, min_length: int = 400, max_bucket: int = MAX_BUCKET, min_shared_words: int | None = None
 ) -> DataFrame:
@@ -281,24 +301,34 @@ def remove_repeats(
 
     With ``min_shared_words``, a run of that many words that another document has too also goes, however few its
     bytes. Words are separated by ASCII white space of any kind and amount; it goes where the words on both sides do.
+    The spans that the byte rule alone removes are then added as ``byte_spans``.
 
-    ``max_bucket`` bounds the distinct contexts that a task holds at a time. It does not change the result.
+    ``max_bucket`` bounds the distinct contexts that a task holds at a time. It does not change the result. Texts
+    that share no anchor with any other place are not shuffled.
     """
     key, runs = unused_name(), unused_name()
+    places = [_shared_places(documents, min_length)]
+    if min_shared_words is not None:
+        places.append(_shared_places(documents, _WORD_BYTES * min_shared_words, _word_digests))
+    involved = BloomFilter(union_all(places).select("document"))
+    suspects, others = involved.split(documents.withColumn(key, document_key()), key)
+    suspects = stage(suspects)
+
+    def spans(name: str, shared: DataFrame, length: int, **options) -> DataFrame:
+        search = partial(_repeated_spans, suspects, shared, length, max_bucket, **options)
+        return stage_outcome(documents.sparkSession, search).withColumnsRenamed({"document": key, "spans": name})
+
+    def marked(found: DataFrame) -> DataFrame:
+        names = [name for name in found.columns if name != key]
+        rows = union_all([suspects.drop(*names).join(found, key, "left"), others.drop(*names)])
+        return rows.withColumns({name: F.coalesce(name, F.array()) for name in names}).drop(key)
 
-    def with_spans(rows: DataFrame, name: str, length: int, **options) -> DataFrame:
-        spans = stage_outcome(documents.sparkSession, lambda: _repeated_spans(documents, length, max_bucket, **options))
-        joined = rows.join(spans.withColumnsRenamed({"document": key, "spans": name}), key, "left")
-        return joined.withColumn(name, F.coalesce(name, F.array()))
-
-    marked = with_spans(documents.withColumn(key, document_key()).drop("spans"), "spans", min_length)
-    schema = "kept_text string, kept_bytes binary, n_bytes long, n_removed long"
     if min_shared_words is None:
-        inputs = [utf8_bytes(), F.col("spans.start"), F.col("spans.end")]
-        return with_row_results(marked.drop(key), inputs, schema, _cut_out)
-    marked = with_spans(marked, runs, _WORD_BYTES * min_shared_words, encode=_word_digests, across_documents=True)
-    inputs = [utf8_bytes(), F.col("spans"), F.col(runs)]
-    return with_row_results(marked.drop(key), inputs, f"{_SPANS}, {schema}", _cut_out_with_words).drop(runs)
+        return cut_spans(marked(spans("spans", places[0], min_length)))
+    by_words = spans(runs, places[1], _WORD_BYTES * min_shared_words, encode=_word_digests, across_documents=True)
+    rows = marked(spans("byte_spans", places[0], min_length).join(by_words, key, "full"))
+    inputs = [utf8_bytes(), F.col("byte_spans"), F.col(runs)]
+    return with_row_results(rows, inputs, f"{_SPANS}, {_CUT}", _cut_out_with_words).drop(runs)
 
 
 def _occurrences(
@@ -351,7 +381,8 @@ def repeat_groups(documents: DataFrame, min_length: int = 400, max_bucket: int =
     """
 
     def groups() -> DataFrame:
-        found = _locate(documents, min_length, max_bucket, _occurrences, ("section", pa.binary()))
+        places = _shared_places(documents, min_length)
+        found = _locate(documents, places, min_length, max_bucket, _occurrences, ("section", pa.binary()))
         starts = F.explode(F.transform("starts", lambda start: start + F.col("offset")))
         occurrences = stage(found.select("section", "length", "document", starts.alias("start")))
         return join_on(occurrences.drop("length"), _chain_sections(occurrences), ["section"]).select(

@@ -24,7 +24,9 @@ def kept_by_counting(texts, min_length, min_words):
         windows = byte_windows(data) + word_windows(data)
         gone = {i for window, start, end in windows if counts[window] > 1 for i in range(start, end)}
         runs = [(start, end) for window, start, end in word_windows(data) if counts[window] > 1]
-        gone.update(i for _, end in runs for start, _ in runs if data[end:start].isspace() for i in range(end, start))
+        starts, ends = {start for start, _ in runs}, {end for _, end in runs}
+        gaps = (gap.span() for gap in re.finditer(rb"\s+", data) if gap.start() in ends and gap.end() in starts)
+        gone.update(i for gap in gaps for i in range(*gap))
         yield bytes(byte for i, byte in enumerate(data) if i not in gone)
 
 
