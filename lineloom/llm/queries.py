@@ -13,7 +13,7 @@ from lineloom.llm.language import identify_languages, train_language_network
 from lineloom.llm.licenses import scan_licenses
 from lineloom.llm.packing import pack_pieces, token_pieces
 from lineloom.llm.pseudonyms import pseudonymize
-from lineloom.llm.repeats import remove_repeats
+from lineloom.llm.repeats import cut_spans, remove_repeats
 from lineloom.llm.search import TERM_PATTERN, rank_documents
 from lineloom.llm.simhash import near_duplicate_groups
 from lineloom.llm.token_counts import ChunkEncoder, count_tokens
@@ -23,6 +23,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.7
 TOKEN_LIMIT = 512
+REPEAT_BYTES = 400
+SHARED_WORDS = 51
 
 # Spark hides settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.lineloom.pseudonym.secret"
@@ -58,9 +60,18 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text with its personal data replaced, and how many values of which kinds that were."""
-    rewritten = pseudonymize(read_documents(spark, data_dir), pseudonym_key(spark))
-    return rewritten.select("doc_id", "text", F.size("kinds").cast("long").alias("n_replaced"), "kinds")
+    """Every text with its personal data replaced, how many values of which kinds that were, and under what key.
+
+    ``key_is_public`` says that no secret was set, so that anyone can undo these pseudonyms.
+    """
+    key = pseudonym_key(spark)
+    return pseudonymize(read_documents(spark, data_dir), key).select(
+        "doc_id",
+        "text",
+        F.size("kinds").cast("long").alias("n_replaced"),
+        "kinds",
+        F.lit(key == _DEMONSTRATION_KEY).alias("key_is_public"),
+    )
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,13 +121,19 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing all repeated strings of 400 bytes takes from each document, and a digest of what it leaves."""
-    return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"), min_length=400).select(
+    """What removing all repeated strings of 400 bytes takes from each document, and a digest of what that leaves.
+
+    ``text`` is the document to train on. It has also lost the shorter passages of over 50 words that documents share.
+    """
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    cleaned = remove_repeats(documents, REPEAT_BYTES, min_shared_words=SHARED_WORDS)
+    return cut_spans(cleaned.selectExpr("doc_id", "text", "byte_spans", "kept_text AS cleaned"), "byte_spans").select(
         "doc_id",
         "n_bytes",
         "n_removed",
-        F.size("spans").cast("long").alias("n_spans"),
+        F.size("byte_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.col("cleaned").alias("text"),
     )
 
 

@@ -1,5 +1,7 @@
+import random
 import re
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 
 import pytest
 
@@ -117,7 +119,81 @@ def test_no_address_or_phone_number_of_the_corpus_survives(spark, settings):
     personal = re.compile(r"\S+@\S+\.com|\(\d{3}\) 555-\d{4}|\d+\.\d+\.\d+\.\d+")
     before = shared_column("documents", "text", "sf0.01")
     rows = by_id(pseudonymized_documents(spark, data_folder("sf0.01")))
-    assert sum(row.n_replaced for row in rows) > 20
+    assert sum(row.n_replaced for row in rows) > 20 and not any(row.key_is_public for row in rows)
     for row in rows:
         assert not set(personal.findall(before[row.doc_id])) & set(personal.findall(row.text))
         assert (row.text == before[row.doc_id]) == (row.n_replaced == 0)
+
+
+def feistel(kind, values, radices):
+    secret, values = "pseudonym-key-" + sha256(KEY.encode()).hexdigest(), list(values)
+    for step in range(10):
+        message = [secret, kind, step, *radices, *values[1 - step % 2 :: 2]]
+        seed = sha256("|".join(map(str, message)).encode()).hexdigest()
+        for i in range(step % 2, len(values), 2):
+            values[i] = (values[i] + int(sha256(f"{seed}|{i}".encode()).hexdigest()[:15], 16)) % radices[i]
+    return values
+
+
+def permuted(kind, text):
+    alphabets = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя"]
+    symbols = [(alphabet, alphabet.index(symbol)) for symbol in text for alphabet in alphabets if symbol in alphabet]
+    moved = feistel(kind, [place for _, place in symbols], [len(alphabet) for alphabet, _ in symbols])
+    new = (alphabet[place] for (alphabet, _), place in zip(symbols, moved))
+    return re.sub(r"[^\W_]", lambda _: next(new), text)
+
+
+def with_check_digit(stem):
+    return next(stem + digit for digit in "0123456789" if passes_luhn(stem + digit))
+
+
+def planted_value(chance):
+    """A made-up value, and its pseudonym as worked out here."""
+
+    def filled(layout):
+        return re.sub("#", lambda _: str(chance.randrange(10)), layout)
+
+    kind = chance.choice(["card", "phone", "email", "date"])
+    if kind == "card":
+        stem = filled(chance.choice(["### #### #### ###", "###-####-####-###", "#" * 14]))
+        return with_check_digit("4" + stem), with_check_digit("4" + permuted(kind, stem))
+    if kind == "phone":
+        layouts = {"": "### ### ####", "+1 ": "(###) ###-####", "+44 ": "## #### ####", "+420 ": "### ### ###"}
+        code = chance.choice(list(layouts))
+        number = filled(layouts[code])
+        return code + number, code + permuted(kind, number)
+    if kind == "email":
+        mailbox = chance.choice(["иван", "ada.test", filled("user_##")])
+        return f"{mailbox}@example.com", f"{permuted(kind, mailbox)}@example.com"
+    first = date(1900, 1, 1)
+    old = new = first + timedelta(chance.randrange(73_049))
+    while True:
+        low, high = feistel(kind, divmod((new - first).days, 17)[::-1], [17, 4297])
+        new = first + timedelta(low + 17 * high)
+        if (new.day > 12) == (old.day > 12):
+            break
+    layouts = ["{0:%Y-%m-%d}", "{0:%Y/%m/%d}", "{0:%m/%d/%Y}", "{0.day} {0:%B %Y}"]
+    layouts += ["{0:%d/%m/%Y}"] * (old.day > 12) + ["{0:%b} {0.day}, {0.year}"] * (old.month != 5)
+    layout = chance.choice(layouts + ["{0.month}/{0.day}/{0.year}"] * (old.month < 10))
+    return layout.format(old), layout.format(new)
+
+
+def test_pseudonyms_equal_a_plain_version_whatever_stands_beside_the_values(spark):
+    chance, texts, expected = random.Random(1), [], []
+    for _ in range(150):
+        parts = []
+        for _ in range(4):
+            before = chance.choice(["", "in 2024 ", "flight BA01 ", "😀(", "no. 7, "])
+            after = chance.choice([" 12 people", ".", ",", " ok"])
+            parts.append([f"{before}{value}{after}" for value in planted_value(chance)])
+        texts.append(" ".join(old for old, _ in parts))
+        expected.append(" ".join(new for _, new in parts))
+    assert [row.text for row in rewritten(spark, texts)] == expected
+
+
+def test_an_invalid_candidate_hides_no_valid_one_and_cards_in_a_row_all_go(spark):
+    card = "4111 1111 1111 1111"
+    texts = [card, f"in 2024 {card}", f"5000 {card}", f"{card} " * 3000]
+    alone, after_year, after_number, in_a_row = rewritten(spark, texts)
+    assert (after_year.text, after_number.text) == (f"in 2024 {alone.text}", f"5000 {alone.text}")
+    assert in_a_row.text == f"{alone.text} " * 3000

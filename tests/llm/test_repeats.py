@@ -14,6 +14,7 @@ from lineloom.llm.queries import repeated_passages
 from lineloom.llm.repeats import remove_repeats, repeat_groups
 from lineloom.llm.suffix_intervals import maximal_repeats, prefix_intervals
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, shared_column
+from tests.llm.test_shared_words import kept_by_counting
 from tests.support import assert_same_rows, data_folder
 
 
@@ -110,7 +111,10 @@ def test_the_corpus_matches_brute_force(spark):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in zip(texts.items(), brute_force(texts.values(), 400))
     ]
-    assert_same_rows(repeated_passages(spark, data_folder("sf0.001")), expected)
+    rows = by_id(repeated_passages(spark, data_folder("sf0.001")))
+    assert_same_rows([row[:5] for row in rows], expected)
+    cleaned = kept_by_counting(shared_column("documents", "text").values(), 400, 51)
+    assert [row.text.split() for row in rows] == [data.decode(errors="ignore").split() for data in cleaned]
 
 
 def test_no_bucket_outgrows_its_bound_when_every_document_shares_a_passage(spark, monkeypatch):
