@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)`` over all that the stage before it kept. All but the last
 return the columns that they were given. Null and empty texts leave in the first stage, and repeated rows in the
-second. Null ids and further columns pass through, and an empty table gives an empty result.
+second, where the least id of a group stays. Texts of any length are read whole. Null ids and further columns pass
+through, and an empty table gives an empty result. A tie of two languages goes to the first by name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +13,28 @@ from lineloom.llm.columns import on_columns
 from lineloom.llm.language import UNDETERMINED, identify_languages, train_language_network
 from lineloom.llm.packing import pack_pieces, token_pieces
 from lineloom.llm.pseudonyms import pseudonymize
-from lineloom.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, pseudonym_key, read_documents, word_codec
+from lineloom.llm.queries import (
+    END_OF_DOCUMENT,
+    REPEAT_BYTES,
+    SEQUENCE_TOKENS,
+    SHARED_WORDS,
+    pseudonym_key,
+    read_documents,
+    word_codec,
+)
 from lineloom.llm.repeats import remove_repeats
 from lineloom.llm.simhash import drop_near_duplicates
 from lineloom.plans.staging import stage_outcome
 
 MIN_LANGUAGE_SCORE = 0.5
+MIN_FAMILIARITY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one of the languages that ``lang`` names; none if it names none."""
     network = train_language_network(docs)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    accepted &= F.col("familiarity") >= MIN_FAMILIARITY
     return on_columns(docs, ["text"], lambda texts: identify_languages(texts, network).where(accepted))
 
 
@@ -40,7 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     def cut(texts: DataFrame) -> DataFrame:
         untouched = F.col("n_removed") == 0
-        shortened = remove_repeats(texts, min_length=400, min_shared_words=51)
+        shortened = remove_repeats(texts, REPEAT_BYTES, min_shared_words=SHARED_WORDS)
         left = shortened.where(untouched | F.col("kept_text").rlike(r"\S"))
         return left.withColumn("text", F.when(untouched, F.col("text")).otherwise(F.col("kept_text")))
 
@@ -58,7 +69,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
 STAGES = [
