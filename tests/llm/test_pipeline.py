@@ -1,11 +1,12 @@
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from lineloom.llm.pseudonyms import pseudonymize
-from lineloom.llm.queries import KEY_SETTING
+from lineloom.llm.queries import KEY_SETTING, read_documents
 from tests.llm.corpus import DOCUMENT_SCHEMA, by_id, documents, library_tokenizer, prose
-from tests.support import arrow_table
+from tests.support import arrow_table, data_folder
 
 
 def test_the_decision_of_every_stage_reaches_the_packed_ids(spark, settings, tmp_path):
@@ -43,3 +44,17 @@ def test_a_shared_passage_of_few_bytes_goes_from_51_words_on(spark):
     texts = [f"one {over} two", "three " + over.replace(" ", "\n"), over, f"four {at} five", f"six {at} seven"]
     left = by_id(corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "unused"))
     assert [(row.doc_id, row.text) for row in left] == [(0, "one  two"), (1, "three "), (3, texts[3]), (4, texts[4])]
+
+
+def test_texts_in_scripts_that_no_label_names_are_dropped(spark):
+    foreign = ["今日は天気がとても良いので散歩に行きます。", "الطقس جميل اليوم ولذلك سنذهب في نزهة", "Ο καιρός είναι πολύ καλός σήμερα."]
+    corpus = read_documents(spark, data_folder("sf0.01"))
+    mixed = corpus.union(documents(spark, foreign, [-1, -2, -3]))
+    kept = [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, mixed, "unused").collect()]
+    assert min(kept) >= 0 and len(kept) >= 0.99 * corpus.count()
+
+
+@pytest.mark.filterwarnings("ignore:.*pseudonyms protect nothing")
+def test_a_stage_adds_no_column(spark):
+    bare = documents(spark, ["some text"]).select("doc_id", "text")
+    assert corpus_pipeline.replace_personal_data(spark, bare, "unused").columns == ["doc_id", "text"]
