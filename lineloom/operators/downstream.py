@@ -1,14 +1,14 @@
 """Following the flow of data through stored snapshots."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.links import link_entries
 from lineloom.functions.sets import set_fingerprint
 from lineloom.graph.paths import reachable
 from lineloom.operators.history import Timeline, node_transitions
-from lineloom.operators.impact import CONSUMER_TYPES
-from lineloom.plans.joins import join_on, matching, union_all
+from lineloom.operators.impact import CONSUMER_TYPES, POPULAR_FROM, count_sharing
+from lineloom.plans.joins import join_on, lacking, matching, union_all
 from lineloom.plans.staging import stage
 from lineloom.schemas import NODE_KEY, SOURCE_SUFFIX
 
@@ -42,17 +42,60 @@ def downstream_closure(snapshot: DataFrame) -> DataFrame:
     return reachable(data_flows(snapshot)).selectExpr("origin AS upstream_id", "dst AS downstream_id", "hops")
 
 
-def shared_reach(flows: DataFrame, origins: DataFrame) -> tuple[DataFrame, DataFrame]:
+def shared_reach(flows: DataFrame, origins: DataFrame, stops: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The ``origin`` class of each ``step, id`` among ``origins``, and the ``dst`` that each class reaches.
 
-    Nodes with the same successors reach the same nodes, so all the sources of one dataset are followed once.
+    Nodes with the same successors reach the same nodes, so all the sources of one dataset are followed once. The
+    search does not go on through a ``step, id`` among ``stops``.
     """
     flows = stage(flows.where("src != dst"))
     first = matching(flows.withColumnRenamed("src", "id"), origins)
     # A fingerprint holds commas, so no link leads to a class.
     classes = stage(first.groupBy("step", "id").agg(set_fingerprint("dst").cast("string").alias("origin")))
     entries = join_on(first, classes, ["step", "id"]).selectExpr("step", "origin AS src", "dst").distinct()
-    return classes, reachable(flows.unionByName(entries), classes.select("step", "origin").distinct(), ["step"])
+    onward = flows if stops is None else lacking(flows, stops.withColumnRenamed("id", "src"))
+    return classes, reachable(onward.unionByName(entries), classes.select("step", "origin").distinct(), ["step"])
+
+
+def count_dependants(
+    flows: DataFrame, origins: DataFrame, consumers: DataFrame, popular_from: int = POPULAR_FROM
+) -> DataFrame:
+    """For each ``step, id`` among ``origins`` with a successor, how many other ``consumers`` of each type it reaches.
+
+    Searches stop at *hubs*, the nodes with ``popular_from`` or more successors, so what lies behind a hub is listed
+    once, as that hub's *region*. A node reaches its own region and those of the hubs it leads to, and their consumers
+    are counted without pairing them with it. The threshold never changes a count.
+    """
+
+    def scoped(column: str, name: str) -> Column:
+        return F.concat_ws(":", "step", column).alias(name)
+
+    flows = stage(flows)
+    fans = flows.groupBy("step", F.col("src").alias("id")).count()
+    hubs = stage(fans.where(F.col("count") >= popular_from).drop("count"))
+    classes, reached = shared_reach(flows, origins.unionByName(hubs), hubs)
+    members = reached.selectExpr("step", "origin AS region", "dst AS id")
+
+    at_hubs = join_on(members, matching(classes, hubs), ["step", "id"])
+    leads = at_hubs.selectExpr("step", "region AS src", "origin AS dst")
+    own = classes.selectExpr("step", "origin", "origin AS region").distinct()
+    regions = own.unionByName(reachable(leads, scope=["step"]).selectExpr("step", "origin", "dst AS region"))
+    hits = stage(join_on(members, consumers, ["step", "id"]))
+    counts = count_sharing(
+        regions.select(scoped("origin", "holder"), scoped("region", "dataset_id")),
+        "holder",
+        hits.select("type", scoped("id", "id"), scoped("region", "dataset_id")),
+        popular_from,
+    )
+
+    wanted = matching(classes, origins)
+    # A node on a cycle is in a region that it reaches, but is no dependant of its own.
+    itself = matching(join_on(hits, wanted, ["step", "id"]), regions).select("step", "id", "type").distinct()
+    tallies = [
+        join_on(wanted.select("step", "id", scoped("origin", "holder")), counts, ["holder"]),
+        itself.withColumns({kind: -(F.col("type") == kind).cast("long") for kind in CONSUMER_TYPES}),
+    ]
+    return union_all(tallies).groupBy("step", "id").agg(*(F.sum(kind).alias(kind) for kind in CONSUMER_TYPES))
 
 
 def change_impact(rows: DataFrame) -> DataFrame:
@@ -64,16 +107,7 @@ def change_impact(rows: DataFrame) -> DataFrame:
     changes = stage(changes.where(F.col("change").isNotNull()))
 
     before = timeline.compared(timeline.to_steps(nodes).withColumn("step", F.col("step") + 1))
-    classes, reached = shared_reach(data_flows(before, "step"), changes.select("step", "id"))
-    consumers = before.where(F.col("type").isin(*CONSUMER_TYPES)).select("step", "type", F.col("id").alias("dst"))
-    hits = join_on(reached, consumers.distinct(), ["step", "dst"])
-    of_class = join_on(classes, hits.groupBy("step", "origin", "type").count(), ["step", "origin"])
-    # A node on a cycle is among what its class reaches, but is no dependant of its own.
-    itself = matching(hits.withColumnRenamed("dst", "id"), classes).withColumn("count", F.lit(-1))
-    affected = (
-        union_all([of_class, itself])
-        .groupBy("step", "id")
-        .agg(*(F.sum(F.when(F.col("type") == kind, F.col("count"))).alias(kind) for kind in CONSUMER_TYPES))
-    )
+    consumers = before.where(F.col("type").isin(*CONSUMER_TYPES)).select("step", *NODE_KEY).distinct()
+    affected = count_dependants(data_flows(before, "step"), changes.select("step", "id"), consumers)
     weighed = changes.join(affected, ["step", "id"], "left").fillna(0, CONSUMER_TYPES)
     return weighed.select("snapshot_ts", *NODE_KEY, "change", *CONSUMER_TYPES)

@@ -15,6 +15,7 @@ from lineloom.plans.staging import stage
 from lineloom.sources.catalog import Catalog
 
 CONSUMER_TYPES = ("reports", "dashboards")
+POPULAR_FROM = 32
 
 _IS_HOLDER = "type = 'holder'"
 
@@ -68,8 +69,13 @@ def _meetings(links: DataFrame) -> DataFrame:
     return join_on(links.where(f"NOT {_IS_HOLDER}"), holders, ["dataset_id"]).drop("dataset_id").distinct()
 
 
-def count_consumers(holdings: DataFrame, holder: str, catalog: Catalog, popular_from: int = 32) -> DataFrame:
-    """Per ``holder``, count its ``datasets`` and the distinct ``reports`` and ``dashboards`` on any of them.
+def count_consumers(holdings: DataFrame, holder: str, catalog: Catalog, popular_from: int = POPULAR_FROM) -> DataFrame:
+    """Per ``holder``, count its ``datasets`` and the distinct ``reports`` and ``dashboards`` on any of them."""
+    return count_sharing(holdings, holder, dataset_consumers(catalog), popular_from)
+
+
+def count_sharing(holdings: DataFrame, holder: str, consumers: DataFrame, popular_from: int) -> DataFrame:
+    """:func:`count_consumers` for any table in the shape of :func:`dataset_consumers`.
 
     ``holdings`` has distinct pairs of ``holder`` and ``dataset_id``. Joining them straight to the consumers would
     multiply the two sides of a popular dataset, one with ``popular_from`` or more of each. So all that have the
@@ -77,7 +83,7 @@ def count_consumers(holdings: DataFrame, holder: str, catalog: Catalog, popular_
     datasets are joined plainly and add the consumers that the core misses. The threshold never changes a count.
     """
     held = holdings.select(F.lit("holder").alias("type"), F.col(holder).alias("id"), "dataset_id")
-    links = stage(union_all([held, dataset_consumers(catalog)]))
+    links = stage(union_all([held, consumers]))
     fewer = F.least(F.count_if(F.expr(_IS_HOLDER)), F.count_if(~F.expr(_IS_HOLDER))).alias("fewer")
     popular = stage(links.groupBy("dataset_id").agg(fewer).where(F.col("fewer") >= popular_from).drop("fewer"))
 
