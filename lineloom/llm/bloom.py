@@ -9,17 +9,19 @@ from lineloom.llm.columns import unused_name
 from lineloom.plans.staging import stage
 
 _BITS_PER_KEY = 3
+_KEYS_PER_WORD = 8
 
 
 class BloomFilter:
-    """The values of one column as a table of at most ``words`` 64-bit words, which is therefore safe to broadcast.
+    """The values of one column as a table of at most ``max_words`` 64-bit words, which is therefore safe to broadcast.
 
-    It never rules out a value that was added. With ten values to a word it lets 6% of the others through, and with
-    far more it merely stops helping.
+    It never rules out a value that was added, and lets about 4% of the others through. Beyond eight values for each
+    of ``max_words`` it stays the same size and helps less and less.
     """
 
-    def __init__(self, values: DataFrame, words: int = 1 << 21):
-        self._words, self._word, self._bits = words, unused_name(), unused_name()
+    def __init__(self, values: DataFrame, max_words: int = 1 << 21):
+        (count,) = values.select(F.approx_count_distinct(F.xxhash64(values[0]))).first()
+        self._words, self._word, self._bits = min(count // _KEYS_PER_WORD + 1, max_words), unused_name(), unused_name()
         word, mask = self._place(values[0])
         self._table = stage(values.groupBy(word.alias(self._word)).agg(F.bit_or(mask).alias(self._bits)))
 
