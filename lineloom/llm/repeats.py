@@ -14,7 +14,6 @@ Texts are UTF-8 bytes of any length, a null text is empty, and no match crosses
 document, also where ``doc_id`` is null or repeated, so repeated rows repeat each other.
 """
 
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby, islice
@@ -22,7 +21,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
@@ -40,7 +39,7 @@ _WINDOWS_AT_ONCE = 1 << 15
 _ROWS_AT_ONCE = 10_000
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _POSITION = np.uint64(0xFFFFFFFF)
-_WORD = re.compile(rb"\S+")
+_IS_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
 _WORD_BYTES = 8
 _SPANS = "spans array<struct<start: long, end: long>>"
 _CUT = "kept_text string, kept_bytes binary, n_bytes long, n_removed long"
@@ -279,15 +278,23 @@ def _cut_out_with_words(data: bytes, spans: list[dict], runs: list[dict]) -> tup
     """All removed spans, then :func:`_cut_out`. ``runs`` lie in the word digests, and only whole ones count."""
     ranges = [(span["start"], span["end"]) for span in spans]
     if runs:
-        words = np.fromiter((word.span() for word in _WORD.finditer(data)), (np.int64, 2))
+        words = np.flatnonzero(np.diff(np.frombuffer((b" " + data + b" ").translate(_IS_IN_WORD), bool))).reshape(-1, 2)
         ranges += [(words[-(-run["start"] // _WORD_BYTES), 0], words[run["end"] // _WORD_BYTES - 1, 1]) for run in runs]
         (ranges,) = _merge_ranges(*zip(*(([start], 0, end - start) for start, end in ranges)))
     return ranges, *_cut_out(data, [start for start, _ in ranges], [end for _, end in ranges])
 
 
+def _with_cuts(rows: DataFrame, touched: Column, inputs: Sequence[Column], schema: str, cut: Callable) -> DataFrame:
+    """Add what ``cut`` makes of the text and the inputs. Only the ``touched`` texts leave the JVM."""
+    data = utf8_bytes()
+    whole = {"kept_text": data.cast("string"), "kept_bytes": data, "n_bytes": F.length(data)}
+    results = with_row_results(rows, [F.when(touched, data).otherwise(F.lit(b"")), *inputs], schema, cut)
+    return results.withColumns({name: F.when(touched, F.col(name)).otherwise(value) for name, value in whole.items()})
+
+
 def cut_spans(documents: DataFrame, spans: str = "spans") -> DataFrame:
     """Add ``kept_text, kept_bytes, n_bytes, n_removed`` for a column of sorted byte spans that do not overlap."""
-    return with_row_results(documents, [utf8_bytes(), F.col(spans)["start"], F.col(spans)["end"]], _CUT, _cut_out)
+    return _with_cuts(documents, F.size(spans) > 0, [F.col(spans)["start"], F.col(spans)["end"]], _CUT, _cut_out)
 
 
 def remove_repeats(
@@ -327,8 +334,8 @@ def remove_repeats(
         return cut_spans(marked(spans("spans", places[0], min_length)))
     by_words = spans(runs, places[1], _WORD_BYTES * min_shared_words, encode=_word_digests, across_documents=True)
     rows = marked(spans("byte_spans", places[0], min_length).join(by_words, key, "full"))
-    inputs = [utf8_bytes(), F.col("byte_spans"), F.col(runs)]
-    return with_row_results(rows, inputs, f"{_SPANS}, {_CUT}", _cut_out_with_words).drop(runs)
+    inputs = [F.col("byte_spans"), F.col(runs)]
+    return _with_cuts(rows, F.size(F.concat(*inputs)) > 0, inputs, f"{_SPANS}, {_CUT}", _cut_out_with_words).drop(runs)
 
 
 def _occurrences(
