@@ -13,7 +13,7 @@ from lineloom.llm.language import identify_languages, train_language_network
 from lineloom.llm.licenses import scan_licenses
 from lineloom.llm.packing import pack_pieces, token_pieces
 from lineloom.llm.pseudonyms import pseudonymize
-from lineloom.llm.repeats import cut_spans, remove_repeats
+from lineloom.llm.repeats import bytes_outside, remove_repeats
 from lineloom.llm.search import TERM_PATTERN, rank_documents
 from lineloom.llm.simhash import near_duplicate_groups
 from lineloom.llm.token_counts import ChunkEncoder, count_tokens
@@ -127,13 +127,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_documents(spark, data_dir).select("doc_id", "text")
     cleaned = remove_repeats(documents, REPEAT_BYTES, min_shared_words=SHARED_WORDS)
-    return cut_spans(cleaned.selectExpr("doc_id", "text", "byte_spans", "kept_text AS cleaned"), "byte_spans").select(
+    size = F.length(utf8_bytes()).cast("long")
+    return cleaned.withColumn("left", bytes_outside("byte_spans")).select(
         "doc_id",
-        "n_bytes",
-        "n_removed",
+        size.alias("n_bytes"),
+        (size - F.length("left")).alias("n_removed"),
         F.size("byte_spans").cast("long").alias("n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
-        F.col("cleaned").alias("text"),
+        F.sha2("left", 256).alias("kept_sha256"),
+        F.col("kept_text").alias("text"),
     )
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
 
+from lineloom.functions.json_text import computed_once
 from lineloom.llm.bloom import BloomFilter
 from lineloom.llm.columns import document_key, unused_name, utf8_bytes, with_row_results
 from lineloom.llm.suffix_intervals import Repeat, maximal_repeats
@@ -292,9 +293,17 @@ def _with_cuts(rows: DataFrame, touched: Column, inputs: Sequence[Column], schem
     return results.withColumns({name: F.when(touched, F.col(name)).otherwise(value) for name, value in whole.items()})
 
 
-def cut_spans(documents: DataFrame, spans: str = "spans") -> DataFrame:
-    """Add ``kept_text, kept_bytes, n_bytes, n_removed`` for a column of sorted byte spans that do not overlap."""
-    return _with_cuts(documents, F.size(spans) > 0, [F.col(spans)["start"], F.col(spans)["end"]], _CUT, _cut_out)
+def bytes_outside(spans: str) -> Column:
+    """What a column of sorted byte spans that do not overlap leaves of ``text``. No Python is involved."""
+    starts, ends = (F.col(spans)[edge].cast("array<int>") for edge in ("start", "end"))
+
+    def joined(data: Column) -> Column:
+        def run(first: Column, stop: Column) -> Column:
+            return F.substring(data, first + 1, stop - first).cast("string")
+
+        return F.array_join(F.zip_with(F.array_prepend(ends, 0), F.array_append(starts, F.length(data)), run), "")
+
+    return F.when(F.size(spans) > 0, computed_once(utf8_bytes(), joined).cast("binary")).otherwise(utf8_bytes())
 
 
 def remove_repeats(
@@ -331,7 +340,8 @@ def remove_repeats(
         return rows.withColumns({name: F.coalesce(name, F.array()) for name in names}).drop(key)
 
     if min_shared_words is None:
-        return cut_spans(marked(spans("spans", places[0], min_length)))
+        rows = marked(spans("spans", places[0], min_length))
+        return _with_cuts(rows, F.size("spans") > 0, [F.col("spans.start"), F.col("spans.end")], _CUT, _cut_out)
     by_words = spans(runs, places[1], _WORD_BYTES * min_shared_words, encode=_word_digests, across_documents=True)
     rows = marked(spans("byte_spans", places[0], min_length).join(by_words, key, "full"))
     inputs = [F.col("byte_spans"), F.col(runs)]

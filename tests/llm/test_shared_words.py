@@ -3,8 +3,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from lineloom.llm.repeats import MAX_BUCKET, remove_repeats
+from lineloom.llm.repeats import MAX_BUCKET, bytes_outside, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
 
@@ -42,3 +43,9 @@ def test_words_and_bytes_go_as_by_a_count_of_all_windows(spark, max_bucket):
     assert [row.kept_bytes for row in rows] == list(kept_by_counting(texts, 45, 10))
     assert all(row.n_removed == sum(end - start for start, end in row.spans) for row in rows)
     assert rows[-1].n_removed == 0
+
+
+def test_bytes_outside_spans_may_cut_through_characters(spark):
+    spans = F.expr("transform(array(0L, 3L, 8L), start -> named_struct('start', start, 'end', start + 1))")
+    left = documents(spark, ["é日😀"]).withColumn("spans", spans).select(bytes_outside("spans")).first()[0]
+    assert left == bytes(byte for i, byte in enumerate("é日😀".encode()) if i not in (0, 3, 8))
