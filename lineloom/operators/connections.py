@@ -11,10 +11,11 @@ from lineloom.functions.canonical_json import canonical_json
 from lineloom.functions.connections import NO_DETAILS, connection_host, quick_connection_key
 from lineloom.functions.json_text import STRICT_AT_ANY_LENGTH, is_complete_json
 from lineloom.plans.joins import join_on
-from lineloom.plans.staging import release, stage, stage_and_count
+from lineloom.plans.staging import release, stage, stage_and_count, stage_and_measure
 
 _DETAILS = "connection_details"
 _EXACT = "_exact_key"
+_REFUSED = "_refused"
 
 
 def refused_details(sources: DataFrame) -> DataFrame:
@@ -46,6 +47,25 @@ def with_connection_key(sources: DataFrame, name: str = "source") -> DataFrame:
     return _with_exact_keys(sources).withColumn(name, key).drop(_EXACT)
 
 
+def stage_connection_keys(sources: DataFrame, name: str = "source") -> DataFrame:
+    """:func:`with_connection_key` in place of the details, staged from one scan that parses each row once.
+
+    However often the result is read, nothing is parsed again, and only the refused rows go through a join. Every
+    other column is staged too, so pass only those that are needed.
+    """
+    details = F.col(_DETAILS)
+    outcome = {
+        name: F.coalesce(name, details, F.lit(NO_DETAILS)),
+        _REFUSED: F.when(F.isnull(name), is_complete_json(details)).otherwise(False),
+    }
+    read = sources.withColumn(name, quick_connection_key(details)).withColumns(outcome).drop(_DETAILS)
+    read, any_refused = stage_and_measure(read, F.count_if(_REFUSED))
+    if not any_refused:
+        return read.drop(_REFUSED)
+    reread = with_connection_key(read.where(_REFUSED).withColumnRenamed(name, _DETAILS), name)
+    return read.where(~F.col(_REFUSED)).unionByName(stage(reread.drop(_DETAILS))).drop(_REFUSED)
+
+
 def with_connection_host(sources: DataFrame, name: str = "host") -> DataFrame:
     """Add the server or site that ``connection_details`` name, in lower case, or null."""
     return _with_exact_keys(sources).withColumn(name, connection_host(F.coalesce(_EXACT, _DETAILS))).drop(_EXACT)

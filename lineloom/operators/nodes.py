@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.links import default_parent, distinct_list, link_list
 from lineloom.functions.people import is_address, principal_id
-from lineloom.operators.connections import with_connection_key
+from lineloom.operators.connections import stage_connection_keys
 from lineloom.operators.workspaces import in_active_workspaces, listed_workspaces, select_workspaces
 from lineloom.plans.joins import join_on, union_all
 from lineloom.plans.staging import stage
@@ -55,14 +55,15 @@ def workspace_members(workspace_users: DataFrame) -> DataFrame:
 
 
 def typed_sources(datasources: DataFrame) -> DataFrame:
-    """The source rows that can become nodes (those with a source type), with their node id, name and type."""
-    return with_connection_key(datasources.where(F.col("datasource_type").isNotNull()), "id").select(
+    """The source rows that can become nodes (those with a source type), staged with their node id, name and type."""
+    typed = datasources.where(F.col("datasource_type").isNotNull()).select(
         *workspace_key(datasources),
-        "id",
         F.col("datasource_type").alias("name"),
         F.concat("category", F.lit(SOURCE_SUFFIX)).alias("type"),
         "resource_id",
+        "connection_details",
     )
+    return stage_connection_keys(typed, "id")
 
 
 def source_consumers(datasources: DataFrame) -> DataFrame:
@@ -163,12 +164,15 @@ def union_nodes(catalog: Catalog, rules: Sequence[NodeRule] = NODE_RULES) -> Dat
     return in_active_workspaces(union_all(rule(catalog) for rule in rules), catalog)
 
 
-def unlinked_nodes(catalog: Catalog) -> DataFrame:
-    """``workspace_id, type, id, name`` of :func:`union_nodes`, repeats apart, without reading any table of links."""
+def unlinked_nodes(catalog: Catalog, sources: DataFrame) -> DataFrame:
+    """``workspace_id, type, id, name`` of :func:`union_nodes`, repeats apart, without reading any table of links.
+
+    ``sources`` are the catalog's :func:`typed_sources`.
+    """
     tables = [
         listed_workspaces(catalog).withColumns({"id": F.col("workspace_id"), "type": F.lit("workspaces")}),
         user_rule(catalog),
-        typed_sources(catalog.datasources),
+        sources,
         catalog.assets(),
     ]
     return in_active_workspaces(union_all(t.select(*workspace_key(t), "type", "id", "name") for t in tables), catalog)

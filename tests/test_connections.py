@@ -1,15 +1,24 @@
 """Source ids and hosts, however the connection details were spelled."""
 
 import json
+from dataclasses import replace
 
 import hypothesis
 import pytest
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from lineloom import read_table
+from lineloom import lineage_nodes, read_table
 from lineloom.functions.canonical_json import canonical_text
-from lineloom.operators.connections import refused_details, with_connection_host, with_connection_key
+from lineloom.operators.connections import (
+    refused_details,
+    stage_connection_keys,
+    with_connection_host,
+    with_connection_key,
+)
+from lineloom.operators.edges import lineage_edges
 from lineloom.queries import lineage
+from lineloom.sources.catalog import CATALOG_TABLES, Catalog
 from tests.support import assert_same_rows, data_folder, frame, tuples, write_tables
 
 
@@ -69,6 +78,30 @@ def test_the_second_parser_gets_each_refused_text_once_and_no_other(spark):
     assert refused_details(read_table(spark, data_folder("sf0.01"), "datasources")).isEmpty()
 
 
+def test_staged_keys_keep_every_row_whichever_parser_reads_it(spark):
+    keys = {
+        '{"a": "1", "a": "2"}': '{"a":"2"}',
+        '{"😀": "", "Ａ": ""}': '{"Ａ":"","😀":""}',
+        '{ "a": "2" }': '{"a":"2"}',
+        '{"a": "cut': '{"a": "cut',
+        "": "",
+        None: "{}",
+    }
+    rows = frame(spark, "row int, connection_details string", [*enumerate(keys)] * 2)
+    assert_same_rows(stage_connection_keys(rows), [*enumerate(keys.values())] * 2)
+    assert stage_connection_keys(rows.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("build", [lineage_nodes, lineage_edges])
+def test_the_lineage_reads_each_connection_once(spark, golden_dir, build):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda details: reads.add(1) or details)
+    catalog = Catalog(*(read_table(spark, golden_dir, table) for table in CATALOG_TABLES))
+    watched = catalog.datasources.withColumn("connection_details", counted("connection_details"))
+    assert build(replace(catalog, datasources=watched)).collect()
+    assert reads.value == catalog.datasources.where("datasource_type IS NOT NULL").count()
+
+
 @pytest.mark.parametrize(
     ("category", "query"), [("dataflows", lineage.dataflow_source_nodes), ("datasets", lineage.dataset_source_nodes)]
 )
