@@ -8,19 +8,27 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.folders import WITHOUT_CHECKSUM_FILES
 from lineloom.functions.codepage import BYTE_ENCODING, fits_cp1250, to_cp1250_bytes
+from lineloom.functions.placement import BUCKET, BUCKETS, document_bucket
 from lineloom.functions.rendering import DIRECTIVES, POSITION_COLUMNS, POSITION_DIRECTIVES, csv_record, diagram_line
 from lineloom.plans.concurrency import run_together
-from lineloom.plans.joins import union_all
+from lineloom.plans.joins import lacking, matching, union_all
+from lineloom.plans.staging import short_lived_stages, stage, stage_and_measure
 from lineloom.schemas import NODE_ORDER, STYLED_COLUMNS
 from lineloom.session import session_setting
 from lineloom.sinks.outputs import replacing
 from lineloom.sinks.single_files import write_single_file
 
+PART_NODES = 500_000
+
+_DOCUMENTS_PER_TASK = 2000
+# With so many groups of documents to a task, the tasks get about equal shares.
+_GROUPS_PER_TASK = 16
+
 # Standard CSV: quotes are doubled, outer spaces are kept, and empty text is an empty cell.
 _CSV_DIALECT = {
     "escape": '"',
@@ -60,18 +68,51 @@ def write_csv(rows: DataFrame, path: str, cp1250: bool = False, compress: bool =
     replacing(rows, path).csv(path, header=header, encoding=encoding, compression=compression, **_CSV_DIALECT)
 
 
-def _document_rows(
-    styled: DataFrame, columns: Sequence[str], directives: Sequence[str], scope: Sequence[str] = ()
+def _unsorted_rows(
+    styled: DataFrame, columns: Sequence[str], directives: Sequence[str], documents: DataFrame
 ) -> DataFrame:
-    """The directives, the header and the nodes in order. The first two have their text in ``opening``."""
-    documents = styled.select(*scope).distinct() if scope else styled.sparkSession.range(1, numPartitions=1)
+    """The directives and the header of each of the ``documents``, with their text in ``opening``, and the nodes."""
     lines = F.lit([*directives, ",".join(columns)])
-    opening = documents.select(*scope, F.posexplode(lines).alias("section", "opening"))
+    opening = documents.select(*documents.columns, F.posexplode(lines).alias("section", "opening"))
     names = {column: F.when(F.col("section") == len(directives), column) for column in columns}
-    nodes = styled.select(*scope, *(F.col(column).cast("string") for column in columns))
-    rows = union_all([opening.withColumns(names), nodes.withColumn("section", F.lit(len(directives) + 1))])
-    look = diagram_line([column for column in columns if column not in NODE_ORDER])
-    return rows.orderBy(*scope, "section", *NODE_ORDER, look)
+    nodes = styled.select(*documents.columns, *(F.col(column).cast("string") for column in columns))
+    return union_all([opening.withColumns(names), nodes.withColumn("section", F.lit(len(directives) + 1))])
+
+
+def _line_order(columns: Sequence[str]) -> list[Column | str]:
+    return ["section", *NODE_ORDER, diagram_line([column for column in columns if column not in NODE_ORDER])]
+
+
+def _document_rows(styled: DataFrame, columns: Sequence[str], directives: Sequence[str]) -> DataFrame:
+    """The rows of one document in order."""
+    only = styled.sparkSession.range(1, numPartitions=1).select()
+    return _unsorted_rows(styled, columns, directives, only).orderBy(*_line_order(columns))
+
+
+def _rows_per_document(
+    styled: DataFrame, columns: Sequence[str], directives: Sequence[str], per: str, part_nodes: int
+) -> DataFrame:
+    """The rows of one document for each value of ``per``, in order within each.
+
+    Documents of up to ``part_nodes`` are dealt out whole, to enough tasks for both their files and their rows.
+    Only the larger ones are sorted across tasks, into ranges of about that size.
+    """
+    styled = styled.withColumn(per, F.coalesce(F.col(per).cast("string"), F.lit("")))
+    size = F.col("count")
+    totals = F.array(F.count("*"), F.sum(size), F.sum(F.when(size > part_nodes, size)))
+    sizes, measured = stage_and_measure(styled.groupBy(per).count(), totals)
+    n_documents, n_nodes, n_in_large = (total or 0 for total in measured)
+
+    rows = _unsorted_rows(styled, columns, directives, sizes.select(per))
+    rows, order = rows.withColumn(BUCKET, document_bucket(F.col(per))), [BUCKET, per, *_line_order(columns)]
+    cores = styled.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(n_documents, cores), n_documents // _DOCUMENTS_PER_TASK, (n_nodes - n_in_large) // part_nodes)
+    group = BUCKET, F.pmod(F.xxhash64(per), 1 + _GROUPS_PER_TASK * tasks // BUCKETS)
+    if not n_in_large:
+        return rows.repartition(tasks, *group).sortWithinPartitions(*order)
+    large = stage(sizes.where(size > part_nodes).select(per))
+    ranges = matching(rows, large).repartitionByRange(-(-n_in_large // part_nodes), *order)
+    return lacking(rows, large).repartition(tasks, *group).union(ranges).sortWithinPartitions(*order)
 
 
 def _write_lines(rows: DataFrame, path: str, columns: Sequence[str], scope: Sequence[str] = ()) -> None:
@@ -84,16 +125,23 @@ def write_node_csv(styled: DataFrame, path: str, cp1250: bool = False, compress:
     write_csv(_document_rows(styled, STYLED_COLUMNS, ()).select(*STYLED_COLUMNS), path, cp1250, compress, header=False)
 
 
-def write_import_text(styled: DataFrame, path: str, per: str | None = None, positioned: bool = False) -> None:
+def write_import_text(
+    styled: DataFrame, path: str, per: str | None = None, positioned: bool = False, part_nodes: int = PART_NODES
+) -> None:
     """Write UTF-8 diagram import text: the directives, a header, then one line per node in document order.
 
-    With ``per``, each value of that column gets its own document in a folder ``<per>=<value>``. With
-    ``positioned``, the nodes' ``x`` and ``y`` take the place of the drawing tool's own layout.
+    With ``per``, each value of that column gets its own document in its
+    :func:`~lineloom.functions.placement.document_folder`; null counts as empty. That is a single file unless it has
+    more than ``part_nodes`` nodes. With ``positioned``, the nodes' ``x`` and ``y`` take the place of the drawing
+    tool's own layout.
     """
-    scope = [per] if per else []
     columns = STYLED_COLUMNS + (POSITION_COLUMNS if positioned else ())
     directives = DIRECTIVES + (POSITION_DIRECTIVES if positioned else ())
-    _write_lines(_document_rows(styled, columns, directives, scope), path, columns, scope)
+    if not per:
+        _write_lines(_document_rows(styled, columns, directives), path, columns)
+        return
+    with short_lived_stages(styled.sparkSession):
+        _write_lines(_rows_per_document(styled, columns, directives, per, part_nodes), path, columns, [BUCKET, per])
 
 
 def write_change_drawing(drawn: DataFrame, path: str, label: str) -> None:

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lineloom import lineage_nodes, read_catalog, read_table
+from lineloom.functions.placement import document_folder
 from lineloom.functions.rendering import DIRECTIVES
 from lineloom.jobs import publish
 from lineloom.schemas import STYLED_COLUMNS
@@ -90,11 +91,11 @@ def test_the_on_demand_export_replaces_both_files(inputs):
 
 def test_no_diagram_is_left_for_a_vanished_workspace(inputs):
     folder = Path(publish.export_workspace_diagrams(*inputs))
-    assert sorted(path.name for path in folder.glob("w*")) == [f"workspace_id={w}" for w in ("w1", "w2", "w4")]
+    assert sorted(path.name for path in folder.glob("*/w*")) == [f"workspace_id={w}" for w in ("w1", "w2", "w4")]
     publish.export_workspace_diagrams(*inputs, ["Bots"])
-    assert [path.name for path in folder.glob("w*")] == ["workspace_id=w4"]
+    assert [path.name for path in folder.glob("*/w*")] == ["workspace_id=w4"]
     expected = [*DIRECTIVES, ",".join(STYLED_COLUMNS), '"w4",Bots,workspaces,,,,']
-    assert content(folder / "workspace_id=w4").decode().splitlines() == expected
+    assert content(document_folder(str(folder), "workspace_id", "w4")).decode().splitlines() == expected
 
 
 def test_a_large_document_is_split_into_parts_that_read_back_in_order(spark, settings, tmp_path):
@@ -104,10 +105,11 @@ def test_a_large_document_is_split_into_parts_that_read_back_in_order(spark, set
     text, table, per_workspace = (str(tmp_path / name) for name in ("text", "table", "per_workspace"))
     write_import_text(nodes, text)
     write_node_csv(nodes, table)
-    write_import_text(nodes.withColumn("workspace_id", F.lit("hot")), per_workspace, per="workspace_id")
+    write_import_text(nodes.withColumn("workspace_id", F.lit("hot")), per_workspace, per="workspace_id", part_nodes=75)
 
     lines = list(enumerate([",".join(STYLED_COLUMNS), *(f'"{i}",a b,users,,,,' for i in ids)]))
-    assert min(len(parts(folder)) for folder in (text, table, f"{per_workspace}/workspace_id=hot")) > 4
+    hot = document_folder(per_workspace, "workspace_id", "hot")
+    assert min(len(parts(folder)) for folder in (text, table, hot)) > 4
     assert sorted(tuples(read_import_text(spark, text))) == lines
     assert sorted(row[1:] for row in tuples(read_import_text(spark, per_workspace, "workspace_id"))) == lines
     assert sorted(row[:2] for row in tuples(read_node_csv(spark, table))) == list(enumerate(ids, start=1))
