@@ -1,14 +1,15 @@
 """Finding and removing long repeated byte strings with a sparse suffix array that Spark partitions and sorts.
 
 1. Every window of ``min_length`` bytes picks an anchor by its content alone, so equal windows pick the same one.
-   The consecutive windows of one anchor make up its *context*.
+   The consecutive windows of one anchor make up its *context* (:mod:`lineloom.llm.anchors`).
 2. Anchored suffixes fall into *buckets* by their first bytes. A bucket with one suffix holds no repeat, and equal
    contexts are folded, so bytes are fetched only once for each distinct context that may repeat.
 3. A bucket that is still crowded is split by more of its windows' bytes, until each fits a task.
 4. Each bucket is sorted and its interval tree scanned for maximal repeats (:mod:`lineloom.llm.suffix_intervals`).
 
 All occurrences of a window meet in one bucket, so the result is exact, short of a collision of 128-bit digests.
-Runs of words are found in the same way, in texts where a 64-bit digest stands for each word.
+Runs of words are found in the same way, in texts where a 64-bit digest stands for each word. One scan picks both
+kinds of anchor. The two searches then follow each other, so that only one has its contexts on disk at a time.
 
 Texts are UTF-8 bytes of any length, a null text is empty, and no match crosses documents. Every row is a
 document, also where ``doc_id`` is null or repeated, so repeated rows repeat each other.
@@ -24,11 +25,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from lineloom.functions.json_text import computed_once
+from lineloom.llm.anchors import CONTEXT_TYPE, WORD_BYTES, Rule, contexts_of, word_digests
 from lineloom.llm.bloom import BloomFilter
-from lineloom.llm.columns import document_key, unused_name, utf8_bytes, with_row_results
+from lineloom.llm.columns import document_key, unused_name, utf8_bytes, with_block_results, with_row_results
 from lineloom.llm.suffix_intervals import Repeat, maximal_repeats
 from lineloom.plans.joins import join_on, lacking, matching, union_all
 from lineloom.plans.staging import stage, stage_and_count, stage_outcome
@@ -36,100 +38,49 @@ from lineloom.plans.staging import stage, stage_and_count, stage_outcome
 MAX_BUCKET = 1000
 
 _SPLIT_WAYS = 4
-_WINDOWS_AT_ONCE = 1 << 15
 _ROWS_AT_ONCE = 10_000
-_GOLDEN_RATIO = 0x9E3779B97F4A7C15
-_POSITION = np.uint64(0xFFFFFFFF)
 _IS_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
-_WORD_BYTES = 8
-_SPANS = "spans array<struct<start: long, end: long>>"
-_CUT = "kept_text string, kept_bytes binary, n_bytes long, n_removed long"
+_SPANS = "array<struct<start: long, end: long>>"
+_CUT = f"spans {_SPANS}, kept_text string, kept_bytes binary, n_bytes long, n_removed long"
 
 # From a bucket's context ids, leads, suffixes and repeats to rows that begin with ``context, offset, length``.
 _Report = Callable[[Sequence[bytes], Sequence[bytes], Sequence[bytes], Iterable[Repeat]], Iterable[tuple]]
 
 
-def _anchor_choices(min_length: int) -> int:
-    """How many of a window's first positions can be its anchor. More give fewer suffixes but coarser buckets."""
-    return max(1, min_length * 16 // 25)
-
-
-def _anchors(data: bytes, min_length: int) -> np.ndarray:
-    """For each window, the position whose next eight bytes hash lowest; the first one if several do."""
-    choices, windows = _anchor_choices(min_length), len(data) - min_length + 1
-    heads = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
-    # The shift drops those of the eight bytes that can lie beyond a short window.
-    multiplier = np.uint64((_GOLDEN_RATIO << 8 * max(0, 7 + choices - min_length)) % 2**64)
-    anchors = np.empty(windows, np.int32)
-    for start in range(0, windows, _WINDOWS_AT_ONCE):
-        end = min(start + _WINDOWS_AT_ONCE, windows) + choices - 1
-        least, reach = heads[start:end] * multiplier & ~_POSITION | np.arange(start, end, dtype=np.uint64), 1
-        while reach < choices:
-            step = min(reach, choices - reach)
-            least, reach = np.minimum(least[:-step], least[step:]), reach + step
-        anchors[start : start + len(least)] = least & _POSITION
-    return anchors
-
-
-def _contexts_of(data: bytes, min_length: int) -> list[tuple]:
-    """``context, bucket, lead, size, starts`` for the distinct contexts of one text; ``lead`` places the anchor."""
-    if len(data) < min_length:
-        return []
-    anchors = _anchors(data, min_length)
-    firsts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
-    shared_bytes = min_length - _anchor_choices(min_length) + 1
-    contexts: dict[bytes, tuple] = {}
-    for start, following, anchor in zip(firsts, [*firsts[1:], len(anchors)], anchors[firsts].tolist()):
-        content = data[start : following - 1 + min_length]
-        digest = xxh3_128_digest(content)
-        if digest not in contexts:
-            bucket = xxh3_64_intdigest(data[anchor : anchor + shared_bytes]) >> 1
-            contexts[digest] = (digest, bucket, anchor - start, len(content), [])
-        contexts[digest][-1].append(start)
-    return list(contexts.values())
-
-
-def _word_digests(data: bytes) -> bytes:
-    return b"".join(map(xxh3_64_digest, data.split()))
-
-
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(document_key().alias("document"), utf8_bytes().alias("data"))
 
 
-def _shared_places(documents: DataFrame, min_length: int, encode: Callable[[bytes], bytes] = bytes) -> DataFrame:
-    """The contexts of each ``document`` whose bucket holds more than one suffix."""
-    if min_length < 2:
-        raise ValueError("min_length must be at least 2.")
-    schema = "contexts array<struct<context: binary, bucket: long, lead: int, size: int, starts: array<int>>>"
+def _shared_places(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The contexts of each ``document`` whose bucket holds more than one suffix, from one scan for all rules."""
+    if min(rule.min_length for rule in rules) < 2:
+        raise ValueError("min_length must be at least 2, and min_shared_words at least 1.")
 
-    def contexts(data: bytes) -> tuple[list[tuple]]:
-        return (_contexts_of(encode(data), min_length),)
+    def contexts(texts: pa.Array) -> Iterable:
+        return [contexts_of(texts.to_pylist(), rules)]
 
     def shared() -> DataFrame:
-        found = with_row_results(_texts(documents), [F.col("data")], schema, contexts)
-        places = stage(found.select("document", F.inline("contexts")))
-        sizes = places.groupBy("bucket").agg(F.sum(F.size("starts")).alias("suffixes"))
+        found = with_block_results(_texts(documents), [F.col("data")], f"contexts array<{CONTEXT_TYPE}>", contexts)
+        places = stage(found.select("document", F.inline("contexts")).withColumn("suffixes", F.size("starts")))
+        sizes = places.groupBy("bucket").agg(F.sum("suffixes").alias("suffixes"))
         buckets = stage(sizes.where("suffixes > 1").select("bucket"))
-        likely, _ = BloomFilter(buckets).split(places, "bucket")
+        likely, _ = BloomFilter(buckets).split(places.drop("suffixes"), "bucket")
         return matching(likely, buckets)
 
     return stage_outcome(documents.sparkSession, shared)
 
 
-def _fetch_contexts(
-    texts: DataFrame, places: DataFrame, encode: Callable[[bytes], bytes], across_documents: bool
-) -> DataFrame:
+def _fetch_contexts(texts: DataFrame, places: DataFrame, by_words: bool) -> DataFrame:
     """``context, bucket, lead, copies, owner, content``, each cut from the first document that holds it.
 
-    Where repeats count only ``across_documents``, ``owner`` names the only document with that context. Else it is 0.
+    Runs of words count only across documents, so there ``owner`` names the only one with that context. Else it is 0.
     """
 
     def contents(data: bytes, starts: list[int], sizes: list[int]) -> tuple[list[bytes]]:
-        encoded = encode(data)
+        encoded = word_digests(data) if by_words else data
         return ([encoded[start : start + size] for start, size in zip(starts, sizes)],)
 
-    owned = F.lit(across_documents) & (F.count("*") == 1)
+    owned = F.lit(by_words) & (F.count("*") == 1)
     distinct = places.groupBy("context", "bucket", "lead", "size").agg(
         F.sum(F.size("starts")).alias("copies"),
         F.when(owned, F.min(F.xxhash64("document"))).otherwise(0).alias("owner"),
@@ -170,13 +121,13 @@ def _split_contexts(contexts: DataFrame, min_length: int, choices: int) -> DataF
 
 
 def _bounded_buckets(
-    contexts: DataFrame, places: DataFrame, min_length: int, max_bucket: int
+    contexts: DataFrame, places: DataFrame, rule: Rule, max_bucket: int
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The contexts of buckets that fit a task, with their places, after each of as many splits as it takes.
 
     At the latest a context is a single window, and then all of a bucket fold into one.
     """
-    choices = _anchor_choices(min_length)
+    choices = rule.choices
     while choices > 1:
         sizes = contexts.groupBy("bucket").count()
         crowded, any_crowded = stage_and_count(sizes.where(F.col("count") > max_bucket).select("bucket"))
@@ -184,7 +135,7 @@ def _bounded_buckets(
             break
         yield lacking(contexts, crowded), places
         choices = -(-choices // _SPLIT_WAYS)
-        parts = _split_contexts(matching(contexts, crowded), min_length, choices)
+        parts = _split_contexts(matching(contexts, crowded), rule.min_length, choices)
         parents = parts.select("parent", "context", "shift_in_parent").distinct()
         moved = join_on(places.withColumnRenamed("context", "parent"), parents, ["parent"])
         places = stage(moved.selectExpr("context", "document", "starts", "shift + shift_in_parent AS shift"))
@@ -226,19 +177,18 @@ def _scan(contexts: DataFrame, min_length: int, report: _Report, schema: pa.Sche
 def _locate(
     documents: DataFrame,
     places: DataFrame,
-    min_length: int,
+    rule: Rule,
     max_bucket: int,
     report: _Report,
     *more: tuple[str, pa.DataType],
-    encode: Callable[[bytes], bytes] = bytes,
-    across_documents: bool = False,
 ) -> DataFrame:
     """What ``report`` says, in each ``document``: ``length`` bytes at ``offset`` from each of ``starts``."""
-    contexts = stage(_fetch_contexts(_texts(documents), places, encode, across_documents))
+    places = places.where(F.col("by_words") == rule.by_words)
+    contexts = stage(_fetch_contexts(_texts(documents), places, rule.by_words))
     places = places.selectExpr("context", "document", "starts", "0 AS shift")
-    contexts, places = map(union_all, zip(*_bounded_buckets(contexts, places, min_length, max_bucket)))
+    contexts, places = map(union_all, zip(*_bounded_buckets(contexts, places, rule, max_bucket)))
     schema = pa.schema([("context", pa.binary()), ("offset", pa.int32()), ("length", pa.int32()), *more])
-    found = join_on(places, _scan(contexts, min_length, report, schema), ["context"])
+    found = join_on(places, _scan(contexts, rule.min_length, report, schema), ["context"])
     return found.withColumn("offset", F.col("offset") + F.col("shift")).drop("context", "shift")
 
 
@@ -254,42 +204,50 @@ def _covered_ranges(
     return dict.fromkeys((context, len(lead) - back, back + on) for context, lead, back, on in reaches if on)
 
 
-def _merge_ranges(starts: list[list[int]], offsets: list[int], lengths: list[int]) -> tuple[list[tuple]]:
-    counts = list(map(len, starts))
-    begins = np.fromiter(chain.from_iterable(starts), np.int64) + np.repeat(offsets, counts)
-    begins, ends = np.sort(begins), np.sort(begins + np.repeat(lengths, counts))
-    holes = begins[1:] > ends[:-1]
-    return (list(zip(begins[np.append(True, holes)].tolist(), ends[np.append(holes, True)].tolist())),)
+def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted ranges, with those that overlap or touch as one."""
+    merged = []
+    for start, end in ranges:
+        if not merged or start > merged[-1][1]:
+            merged.append((start, end))
+        elif end > merged[-1][1]:
+            merged[-1] = merged[-1][0], end
+    return merged
 
 
-def _repeated_spans(documents: DataFrame, places: DataFrame, min_length: int, max_bucket: int, **options) -> DataFrame:
-    found = _locate(documents, places, min_length, max_bucket, _covered_ranges, **options)
-    ranges = found.groupBy("document").agg(F.collect_set(F.struct("starts", "offset", "length")).alias("ranges"))
-    inputs = [F.col("ranges.starts"), F.col("ranges.offset"), F.col("ranges.length")]
-    return with_row_results(ranges, inputs, _SPANS, _merge_ranges).drop("ranges")
+def _spans_of(starts: list[list[int]], offsets: list[int], lengths: list[int]) -> tuple[list[tuple]]:
+    ranges = []
+    for places, offset, length in zip(starts, offsets, lengths):
+        ranges += _merged((place + offset, place + offset + length) for place in places)
+    return (_merged(sorted(ranges)),)
 
 
-def _cut_out(data: bytes, starts: list[int], ends: list[int]) -> tuple:
-    runs = [data[start:end] for start, end in zip([0, *ends], [*starts, len(data)])]
-    kept = b"".join(runs)
-    return "".join(run.decode(errors="ignore") for run in runs), kept, len(data), len(data) - len(kept)
+def _repeated_spans(documents: DataFrame, places: DataFrame, rule: Rule, max_bucket: int) -> DataFrame:
+    found = _locate(documents, places, rule, max_bucket, _covered_ranges)
+    ranges = found.groupBy("document").agg(F.collect_set(F.struct("starts", "offset", "length")).alias("ranges"))
+    inputs = [F.col("ranges.starts"), F.col("ranges.offset"), F.col("ranges.length")]
+    return with_row_results(ranges, inputs, f"spans {_SPANS}", _spans_of).drop("ranges")
 
 
-def _cut_out_with_words(data: bytes, spans: list[dict], runs: list[dict]) -> tuple:
-    """All removed spans, then :func:`_cut_out`. ``runs`` lie in the word digests, and only whole ones count."""
+def _cut_out(data: bytes, spans: list[dict], runs: list[dict]) -> tuple:
+    """All removed spans, and what they leave. ``runs`` lie in the word digests, and only whole ones count."""
     ranges = [(span["start"], span["end"]) for span in spans]
     if runs:
         words = np.flatnonzero(np.diff(np.frombuffer((b" " + data + b" ").translate(_IS_IN_WORD), bool))).reshape(-1, 2)
-        ranges += [(words[-(-run["start"] // _WORD_BYTES), 0], words[run["end"] // _WORD_BYTES - 1, 1]) for run in runs]
-        (ranges,) = _merge_ranges(*zip(*(([start], 0, end - start) for start, end in ranges)))
-    return ranges, *_cut_out(data, [start for start, _ in ranges], [end for _, end in ranges])
+        ranges += [(words[-(-run["start"] // WORD_BYTES), 0], words[run["end"] // WORD_BYTES - 1, 1]) for run in runs]
+        ranges = _merged(sorted(ranges))
+    edges = [0, *chain.from_iterable(ranges), len(data)]
+    pieces = [data[start:end] for start, end in zip(edges[::2], edges[1::2])]
+    kept = b"".join(pieces)
+    return ranges, "".join(piece.decode(errors="ignore") for piece in pieces), kept, len(data), len(data) - len(kept)
 
 
-def _with_cuts(rows: DataFrame, touched: Column, inputs: Sequence[Column], schema: str, cut: Callable) -> DataFrame:
-    """Add what ``cut`` makes of the text and the inputs. Only the ``touched`` texts leave the JVM."""
-    data = utf8_bytes()
+def _with_cuts(rows: DataFrame, spans: str, runs: str) -> DataFrame:
+    """Add what :func:`_cut_out` makes of the text. Only the texts that lose something leave the JVM."""
+    data, touched = utf8_bytes(), F.size(spans) + F.size(runs) > 0
     whole = {"kept_text": data.cast("string"), "kept_bytes": data, "n_bytes": F.length(data)}
-    results = with_row_results(rows, [F.when(touched, data).otherwise(F.lit(b"")), *inputs], schema, cut)
+    inputs = [F.when(touched, data).otherwise(F.lit(b"")), F.col(spans), F.col(runs)]
+    results = with_row_results(rows, inputs, _CUT, _cut_out)
     return results.withColumns({name: F.when(touched, F.col(name)).otherwise(value) for name, value in whole.items()})
 
 
@@ -322,30 +280,25 @@ def remove_repeats(
     ``max_bucket`` bounds the distinct contexts that a task holds at a time. It does not change the result. Texts
     that share no anchor with any other place are not shuffled.
     """
-    key, runs = unused_name(), unused_name()
-    places = [_shared_places(documents, min_length)]
+    rules, key, runs, hidden = [Rule(min_length)], unused_name(), unused_name(), unused_name()
     if min_shared_words is not None:
-        places.append(_shared_places(documents, _WORD_BYTES * min_shared_words, _word_digests))
-    involved = BloomFilter(union_all(places).select("document"))
-    suspects, others = involved.split(documents.withColumn(key, document_key()), key)
-    suspects = stage(suspects)
+        rules.append(Rule(WORD_BYTES * min_shared_words, by_words=True))
+    spans = hidden if min_shared_words is None else "byte_spans"
 
-    def spans(name: str, shared: DataFrame, length: int, **options) -> DataFrame:
-        search = partial(_repeated_spans, suspects, shared, length, max_bucket, **options)
-        return stage_outcome(documents.sparkSession, search).withColumnsRenamed({"document": key, "spans": name})
+    places = _shared_places(documents, rules)
+    involved = BloomFilter(stage(places.select("document").distinct()))
+    suspects, others = involved.split(documents.drop(spans).withColumn(key, document_key()), key)
+    suspects = stage(suspects)
 
-    def marked(found: DataFrame) -> DataFrame:
-        names = [name for name in found.columns if name != key]
-        rows = union_all([suspects.drop(*names).join(found, key, "left"), others.drop(*names)])
-        return rows.withColumns({name: F.coalesce(name, F.array()) for name in names}).drop(key)
+    def searched(rule: Rule) -> DataFrame:
+        search = partial(_repeated_spans, suspects, places, rule, max_bucket)
+        return stage_outcome(documents.sparkSession, search).toDF(key, runs if rule.by_words else spans)
 
-    if min_shared_words is None:
-        rows = marked(spans("spans", places[0], min_length))
-        return _with_cuts(rows, F.size("spans") > 0, [F.col("spans.start"), F.col("spans.end")], _CUT, _cut_out)
-    by_words = spans(runs, places[1], _WORD_BYTES * min_shared_words, encode=_word_digests, across_documents=True)
-    rows = marked(spans("byte_spans", places[0], min_length).join(by_words, key, "full"))
-    inputs = [F.col("byte_spans"), F.col(runs)]
-    return _with_cuts(rows, F.size(F.concat(*inputs)) > 0, inputs, f"{_SPANS}, {_CUT}", _cut_out_with_words).drop(runs)
+    found, *by_words = map(searched, rules)
+    found = found.join(*by_words, key, "full") if by_words else found.withColumn(runs, F.lit(None).cast(_SPANS))
+    rows = union_all([suspects.join(found, key, "left"), others]).drop(key)
+    rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in (spans, runs)})
+    return _with_cuts(rows, spans, runs).drop(runs, hidden)
 
 
 def _occurrences(
@@ -398,8 +351,9 @@ def repeat_groups(documents: DataFrame, min_length: int = 400, max_bucket: int =
     """
 
     def groups() -> DataFrame:
-        places = _shared_places(documents, min_length)
-        found = _locate(documents, places, min_length, max_bucket, _occurrences, ("section", pa.binary()))
+        rule = Rule(min_length)
+        places = _shared_places(documents, [rule])
+        found = _locate(documents, places, rule, max_bucket, _occurrences, ("section", pa.binary()))
         starts = F.explode(F.transform("starts", lambda start: start + F.col("offset")))
         occurrences = stage(found.select("section", "length", "document", starts.alias("start")))
         return join_on(occurrences.drop("length"), _chain_sections(occurrences), ["section"]).select(

@@ -22,6 +22,8 @@ class Repeat(NamedTuple):
 
 def common_prefix(first: bytes, second: bytes) -> int:
     """The number of bytes with which both begin."""
+    if first == second:
+        return len(first)
     size = min(len(first), len(second))
     difference = int.from_bytes(first[:size], "big") ^ int.from_bytes(second[:size], "big")
     return size - (difference.bit_length() + 7) // 8
