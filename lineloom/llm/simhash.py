@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lineloom.graph.components import connected_components
+from lineloom.llm.bloom import BloomFilter
 from lineloom.llm.columns import document_key, unused_name, utf8_bytes, with_row_results
 from lineloom.llm.hamming import link_fingerprints
-from lineloom.plans.joins import join_on
-from lineloom.plans.staging import stage, stage_outcome
+from lineloom.plans.joins import join_on, lacking, matching
+from lineloom.plans.staging import stage, stage_and_measure, stage_outcome
 
 # The seed of Spark's xxhash64, so that a shingle has the same hash in SQL.
 _SEED = 42
@@ -74,12 +75,15 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     """Keep exactly one row, with all its columns, of each group of :func:`near_duplicate_groups`.
 
     It is the one with the least ``doc_id``, nulls last. The hash of the text decides between equal ids, and of
-    rows with the same id and text any one stays.
+    rows with the same id and text any one stays. A Bloom filter of the rows that go or repeat lets nearly all
+    others pass without a shuffle.
     """
-    key, rows = unused_name(), unused_name()
-    leaders = _with_leaders(documents, shingle_words, max_distance).where("document = leader")
-    leaders = leaders.groupBy(F.col("leader").alias(key)).agg(F.count("*").alias(rows))
-    # Both halves read the same shuffle of the texts, and only repeated rows take part in a second one.
-    kept = join_on(documents.withColumn(key, document_key()), leaders, [key])
-    repeated = kept.where(F.col(rows) > 1).dropDuplicates([key])
-    return kept.where(F.col(rows) == 1).union(repeated).drop(key, rows)
+    key, leading = unused_name(), unused_name()
+    grouped = _with_leaders(documents, shingle_words, max_distance).groupBy(F.col("document").alias(key))
+    counted = grouped.agg(F.count_if(F.col("document") == F.col("leader")).alias(leading))
+    surplus, any_repeated = stage_and_measure(counted.where(F.col(leading) != 1), F.count_if(F.col(leading) > 1))
+    suspects, others = BloomFilter(surplus.select(key)).split(documents.withColumn(key, document_key()), key)
+    kept = others.union(lacking(suspects, surplus.select(key)))
+    if any_repeated:
+        kept = kept.union(matching(suspects, surplus.where(F.col(leading) > 1).select(key)).dropDuplicates([key]))
+    return kept.drop(key)

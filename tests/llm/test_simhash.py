@@ -96,6 +96,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept, [(7, "a b"), (3, "other"), (3, "third"), (None, "alone"), (8, " ")])
 
 
+def test_texts_without_a_near_duplicate_stay_even_if_the_filter_suspects_them(spark):
+    texts = [f"text {number}" for number in range(2000)]
+    kept = drop_near_duplicates(documents(spark, texts + texts[:800])).select("doc_id", "text")
+    assert_same_rows(kept, enumerate(texts))
+
+
 def test_the_corpus_matches_brute_force(spark):
     prints = {doc_id: plain_simhash(text) for doc_id, text in shared_column("documents", "text").items()}
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
