@@ -10,12 +10,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 from zstandard import ZstdCompressor
 
-from lineloom.llm.columns import utf8_bytes, with_block_results
+from lineloom.functions.json_text import computed_once
+from lineloom.llm.columns import unused_name, utf8_bytes, with_block_results, with_fields
+from lineloom.plans.staging import stage
+
+SPREADS_BELOW = 3.5
+SPREADS_ABOVE = 6.0
+MIN_SAMPLES = 30
 
 _REPEAT_WINDOW = 5
 _SYMBOLS = b"#*$%&|<>"
@@ -28,10 +34,9 @@ _RATIO_STEPS = 1000
 _NEIGHBOURS = 2
 _MAD_TO_DEVIATION = 1.4826
 
-_RESULT = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,"
-    "kept boolean, reason string, ratio double, repetitive_share double, incompressible_share double"
-)
+_WORD_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_PARTS_TYPE = "array<struct<digest: long, size: int, packed: int>>"
+_VERDICT = ("kept", "reason", "ratio", "repetitive_share", "incompressible_share")
 
 
 class Band(NamedTuple):
@@ -97,42 +102,67 @@ def _word_statistics(data: bytes) -> tuple[int, int, int, int, int]:
     )
 
 
-def _fails_word_rules(words: int, repeated: int, rules: QualityRules) -> bool:
-    return words < rules.min_words or 100 * repeated > rules.max_repeat_percent * words
-
-
 def _chunks(data: bytes, size: int) -> Iterable[bytes]:
     return (data[start : start + size] for start in range(0, len(data), size))
 
 
-def _compression_verdict(data: bytes, rules: QualityRules, compressor: ZstdCompressor) -> tuple:
-    """``reason, ratio, repetitive_share, incompressible_share``; the reason is None inside the bands."""
-    if not data:
-        return None, None, 0.0, 0.0
-    below = above = 0
-    for chunk in _chunks(data, rules.chunk_bytes):
-        ratio, band = len(compressor.compress(chunk)) / len(chunk), rules.band(len(chunk))
-        below += len(chunk) * (ratio < band.lowest)
-        above += len(chunk) * (ratio > band.highest)
-    if len(data) > rules.chunk_bytes:
-        ratio, band = len(compressor.compress(data)) / len(data), rules.band(len(data))
-
-    reason = None
-    if not band.lowest <= ratio <= band.highest:
-        reason = "repetitive" if ratio < band.lowest else "incompressible"
-    elif below + above > rules.max_outlying_share * len(data):
-        reason = "repetitive_chunks" if below >= above else "incompressible_chunks"
-    return reason, ratio, below / len(data), above / len(data)
-
-
-def _judge(data: bytes, rules: QualityRules, compressor: ZstdCompressor) -> tuple:
-    statistics = _word_statistics(data)
-    words, repeated = statistics[0], statistics[-1]
-    reason, *ratios = _compression_verdict(data, rules, compressor)
-    base_failed = _fails_word_rules(words, repeated, rules)
-    if base_failed:
-        reason = "too_short" if words < rules.min_words else "repeated_words"
-    return *statistics, base_failed, reason is None, reason, *ratios
+def _measured(documents: DataFrame, rules: QualityRules, parts: str) -> DataFrame:
+    """Add the word counts, ``base_failed``, and as ``parts`` the sizes of the text and of its chunks, if several."""
+
+    def measure(data: bytes, compressor: ZstdCompressor) -> tuple:
+        pieces = [data, *_chunks(data, rules.chunk_bytes)] if len(data) > rules.chunk_bytes else filter(None, [data])
+        sizes = [(xxh3_64_intdigest(piece) >> 1, len(piece), len(compressor.compress(piece))) for piece in pieces]
+        return *_word_statistics(data), sizes
+
+    def measure_block(texts: pa.Array) -> Iterable:
+        compressor = ZstdCompressor(level=rules.level)
+        return zip(*(measure(data, compressor) for data in texts.to_pylist()))
+
+    words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
+    measures = with_block_results(documents, [utf8_bytes()], f"{_WORD_MEASURES}, {parts} {_PARTS_TYPE}", measure_block)
+    return measures.withColumn("base_failed", failed)
+
+
+def _class_of(size: Column, starts: Sequence[int]) -> Column:
+    """The number of the last of the ascending ``starts`` that ``size`` reaches."""
+    return F.size(F.filter(F.lit(list(starts)), lambda start: start <= size)) - 1
+
+
+def _judged(measures: DataFrame, rules: QualityRules, parts: str) -> DataFrame:
+    """Replace ``parts`` by the verdict. This needs no text and no Python."""
+    starts, *limits = zip(*rules.bands)
+    lowest, highest = (F.lit(list(map(float, values))) for values in limits)
+
+    def compared(part: Column) -> Column:
+        size, ratio = part["size"].alias("size"), (part["packed"] / part["size"]).alias("ratio")
+
+        def with_band(band: Column) -> Column:
+            return F.struct(size, ratio, (ratio < lowest[band]).alias("below"), (ratio > highest[band]).alias("above"))
+
+        return computed_once(_class_of(size, starts), with_band)
+
+    def verdict(pieces: Column) -> Column:
+        whole = F.get(pieces, 0)
+        chunks = F.when(F.size(pieces) > 1, F.slice(pieces, 2, F.size(pieces))).otherwise(pieces)
+
+        def bytes_in(side: str) -> Column:
+            return F.aggregate(F.filter(chunks, lambda chunk: chunk[side])["size"], F.lit(0), lambda a, b: a + b)
+
+        below, above = bytes_in("below"), bytes_in("above")
+        outlying = below + above > rules.max_outlying_share * whole["size"]
+        reason = (
+            F.when(F.col("n_words") < rules.min_words, "too_short")
+            .when(F.col("base_failed"), "repeated_words")
+            .when(whole["below"], "repetitive")
+            .when(whole["above"], "incompressible")
+            .when(outlying, F.when(below >= above, "repetitive_chunks").otherwise("incompressible_chunks"))
+        )
+        shares = (F.coalesce(amount / whole["size"], F.lit(0.0)) for amount in (below, above))
+        values = reason.isNull(), reason, whole["ratio"], *shares
+        return F.struct(*(value.alias(name) for name, value in zip(_VERDICT, values, strict=True)))
+
+    return with_fields(measures, computed_once(F.transform(parts, compared), verdict), _VERDICT).drop(parts)
 
 
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -150,39 +180,15 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     A null text counts as empty: it is too short and has no ratio. Texts of any length are measured whole. Rows
     are judged independently and nothing is shuffled, so repeated rows give equal results.
     """
+    parts = unused_name()
+    return _judged(_measured(documents, rules, parts), rules, parts)
 
-    def judge_block(texts: pa.Array) -> Iterable:
-        compressor = ZstdCompressor(level=rules.level)
-        return zip(*(_judge(data, rules, compressor) for data in texts.to_pylist()))
-
-    return with_block_results(documents, [utf8_bytes()], _RESULT, judge_block)
-
-
-def _samples(data: bytes, rules: QualityRules, compressor: ZstdCompressor) -> list[tuple[int, int, int]]:
-    """``digest, length_class, step`` of a text and of its chunks, if it passes the word rules."""
-    words = data.split()
-    if not data or _fails_word_rules(len(words), _repeated_words(words), rules):
-        return []
-    return [
-        (
-            xxh3_64_intdigest(part) >> 1,
-            bisect_right(_CLASS_STARTS, len(part)) - 1,
-            round(_RATIO_STEPS * len(compressor.compress(part)) / len(part)),
-        )
-        for part in {data, *_chunks(data, rules.chunk_bytes)}
-    ]
 
-
-def _ratio_histograms(documents: DataFrame, rules: QualityRules) -> list[tuple[int, dict[int, int]]]:
+def _ratio_histograms(measures: DataFrame, parts: str) -> list[tuple[int, dict[int, int]]]:
     """For each length class in turn, the number of distinct texts and chunks at each step of the ratio."""
-
-    def sample_block(texts: pa.Array) -> Iterable:
-        compressor = ZstdCompressor(level=rules.level)
-        return [[_samples(data, rules, compressor) for data in texts.to_pylist()]]
-
-    schema = "samples array<struct<digest: long, length_class: int, step: int>>"
-    sampled = with_block_results(documents.select("text"), [utf8_bytes()], schema, sample_block)
-    counts = sampled.select(F.inline("samples")).distinct().groupBy("length_class", "step").count()
+    samples = measures.where("NOT base_failed").select(F.inline(parts)).distinct()
+    step = F.rint(float(_RATIO_STEPS) * F.col("packed") / F.col("size")).cast("int")
+    counts = samples.groupBy(_class_of(F.col("size"), _CLASS_STARTS).alias("length_class"), step.alias("step")).count()
     histograms = counts.groupBy("length_class").agg(F.map_from_entries(F.collect_list(F.struct("step", "count"))))
     return sorted(map(tuple, histograms.collect()))
 
@@ -214,26 +220,10 @@ def _steadied(usual: Sequence[tuple[int, float, float]]) -> Iterable[tuple[int,
             yield length_class, median, max(spread, around)
 
 
-def fit_bands(
-    documents: DataFrame,
-    rules: QualityRules = QualityRules(),
-    spreads_below: float = 3.5,
-    spreads_above: float = 6.0,
-    min_samples: int = 30,
+def _fitted(
+    histograms: Iterable[tuple], rules: QualityRules, spreads_below: float, spreads_above: float, min_samples: int
 ) -> QualityRules:
-    """``rules`` with bands that follow the corpus, most of which has to be sound text. No labels are needed.
-
-    Every text that passes the word rules is measured, whole and in chunks, and copies count once. Spark counts the
-    ratios in steps of 0.001, so what is collected is bounded. A length class's band lies around its median, in
-    units of a spread that is taken from the median absolute deviation. It reaches further up than down, because
-    a few names or numbers raise the ratio of sound prose.
-
-    A class with fewer than ``min_samples`` accepts what the classes on either side accept. Beyond the longest
-    class that has enough, the floor keeps falling as the median did over the two doublings before it. Where the
-    corpus says nothing about a limit, that of ``rules`` stays. Null and empty texts fail the word rules and so play
-    no part, nor does any column but ``text``.
-    """
-    usual = list(_steadied(list(_usual_ratios(_ratio_histograms(documents, rules), min_samples))))
+    usual = list(_steadied(list(_usual_ratios(histograms, min_samples))))
     if not usual:
         return rules
     classes, medians, spreads = zip(*usual)
@@ -254,3 +244,45 @@ def fit_bands(
         return Band(start, floors[-1] * min(1.0, medians[-1] / medians[trend_from]) ** beyond, ceilings[-1])
 
     return replace(rules, bands=tuple(band(*place) for place in enumerate(_CLASS_STARTS)))
+
+
+def fit_bands(
+    documents: DataFrame,
+    rules: QualityRules = QualityRules(),
+    spreads_below: float = SPREADS_BELOW,
+    spreads_above: float = SPREADS_ABOVE,
+    min_samples: int = MIN_SAMPLES,
+) -> QualityRules:
+    """``rules`` with bands that follow the corpus, most of which has to be sound text. No labels are needed.
+
+    Every text that passes the word rules is measured, whole and in chunks, and copies count once. Spark counts the
+    ratios in steps of 0.001, so what is collected is bounded. A length class's band lies around its median, in
+    units of a spread that is taken from the median absolute deviation. It reaches further up than down, because
+    a few names or numbers raise the ratio of sound prose.
+
+    A class with fewer than ``min_samples`` accepts what the classes on either side accept. Beyond the longest
+    class that has enough, the floor keeps falling as the median did over the two doublings before it. Where the
+    corpus says nothing about a limit, that of ``rules`` stays. Null and empty texts fail the word rules and so play
+    no part, nor does any column but ``text``.
+    """
+    parts = unused_name()
+    histograms = _ratio_histograms(_measured(documents.select("text"), rules, parts), parts)
+    return _fitted(histograms, rules, spreads_below, spreads_above, min_samples)
+
+
+def judge_by_own_bands(
+    documents: DataFrame,
+    rules: QualityRules = QualityRules(),
+    spreads_below: float = SPREADS_BELOW,
+    spreads_above: float = SPREADS_ABOVE,
+    min_samples: int = MIN_SAMPLES,
+) -> DataFrame:
+    """:func:`judge_quality` under the :func:`fit_bands` of the same documents, without their ``text``.
+
+    Each text is read and compressed once. Its measures are staged with the other columns, and both the fit and the
+    verdicts come from there. Nulls, empty and long texts, ties and repeated rows give what those two functions say.
+    """
+    parts = unused_name()
+    measures = stage(_measured(documents, rules, parts).drop("text"))
+    fitted = _fitted(_ratio_histograms(measures, parts), rules, spreads_below, spreads_above, min_samples)
+    return _judged(measures, fitted, parts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lineloom.llm.bpe import BytePairCodec, encode_texts
 from lineloom.llm.columns import utf8_bytes
-from lineloom.llm.compression import fit_bands, judge_quality
+from lineloom.llm.compression import judge_by_own_bands
 from lineloom.llm.language import identify_languages, train_language_network
 from lineloom.llm.licenses import scan_licenses
 from lineloom.llm.packing import pack_pieces, token_pieces
@@ -76,8 +76,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word statistics and compression ratios, and whether the corpus's own bands keep it."""
-    documents = read_documents(spark, data_dir).select("doc_id", "text")
-    return judge_quality(documents, fit_bands(documents)).drop("text")
+    return judge_by_own_bands(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
 # The columns of document_quality that do not depend on a compressor.

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 import zstandard
 
-from lineloom.llm.compression import Band, QualityRules, _chunks, fit_bands, judge_quality
+from lineloom.llm.compression import Band, QualityRules, _chunks, fit_bands, judge_by_own_bands, judge_quality
 from lineloom.llm.queries import WORD_STATISTICS_SQL, document_quality, read_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, shared_column
 from tests.support import assert_same_rows, data_folder
@@ -124,3 +124,8 @@ def test_a_band_lies_around_the_median_of_its_length_class(spark):
     spread = 1.4826 * median(abs(ratio - median(ratios)) for ratio in ratios)
     expected = median(ratios) - 3.5 * spread, median(ratios) + 6 * spread
     assert fit_bands(documents(spark, texts)).band(700)[1:] == pytest.approx(expected, abs=1e-4)
+
+
+def test_measuring_once_gives_what_fitting_and_then_judging_gives(spark):
+    table = documents(spark, [*ODD_TEXTS, *sound_texts()[::3], filler(200), blob(100)])
+    assert_same_rows(judge_by_own_bands(table), judge_quality(table, fit_bands(table)).drop("text"))
