@@ -29,15 +29,16 @@ def legacy_details(node_id: Column) -> Column:
     return F.when(node_id.like("{%}"), F.to_json(F.from_json(node_id, "variant")))
 
 
-def connection_host(details: Column) -> Column:
-    """The lower-cased host named by the first string among ``server``, ``url`` and ``path``, else null."""
+def host_named_in(parsed: Column) -> Column:
+    """The lower-cased host in the first string among a variant's ``server``, ``url`` and ``path``, else null."""
+    named = F.coalesce(
+        string_member(parsed, "server"),
+        F.regexp_extract(string_member(parsed, "url"), _URL_HOST, 1),
+        F.regexp_extract(string_member(parsed, "path"), _SHARE_HOST, 1),
+    )
+    return F.lower(F.when(named != "", named))
 
-    def host(parsed: Column) -> Column:
-        named = F.coalesce(
-            string_member(parsed, "server"),
-            F.regexp_extract(string_member(parsed, "url"), _URL_HOST, 1),
-            F.regexp_extract(string_member(parsed, "path"), _SHARE_HOST, 1),
-        )
-        return F.lower(F.when(named != "", named))
 
-    return computed_once(quick_variant(details), host)
+def connection_host(details: Column) -> Column:
+    """:func:`host_named_in` the text of the details; null where the variant parser refuses them."""
+    return computed_once(quick_variant(details), host_named_in)

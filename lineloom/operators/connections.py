@@ -4,17 +4,20 @@ Spark's variant parser settles nearly all details. The few that it cannot are se
 once per distinct text, and joined back. Where there are none, the plan has neither that join nor any Python.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.canonical_json import canonical_json
-from lineloom.functions.connections import NO_DETAILS, connection_host, quick_connection_key
-from lineloom.functions.json_text import STRICT_AT_ANY_LENGTH, is_complete_json
+from lineloom.functions.connections import NO_DETAILS, connection_host, host_named_in, quick_connection_key
+from lineloom.functions.json_text import STRICT_AT_ANY_LENGTH, is_complete_json, quick_variant
 from lineloom.plans.joins import join_on
 from lineloom.plans.staging import release, stage, stage_and_count, stage_and_measure
 
 _DETAILS = "connection_details"
 _EXACT = "_exact_key"
+_PARSED = "_parsed"
 _REFUSED = "_refused"
 
 
@@ -47,6 +50,16 @@ def with_connection_key(sources: DataFrame, name: str = "source") -> DataFrame:
     return _with_exact_keys(sources).withColumn(name, key).drop(_EXACT)
 
 
+def _stage_reading(read: DataFrame, name: str, read_exactly: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Stage what the variant parser read. Only the rows that it refused keep their details, to be read again."""
+    read = read.withColumn(_DETAILS, F.when(F.col(_REFUSED), F.col(_DETAILS))).drop(_REFUSED)
+    read, any_refused = stage_and_measure(read, F.count(_DETAILS))
+    if not any_refused:
+        return read.drop(_DETAILS)
+    reread = stage(read_exactly(read.where(F.isnotnull(_DETAILS)), name).drop(_DETAILS))
+    return read.where(F.isnull(_DETAILS)).drop(_DETAILS).unionByName(reread)
+
+
 def stage_connection_keys(sources: DataFrame, name: str = "source") -> DataFrame:
     """:func:`with_connection_key` in place of the details, staged from one scan that parses each row once.
 
@@ -56,16 +69,20 @@ def stage_connection_keys(sources: DataFrame, name: str = "source") -> DataFrame
     details = F.col(_DETAILS)
     outcome = {
         name: F.coalesce(name, details, F.lit(NO_DETAILS)),
-        _REFUSED: F.when(F.isnull(name), is_complete_json(details)).otherwise(False),
+        _REFUSED: F.when(F.isnull(name), is_complete_json(details)),
     }
-    read = sources.withColumn(name, quick_connection_key(details)).withColumns(outcome).drop(_DETAILS)
-    read, any_refused = stage_and_measure(read, F.count_if(_REFUSED))
-    if not any_refused:
-        return read.drop(_REFUSED)
-    reread = with_connection_key(read.where(_REFUSED).withColumnRenamed(name, _DETAILS), name)
-    return read.where(~F.col(_REFUSED)).unionByName(stage(reread.drop(_DETAILS))).drop(_REFUSED)
+    read = sources.withColumn(name, quick_connection_key(details)).withColumns(outcome)
+    return _stage_reading(read, name, with_connection_key)
 
 
 def with_connection_host(sources: DataFrame, name: str = "host") -> DataFrame:
     """Add the server or site that ``connection_details`` name, in lower case, or null."""
     return _with_exact_keys(sources).withColumn(name, connection_host(F.coalesce(_EXACT, _DETAILS))).drop(_EXACT)
+
+
+def stage_connection_hosts(sources: DataFrame, name: str = "host") -> DataFrame:
+    """:func:`with_connection_host` in place of the details, staged in the way of :func:`stage_connection_keys`."""
+    details = F.col(_DETAILS)
+    outcome = {name: host_named_in(F.col(_PARSED)), _REFUSED: F.when(F.isnull(_PARSED), is_complete_json(details))}
+    read = sources.withColumn(_PARSED, quick_variant(details)).withColumns(outcome).drop(_PARSED)
+    return _stage_reading(read, name, with_connection_host)

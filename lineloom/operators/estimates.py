@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.links import link_entries
 from lineloom.operators.access import person_roles
-from lineloom.operators.connections import with_connection_key
+from lineloom.operators.connections import stage_connection_keys
 from lineloom.plans.joins import join_on
 from lineloom.sources.catalog import Catalog
 
@@ -24,7 +24,7 @@ def approx_source_audience(catalog: Catalog) -> DataFrame:
     Each workspace's members travel as one sketch, so sources are never joined to single people.
     """
     audiences = person_roles(catalog.workspace_users).groupBy("workspace_id").agg(_distinct_sketch("person"))
-    uses = with_connection_key(catalog.datasources).select("source", "workspace_id")
+    uses = stage_connection_keys(catalog.datasources.select("connection_details", "workspace_id"))
     return (
         join_on(uses.distinct(), audiences, ["workspace_id"], "left")
         .groupBy("source")

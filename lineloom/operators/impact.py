@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.sets import set_fingerprint
-from lineloom.operators.connections import with_connection_key
+from lineloom.operators.connections import stage_connection_keys
 from lineloom.plans.joins import join_on, lacking, matching, union_all
 from lineloom.plans.numbering import top_per_group
 from lineloom.plans.staging import stage
@@ -26,7 +26,8 @@ def _links(table: DataFrame, *columns: str) -> DataFrame:
 
 def source_readers(catalog: Catalog) -> DataFrame:
     """``source, category, resource_id``: the dataflows and datasets that read each source themselves."""
-    return with_connection_key(catalog.datasources).select("source", "category", "resource_id").distinct()
+    readers = stage_connection_keys(catalog.datasources.select("connection_details", "category", "resource_id"))
+    return readers.select("source", "category", "resource_id").distinct()
 
 
 def source_datasets(readers: DataFrame, catalog: Catalog) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.people import person
-from lineloom.operators.connections import with_connection_key
+from lineloom.operators.connections import stage_connection_keys
 from lineloom.plans.joins import join_on, union_all
 from lineloom.schemas import ASSET_TYPES, CONTENT_CATEGORIES
 from lineloom.sources.catalog import CATALOG_TABLES, Catalog, run_key, workspace_key
@@ -46,7 +46,8 @@ def with_content_counts(workspaces: DataFrame, catalog: Catalog, kinds: Sequence
         if kind == "people":
             table, item = catalog.workspace_users, person(F.col("identifier"))
         elif kind == "sources":
-            table, item = with_connection_key(catalog.datasources), F.col("source")
+            uses = catalog.datasources.select("workspace_id", "connection_details")
+            table, item = stage_connection_keys(uses), F.col("source")
         else:
             table, item = catalog.assets(kind), F.col("id")
         return table.select("workspace_id", F.lit(kind).alias("kind"), item.alias("item"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.functions.connections import NO_DETAILS
-from lineloom.operators.connections import with_connection_key
+from lineloom.operators.connections import stage_connection_keys
 from lineloom.plans.joins import lacking, matching
 from lineloom.plans.staging import stage
 from lineloom.schemas import SOURCE_TYPES
@@ -26,7 +26,7 @@ class NewSources(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, datasources: DataFrame):
         super().__init__(spark, output_dir)
-        self._known = stage(with_connection_key(datasources).select("source").distinct())
+        self._known = stage(stage_connection_keys(datasources.select("connection_details")).distinct())
         self._sightings = self.table("sightings", _SIGHTING_SCHEMA, _SIGHTING, lookup_by=["source"])
         self._sources = self.table("new_sources", _SOURCE_SCHEMA, ["source"])
 
@@ -41,7 +41,7 @@ class NewSources(StreamJob):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         first_seen = F.min("first_seen").alias("first_seen")
-        unknown = stage(lacking(with_connection_key(rows).groupBy(*_SIGHTING).agg(first_seen), self._known))
+        unknown = stage(lacking(stage_connection_keys(rows).groupBy(*_SIGHTING).agg(first_seen), self._known))
         earlier = matching(self._sightings.lookup(unknown, before=batch), unknown.select(*_SIGHTING))
         self._sightings.upsert(earlier.unionByName(unknown).groupBy(*_SIGHTING).agg(first_seen), batch)
 

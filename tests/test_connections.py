@@ -12,11 +12,15 @@ from lineloom import lineage_nodes, read_table
 from lineloom.functions.canonical_json import canonical_text
 from lineloom.operators.connections import (
     refused_details,
+    stage_connection_hosts,
     stage_connection_keys,
     with_connection_host,
     with_connection_key,
 )
 from lineloom.operators.edges import lineage_edges
+from lineloom.operators.hygiene import duplicate_datasets, host_inventory
+from lineloom.operators.impact import source_readers
+from lineloom.operators.workspaces import with_content_counts
 from lineloom.queries import lineage
 from lineloom.sources.catalog import CATALOG_TABLES, Catalog
 from tests.support import assert_same_rows, data_folder, frame, tuples, write_tables
@@ -92,14 +96,28 @@ def test_staged_keys_keep_every_row_whichever_parser_reads_it(spark):
     assert stage_connection_keys(rows.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("build", [lineage_nodes, lineage_edges])
-def test_the_lineage_reads_each_connection_once(spark, golden_dir, build):
+def source_counts(catalog):
+    return with_content_counts(catalog.workspaces.selectExpr("id AS workspace_id"), catalog, ["sources"])
+
+
+@pytest.mark.parametrize(
+    ("build", "wanted"),
+    [
+        (lineage_nodes, "datasource_type IS NOT NULL"),
+        (lineage_edges, "datasource_type IS NOT NULL"),
+        (duplicate_datasets, "category = 'datasets'"),
+        (host_inventory, "true"),
+        (source_counts, "true"),
+        (source_readers, "true"),
+    ],
+)
+def test_each_connection_is_read_once(spark, build, wanted):
     reads = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda details: reads.add(1) or details)
-    catalog = Catalog(*(read_table(spark, golden_dir, table) for table in CATALOG_TABLES))
+    catalog = Catalog(*(read_table(spark, data_folder("sf0.001"), table) for table in CATALOG_TABLES))
     watched = catalog.datasources.withColumn("connection_details", counted("connection_details"))
     assert build(replace(catalog, datasources=watched)).collect()
-    assert reads.value == catalog.datasources.where("datasource_type IS NOT NULL").count()
+    assert reads.value == catalog.datasources.where(wanted).count()
 
 
 @pytest.mark.parametrize(
@@ -141,3 +159,6 @@ def test_the_host_is_the_first_string_member(spark):
         None: None,
     }
     assert_maps(spark, with_connection_host, expected)
+    rows = frame(spark, "row int, connection_details string", [*enumerate(expected)] * 2)
+    assert_same_rows(stage_connection_hosts(rows), [*enumerate(expected.values())] * 2)
+    assert stage_connection_hosts(rows.limit(0)).collect() == []
