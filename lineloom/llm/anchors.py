@@ -15,7 +15,9 @@ from xxhash import xxh3_64_digest, xxh3_128_digest
 from lineloom.llm.columns import boundaries
 
 WORD_BYTES = 8
-CONTEXT_TYPE = "struct<context: binary, bucket: long, by_words: boolean, lead: int, size: int, starts: array<int>>"
+CONTEXT_TYPE = (
+    "struct<context: binary, bucket: long, by_words: boolean, lead: int, size: int, starts: array<int>, weight: int>"
+)
 
 # Together these two keep a position within the lower half of 32 bits.
 _WINDOWS_AT_ONCE = 1 << 15
@@ -76,6 +78,20 @@ def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray, seed: int) -> np
     return digests
 
 
+def _grouped(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, the last key leading, and the boundaries of their groups in it."""
+    order = np.lexsort(keys)
+    is_new = np.ones(len(order) + 1, bool)
+    is_new[1:-1] = np.diff([key[order] for key in keys]).any(axis=0)
+    return order, np.flatnonzero(is_new)
+
+
+def _once_per_text(buckets: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """1 for one context of each text in each bucket, and 0 for the others."""
+    order, groups = _grouped(buckets, owners)
+    return np.bincount(order[groups[:-1]], minlength=len(order))
+
+
 def _contexts(texts: Sequence[bytes], rule: Rule) -> tuple[np.ndarray, pa.StructArray]:
     """The distinct contexts of each text under one rule, and before them the number of the text that each is in."""
     texts = list(map(word_digests, texts)) if rule.by_words else texts
@@ -93,20 +109,19 @@ def _contexts(texts: Sequence[bytes], rule: Rule) -> tuple[np.ndarray, pa.Struct
     starts, ends = firsts * step, (np.minimum(following, stops[owners]) - 1) * step + rule.min_length
 
     digests = _digests(data, starts, ends, seed=rule.by_words)
-    order = np.lexsort((*digests.T, owners))
-    is_new = np.ones(len(order) + 1, bool)
-    is_new[1:-1] = np.diff(digests[order], axis=0).any(axis=1) | (np.diff(owners[order]) != 0)
-    groups = np.flatnonzero(is_new)
+    order, groups = _grouped(*digests.T, owners)
     distinct = order[groups[:-1]]
     anchored = anchors[firsts[distinct]].astype(np.int64) * step
+    buckets = _digests(data, anchored, anchored + rule.min_length - rule.choices + 1, seed=rule.by_words)[:, 0]
     names = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(distinct), [None, pa.py_buffer(digests[distinct])])
     fields = {
         "context": names.cast(pa.binary()),
-        "bucket": _digests(data, anchored, anchored + rule.min_length - rule.choices + 1, seed=rule.by_words)[:, 0],
+        "bucket": buckets,
         "by_words": np.full(len(distinct), rule.by_words),
         "lead": anchored - starts[distinct],
         "size": ends[distinct] - starts[distinct],
         "starts": pa.ListArray.from_arrays(groups, (starts - edges[owners])[order]),
+        "weight": _once_per_text(buckets, owners[distinct]) if rule.by_words else np.diff(groups),
     }
     return owners[distinct], pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -116,6 +131,9 @@ def contexts_of(texts: Sequence[bytes], rules: Sequence[Rule]) -> pa.ListArray:
 
     ``context`` is a digest of the ``size`` bytes at each of ``starts``, and the anchor lies ``lead`` bytes into
     them. A text that is shorter than a window has none, and no text's contexts depend on the texts beside it.
+
+    A bucket can hold a repeat only if its ``weight`` adds up to two. Each place of a byte string weighs one. Runs of
+    words count only across texts, so there a text weighs one in a bucket however often it occurs in it.
     """
     owners, contexts = zip(*(_contexts(texts, rule) for rule in rules))
     owners = np.concatenate(owners)

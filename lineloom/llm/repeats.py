@@ -39,6 +39,7 @@ MAX_BUCKET = 1000
 
 _SPLIT_WAYS = 4
 _ROWS_AT_ONCE = 10_000
+_BEYOND_ANY_TEXT = 1 << 32
 _IS_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
 _SPANS = "array<struct<start: long, end: long>>"
 _CUT = f"spans {_SPANS}, kept_text string, kept_bytes binary, n_bytes long, n_removed long"
@@ -52,7 +53,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _shared_places(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The contexts of each ``document`` whose bucket holds more than one suffix, from one scan for all rules."""
+    """The contexts of each ``document`` whose bucket can hold a repeat, from one scan for all rules."""
     if min(rule.min_length for rule in rules) < 2:
         raise ValueError("min_length must be at least 2, and min_shared_words at least 1.")
 
@@ -61,11 +62,12 @@ def _shared_places(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     def shared() -> DataFrame:
         found = with_block_results(_texts(documents), [F.col("data")], f"contexts array<{CONTEXT_TYPE}>", contexts)
-        places = stage(found.select("document", F.inline("contexts")).withColumn("suffixes", F.size("starts")))
-        sizes = places.groupBy("bucket").agg(F.sum("suffixes").alias("suffixes"))
-        buckets = stage(sizes.where("suffixes > 1").select("bucket"))
-        likely, _ = BloomFilter(buckets).split(places.drop("suffixes"), "bucket")
-        return matching(likely, buckets)
+        places = stage(found.select("document", F.inline("contexts")))
+        weights = places.groupBy("bucket").agg(F.sum("weight").alias("weight"))
+        buckets = stage(weights.where("weight > 1").select("bucket"))
+        likely, _ = BloomFilter(buckets).split(places.drop("weight"), "bucket")
+        # Both sides come from files, so a plain join can split a hot bucket, and its one number is sorted by radix.
+        return likely.join(buckets, "bucket", "left_semi")
 
     return stage_outcome(documents.sparkSession, shared)
 
@@ -152,6 +154,11 @@ def _without_private(repeats: Iterable[Repeat], owners: np.ndarray) -> Iterable[
             yield repeat
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch of numbers and bytes without nulls, converted a column at a time."""
+    return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+
+
 def _scan(contexts: DataFrame, min_length: int, report: _Report, schema: pa.Schema) -> DataFrame:
     """Sort the suffixes of each bucket and report its maximal repeats."""
 
@@ -163,7 +170,7 @@ def _scan(contexts: DataFrame, min_length: int, report: _Report, schema: pa.Sche
         return report(ids, leads, suffixes, _without_private(repeats, np.array(owners)) if any(owners) else repeats)
 
     def scan_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        rows = chain.from_iterable(map(_rows, batches))
         found = chain.from_iterable(scan_bucket(bucket) for _, bucket in groupby(rows, itemgetter(0)))
         while block := list(islice(found, _ROWS_AT_ONCE)):
             yield pa.record_batch(list(map(list, zip(*block))), schema=schema)
@@ -215,18 +222,24 @@ def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _spans_of(starts: list[list[int]], offsets: list[int], lengths: list[int]) -> tuple[list[tuple]]:
-    ranges = []
-    for places, offset, length in zip(starts, offsets, lengths):
-        ranges += _merged((place + offset, place + offset + length) for place in places)
-    return (_merged(sorted(ranges)),)
+def _spans_of(ranges: pa.ListArray) -> list[pa.ListArray]:
+    """The union of each document's ranges. Each document has a stretch of one axis, so a block is merged at once."""
+    places, offsets, lengths = ranges.flatten().flatten()
+    origins = np.arange(len(ranges) + 1) * _BEYOND_ANY_TEXT
+    shifts = origins[:-1].repeat(ranges.value_lengths().to_numpy()) + offsets.to_numpy()
+    copies = places.value_lengths().to_numpy()
+    starts = places.flatten().to_numpy() + shifts.repeat(copies)
+    starts, ends = np.sort(starts), np.sort(starts + lengths.to_numpy().repeat(copies))
+    gaps = starts[1:] > ends[:-1]
+    starts, ends = starts[np.append(True, gaps)], ends[np.append(gaps, True)]
+    spans = pa.StructArray.from_arrays([starts % _BEYOND_ANY_TEXT, ends % _BEYOND_ANY_TEXT], ["start", "end"])
+    return [pa.ListArray.from_arrays(np.searchsorted(starts, origins), spans)]
 
 
 def _repeated_spans(documents: DataFrame, places: DataFrame, rule: Rule, max_bucket: int) -> DataFrame:
     found = _locate(documents, places, rule, max_bucket, _covered_ranges)
     ranges = found.groupBy("document").agg(F.collect_set(F.struct("starts", "offset", "length")).alias("ranges"))
-    inputs = [F.col("ranges.starts"), F.col("ranges.offset"), F.col("ranges.length")]
-    return with_row_results(ranges, inputs, f"spans {_SPANS}", _spans_of).drop("ranges")
+    return with_block_results(ranges, [F.col("ranges")], f"spans {_SPANS}", _spans_of).drop("ranges")
 
 
 def _cut_out(data: bytes, spans: list[dict], runs: list[dict]) -> tuple:

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,6 +38,18 @@ def test_contexts_cover_each_window_once_whatever_else_is_in_the_block(texts, mi
     assert contexts_of(texts, rules).to_pylist() == [contexts_of([text], rules).to_pylist()[0] for text in texts]
 
 
+@settings(deadline=None, max_examples=200)
+@given(TEXTS, st.integers(2, 24), st.integers(1, 5))
+def test_a_bucket_weighs_its_places_of_bytes_but_its_texts_of_words(texts, min_length, words):
+    weights, counted = Counter(), defaultdict(set)
+    found = contexts_of(texts, [Rule(min_length), Rule(WORD_BYTES * words, by_words=True)]).to_pylist()
+    for text, contexts in enumerate(found):
+        for context in contexts:
+            weights[context["bucket"]] += context["weight"]
+            counted[context["bucket"]] |= {text} if context["by_words"] else {(text, at) for at in context["starts"]}
+    assert weights == {bucket: len(members) for bucket, members in counted.items()}
+
+
 def test_long_and_monotonous_texts_are_placed_like_short_ones():
     text = bytes(random.Random(1).choices(b"abcde ", k=70_000))
     texts = [text, b"", b"z" * 70_000, b"shifted " + text]
