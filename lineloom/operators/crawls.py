@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.operators.connections import with_connection_key
+from lineloom.operators.connections import stage_connection_keys
 from lineloom.operators.workspaces import listed_workspaces
 from lineloom.plans.joins import join_on, matching, union_all
 from lineloom.schemas import CONTENT_CATEGORIES, SOURCE_TYPES
@@ -50,7 +50,9 @@ def scan_children(responses: DataFrame) -> DataFrame:
     parsed = parse_responses(wanted.select("response_id", *CRAWL_REQUEST, "payload"), unique=True)
     owners = child_requests(unwrap_records(parsed)).distinct()
     tiles = unwrap_records(matching(parsed.where(F.col("endpoint") == "tiles"), owners))
-    sources = with_connection_key(unwrap_records(parsed.where(F.col("endpoint").isin(*SOURCE_TYPES))))
+    records = unwrap_records(parsed.where(F.col("endpoint").isin(*SOURCE_TYPES)))
+    members = "datasource_type", "connection_details", "report_id", "dataset_id"
+    sources = stage_connection_keys(records.select("response_id", "position", *CRAWL_REQUEST, *members))
     return union_all([tiles, matching(sources, owners)]).select(
         "response_id",
         "position",
