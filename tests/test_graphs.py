@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import pytest
 
+from lineloom.graph import partitioning
 from lineloom.graph.components import connected_components
 from lineloom.graph.cycles import strong_components
 from lineloom.graph.paths import longest_paths, nearest_starts, reachable
@@ -125,3 +126,11 @@ def test_communities_are_connected_and_nearly_as_good_as_sequential_louvain(spar
     connected = brute_force.components(degrees, [(a, b) for a, b in edges if label[a] == label[b]])
     assert_same_rows(rows, [(v, degrees[v], min(group), len(group)) for group in connected for v in group])
     assert brute_force.modularity(edges, label) >= 0.9 * brute_force.modularity(edges, brute_force.louvain(edges))
+
+
+def test_a_tie_is_held_once_and_only_while_its_groups_fit_together(spark):
+    links = frame(spark, "src bigint, dst bigint, links bigint", [(1, 2, 1), (2, 1, 1), (2, 3, 1), (4, 1, 1)])
+    graph = partitioning._contract(links, frame(spark, "vertex bigint, label bigint", [(4, 2)]))
+    groups = frame(spark, "vertex bigint, size bigint, reach bigint", [(1, 1, 3), (2, 2, 4), (3, 9, 1)])
+    assert_same_rows(graph, [(1, 2, 3), (2, 3, 1)])
+    assert_same_rows(partitioning._options(graph, groups, 10).select("src", "dst"), [(1, 2)])
