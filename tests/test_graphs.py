@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from lineloom.graph import partitioning
+from lineloom.graph import communities, partitioning
 from lineloom.graph.components import connected_components
 from lineloom.graph.cycles import strong_components
 from lineloom.graph.paths import longest_paths, nearest_starts, reachable
@@ -134,3 +134,13 @@ def test_a_tie_is_held_once_and_only_while_its_groups_fit_together(spark):
     groups = frame(spark, "vertex bigint, size bigint, reach bigint", [(1, 1, 3), (2, 2, 4), (3, 9, 1)])
     assert_same_rows(graph, [(1, 2, 3), (2, 3, 1)])
     assert_same_rows(partitioning._options(graph, groups, 10).select("src", "dst"), [(1, 2)])
+
+
+def test_ties_follow_a_move_from_the_links_of_the_mover_alone(spark):
+    path = [(1, 2, 1, 3), (2, 1, 1, 1), (2, 3, 2, 2), (3, 2, 2, 3)]
+    links = frame(spark, "src bigint, dst bigint, weight bigint, degree bigint", path)
+    moves = "src bigint, degree bigint, label bigint, sign bigint"
+    arrivals = frame(spark, moves, [(1, 1, 1, 1), (2, 3, 1, 1), (3, 2, 3, 1)])
+    ties = communities._ties_after(arrivals, links)
+    ties = communities._ties_after(frame(spark, moves, [(3, 2, 3, -1), (3, 2, 1, 1)]), links.where("src = 3"), ties)
+    assert_same_rows(ties, [(1, 1, 1, 1, 1), (2, 3, 1, 3, 1), (3, 2, 1, 2, 1), (None, 0, 1, 6, 0)])
