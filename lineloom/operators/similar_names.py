@@ -8,15 +8,18 @@ A name can have a fork at every character, but it leaves the way that most names
 many (Cole, Gottlieb and Lewenstein, 2004), and of two names that part at least one does. That one undoes the edit
 there, towards the usual character, while the other keeps its text; if both leave, both may blank out a character.
 A signature is a name so changed at one fork of each kind. Names that meet on one are within two edits.
+
+That takes about a hundred rows per name. A workspace with few names has fewer pairs than that, and compares them all.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.plans.joins import join_on, matching
-from lineloom.plans.staging import stage
+from lineloom.plans.joins import join_on, lacking, matching
+from lineloom.plans.staging import stage, stage_and_count
 
 MAX_EDITS = 2
+FEW_NAMES = 200
 
 # A long name is walked in blocks of this many characters, and what precedes a block is hashed only once.
 _BLOCK = 64
@@ -31,6 +34,11 @@ def normalize_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(name), r"[ \t\r\n]+", " "))
 
 
+def _spread(names: DataFrame) -> DataFrame:
+    """Each name becomes about a hundred rows, so the names are spread wider than their own size calls for."""
+    return names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
+
+
 def _forks(names: DataFrame) -> DataFrame:
     """Per name ``key``, all its ``forks`` from the front, and the ``heads`` and ``tails`` where it is unusual.
 
@@ -91,7 +99,7 @@ def name_signatures(names: DataFrame) -> DataFrame:
     none = _change(0, 0, "''", _NO_SECOND_EDIT, _NO_SECOND_EDIT)
     text = "left(name, head.place), head.put, substr(name, start + 1, middle), tail.put, right(name, tail.place)"
     return (
-        names.join(_forks(names), "key")
+        _spread(stage(names.join(_forks(_spread(names)), "key")))
         .selectExpr(
             "key",
             "workspace_id",
@@ -125,22 +133,32 @@ def candidate_pairs(signatures: DataFrame) -> DataFrame:
     return once.selectExpr("least(key, other) AS a", "greatest(key, other) AS b")
 
 
-def near_duplicate_report_names(reports: DataFrame) -> DataFrame:
-    """Each pair of normalized report names in a workspace that are one or two edits apart, with their use."""
-    # Each name becomes about a hundred rows, so the names are spread wider than their own size calls for.
-    tasks = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def near_duplicate_report_names(reports: DataFrame, few_names: int = FEW_NAMES) -> DataFrame:
+    """Each pair of normalized report names in a workspace that are one or two edits apart, with their use.
+
+    Only workspaces with more than ``few_names`` names are searched by signature. The threshold never changes a row.
+    """
     names = stage(
         reports.withColumn("name", normalize_name(F.col("name")))
         .where(F.col("name") != "")
         .groupBy("workspace_id", "name")
         .agg(F.count_distinct("id").alias("reports"))
-        .repartition(tasks, "name", "workspace_id")
         .withColumn("key", F.monotonically_increasing_id())
     )
-    pairs = candidate_pairs(stage(name_signatures(names))).distinct()
-    named = names.selectExpr("workspace_id", "key", "struct(name, reports)")
-    pairs = join_on(pairs, named.toDF("workspace_id", "a", "one"), ["a"])
-    pairs = join_on(pairs, named.toDF("workspace_id", "b", "other"), ["b", "workspace_id"])
+    sizes = names.groupBy("workspace_id").count()
+    crowded, any_crowded = stage_and_count(sizes.where(F.col("count") > few_names).drop("count"))
+    few = lacking(names, crowded).groupBy("workspace_id").agg(F.expr("collect_list(struct(name, reports)) AS names"))
+    pairs = (
+        few.selectExpr("*", "posexplode(names) AS (place, one)")
+        .selectExpr("workspace_id", "one", "explode(slice(names, 1, place)) AS other")
+        .where(f"abs(length(one.name) - length(other.name)) <= {MAX_EDITS}")
+    )
+    if any_crowded:
+        many = stage(matching(names, crowded))
+        named = many.selectExpr("workspace_id", "key", "struct(name, reports)")
+        met = join_on(candidate_pairs(name_signatures(many)).distinct(), named.toDF("workspace_id", "a", "one"), ["a"])
+        met = join_on(met, named.toDF("workspace_id", "b", "other"), ["b", "workspace_id"])
+        pairs = pairs.unionByName(met.drop("a", "b"))
     return pairs.selectExpr(
         "workspace_id",
         "least(one, other).name AS name_a",

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from lineloom.operators import similar_names
 from lineloom.operators.similar_names import candidate_pairs, name_signatures, near_duplicate_report_names
 from lineloom.operators.similar_workspaces import similar_workspaces
 from lineloom.plans.staging import stage_and_count
@@ -48,6 +49,8 @@ def test_near_duplicate_names_are_exactly_those_within_two_edits(spark):
     ]
     assert len(expected) > 1000
     assert_same_rows(near_duplicate_report_names(frame(spark, TABLE_SCHEMAS["reports"], reports)), expected)
+    by_signature = near_duplicate_report_names(frame(spark, TABLE_SCHEMAS["reports"], reports), few_names=0)
+    assert_same_rows(by_signature, expected)
 
 
 def test_a_thousand_near_copies_of_a_long_name_cause_little_work(spark):
@@ -76,3 +79,12 @@ def test_similar_workspaces_are_all_found_despite_copies_and_common_accounts(spa
     scored = [(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sized, 2)]
     found = similar_workspaces(frame(spark, TABLE_SCHEMAS["workspace_users"], members), threshold)
     assert_same_rows(found, [pair for pair in scored if pair[3] >= threshold])
+
+
+def test_only_crowded_workspaces_are_searched_by_signature(spark, monkeypatch):
+    signed, homes = [], {"few": ["ab", "abc"], None: ["sales", "sale", "other"]}
+    monkeypatch.setattr(similar_names, "name_signatures", lambda names: signed.append(names) or name_signatures(names))
+    reports = [("r", home, name, None) for home, names in homes.items() for name in names]
+    found = near_duplicate_report_names(frame(spark, TABLE_SCHEMAS["reports"], reports), few_names=2)
+    assert_same_rows(found, [("few", "ab", "abc", 1, 1, 1), (None, "sale", "sales", 1, 1, 1)])
+    assert_same_rows(signed[0].select("name"), zip(homes[None]))
