@@ -1,11 +1,14 @@
 """Following the flow of data through stored snapshots."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.links import link_entries
 from lineloom.functions.sets import set_fingerprint
 from lineloom.graph.paths import reachable
+from lineloom.graph.shapes import follow, relabel
 from lineloom.operators.history import Timeline, node_transitions
 from lineloom.operators.impact import CONSUMER_TYPES, POPULAR_FROM, count_sharing
 from lineloom.plans.joins import join_on, lacking, matching, union_all
@@ -98,16 +101,30 @@ def count_dependants(
     return union_all(tallies).groupBy("step", "id").agg(*(F.sum(kind).alias(kind) for kind in CONSUMER_TYPES))
 
 
+def _per_step(rows: DataFrame, rename: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The distinct rows, renamed once for all the steps that have them."""
+    lasting = rows.groupBy(*rows.drop("step").columns).agg(F.collect_set("step").alias("step"))
+    return rename(lasting).withColumn("step", F.explode("step"))
+
+
 def change_impact(rows: DataFrame) -> DataFrame:
     """Each removed or relinked node, with the reports and dashboards that depended on it just before."""
     timeline = Timeline(rows)
     nodes = _data_nodes(rows)
+    # The search shuffles every flow several times, so it runs on short labels. Staging fixes them once and for all.
+    label = F.conv(F.monotonically_increasing_id().cast("string"), 10, 36)
+    labels = stage(nodes.selectExpr("id AS vertex").dropna().distinct().withColumn("label", label))
+
     change = F.when(F.col("change") == "removed", "removed").when(F.col("relinked"), "relinked")
     changes = node_transitions(nodes, timeline).select("snapshot_ts", "step", *NODE_KEY, change.alias("change"))
-    changes = stage(changes.where(F.col("change").isNotNull()))
+    changes = stage(follow(changes.where(F.col("change").isNotNull()).withColumn("node", F.col("id")), "id", labels))
 
     before = timeline.compared(timeline.to_steps(nodes).withColumn("step", F.col("step") + 1))
-    consumers = before.where(F.col("type").isin(*CONSUMER_TYPES)).select("step", *NODE_KEY).distinct()
-    affected = count_dependants(data_flows(before, "step"), changes.select("step", "id"), consumers)
+    consumers = before.where(F.col("type").isin(*CONSUMER_TYPES)).select("step", *NODE_KEY)
+    affected = count_dependants(
+        _per_step(data_flows(before, "step"), lambda flows: relabel(flows, labels)),
+        changes.select("step", "id"),
+        _per_step(consumers, lambda listed: follow(listed, "id", labels)),
+    )
     weighed = changes.join(affected, ["step", "id"], "left").fillna(0, CONSUMER_TYPES)
-    return weighed.select("snapshot_ts", *NODE_KEY, "change", *CONSUMER_TYPES)
+    return weighed.selectExpr("snapshot_ts", "type", "node AS id", "change", *CONSUMER_TYPES)
