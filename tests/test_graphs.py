@@ -144,3 +144,10 @@ def test_ties_follow_a_move_from_the_links_of_the_mover_alone(spark):
     ties = communities._ties_after(arrivals, links)
     ties = communities._ties_after(frame(spark, moves, [(3, 2, 3, -1), (3, 2, 1, 1)]), links.where("src = 3"), ties)
     assert_same_rows(ties, [(1, 1, 1, 1, 1), (2, 3, 1, 3, 1), (3, 2, 1, 2, 1), (None, 0, 1, 6, 0)])
+
+
+def test_communities_of_long_ids_are_searched_as_numbers(spark):
+    a, b, c, d = (letter * 100 for letter in "abcd")
+    groups = communities.high_modularity_groups(edge_table(spark, [(a, b), (c, d)]))
+    assert dict(groups.dtypes)["label"] == "bigint"
+    assert brute_force.groups(tuples(groups.select("vertex", "label"))) == {frozenset([a, b]), frozenset([c, d])}
