@@ -1,12 +1,14 @@
 """Connected components by repeated contraction."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineloom.graph.shapes import both_ways, follow, relabel
 from lineloom.plans.joins import join_on
 from lineloom.plans.staging import release, stage, stage_and_count, stage_outcome
 
+_SHARES_PER_GROUP = 1024
+
 
 def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """A label for each vertex that it shares with a good part of its surroundings.
@@ -48,6 +50,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def name_groups(labels: DataFrame) -> DataFrame:
-    """The same grouping with each group's least vertex as its ``label``, and the group's ``size``."""
-    groups = labels.groupBy("label").agg(F.min("vertex").alias("least"), F.count("*").alias("size"))
-    return join_on(labels, groups, ["label"]).withColumn("label", F.col("least")).drop("least")
+    """The same grouping with each group's least vertex as its ``label``, and the group's ``size``.
+
+    One group often holds most vertices. Each is therefore dealt into shares, and only the shares' totals meet.
+    """
+    dealt = labels.withColumn("_share", F.pmod(F.xxhash64("vertex"), _SHARES_PER_GROUP))
+    shares = dealt.groupBy("label", "_share").agg(F.min("vertex").alias("least"), F.count("*").alias("size"))
+    group = Window.partitionBy("label")
+    shares = shares.withColumns({"least": F.min("least").over(group), "size": F.sum("size").over(group)})
+    return join_on(dealt, shares, ["label", "_share"]).withColumn("label", F.col("least")).drop("least", "_share")

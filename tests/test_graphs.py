@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 
 from lineloom.graph import communities, partitioning
-from lineloom.graph.components import connected_components
+from lineloom.graph.components import connected_components, name_groups
 from lineloom.graph.cycles import strong_components
 from lineloom.graph.paths import longest_paths, nearest_starts, reachable
 from lineloom.plans.staging import short_lived_stages
@@ -151,3 +151,13 @@ def test_communities_of_long_ids_are_searched_as_numbers(spark):
     groups = communities.high_modularity_groups(edge_table(spark, [(a, b), (c, d)]))
     assert dict(groups.dtypes)["label"] == "bigint"
     assert brute_force.groups(tuples(groups.select("vertex", "label"))) == {frozenset([a, b]), frozenset([c, d])}
+
+
+def test_a_group_with_nearly_all_vertices_is_named_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    labels = session.range(4000).selectExpr("id AS vertex", "IF(id < 10, 7, 99) AS label")
+    named = name_groups(labels).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter((row.label, row.size) for row in named) == {(0, 10): 10, (10, 3990): 3990}
+    assert max(Counter(row.task for row in named).values()) < 1000
