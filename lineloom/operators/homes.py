@@ -1,36 +1,61 @@
-"""Which workspaces each stored node hangs under. An archive records no workspace, only links."""
+"""Which workspaces each stored node hangs under. An archive records no workspace, only links.
+
+A link or a node is one row with the ``times`` of all snapshots that have it, so it is followed once however long it
+lasts. The largest group held has one entry per snapshot.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.links import link_entries
-from lineloom.plans.joins import join_on, lacking, union_all
+from lineloom.plans.joins import join_on, union_all
 from lineloom.plans.staging import release, stage, stage_and_count
 from lineloom.schemas import NODE_KEY
 
-_NODE = ["snapshot_ts", *NODE_KEY]
 _LEVELS_PER_TABLE = 16
 
+# A set holds no null, so this number stands for a missing time.
+_NO_TIME = -(2**63)
+
+
+def _over_time(rows: DataFrame) -> DataFrame:
+    """Rows that differ only in their ``time`` as one, with the set of ``times``."""
+    return rows.groupBy(*rows.drop("time").columns).agg(F.collect_set("time").alias("times"))
+
+
+def _meeting(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """Join two tables with ``times``, giving a row for each ``time`` at which both sides hold."""
+    joined = join_on(rows, others.withColumnRenamed("times", "theirs"), keys)
+    return joined.withColumn("time", F.explode(F.array_intersect("times", "theirs"))).drop("times", "theirs")
+
+
+def _unplaced(rows: DataFrame, homes: DataFrame) -> DataFrame:
+    """The rows with only those ``times`` at which their node has none of the ``homes``."""
+    placed = _over_time(homes.select(*NODE_KEY, F.explode("times").alias("time"))).withColumnRenamed("times", "placed")
+    remaining = F.coalesce(F.array_except("times", "placed"), "times")
+    joined = join_on(rows, placed, NODE_KEY, "left")
+    return joined.withColumn("times", remaining).where("size(times) > 0").drop("placed")
+
 
 def _nearest_workspaces(rows: DataFrame) -> DataFrame:
-    """``workspace_id, hops`` for each node and each workspace at its least distance along ``parent`` links.
+    """``workspace_id, hops, times`` for each node and each workspace at its least distance along ``parent`` links.
 
     The search spreads from all workspaces of all snapshots at once, one step a pass. A node that has been reached
-    gives up its links, so every link is followed at most once and cycles end by themselves.
+    gives up its links, so every link is followed at most once per snapshot and cycles end by themselves.
     """
     is_workspace = F.col("type") == "workspaces"
     entry = F.explode(link_entries(F.col("parent"))).alias("entry")
-    links, waiting = stage_and_count(rows.where(~is_workspace).select(*_NODE, entry))
-    frontier = rows.where(is_workspace).selectExpr(*_NODE, "id AS workspace_id", "0 AS hops").distinct()
+    links, waiting = stage_and_count(_over_time(rows.where(~is_workspace).select("time", *NODE_KEY, entry)))
+    frontier = _over_time(rows.where(is_workspace).selectExpr("time", *NODE_KEY, "id AS workspace_id", "0 AS hops"))
     levels = [frontier]
     while waiting:
-        offers = frontier.selectExpr("snapshot_ts", "id AS entry", "workspace_id", "hops + 1 AS hops")
-        frontier, reached = stage_and_count(join_on(links, offers, ["snapshot_ts", "entry"]).drop("entry").distinct())
+        offers = frontier.selectExpr("id AS entry", "workspace_id", "hops + 1 AS hops", "times")
+        frontier, reached = stage_and_count(_over_time(_meeting(links, offers, ["entry"]).drop("entry")))
         if not reached:
             break
         levels = [stage(union_all(levels)), frontier] if len(levels) == _LEVELS_PER_TABLE else [*levels, frontier]
         followed = links
-        links, waiting = stage_and_count(lacking(links, frontier.select(*_NODE).distinct()))
+        links, waiting = stage_and_count(_unplaced(links, frontier))
         release(followed)
     release(links)
     return union_all(levels)
@@ -43,15 +68,19 @@ def node_workspaces(rows: DataFrame) -> DataFrame:
     belongs to the workspaces nearest to it along ``parent`` links, however far. A node that belongs nowhere has one
     row with nulls. Each snapshot stands alone, and the rows of a node count together.
     """
-    nodes = stage(rows.groupBy(*_NODE).agg(F.min("name").alias("name")))
+    rows = rows.withColumn("time", F.coalesce(F.unix_micros("snapshot_ts"), F.lit(_NO_TIME)))
+    nodes = stage(_over_time(rows.groupBy(*NODE_KEY, "time").agg(F.min("name").alias("name"))))
     members = rows.where("type = 'workspaces'").select(
-        "snapshot_ts",
+        "time",
         F.lit("users").alias("type"),
         F.explode(link_entries(F.col("relatives"))).alias("member"),
         F.col("id").alias("workspace_id"),
         F.lit(1).alias("hops"),
     )
-    people = members.withColumnRenamed("member", "id").distinct()
+    people = _over_time(members.withColumnRenamed("member", "id"))
     homes = _nearest_workspaces(rows).where("type != 'users'").unionByName(people)
     # One account can belong to a third of all workspaces, and an outer join could not split that side.
-    return union_all([join_on(homes, nodes, _NODE), lacking(nodes, homes.select(*_NODE).distinct())])
+    homeless = _unplaced(nodes, homes).withColumn("time", F.explode("times")).drop("times")
+    snapshot_ts = F.timestamp_micros(F.nullif("time", F.lit(_NO_TIME))).alias("snapshot_ts")
+    found = union_all([_meeting(homes, nodes, list(NODE_KEY)), homeless])
+    return found.select(snapshot_ts, *NODE_KEY, "workspace_id", "hops", "name")
