@@ -6,7 +6,7 @@ with very many of them is spread over many tasks. A snapshot without rows counts
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineloom.functions.links import distinct_list, link_entries, link_list
@@ -15,7 +15,7 @@ from lineloom.operators.snapshots import SnapshotPair, rows_at, times_in
 from lineloom.plans.joins import join_on, matching, union_all
 from lineloom.plans.run_times import times_table
 from lineloom.plans.staging import stage
-from lineloom.schemas import LINK_COLUMNS, NODE_KEY
+from lineloom.schemas import LINK_COLUMNS, NODE_KEY, NODE_VALUES
 
 # The fill of a drawn node by its status: green, red, amber and grey.
 STATUS_FILLS = {"added": "#8fd694", "removed": "#f28b82", "changed": "#fdd663", "context": "#e8eaed"}
@@ -28,6 +28,16 @@ def _sides(rows: DataFrame, pairs: Sequence[SnapshotPair]) -> DataFrame:
     return on_both_sides(rows_at(rows, times_in(pairs)), pair_table, "snapshot_ts")
 
 
+def _rewritten(sides: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The sides without the nodes whose rows are the same in both, so that their links need not be taken apart."""
+    is_new = F.col("is_new")
+    # Partitions by key serve both the grouping and the window.
+    rows = sides.repartition(*key).groupBy(*key, *NODE_VALUES)
+    rows = rows.agg(F.array_distinct(F.array(F.min(is_new), F.max(is_new))).alias("sides"))
+    rows = rows.withColumn("fewest", F.min(F.size("sides")).over(Window.partitionBy(*key)))
+    return rows.where("fewest = 1").select(*key, *NODE_VALUES, F.explode("sides").alias("is_new"))
+
+
 def _parts(sides: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each link of each node, and the node itself under a null ``kind``: whether it is there ``now`` and ``before``."""
 
@@ -71,7 +81,7 @@ def addressed_changes(nodes: DataFrame, pairs: Sequence[SnapshotPair]) -> DataFr
     scope = ["snapshot_ts", "workspace_id"]
     key = [*scope, *NODE_KEY]
     sides = _sides(nodes, pairs)
-    changes = _verdicts(_parts(sides, key), key).where("change != 'unchanged'")
+    changes = _verdicts(_parts(_rewritten(sides, key), key), key).where("change != 'unchanged'")
     admins = sides.where((F.col("type") == "users") & F.col("id").startswith(_ADMIN_PREFIX))
     address = F.lower(F.substr("id", F.lit(len(_ADMIN_PREFIX) + 1)))
     return join_on(changes, admins.select(*scope, address.alias("recipient")).distinct(), scope, "left")

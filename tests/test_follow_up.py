@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lineloom import read_table
 from lineloom.jobs import archive, follow_up, runs
-from lineloom.operators.verdicts import STATUS_FILLS
+from lineloom.operators.verdicts import STATUS_FILLS, _rewritten
 from lineloom.queries.shared_sql import CRAWLED_CATALOG, LINEAGE
 from lineloom.schemas import TABLE_SCHEMAS
 from lineloom.sinks.response_log import ResponseLog
@@ -208,3 +208,11 @@ def test_a_due_run_starts_from_settled_answers_unless_they_hold_a_later_arrival(
     # The sixth crawl's answer lands on the ninth, so a run that is due before then still needs the fifth's.
     assert needed(7, 6) == [3, 4, 5, 6]
     assert needed(7, 48) == [5, 6]
+
+
+def test_only_nodes_with_a_differing_row_have_their_links_compared(spark):
+    same = [("same", None, "a,b", None, is_new) for is_new in (True, False, False)]
+    differing = [("grown", None, "a", None, True), ("grown", None, "a", None, False), ("grown", None, "b", None, True)]
+    differing += [(None, "gone", "a", None, False)]
+    sides = frame(spark, "id string, name string, parent string, relatives string, is_new boolean", same + differing)
+    assert_same_rows(_rewritten(sides, ["id"]), differing)
