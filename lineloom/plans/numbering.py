@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineloom.plans.joins import join_on
-from lineloom.plans.staging import stage
+from lineloom.plans.staging import stage, stage_compactly
 
 
 def total_before(value: Column | str, within: Sequence[str], order_by: str) -> Column:
@@ -21,7 +21,7 @@ def total_before(value: Column | str, within: Sequence[str], order_by: str) -> C
 
 def _in_blocks(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """The rows sorted into ranges and staged, so that every reader sees the same range bounds."""
-    return stage(
+    return stage_compactly(
         rows.orderBy(*order_by).withColumns(
             {"_block": F.spark_partition_id(), "_sequence": F.monotonically_increasing_id()}
         )

@@ -182,3 +182,10 @@ def test_a_cluster_session_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         staging.shared_folder(cluster)
+
+
+def test_sorted_rows_are_staged_compactly_and_numbered_in_place(spark):
+    numbered = number_rows(spark.range(50), "number", [F.desc("id")])
+    assert_same_rows(numbered, [(value, 50 - value) for value in range(50)])
+    assert any(".zstd." in file for file in numbered.inputFiles())
+    assert "Exchange hashpartitioning" not in plan(numbered)
