@@ -161,3 +161,31 @@ def test_a_group_with_nearly_all_vertices_is_named_in_many_tasks(spark):
     named = name_groups(labels).selectExpr("*", "spark_partition_id() AS task").collect()
     assert Counter((row.label, row.size) for row in named) == {(0, 10): 10, (10, 3990): 3990}
     assert max(Counter(row.task for row in named).values()) < 1000
+
+
+def test_a_few_moves_store_only_the_ties_that_they_touch(spark):
+    ring = [(n, (n + step) % 40, 1, 2) for n in range(40) for step in (1, -1)]
+    links = frame(spark, "src bigint, dst bigint, weight bigint, degree bigint", ring)
+    schema = "src bigint, degree bigint, label bigint, sign bigint"
+    ties = communities._ties_after(frame(spark, schema, [(n, 2, n, 1) for n in range(40)]), links)
+    rewritten, patch = ties, None
+    for own, target in ((3, 4), (4, 2)):
+        moves = frame(spark, schema, [(3, 2, own, -1), (3, 2, target, 1)])
+        leaving = links.where("src = 3").selectExpr("*", f"{own}L AS own", f"{target}L AS target")
+        rewritten = communities._ties_after(moves, leaving, rewritten)
+        patch, size = communities._patch_after(moves, leaving, ties, patch)
+        assert_same_rows(communities._patched(ties, patch), rewritten)
+        assert size <= 12
+
+
+def test_sweeps_end_in_the_same_communities_with_and_without_a_patch(spark):
+    pick = random.Random(2)
+    pairs = [pick.sample(range(120), 2) for _ in range(150)]
+    links = sorted({(*ends, 1) for pair in pairs for ends in (pair, pair[::-1])})
+    graph = frame(spark, "src bigint, dst bigint, weight bigint", links).coalesce(1)
+    patched, rewritten = (
+        communities._improve(graph, communities._singletons(graph), len(links), patch_rows)[0]
+        for patch_rows in (len(links) - 1, 0)
+    )
+    assert_same_rows(patched, rewritten)
+    assert len({file.rpartition("/")[0] for file in patched.inputFiles()}) == 2
