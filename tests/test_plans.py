@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from lineloom import lineage_nodes, read_catalog
 from lineloom.operators.snapshots import SnapshotPair, compare_snapshots
+from lineloom.operators.styling import style_nodes
 from lineloom.plans import staging
 from lineloom.plans.numbering import number_rows, with_total_before
 from lineloom.queries import all_queries
+from lineloom.sinks.documents import _csv_rows
 from lineloom.sources.responses import first_reading
 from lineloom.sources.tables import read_snapshot_rows, read_table
 from tests.support import assert_same_rows, data_folder, day, file_scans, frame, write_tables
@@ -189,3 +191,18 @@ def test_sorted_rows_are_staged_compactly_and_numbered_in_place(spark):
     assert_same_rows(numbered, [(value, 50 - value) for value in range(50)])
     assert any(".zstd." in file for file in numbered.inputFiles())
     assert "Exchange hashpartitioning" not in plan(numbered)
+
+
+def test_one_shuffle_both_drops_repeated_nodes_and_sorts_the_csv(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    catalog, styles = read_catalog(session, awkward_dir), read_table(session, awkward_dir, "node_styles")
+    rows = _csv_rows(style_nodes(lineage_nodes(catalog, in_ranges=True), styles), header_apart=True)
+    assert re.findall(r"Exchange (\w+)\(.*relatives", plan(rows)) == ["rangepartitioning"]
+    assert rows.collect() == _csv_rows(style_nodes(lineage_nodes(catalog), styles), header_apart=False).collect()
+
+
+@pytest.mark.parametrize("name", ["join_dashboard_tiles", "join_dataset_upstream"])
+def test_gathered_links_are_not_shuffled_again_to_meet_their_owners(spark, settings, name):
+    settings(AS_IF_LARGE)
+    assert query_plan(spark, name).count("Exchange hash") == 3
