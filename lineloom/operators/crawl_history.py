@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.stamps import as_utc
 from lineloom.plans.joins import join_on, matching
-from lineloom.plans.staging import stage
+from lineloom.plans.staging import stage_compactly
 from lineloom.sources.catalog import Catalog, workspace_key
 from lineloom.sources.responses import (
     CHILD_ENDPOINTS,
@@ -63,7 +63,7 @@ class CrawlHistory:
 
     def _records(self, in_force: Column) -> DataFrame:
         dated = join_on(self._valid, self.answers().where(in_force), CRAWL_REQUEST)
-        return stage(unwrap_records(dated), partition_by="endpoint")
+        return stage_compactly(unwrap_records(dated), partition_by="endpoint")
 
     def catalog(self) -> Catalog:
         """The catalog after the newest crawl."""
@@ -80,13 +80,19 @@ class CrawlHistory:
         """:meth:`catalogs`, each from only the responses that had landed ``delay`` after its crawl began.
 
         Which response answers for which run is settled without their elements, which are then unwrapped once.
+        It answers for the runs that it is in time for, up to the first that a newer crawl's answer is in time for.
         """
         valid = self._parsed.where("valid")
-        landed = valid.select("response_id", *CRAWL_REQUEST, F.explode(in_time_for(runs, delay)).alias("run"))
-        newest = landed.groupBy("run", *REQUEST).agg(F.max("crawl_ts").alias("crawl_ts"))
-        served = matching(landed, newest).groupBy("response_id").agg(F.collect_set("run").alias("runs"))
+        landed = valid.select("response_id", *CRAWL_REQUEST, in_time_for(runs, delay).alias("runs"))
+        newest_first = Window.partitionBy(*REQUEST).orderBy(-F.unix_micros("crawl_ts"))
+        replaced_in = F.min(F.array_min("runs")).over(newest_first.rangeBetween(Window.unboundedPreceding, -1))
+        served = (
+            landed.withColumn("replaced_in", replaced_in)
+            .selectExpr("response_id", "filter(runs, run -> replaced_in IS NULL OR run < replaced_in) AS runs")
+            .where("size(runs) > 0")
+        )
         answers = valid.select("response_id", *CRAWL_REQUEST, "elements").join(served, "response_id")
-        records = stage(unwrap_records(answers.drop("response_id")), partition_by="endpoint")
+        records = stage_compactly(unwrap_records(answers.drop("response_id")), partition_by="endpoint")
         return catalog_from_records(records.withColumn("snapshot_ts", F.explode("runs")))
 
 

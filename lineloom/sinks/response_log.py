@@ -44,7 +44,7 @@ class ResponseLog:
                 if not (crawls := distinct_times(new, "crawl_ts")):
                     return
                 responses = matching(responses.where(F.col("crawl_ts").isin(crawls)), new.select("response_id"))
-            self._table.append(parse_once(responses).withColumn("load", F.lit(load)), load)
+            self._table.append(parse_once(responses).withColumn("load", F.lit(load)), load, compression="zstd")
 
     def newest_loads(self) -> dict[datetime, int]:
         """For each crawl, oldest first, the last load that brought a response to it or to an earlier crawl."""

@@ -15,7 +15,7 @@ from lineloom.folders import exists, make_folder
 from lineloom.functions.stamps import snapshot_id, snapshot_id_of
 from lineloom.operators.snapshots import compare_snapshots, consecutive_pairs, times_in
 from lineloom.plans.staging import short_lived_stages
-from lineloom.schemas import NODE_VALUES
+from lineloom.schemas import NODE_KEY, NODE_VALUES
 from lineloom.sinks.change_reports import ChangeReports
 from lineloom.sinks.outputs import replace_partitions
 from lineloom.sinks.snapshots import SnapshotStore
@@ -91,7 +91,9 @@ class RunArchive:
             if group[0] not in self._pairs:
                 self._marks.add(group[0])
             if due := [self._pairs[run] for run in group if run in self._pairs]:
-                changes = compare_snapshots(self._store.read(times_in(due)), due, NODE_VALUES, detect_columns=False)
+                # Partitions by node serve all pairs, so a row is shuffled once although it is in two of them.
+                rows = self._store.read(times_in(due)).repartition(*NODE_KEY)
+                changes = compare_snapshots(rows, due, NODE_VALUES, detect_columns=False)
                 self._reports.write_many(changes, due, after_each=lambda pair: self._marks.add(pair.latest))
         self.pending = []
 

@@ -123,7 +123,7 @@ def parse_responses(
     read = unique_responses(read) if unique else read
     if responses.isStreaming:
         return _second_reading(read, element_type, reduce)
-    read, any_refused = stage_and_measure(read, F.count_if("refused"), partition_by)
+    read, any_refused = stage_and_measure(read, F.count_if("refused"), partition_by, compactly=True)
     if not any_refused:
         return read.drop("refused")
     reread = stage(_second_reading(read.where("refused"), element_type, reduce), partition_by)

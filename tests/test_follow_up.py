@@ -1,6 +1,7 @@
 """Digests, corrections and drawings of changes. All responses, names and addresses are made up."""
 
 import csv
+import re
 from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise
@@ -15,6 +16,7 @@ from lineloom.jobs import archive, follow_up, runs
 from lineloom.operators.verdicts import STATUS_FILLS, _rewritten
 from lineloom.queries.shared_sql import CRAWLED_CATALOG, LINEAGE
 from lineloom.schemas import TABLE_SCHEMAS
+from lineloom.sinks import run_archive
 from lineloom.sinks.response_log import ResponseLog
 from lineloom.sinks.snapshots import SnapshotStore
 from lineloom.sources.tables import read_snapshot_rows
@@ -216,3 +218,22 @@ def test_only_nodes_with_a_differing_row_have_their_links_compared(spark):
     differing += [(None, "gone", "a", None, False)]
     sides = frame(spark, "id string, name string, parent string, relatives string, is_new boolean", same + differing)
     assert_same_rows(_rewritten(sides, ["id"]), differing)
+
+
+def test_an_archive_is_stored_compactly_and_shuffled_once_for_all_its_pairs(spark, output_dir, monkeypatch):
+    compare, plans = run_archive.compare_snapshots, []
+
+    def watched(*arguments, **options):
+        changes = compare(*arguments, **options)
+        plans.append(changes._jdf.queryExecution().executedPlan().toString())
+        return changes
+
+    monkeypatch.setattr(run_archive, "compare_snapshots", watched)
+    names = {day(1): "Old", day(2): "Old", day(3): "New"}
+    rows = [(run, "reports", "r", name) for run, name in names.items()]
+    stored = run_archive.RunArchive(spark, output_dir, dict.fromkeys(names, 0))
+    stored.publish(lambda _: frame(spark, "snapshot_ts timestamp, type string, id string, name string", rows))
+    assert_same_rows(stored.changes().select("snapshot_ts", "old_value", "new_value"), [(day(3), "Old", "New")])
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*?)\)", *plans)
+    assert "_ts" not in keys
+    assert {Path(file).suffixes[-2] for file in SnapshotStore(spark, output_dir).read().inputFiles()} == {".zstd"}
